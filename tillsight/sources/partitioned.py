@@ -1,0 +1,124 @@
+"""Changing some partitions of a Parquet table, in a way that is safe to repeat after a stop."""
+
+import json
+import uuid
+from collections.abc import Callable, Collection
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from tillsight.sources import files
+from tillsight.sources.sinks import write_table
+
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
+def partitions_of(rows: DataFrame, period: Column | str) -> set[str]:
+    """The days or months that occur in ``rows``, as folder names; the calendar bounds them."""
+    periods = rows.select(period).toDF("period").distinct()
+    names = periods.select(F.coalesce(F.col("period").cast("string"), F.lit(NULL_PARTITION)))
+    return {name for (name,) in names.collect()}
+
+
+@dataclass(frozen=True)
+class PartitionedTable:
+    """A plain Parquet table with one folder per day or month, changed by one job at a time."""
+
+    spark: SparkSession
+    path: str
+    schema: StructType
+    column: str
+
+    def exists(self) -> bool:
+        """Whether ``create`` has run to its end."""
+        return files.read_marker(self.spark, f"{self.path}/_created") is not None
+
+    def create(self, rows: DataFrame) -> None:
+        """Write the table's first content."""
+        write_table(rows, self.path, self.column)
+        files.write_marker(self.spark, f"{self.path}/_created", self.column)
+
+    def partitions(self) -> set[str]:
+        names = files.list_names(self.spark, self.path, f"{self.column}=*")
+        return {name.partition("=")[2] for name in names}
+
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """The rows of the given partitions, or of all. Other folders are not even listed."""
+        stored = self.partitions()
+        wanted = stored if partitions is None else stored.intersection(partitions)
+        if not wanted:
+            return self._no_rows()
+        folders = [self.path] if wanted == stored else [self._folder(name) for name in wanted]
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        return reader.parquet(*folders).select(*self.schema.names)
+
+    def overwrite(self, partitions: Collection[str], rows: DataFrame) -> None:
+        """Make ``rows`` the whole content of ``partitions``, and leave the others untouched."""
+        before = {name: self._files(name) for name in self.partitions().intersection(partitions)}
+        self.write_partitions(rows)
+        # Spark replaces only partitions that get rows. The others still hold their old files.
+        for name, old_files in before.items():
+            if self._files(name) == old_files:
+                write_table(self._no_rows().drop(self.column), self._folder(name))
+
+    def write_partitions(self, rows: DataFrame, *subpartitions: str) -> None:
+        """Replace exactly those partitions, or subpartitions, that occur in ``rows``."""
+        writer = rows.select(*self.schema.names).hint("rebalance", self.column).write
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(
+            self.path, partitionBy=[self.column, *subpartitions]
+        )
+
+    def update(
+        self,
+        partitions: Collection[str],
+        change: Callable[[DataFrame], DataFrame],
+        change_id: str | None = None,
+    ) -> None:
+        """Replace the rows of ``partitions`` with what ``change`` makes of them.
+
+        Overwriting partitions is not atomic, so their rows are first copied aside, and an update
+        that stopped midway is undone before the next one starts. Repeating the latest update
+        under the same ``change_id`` does nothing.
+        """
+        self.recover()
+        change_id = change_id or uuid.uuid4().hex
+        if not partitions or self._finished_change() == change_id:
+            return
+        has_rows = not self.partitions().isdisjoint(partitions)
+        before = write_table(self.read(partitions), self._undo) if has_rows else self._no_rows()
+        started = {"id": change_id, "partitions": sorted(partitions), "has_rows": has_rows}
+        files.write_marker(self.spark, f"{self.path}/_started", json.dumps(started))
+        self.overwrite(partitions, change(before))
+        files.write_marker(self.spark, f"{self.path}/_finished", change_id)
+
+    def recover(self) -> None:
+        """Undo an update that was started but not finished."""
+        marker = files.read_marker(self.spark, f"{self.path}/_started")
+        started = json.loads(marker) if marker else None
+        if not started or started["id"] == self._finished_change():
+            return
+        if started["has_rows"]:
+            before = self.spark.read.schema(self.schema).parquet(self._undo)
+        else:
+            before = self._no_rows()
+        self.overwrite(started["partitions"], before)
+        files.write_marker(self.spark, f"{self.path}/_started", "")
+
+    @property
+    def _undo(self) -> str:
+        return f"{self.path}.undo"
+
+    def _finished_change(self) -> str | None:
+        return files.read_marker(self.spark, f"{self.path}/_finished")
+
+    def _folder(self, partition: str) -> str:
+        return f"{self.path}/{self.column}={partition}"
+
+    def _files(self, partition: str) -> list[str]:
+        return files.list_names(self.spark, self._folder(partition), "part-*")
+
+    def _no_rows(self) -> DataFrame:
+        nulls = [f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in self.schema]
+        return self.spark.range(1).limit(0).selectExpr(*nulls)
