@@ -52,8 +52,8 @@ def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
         assert len(left) == len(right) and all(map(_same, left, right)), f"{left} != {right}"
 
 
-def assert_matches_spec(result: DataFrame, name: str, data_dir: str | Path) -> None:
-    """Same columns, types and rows as the specification, and its order where it has one."""
+def assert_matches_spec(result: DataFrame, name: str, data_dir: str | Path) -> list[tuple]:
+    """Check columns, types, rows and any order against the specification; return the rows."""
     sql = load_spec(name)
     connection = connect(data_dir)
     described = connection.execute(f"DESCRIBE {sql}").fetchall()
@@ -67,3 +67,4 @@ def assert_matches_spec(result: DataFrame, name: str, data_dir: str | Path) -> N
     for column in set(re.findall(r"\w+", order[1] if order else "")) & set(result.columns):
         index = result.columns.index(column)
         assert [row[index] for row in actual] == [row[index] for row in expected], "wrong order"
+    return actual

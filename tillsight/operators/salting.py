@@ -28,4 +28,4 @@ def with_group_totals(
     slice_totals = subtotals.withColumns(
         {name: combine(name).over(group) for name, (combine, _) in totals.items()}
     )
-    return salted.join(slice_totals, [key, "_salt"]).drop("_salt")
+    return salted.join(slice_totals, [key, "_salt"]).select(*rows.columns, *totals)
