@@ -17,11 +17,12 @@ from tillsight.model import Table
 MERCHANT_IDS = ["M1", "M2", "M3", "M4", "M5", "M6", "m1", "M1 ", "Mé", ""]
 CUSTOMER_IDS = [f"C{number}" for number in range(1, 25)] + ["c1", "C😀", "Cｚ", ""]
 AMOUNTS = ["0", "-49.99", "0.01", "2.50", "12.50", "130.00", "130.01", "9999999999999.99"]
+ACCOUNT_AGES = [0, 90, 91, 900]
 FLAGS = [0, 0, 0, 0, 1, 1, 2, -1]
 COUNTRIES = ["GB", "GB", "GB", "US", "IE", "gb", "😀😀", ""]
 STATUSES = ["Approved"] * 9 + ["Declined", "Declined", "APPROVED", "Approved  ", " Approved"]
 STATUSES += ["Approved\t", "declined ", "Authorised", "authorized", "Pending", ""]
-NAMES = ['Quote "Shop", Ltd', " padded ", "back\\slash\\", "two\nlines\r\n", "Café 店", "", "#1", '"']
+NAMES = ['A "Shop", Ltd', " padded ", "back\\slash\\", "two\nlines\r\n", "Café 店", "", "#1", '"']
 MOMENTS = [
     datetime(2024, 10, 31, 23, 59, 59),
     datetime(2025, 1, 1),
@@ -87,7 +88,7 @@ class Maker(random.Random):
         return builders.customer(
             customer_id,
             **self.categories(model.CUSTOMER_CATEGORIES),
-            account_created_at=self.choice(MOMENTS).date() - timedelta(self.choice([0, 90, 91, 900])),
+            account_created_at=self.choice(MOMENTS).date() - timedelta(self.choice(ACCOUNT_AGES)),
             historical_orders=self.choice([0, 1, 9, 140, 141, -30, 2**31 - 1]),
             historical_chargebacks=self.choice([0, 0, 2, -1]),
             email_age_days=self.choice([0, 400, -(2**31)]),
@@ -175,7 +176,8 @@ class Maker(random.Random):
 
     def line(self, row: dict) -> str:
         quoting = self.choice([csv.QUOTE_MINIMAL, csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
-        values = ["" if value is None else " ".join(str(value).splitlines()) for value in row.values()]
+        texts = ["" if value is None else str(value) for value in row.values()]
+        values = [" ".join(text.splitlines()) for text in texts]
         fields = [builders.csv_line([value], quoting) if value else "" for value in values]
         if self.random() < 0.3:
             fields[self.randrange(len(fields))] = self.choice(BAD_FIELDS)
@@ -201,7 +203,7 @@ class Maker(random.Random):
             headers = [
                 header,
                 builders.csv_line(table.columns, csv.QUOTE_ALL),
-                header.replace("resolution_date", "dispute_timestamp").replace("industry", "Industry"),
+                header.replace("resolution_date", "dispute_timestamp").replace("_id", "_ID"),
                 header.replace("dispute_date", "opened_on") + ',extra,extra,"',
             ]
             for number, first_line in enumerate(headers):

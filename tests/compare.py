@@ -58,7 +58,7 @@ def assert_matches_spec(result: DataFrame, name: str, data_dir: str | Path) -> l
     connection = connect(data_dir)
     described = connection.execute(f"DESCRIBE {sql}").fetchall()
     types = [(column, SPARK_TYPES.get(kind, kind.lower())) for column, kind, *_ in described]
-    assert result.dtypes == types, [pair for pair in zip(result.dtypes, types) if len(set(pair)) > 1]
+    assert result.dtypes == types, set(result.dtypes) ^ set(types)
 
     actual, expected = rows_of(result), connection.execute(sql).fetchall()
     assert_same_rows(actual, expected)

@@ -4,14 +4,6 @@ from tests.compare import assert_matches_spec
 from tillsight.catalog import QUERIES
 from tillsight.cli import main
 
-# The command line applies the library's session defaults; this restores the tests' own.
-pytestmark = pytest.mark.usefixtures("own_time_zone")
-
-
-@pytest.fixture
-def own_time_zone(configure):
-    configure({"spark.sql.session.timeZone": "UTC"})
-
 
 def test_the_help_lists_every_query(capsys):
     with pytest.raises(SystemExit):

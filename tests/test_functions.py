@@ -77,8 +77,8 @@ def fields_of(spark, lines):
 def test_splitting_undoes_any_quoting(spark):
     make = random.Random(3)
     records = [
-        ["".join(make.choices('",\\ aé😀', k=make.randrange(5))) for _ in range(make.randrange(2, 6))]
-        for _ in range(2000)
+        ["".join(make.choices('",\\ aé😀', k=make.randrange(5))) for _ in range(2 + number % 4)]
+        for number in range(2000)
     ]
     assert fields_of(spark, [csv_line(record, make.randrange(2)) for record in records]) == records
 

@@ -43,7 +43,8 @@ def by_group(readings):
 
 def test_row_numbers_restart_in_every_group(spark, readings):
     rows = tuples(spark, "id int, g string, v int", readings)
-    expected = [(*row, n) for group in by_group(readings).values() for n, row in enumerate(group, 1)]
+    groups = by_group(readings).values()
+    expected = [(*row, number) for group in groups for number, row in enumerate(group, 1)]
     assert_same_rows(rows_of(with_row_number(rows, ["v", "id"], "n", ["g"])), expected)
 
 

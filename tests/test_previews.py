@@ -1,0 +1,61 @@
+"""While no row is too late, the watermarked previews end with the results of the exact jobs."""
+
+from datetime import datetime
+
+import pytest
+
+from tests.awkward import awkward_tables
+from tests.builders import add_file, attempt, dispute_event, payment_event, write_tables
+from tests.compare import assert_same_rows, rows_of, sql_rows
+from tillsight.model import ATTEMPTS, DISPUTE_EVENTS, PAYMENT_EVENTS
+from tillsight.sources.tables import stream_table
+from tillsight.sql_specs import load_spec
+from tillsight.streaming import previews
+from tillsight.streaming.attempts import TIME
+
+FAR_AHEAD = datetime(2030, 1, 1)
+# Rows that push the watermarks past all others, so that every earlier period closes.
+CLOSING_ROWS = {
+    ATTEMPTS: attempt("closing", transaction_timestamp=FAR_AHEAD),
+    PAYMENT_EVENTS: payment_event(-1, "closing", transaction_timestamp=FAR_AHEAD),
+    DISPUTE_EVENTS: dispute_event(-1, dispute_created_at=FAR_AHEAD),
+}
+
+
+def appended(stream, target: str):
+    writer = stream.writeStream.option("checkpointLocation", f"{target}/checkpoint")
+    writer.trigger(availableNow=True).start(f"{target}/rows").awaitTermination()
+    return stream.sparkSession.read.parquet(f"{target}/rows")
+
+
+@pytest.mark.parametrize(
+    ("preview", "tables", "spec"),
+    [
+        (previews.hourly_metrics, [PAYMENT_EVENTS], "stream_hourly_metrics"),
+        (previews.busy_periods, [ATTEMPTS], "stream_sliding_velocity"),
+        (previews.sessions, [ATTEMPTS], "stream_attempt_sessions"),
+        (previews.dispute_matches, [DISPUTE_EVENTS, PAYMENT_EVENTS], "stream_dispute_matching"),
+    ],
+)
+def test_closed_periods_equal_the_exact_ones(spark, tmp_path, target, preview, tables, spec):
+    rows = awkward_tables()
+    # A watermark starts in 1970, so earlier times are always too late.
+    timely = [row for row in rows[ATTEMPTS] if (row[TIME] or FAR_AHEAD).year > 1970]
+    folder = write_tables(tmp_path / "in", rows | {ATTEMPTS: timely})
+    stream = preview(*[stream_table(spark, folder, table) for table in tables])
+    shared = [name for name in stream.columns if not name.endswith("window")]
+    columns = ", ".join(shared).replace("first_attempt", "COLUMNS('first_attempt|session_start')")
+    expected = sql_rows(f"SELECT {columns} FROM ({load_spec(spec)})", folder)
+
+    for table in tables:
+        add_file(folder, table, [CLOSING_ROWS[table]])
+    assert_same_rows(rows_of(appended(stream, target).select(*shared)), expected)
+
+
+def test_redeliveries_are_dropped_across_restarts(spark, tmp_path, target):
+    folder = write_tables(tmp_path / "in", {})
+    events = stream_table(spark, folder, PAYMENT_EVENTS)
+    for event_ids in ([1, 2, 1], [2, 3]):
+        add_file(folder, PAYMENT_EVENTS, map(payment_event, event_ids))
+        stored = appended(previews.deduplicated(events, "event_id", "received_at"), target)
+    assert sorted(rows_of(stored.select("event_id"))) == [(1,), (2,), (3,)]

@@ -3,10 +3,10 @@ from decimal import Decimal
 import pytest
 
 from tests.awkward import awkward_tables
-from tests.builders import customer, frame, merchant, payment, write_tables
+from tests.builders import customer, dispute, frame, merchant, payment, write_tables
 from tests.compare import assert_same_rows, rows_of, sql_rows
 from tillsight.errors import DataQualityError, SchemaError
-from tillsight.model import CUSTOMERS, MERCHANTS, PAYMENTS, RAW_PAYMENTS
+from tillsight.model import CUSTOMERS, DISPUTES, MERCHANTS, PAYMENTS, RAW_PAYMENTS
 from tillsight.quality import queries
 from tillsight.quality.payments import require_columns
 
@@ -57,3 +57,20 @@ def test_the_column_profile_equals_a_count_by_hand(spark, awkward_dir):
         expected.append((field.name, position, kind, len(rows), values.count(None), *of_text))
     assert any(row[-1] for row in expected)
     assert rows_of(queries.column_profile(spark, awkward_dir)) == expected
+
+
+def test_broken_constraints_of_stored_tables_are_counted(spark, tmp_path):
+    tables = {
+        MERCHANTS: [merchant(), merchant("M2", merchant_country="GBR")],
+        CUSTOMERS: [customer(customer_country="😀😀")],
+        PAYMENTS: [payment(), payment(), payment(amount=None)],
+        DISPUTES: [dispute("D1", resolution_date=None), dispute("D2")],
+    }
+    report = queries.warehouse_constraint_report(spark, write_tables(tmp_path, tables))
+    assert report.count() == 13
+    assert sorted(rows_of(report.where("violations > 0"))) == [
+        ("dim_merchants", "max_length", 1, 2),
+        ("fact_disputes", "unique_payment_id", 1, 2),
+        ("fact_payments", "not_null", 1, 3),
+        ("fact_payments", "unique_payment_id", 2, 3),
+    ]

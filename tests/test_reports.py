@@ -78,7 +78,8 @@ def test_the_drilldown_shows_the_worst_or_the_chosen_merchants(spark, tmp_path,
 
 
 def test_periods_can_be_split_at_any_day(spark):
-    payments = frame(spark, PAYMENTS, [payment(transaction_timestamp=datetime(2025, 3, d)) for d in (1, 2, 3)])
+    days = [payment(transaction_timestamp=datetime(2025, 3, day)) for day in (1, 2, 3)]
+    payments = frame(spark, PAYMENTS, days)
     summary = summaries.merchant_period_summary(payments, date(2025, 3, 2), ("before", "after"))
     assert dict(rows_of(summary.select("period", "attempts"))) == {"before": 1, "after": 2}
 
@@ -121,7 +122,8 @@ def test_views_answer_sql_and_their_exports_read_back(spark, sample_dir, awkward
 
 def test_the_analysis_exports_read_back(spark, awkward_dir, target):
     queries.exploratory_analysis_run(spark, awkward_dir, target)
-    for name in ("payment_analysis", "monthly_summary", "industry_summary", "payment_method_summary"):
+    exports = ("payment_analysis", "monthly_summary", "industry_summary", "payment_method_summary")
+    for name in exports:
         schema = getattr(queries, name)(spark, awkward_dir).schema
         assert_matches_spec(read_csv(spark, f"{target}/{name}", schema), name, awkward_dir)
 

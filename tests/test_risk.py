@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
 
-from tests.builders import attempt, customer, frame, merchant, payment, tuples, write_tables
+from tests.builders import attempt, customer, merchant, payment, tuples, write_tables
 from tests.compare import assert_same_rows, rows_of, sql_rows
 from tillsight.errors import DataQualityError
 from tillsight.model import ATTEMPTS, CUSTOMERS, INDUSTRY_LIMITS, MERCHANTS, PAYMENTS
@@ -23,7 +23,8 @@ LABELLED = """
 
 
 def book(folder, payments) -> str:
-    return write_tables(folder, {MERCHANTS: [merchant()], CUSTOMERS: [customer()], PAYMENTS: payments})
+    tables = {MERCHANTS: [merchant()], CUSTOMERS: [customer()], PAYMENTS: payments}
+    return write_tables(folder, tables)
 
 
 def test_points_add_up_to_a_capped_score_and_a_decision(spark, tmp_path, target):
@@ -66,7 +67,7 @@ def test_scores_are_checked_after_writing(spark, target):
 
 def test_a_known_incident_lowers_what_is_expected_from_its_start(spark, tmp_path):
     challenged = {"authentication_used": 1, "authentication_result": "Successful"}
-    payments = [payment("P1", **challenged), payment("P2", **challenged, transaction_timestamp=OCTOBER)]
+    payments = [payment(**challenged), payment("P2", **challenged, transaction_timestamp=OCTOBER)]
     tables = read_tables(spark, book(tmp_path, payments), PAYMENTS, MERCHANTS, INDUSTRY_LIMITS)
     incident = expectations.Incident("M1", date(2025, 10, 1))
     row = expectations.expected_outcomes(*tables, incident).first()
@@ -146,7 +147,8 @@ def auc(labels_and_scores) -> float:
 def test_the_model_ranks_held_out_fraud_and_is_calibrated(spark, data_root, scale):
     folder = str(data_root / scale)
     scores = rows_of(queries.fraud_model_scores(spark, folder))
-    later, earlier = (f"{LABELLED} AND transaction_timestamp {side} '2025-10-01'" for side in (">=", "<"))
+    earlier = f"{LABELLED} AND transaction_timestamp < '2025-10-01'"
+    later = f"{LABELLED} AND transaction_timestamp >= '2025-10-01'"
     held_out = sql_rows(f"SELECT payment_id, confirmed_fraud, risk_score {later}", folder)
     [(training_rate,)] = sql_rows(f"SELECT avg(confirmed_fraud) {earlier}", folder)
 
@@ -182,16 +184,17 @@ def test_the_model_learns_without_seeing_later_labels(spark, tmp_path, target):
     )
 
     strange = book(tmp_path / "c", [payment(merchant_id="M9", payment_method="Barter")])
-    scored = fraud_model.with_fraud_probability(
-        PipelineModel.load(f"{target}/fraud_model"),
-        fraud_model.labelled_payments(read_warehouse(spark, strange)),
-    )
+    model = PipelineModel.load(f"{target}/fraud_model")
+    scored = model.transform(fraud_model.labelled_payments(read_warehouse(spark, strange)))
     assert 0 < scored.first().fraud_probability < 0.2
 
 
 @pytest.mark.parametrize("label", [0, 1])
 def test_training_on_one_class_gives_one_probability(spark, tmp_path, label):
-    later = [payment(f"L{n}", transaction_timestamp=OCTOBER, risk_score=40 * n, confirmed_fraud=n) for n in (0, 1)]
+    later = [
+        payment("honest", transaction_timestamp=OCTOBER),
+        payment("fraud", transaction_timestamp=OCTOBER, risk_score=40, confirmed_fraud=1),
+    ]
     folder = book(tmp_path, [payment(confirmed_fraud=label), *later])
     scores = queries.fraud_model_scores(spark, folder)
     assert [row.fraud_probability for row in scores.collect()] == [label, label]
@@ -211,8 +214,10 @@ def test_the_backtest_agrees_with_its_written_scores(spark, request, target, dat
     for row in report:
         start = row.quarter_start
         train = [label for day, label, _ in labelled if day < start]
-        test = [rest for day, *rest in labelled if day.year == 2025 and 0 <= day.month - start.month < 3]
-        learned = [(s.confirmed_fraud, s.fraud_probability) for s in written if s.quarter_start == start]
+        months = [(start.year, start.month + later) for later in range(3)]
+        test = [rest for day, *rest in labelled if (day.year, day.month) in months]
+        scores = [score for score in written if score.quarter_start == start]
+        learned = [(score.confirmed_fraud, score.fraud_probability) for score in scores]
         assert (row.train_rows, row.train_frauds) == (len(train), sum(train))
         assert (row.test_rows, row.test_frauds) == (len(test), sum(label for label, _ in test))
         assert (row.baseline_auc, row.model_auc) == pytest.approx((auc(test), auc(learned)))

@@ -8,6 +8,11 @@ from tillsight.errors import DataQualityError
 from tillsight.sql_specs import has_spec
 
 SPECIFIED = [name for name in QUERIES if has_spec(name)]
+FIXED_ROW_COUNTS = {
+    "column_profile": 28,
+    "warehouse_constraint_report": 13,
+    "fraud_model_backtest": 3,
+}
 
 
 @pytest.mark.parametrize("name", SPECIFIED)
@@ -28,7 +33,7 @@ def test_on_empty_tables(spark, empty_dir, name):
     if has_spec(name):
         assert_matches_spec(result, name, empty_dir)
     else:
-        assert len(result.collect()) == {"column_profile": 28, "fraud_model_backtest": 3}.get(name, 0)
+        assert len(result.collect()) == FIXED_ROW_COUNTS.get(name, 0)
 
 
 def test_dispute_scores_refuse_a_book_without_approved_payments(spark, empty_dir):

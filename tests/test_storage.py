@@ -15,10 +15,11 @@ from tests.compare import assert_same_rows, rows_of
 from tests.stops import stop_after
 from tillsight.errors import StorageError
 from tillsight.model import CSV_LINES
+from tillsight.session import run_concurrently
 from tillsight.sources import files
 from tillsight.sources.delivery import delivery_fingerprint, read_delivery
 from tillsight.sources.partitioned import PartitionedTable, partitions_of
-from tillsight.sources.scratch import materialize, new_folder
+from tillsight.sources.scratch import materialize, new_folder, scratch_scope
 from tillsight.sources.sinks import write_csv, write_table
 
 COLUMNS = "n int, month string"
@@ -28,7 +29,8 @@ START = [(1, "2025-01"), (2, "2025-02"), (3, "2025-03"), (4, None)]
 def test_csv_exports_read_back_to_the_same_values(spark, target):
     make = random.Random(2)
     texts = [None, "null", *("".join(make.choices('",\\ \n\r\t#é', k=n % 5)) for n in range(500))]
-    rows = [(text, Decimal("-0.10"), date(2025, 1, 2), datetime(2025, 3, 9, 2, 30), text) for text in texts]
+    typed = (Decimal("-0.10"), date(2025, 1, 2), datetime(2025, 3, 9, 2, 30))
+    rows = [(text, *typed, text) for text in texts]
     columns = "a string, m decimal(15,2), d date, t timestamp_ntz, z string"
     rows.append((None,) * 5)
     assert_same_rows(rows_of(write_csv(tuples(spark, columns, rows), target)), rows)
@@ -52,6 +54,18 @@ def test_scratch_tables_lie_in_the_checkpoint_folder(spark):
     assert all(root.removeprefix("file:") in path for path in stored.inputFiles())
 
 
+def test_a_scope_frees_only_the_scratch_tables_made_in_it(spark):
+    def first_file(label: str) -> str:
+        return materialize(spark.range(3), label).inputFiles()[0]
+
+    before = first_file("before")
+    with scratch_scope():
+        inside = [first_file("inside"), *run_concurrently(spark, first_file, ["thread"]).values()]
+        assert all(files.exists(spark, path) for path in inside)
+    after = first_file("after")
+    assert [files.exists(spark, path) for path in (before, *inside, after)] == [1, 0, 0, 1]
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(
         conf={}, sparkContext=SimpleNamespace(master="yarn", applicationId="", getCheckpointDir=str)
@@ -79,6 +93,13 @@ def add_ten(stored):
     return stored.withColumn("n", F.col("n") + 10)
 
 
+def test_creating_never_replaces_a_table_from_elsewhere(spark, target):
+    rows = write_table(tuples(spark, COLUMNS, START), target)
+    with pytest.raises(StorageError, match="did not create"):
+        PartitionedTable(spark, target, rows.schema, "month").create(rows)
+    assert rows.count() == len(START)
+
+
 def test_an_update_rewrites_only_its_partitions(table):
     untouched = sorted(Path(table.path, "month=2025-03").iterdir())
     table.update(partitions_of(table.read().where("n IN (1, 4)"), "month"), add_ten)
@@ -87,7 +108,7 @@ def test_an_update_rewrites_only_its_partitions(table):
 
 
 def test_a_partition_that_loses_all_rows_is_empty_for_any_reader(spark, table):
-    table.update({"2025-01", "2025-02"}, lambda stored: stored.withColumn("month", F.lit("2025-02")))
+    table.update({"2025-01", "2025-02"}, lambda rows: rows.withColumn("month", F.lit("2025-02")))
     assert_same_rows(rows_of(spark.read.parquet(table.path)), [(1, "2025-02"), *START[1:]])
 
 

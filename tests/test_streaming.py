@@ -57,7 +57,8 @@ def attempts_at(*minutes: int) -> list[dict]:
 @pytest.mark.parametrize("name", JOBS)
 def test_batches_stops_and_replays_do_not_change_the_result(spark, tmp_path, target, name):
     run, tables = getattr(queries, name), awkward_tables()
-    folder = write_tables(tmp_path / "in", tables | {table: tables[table][::3] for table in STREAMS})
+    first_third = {table: tables[table][::3] for table in STREAMS}
+    folder = write_tables(tmp_path / "in", tables | first_third)
     run(spark, folder, target)
 
     for table in STREAMS:
@@ -92,7 +93,8 @@ def test_a_late_attempt_unites_two_sessions_that_span_days(spark, inbox, target)
 def test_an_alert_is_withdrawn_when_later_events_clear_it(spark, inbox, target):
     declined = [payment_event(n, authorisation_status="Declined") for n in range(5)]
     add_file(inbox, PAYMENT_EVENTS, declined)
-    assert queries.stream_merchant_alerts(spark, inbox, target).first().alert_reason == "Low Approval"
+    alert = queries.stream_merchant_alerts(spark, inbox, target).first()
+    assert alert.alert_reason == "Low Approval"
     add_file(inbox, PAYMENT_EVENTS, [payment_event(n) for n in range(5, 40)])
     assert queries.stream_merchant_alerts(spark, inbox, target).count() == 0
     assert spark.read.parquet(f"{target}/alerts").count() == 0

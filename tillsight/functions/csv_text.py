@@ -26,7 +26,7 @@ _FORMS = {
 def split_fields(line: Column) -> Column:
     """The line's fields without enclosing quotes, or null if its quoting is broken.
 
-    Inner quotes are still doubled; ``field_at`` undoes that.
+    Inner quotes are still doubled; ``unescaped`` and ``field_at`` undo that.
     """
     quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_CONTENT))
     return F.when(~line.contains('"'), F.split(line, ",")).when(
@@ -34,9 +34,13 @@ def split_fields(line: Column) -> Column:
     )
 
 
+def unescaped(field: Column) -> Column:
+    return F.replace(field, F.lit('""'), F.lit('"'))
+
+
 def field_at(fields: Column | str, index: Column | int) -> Column:
     """The text of the field at a 0-based position, null if there is no such field."""
-    return F.replace(F.get(fields, index), F.lit('""'), F.lit('"'))
+    return unescaped(F.get(fields, index))
 
 
 def parse_field(text: Column, kind: DataType) -> Column:

@@ -7,7 +7,9 @@ Statuses are not always spelt as documented, and three readings are in use:
 * the analyst's summaries and the validation rules compare exactly.
 """
 
-from collections.abc import Mapping
+import operator
+from collections.abc import Iterable, Mapping
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,6 +23,11 @@ def flag(condition: Column) -> Column:
     return F.when(condition, 1).otherwise(0)
 
 
+def sum_if(condition: Column, column: str) -> Column:
+    """The sum of ``column`` over the rows where ``condition`` holds, 0 if there are none."""
+    return F.zeroifnull(F.sum(F.when(condition, F.col(column))))
+
+
 def has_status(column: str, status: str) -> Column:
     """Whether ``column`` spells ``status``, ignoring case and trailing spaces."""
     return F.lower(F.rtrim(column)) == status.lower()
@@ -42,6 +49,10 @@ def is_fraud() -> Column:
     return F.col("confirmed_fraud") == 1
 
 
+def any_of(conditions: Iterable[Column]) -> Column:
+    return reduce(operator.or_, conditions)
+
+
 def first_true(conditions: Mapping[str, Column], otherwise: str | None = None) -> Column:
     """The label of the first condition that holds."""
     labels = [F.when(condition, label) for label, condition in conditions.items()]

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillsight.functions.csv_text import field_at, parse_field, split_fields
 from tillsight.functions.flags import first_true, lookup
 from tillsight.model import DATE, ENTITIES, TIME
+from tillsight.operators.reshape import fixed_rows
 from tillsight.sources.scratch import materialize
 from tillsight.sources.sinks import write_table
 
@@ -48,16 +49,16 @@ def schema_drift(lines: DataFrame) -> DataFrame:
 def key_check(lines: DataFrame) -> DataFrame:
     """How often each unique key is missing or repeated, in sound and malformed lines alike."""
     keys = [
-        f"('{entity}', '{key}', {table.columns.index(key) + 1})"
+        (entity, key, table.columns.index(key) + 1)
         for entity, table in ENTITIES.items()
         for key in table.unique
     ]
-    checks = lines.sparkSession.sql(f"VALUES {', '.join(keys)} AS (entity, key_column, position)")
+    checks = fixed_rows(lines.sparkSession, ["entity", "key_column", "position"], keys)
     key = F.expr("""replace(split_part(line_text, ',', position), '"', '')""")
     present, uses = F.col("key") != "", F.col("count")
     found = (
         lines.where("line_number <> 1")
-        .join(checks, "entity")
+        .join(F.broadcast(checks), "entity")
         .groupBy("entity", "key_column", key.alias("key"))
         .count()
         .groupBy("entity", "key_column")
@@ -80,12 +81,12 @@ def key_check(lines: DataFrame) -> DataFrame:
 def dispute_layouts(lines: DataFrame) -> DataFrame:
     """For each dispute file, its header's fields and its ``date_column``, null if it has none."""
     header = F.max(F.when(F.col("line_number") == 1, F.col("line_text")))
-    date_column = first_true({name: F.array_contains("header", name) for name in DISPUTE_DATE_COLUMNS})
+    offered = {name: F.array_contains("header", name) for name in DISPUTE_DATE_COLUMNS}
     return (
         lines.where("entity = 'disputes'")
         .groupBy("file_name")
         .agg(split_fields(header).alias("header"))
-        .withColumn("date_column", date_column)
+        .withColumn("date_column", first_true(offered))
     )
 
 
@@ -96,8 +97,9 @@ def normalise_dispute_dates(lines: DataFrame, target: str) -> DataFrame:
     """
     layouts = materialize(dispute_layouts(lines), "dispute-layouts")
     message = f"the header has none of the columns {', '.join(DISPUTE_DATE_COLUMNS)}"
-    undated = layouts.where("date_column IS NULL").select("file_name", F.lit(message).alias("error"))
-    error_count = write_table(undated, f"{target}/file_errors").count()
+    undated = layouts.where("date_column IS NULL")
+    errors = undated.select("file_name", F.lit(message).alias("error"))
+    error_count = write_table(errors, f"{target}/file_errors").count()
     if error_count:
         log.error("%d dispute files have no date column; see %s/file_errors", error_count, target)
 

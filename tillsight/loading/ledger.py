@@ -41,6 +41,22 @@ def as_ledger_entries(events: DataFrame, *carried: str) -> DataFrame:
     ).select(*DISPUTES.columns, *carried)
 
 
+def as_processor_records(disputes: DataFrame, payments: DataFrame) -> DataFrame:
+    """Stored disputes in the processor's terms: open or closed, with an outcome and a currency."""
+    return disputes.join(payments, "payment_id", "left").select(
+        "dispute_id",
+        "payment_id",
+        F.col("dispute_date").cast("timestamp_ntz").alias("dispute_created_at"),
+        "dispute_reason",
+        "disputed_amount",
+        "currency",
+        "dispute_fee",
+        F.expr("if(dispute_status = 'Pending', 'Open', 'Closed')").alias("dispute_status"),
+        F.col("dispute_status").alias("dispute_outcome"),
+        F.col("resolution_date").cast("timestamp_ntz").alias("resolved_at"),
+    )
+
+
 def known_payment_ids(payments: DataFrame, payment_events: DataFrame) -> DataFrame:
     """The payments that can be disputed: the stored ones, and those still on their way."""
     return payments.select("payment_id").union(payment_events.select("payment_id"))
@@ -67,5 +83,6 @@ def build_ledger(
     ledger = materialize(checked_ledger(events, payment_ids, rates), "ledger")
     write_csv(ledger.where("problem IS NULL").drop("problem"), f"{target}/dispute_ledger")
     write_table(ledger.where("problem IS NOT NULL"), f"{target}/quarantine/ledger_entries")
-    write_table(events.where("dispute_id IS NULL").distinct(), f"{target}/quarantine/unnamed_events")
+    unnamed = events.where("dispute_id IS NULL").distinct()
+    write_table(unnamed, f"{target}/quarantine/unnamed_events")
     return ledger

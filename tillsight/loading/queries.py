@@ -4,8 +4,6 @@
 under ``target``, or without one into a new folder in the shared scratch space.
 """
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tillsight.loading import inspection, ledger, refresh, upserts
@@ -18,9 +16,10 @@ from tillsight.model import (
     PAYMENT_EVENTS,
     PAYMENTS,
 )
+from tillsight.operators.reshape import union_all
 from tillsight.sources.delivery import read_delivery
 from tillsight.sources.scratch import new_folder
-from tillsight.sources.tables import read_table, read_tables
+from tillsight.sources.tables import read_tables
 
 
 def _load(
@@ -64,7 +63,7 @@ def load_disputes(spark: SparkSession, delivery: str, target: str | None = None)
 def load_quarantine(spark: SparkSession, delivery: str, target: str | None = None) -> DataFrame:
     """Load a delivery, and list the lines that the sender has to repair, each with its reason."""
     loads = _load(spark, delivery, target, *ENTITIES)
-    return reduce(DataFrame.unionByName, [load.quarantine for load in loads.values()])
+    return union_all(load.quarantine for load in loads.values())
 
 
 def csv_schema_drift(spark: SparkSession, delivery: str) -> DataFrame:
@@ -101,6 +100,11 @@ def dispute_ledger_build(
     return ledger.build_ledger(events, _payment_ids(spark, data_dir), rates, target)
 
 
+def dispute_processor_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored disputes in the card processor's layout, to compare with its own statement."""
+    return ledger.as_processor_records(*read_tables(spark, data_dir, DISPUTES, PAYMENTS))
+
+
 def payment_upsert(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Bring a stored copy of the payments up to date with the payment events."""
     payments, events = read_tables(spark, data_dir, PAYMENTS, PAYMENT_EVENTS)

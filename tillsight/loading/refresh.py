@@ -3,21 +3,24 @@
 The loader enforces what a database would: types, lengths, required values, parents and unique
 keys. It neither trims nor repairs, and it leaves business rules to the quality checks. Every
 line ends up in its table or in the quarantine, and no line can stop the load.
+
+Which lines to keep is decided on keys and line ids alone. The lines themselves are only ever
+joined by their unique id, so a dominant merchant or a much-repeated id cannot skew them.
 """
 
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.functions.csv_text import field_at, parse_field, split_fields
+from tillsight.functions.csv_text import field_at, parse_field, split_fields, unescaped
+from tillsight.functions.flags import any_of, first_true
 from tillsight.model import CSV_LINES, ENTITIES, Table
 from tillsight.operators.keys import earliest_per_key, with_match_flag
 from tillsight.operators.reshape import stack_labelled
-from tillsight.quality.rules import first_broken
 from tillsight.session import run_concurrently
-from tillsight.sources.scratch import materialize
+from tillsight.sources.scratch import materialize, scratch_scope
 from tillsight.sources.sinks import write_table
 from tillsight.sources.tables import table_path
 
@@ -32,79 +35,100 @@ class Load(NamedTuple):
     quarantine: DataFrame
 
 
-def parse_lines(lines: DataFrame, table: Table) -> DataFrame:
-    """Add the table's typed columns to data lines, and the ``reason`` why a line is malformed."""
-    fields = lines.withColumn("fields", split_fields(F.col("line_text")))
-    texts = fields.withColumns(
-        {f"{name}_text": field_at("fields", index) for index, name in enumerate(table.columns)}
-    )
-    lengths = table.max_lengths
-    values = {
-        name: F.col(f"{name}_text") if name in lengths else parse_field(F.col(f"{name}_text"), kind)
+def _with_fields(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("fields", split_fields(F.col("line_text")))
+
+
+def _field_texts(table: Table) -> dict[str, Column]:
+    return {name: field_at("fields", index) for index, name in enumerate(table.columns)}
+
+
+def check_lines(lines: DataFrame, table: Table) -> DataFrame:
+    """Each line's id, its own and its parents' keys, and the ``reason`` if it is malformed."""
+    texts, lengths = _field_texts(table), table.max_lengths
+    unreadable = [
+        parse_field(texts[name], kind).isNull() & (texts[name] != "")
         for name, kind in table.types.items()
-    }
-    required = [name for name in table.columns if name not in table.optional]
-    converted = [name for name in table.columns if name not in lengths]
+        if name not in lengths
+    ]
+    empty_fields = len(texts) - F.array_size(F.array_remove("fields", ""))
+    allowed_empty = sum((texts[name] == "").cast("int") for name in table.optional)
+    # Spelt out per column, this makes one generated method too long for the JVM to compile.
+    limits = F.lit([lengths.get(name) for name in table.columns])
+    overlong = F.zip_with("fields", limits, lambda field, limit: F.length(unescaped(field)) > limit)
     faults = {
-        "field_count": f"array_size(fields) IS DISTINCT FROM {len(table.columns)}",
-        "missing_value": " OR ".join(f"{name}_text = ''" for name in required),
-        "too_long": " OR ".join(f"length({name}) > {limit}" for name, limit in lengths.items()),
-        "bad_value": " OR ".join(f"({name} IS NULL AND {name}_text <> '')" for name in converted),
+        "field_count": ~F.array_size("fields").eqNullSafe(len(texts)),
+        "missing_value": empty_fields > allowed_empty,
+        "too_long": F.array_contains(overlong, True),
+        "bad_value": any_of(unreadable),
     }
-    return texts.withColumns(values).select(
-        *CSV_LINES.columns, *table.columns, first_broken(faults).alias("reason")
+    keys = dict.fromkeys([*table.unique, *(parent.key for parent in table.parents)])
+    return _with_fields(lines).select(
+        "line_id", *[texts[key].alias(key) for key in keys], first_true(faults).alias("reason")
+    )
+
+
+def typed_rows(lines: DataFrame, table: Table) -> DataFrame:
+    """Sound lines as rows of the table."""
+    texts = _field_texts(table)
+    return _with_fields(lines).select(
+        *[texts[f.name].try_cast(f.dataType.simpleString()).alias(f.name) for f in table.schema]
     )
 
 
-def rejected_lines(parsed: DataFrame, table: Table, parents: Mapping[str, DataFrame]) -> DataFrame:
-    """The lines that are malformed, lack a parent, or repeat a key of an earlier sound line.
+def rejections(checked: DataFrame, table: Table, parents: Mapping[str, DataFrame]) -> DataFrame:
+    """The ids of lines that are malformed, lack a parent, or repeat a sound line's key, and why.
 
-    ``parents`` maps each linking column to the loaded table that it refers to. Only keys and
-    line ids take part in finding the lines to keep.
+    ``parents`` maps each linking column to the loaded table that it refers to.
     """
-    kept = parsed.where("reason IS NULL")
+    kept = checked.where("reason IS NULL")
     for key, parent in parents.items():
         kept = kept.join(parent, key, "left_semi")
     kept = kept.select("line_id", *table.unique)
     for key in table.unique:
         kept = earliest_per_key(kept, key, "line_id")
 
-    rejected = parsed.select(*CSV_LINES.columns, "reason", *parents)
-    rejected = rejected.join(kept, "line_id", "left_anti")
+    rejected = checked.join(kept, "line_id", "left_anti")
     for key, parent in parents.items():
         rejected = with_match_flag(rejected, parent, key, f"has_{key}")
     orphaned = [F.when(~F.col(f"has_{key}"), "unknown_parent") for key in parents]
     reason = F.coalesce("reason", *orphaned, F.lit("duplicate_key"))
-    return rejected.select(*CSV_LINES.columns, reason.alias("reason"))
+    return rejected.select("line_id", reason.alias("reason"))
 
 
+@scratch_scope()
 def refresh(
     lines: DataFrame, target: str, entities: Sequence[str] = tuple(ENTITIES)
 ) -> dict[str, Load]:
     """Replace the tables of ``entities``, and those they refer to, in the folder ``target``.
 
-    The outcome depends on the delivery alone, so a stopped load is simply run again.
+    All lines are checked before the first table is touched. The outcome depends on the delivery
+    alone, so a stopped load is simply run again.
     """
     spark = lines.sparkSession
-    needed = _with_ancestors(entities)
+    data = {
+        entity: lines.where((F.col("entity") == entity) & (F.col("line_number") != 1))
+        for entity in _with_ancestors(entities)
+    }
     loads: dict[str, Load] = {}
 
-    def parse(entity: str) -> DataFrame:
-        data = lines.where((F.col("entity") == entity) & (F.col("line_number") != 1))
-        return materialize(parse_lines(data, ENTITIES[entity]), f"parsed-{entity}")
+    def check(entity: str) -> DataFrame:
+        return materialize(check_lines(data[entity], ENTITIES[entity]), f"checked-{entity}")
 
-    parsed = run_concurrently(spark, parse, needed)
+    checked = run_concurrently(spark, check, data)
 
     def store(entity: str) -> Load:
         table = ENTITIES[entity]
         parents = {ENTITIES[name].key: loads[name].rows for name in _parents(entity)}
-        rejected = rejected_lines(parsed[entity], table, parents)
-        quarantine = write_table(rejected, f"{target}/quarantine/{entity}")
-        rows = parsed[entity].join(quarantine, "line_id", "left_anti").select(*table.columns)
+        rejected = data[entity].join(rejections(checked[entity], table, parents), "line_id")
+        quarantine = write_table(
+            rejected.select(*CSV_LINES.columns, "reason"), f"{target}/quarantine/{entity}"
+        )
+        rows = typed_rows(data[entity].join(quarantine, "line_id", "left_anti"), table)
         return Load(write_table(rows, table_path(target, table)), quarantine)
 
     for step in LOAD_STEPS:
-        loads |= run_concurrently(spark, store, [entity for entity in step if entity in needed])
+        loads |= run_concurrently(spark, store, [entity for entity in step if entity in data])
     return loads
 
 
@@ -120,8 +144,8 @@ def row_counts(loads: Mapping[str, Load]) -> DataFrame:
     """For each table, the delivered lines and how many of them were stored and rejected."""
 
     def count(load: Load) -> DataFrame:
-        lines = stack_labelled({True: load.rows.select(), False: load.quarantine.select()}, "loaded")
-        return lines.agg(
+        stored = {True: load.rows.select(), False: load.quarantine.select()}
+        return stack_labelled(stored, "loaded").agg(
             F.count("*").alias("line_count"),
             F.count_if("loaded").alias("row_count"),
             F.count_if(~F.col("loaded")).alias("rejected_count"),

@@ -99,7 +99,7 @@ def _usable(events: DataFrame, rules: Rules, quarantine_path: str) -> DataFrame:
 
 
 def plan_payment_merge(payments: DataFrame, events: DataFrame, target: str) -> Merge:
-    """Prepare to merge events into the payment table in ``target``, which starts as ``payments``."""
+    """Prepare to merge events into the table in ``target``, which starts as ``payments``."""
     month = month_label("transaction_timestamp").alias("transaction_month")
     starting_rows = payments.select(
         *PAYMENTS.columns,

@@ -323,3 +323,7 @@ DECLINE_SOURCES = {
 
 # From this many attempts by one customer within an hour, velocity counts as high.
 HIGH_VELOCITY = 3
+
+# The days within which a dispute normally follows its payment, and is then resolved.
+DISPUTE_OPENING_DAYS = (1, 60)
+DISPUTE_RESOLUTION_DAYS = (7, 45)

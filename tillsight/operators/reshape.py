@@ -1,13 +1,22 @@
-"""Putting several results into one long table."""
+"""Building the frames of reports: fixed rows, and several results in one long table."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def union_all(parts: Iterable[DataFrame]) -> DataFrame:
+    return reduce(lambda left, right: left.unionByName(right), parts)
+
+
 def stack_labelled(parts: Mapping[object, DataFrame], label: str) -> DataFrame:
     """The union of ``parts``, with each part's key in a new first column called ``label``."""
-    labelled = [rows.select(F.lit(key).alias(label), "*") for key, rows in parts.items()]
-    return reduce(DataFrame.unionByName, labelled)
+    return union_all(rows.select(F.lit(key).alias(label), "*") for key, rows in parts.items())
+
+
+def fixed_rows(spark: SparkSession, columns: Sequence[str], rows: Iterable[tuple]) -> DataFrame:
+    """A few constant rows that need no Python worker, unlike those of ``createDataFrame``."""
+    records = [F.struct(*map(F.lit, row)) for row in rows]
+    return spark.tvf.inline(F.array(*records)).toDF(*columns)

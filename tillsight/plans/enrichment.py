@@ -2,7 +2,7 @@
 
 Merchants, customers and disputes all grow with the business, so no join here asks for a
 broadcast. Spark broadcasts a side that is small enough, and otherwise shuffles and splits the
-partitions of hot keys. Flags are derived before joining, so that shuffles carry numbers, not text.
+partitions of hot keys.
 """
 
 from pyspark.sql import DataFrame
@@ -65,9 +65,9 @@ def with_merchant(rows: DataFrame, merchants: DataFrame) -> DataFrame:
 
 def payment_enriched(warehouse: Warehouse) -> DataFrame:
     """The reporting view: 61 columns for each payment whose merchant and customer are known."""
-    payments = with_losses(with_outcome(warehouse.payments), warehouse.disputes)
-    joined = with_merchant(payments.join(warehouse.customers, "customer_id"), warehouse.merchants)
-    return joined.select(
+    payments = warehouse.payments.join(warehouse.customers, "customer_id")
+    payments = with_losses(with_merchant(payments, warehouse.merchants), warehouse.disputes)
+    return with_outcome(payments).select(
         *PAYMENTS.columns,
         F.to_date("transaction_timestamp").alias("transaction_date"),
         month_label("transaction_timestamp").alias("transaction_month"),

@@ -8,6 +8,7 @@ customer are known.
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import chain
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -131,6 +132,11 @@ def rolled_up(name: str) -> Column:
     return _as_result(F.sum(name), name)
 
 
+def _sums_behind(names: Sequence[str]) -> list[str]:
+    inputs = [DERIVED[name].inputs if name in DERIVED else [name] for name in names]
+    return list(dict.fromkeys(chain(*inputs)))
+
+
 def _summed(name: str) -> Column:
     return _as_result(F.expr(SUMS[name].aggregate), name)
 
@@ -159,8 +165,7 @@ class Metrics(ABC):
 
     def report(self, by: Sequence[str], names: Sequence[str]) -> DataFrame:
         """The columns ``by``, then the named sums and derived metrics."""
-        inputs = [part for name in names for part in ([name] if name in SUMS else DERIVED[name][1])]
-        return self.sums(by, list(dict.fromkeys(inputs))).select(*by, *map(metric, names))
+        return self.sums(by, _sums_behind(names)).select(*by, *map(metric, names))
 
 
 @dataclass(frozen=True)
@@ -170,6 +175,7 @@ class WarehouseMetrics(Metrics):
     warehouse: Warehouse
 
     def sums(self, by: Sequence[str], names: Sequence[str]) -> DataFrame:
+        # Deriving flags before the joins lets their shuffles carry numbers instead of text.
         payments = _with_dimensions(with_outcome(self.warehouse.payments), by)
         if any(SUMS[name].needs_disputes for name in names):
             payments = with_losses(payments, self.warehouse.disputes)
@@ -186,9 +192,9 @@ class WarehouseMetrics(Metrics):
             totals = totals.groupBy(*by).agg(*map(rolled_up, names))
         return totals.select(*map(_labelled, by), *names)
 
-    def snapshot(self, by: Sequence[str]) -> "StoredMetrics":
+    def snapshot(self, by: Sequence[str], names: Sequence[str] = tuple(SUMS)) -> "StoredMetrics":
         """Join and sum once, for many reports that must agree and group by subsets of ``by``."""
-        return StoredMetrics(materialize(self.sums(by, list(SUMS)), "metric-snapshot"))
+        return StoredMetrics(materialize(self.sums(by, _sums_behind(names)), "metric-snapshot"))
 
 
 @dataclass(frozen=True)

@@ -7,11 +7,13 @@ from tillsight.errors import SchemaError
 from tillsight.functions.periods import month_label, month_start
 from tillsight.functions.ratios import fraction
 from tillsight.model import PAYMENT_FLAGS, PAYMENTS, REPORTING_YEAR, Table
-from tillsight.operators.keys import count_repeats, with_match_flag
+from tillsight.operators.keys import with_match_flag
+from tillsight.operators.reshape import fixed_rows
 from tillsight.quality.rules import (
     Rules,
     all_broken,
     any_null,
+    count_duplicates,
     count_violations,
     first_broken,
     require_no_violations,
@@ -76,9 +78,8 @@ def acceptance_report(
     With ``expected_rows``, the rule ``row_count`` reports how many rows are missing or surplus.
     """
     require_columns(extract, PAYMENTS)
-    repeats = count_repeats(extract, "payment_id").withColumn("rule_name", F.lit("duplicate_id"))
     report = count_violations(_with_parents(extract, merchants, customers), ACCEPTANCE_RULES)
-    report = report.unionByName(repeats)
+    report = report.unionByName(count_duplicates(extract, "duplicate_id", ["payment_id"]))
     if expected_rows is not None:
         size = extract.agg(
             F.lit("row_count").alias("rule_name"),
@@ -123,21 +124,21 @@ def split_extract(
 
 def quality_score(extract: DataFrame, merchants: DataFrame, customers: DataFrame) -> DataFrame:
     """The share of clean rows and of unbroken rules, for each month and for ``'all'``."""
-    offenders = {name: f"broke_{name}" for name in ACCEPTANCE_RULES}
+    offences = {f"broke_{name}": offence for name, offence in ACCEPTANCE_RULES.items()}
     months = (
         _with_parents(extract, merchants, customers)
         .groupBy(month_start("transaction_timestamp").alias("month"))
         .agg(
             F.count("*").alias("checked_rows"),
             F.count_if(first_broken(ACCEPTANCE_RULES).isNull()).alias("clean_rows"),
-            *[F.count_if(F.expr(ACCEPTANCE_RULES[rule])).alias(offenders[rule]) for rule in offenders],
+            *[F.count_if(F.expr(offence)).alias(name) for name, offence in offences.items()],
         )
     )
     label = F.coalesce(month_label("month"), F.lit("unknown"))
     periods = months.withColumn("transaction_month", F.explode(F.array(label, F.lit("all"))))
     # The overall row is due even when the extract is empty.
-    overall = extract.sparkSession.sql("SELECT 'all' AS transaction_month")
-    unbroken = [(F.zeroifnull(F.sum(name)) == 0).cast("int") for name in offenders.values()]
+    overall = fixed_rows(extract.sparkSession, ["transaction_month"], [("all",)])
+    unbroken = [(F.zeroifnull(F.sum(name)) == 0).cast("int") for name in offences]
     return (
         periods.unionByName(overall, allowMissingColumns=True)
         .groupBy("transaction_month")
@@ -164,9 +165,8 @@ def value_checks(extract: DataFrame, year: int = REPORTING_YEAR) -> DataFrame:
         ),
         **{name: f"({name} IN (0, 1)) IS NOT TRUE" for name in PAYMENT_FLAGS},
     }
-    copies = count_repeats(extract, *PAYMENTS.columns)
     return (
         count_violations(extract, checks)
-        .unionByName(copies.withColumn("rule_name", F.lit("duplicate_row")))
+        .unionByName(count_duplicates(extract, "duplicate_row", PAYMENTS.columns))
         .withColumnRenamed("rule_name", "check_name")
     )

@@ -1,7 +1,6 @@
 """Profiles that show what a table holds, before anyone relies on it."""
 
 from collections.abc import Collection, Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +10,7 @@ from tillsight.functions.money import money_sum
 from tillsight.functions.periods import month_label, month_start
 from tillsight.functions.ratios import fraction
 from tillsight.operators.quantiles import exact_quantiles
+from tillsight.operators.reshape import union_all
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
@@ -71,9 +71,9 @@ def numeric_profile(tables: Sequence[DataFrame]) -> DataFrame:
         return rows.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
 
     values = [rows.unpivot([], rows.columns, "column_name", "value") for rows in tables]
-    quartiles = exact_quantiles(reduce(DataFrame.union, values), ["column_name"], "value", QUARTILES)
+    quartiles = exact_quantiles(union_all(values), ["column_name"], "value", QUARTILES)
     return (
-        reduce(DataFrame.union, map(moments, tables))
+        union_all(map(moments, tables))
         .join(quartiles, "column_name", "left")
         .select(
             "column_name",

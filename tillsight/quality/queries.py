@@ -7,16 +7,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillsight.model import (
     CURRENCY_RATES,
+    CUSTOMER_CATEGORIES,
     CUSTOMERS,
+    DISPUTE_CATEGORIES,
     DISPUTES,
+    ENTITIES,
+    INDUSTRY_LIMITS,
+    MERCHANT_CATEGORIES,
     MERCHANTS,
     PAYMENT_CATEGORIES,
     PAYMENTS,
     RAW_PAYMENTS,
     REPORTING_YEAR,
 )
+from tillsight.operators.reshape import stack_labelled
 from tillsight.plans.calendar import date_dimension
-from tillsight.quality import payments, profiles, warehouse
+from tillsight.quality import classification, payments, profiles, warehouse
 from tillsight.sources.scratch import new_folder
 from tillsight.sources.tables import read_as_stored, read_table, read_tables, read_warehouse
 
@@ -79,6 +85,37 @@ def referential_integrity_report(spark: SparkSession, data_dir: str) -> DataFram
     )
 
 
+def warehouse_constraint_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The size of each warehouse table, and its rows with a gap, overlong text or a used key."""
+    tables = {table: read_table(spark, data_dir, table) for table in ENTITIES.values()}
+    return warehouse.constraint_report(tables)
+
+
+def merchant_terms_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The merchants that were onboarded on terms that do not fit their size, risk or industry."""
+    merchants, limits = read_tables(spark, data_dir, MERCHANTS, INDUSTRY_LIMITS)
+    return classification.merchant_terms_audit(merchants, limits)
+
+
+def customer_segment_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customers whose orders, account age or value contradict their segment or each other."""
+    return classification.customer_segment_audit(read_table(spark, data_dir, CUSTOMERS))
+
+
+def warehouse_category_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How merchants, customers and disputes divide among their categories, documented or not."""
+    categories = {
+        MERCHANTS: MERCHANT_CATEGORIES,
+        CUSTOMERS: CUSTOMER_CATEGORIES,
+        DISPUTES: DISPUTE_CATEGORIES,
+    }
+    frequencies = {
+        table.name: profiles.category_frequencies(read_table(spark, data_dir, table), documented)
+        for table, documented in categories.items()
+    }
+    return stack_labelled(frequencies, "table_name")
+
+
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type, gaps and text lengths of each column of the raw payments."""
     extract = read_as_stored(spark, data_dir, RAW_PAYMENTS)

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.errors import DataQualityError
+from tillsight.operators.keys import count_repeats
 
 Rules = Mapping[str, str]
 
@@ -42,6 +43,11 @@ def count_violations(rows: DataFrame, rules: Rules, by: Sequence[str] = ()) -> D
     )
 
 
+def count_duplicates(rows: DataFrame, rule_name: str, key: Sequence[str]) -> DataFrame:
+    """A row like those of ``count_violations``, for the rule that ``key`` must not repeat."""
+    return count_repeats(rows, *key).select(F.lit(rule_name).alias("rule_name"), "*")
+
+
 def require_no_violations(report: DataFrame, subject: str) -> None:
     """Raise if a report with one row per rule shows any violation."""
     failed = report.where("violations > 0").collect()

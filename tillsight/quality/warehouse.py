@@ -1,13 +1,15 @@
-"""Checks of the stored warehouse for what its schema allows but the business does not."""
+"""Checks of the stored warehouse: its constraints, its links and its business rules."""
+
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.functions.flags import is_authorised
-from tillsight.model import CUSTOMERS, MERCHANTS, REPORTING_YEAR
-from tillsight.operators.keys import count_repeats, with_match_flag
+from tillsight.functions.flags import is_authorised, sum_if
+from tillsight.model import CUSTOMERS, MERCHANTS, REPORTING_YEAR, Table
+from tillsight.operators.keys import with_match_flag
 from tillsight.operators.reshape import stack_labelled
-from tillsight.quality.rules import Rules, count_violations
+from tillsight.quality.rules import Rules, any_null, count_duplicates, count_violations
 from tillsight.sources.tables import Warehouse
 
 DISPUTE_RULES: Rules = {
@@ -56,8 +58,7 @@ def dimension_report(merchants: DataFrame, customers: DataFrame) -> DataFrame:
     """Repeated ids and impossible values in the two dimensions."""
 
     def check(rows: DataFrame, key: str, rules: Rules) -> DataFrame:
-        repeats = count_repeats(rows, key).withColumn("rule_name", F.lit(key))
-        return count_violations(rows, rules).unionByName(repeats)
+        return count_violations(rows, rules).union(count_duplicates(rows, key, [key]))
 
     reports = {
         MERCHANTS.name: check(merchants, MERCHANTS.key, MERCHANT_RULES),
@@ -66,14 +67,33 @@ def dimension_report(merchants: DataFrame, customers: DataFrame) -> DataFrame:
     return stack_labelled(reports, "table_name")
 
 
+def constraint_report(tables: Mapping[Table, DataFrame]) -> DataFrame:
+    """Breaches of required values, declared lengths and unique keys, which Parquet lets pass."""
+
+    def check(table: Table, rows: DataFrame) -> DataFrame:
+        lengths = table.max_lengths.items()
+        rules = {
+            "not_null": any_null(name for name in table.columns if name not in table.optional),
+            "max_length": " OR ".join(f"length({name}) > {limit}" for name, limit in lengths),
+        }
+        report = count_violations(rows, rules)
+        for key in table.unique:
+            report = report.union(count_duplicates(rows, f"unique_{key}", [key]))
+        return report
+
+    reports = {table.name: check(table, rows) for table, rows in tables.items()}
+    return stack_labelled(reports, "table_name")
+
+
 def link_report(warehouse: Warehouse, rates: DataFrame, calendar: DataFrame) -> DataFrame:
     """For each link of the star schema, the rows and the distinct values that lead nowhere."""
     payments, disputes = warehouse.payments, warehouse.disputes
+    paid_on = F.to_date("transaction_timestamp")
     links = {
         "payment_merchant": _orphans(payments, "merchant_id", warehouse.merchants, "merchant_id"),
         "payment_customer": _orphans(payments, "customer_id", warehouse.customers, "customer_id"),
         "payment_currency": _orphans(payments, "currency", rates, "currency_code"),
-        "payment_date": _orphans(payments, F.to_date("transaction_timestamp"), calendar, "date_key"),
+        "payment_date": _orphans(payments, paid_on, calendar, "date_key"),
         "dispute_payment": _orphans(disputes, "payment_id", payments, "payment_id"),
         "dispute_date": _orphans(disputes, "dispute_date", calendar, "date_key"),
     }
@@ -86,6 +106,6 @@ def _orphans(children: DataFrame, link: Column | str, parents: DataFrame, key: s
     lost = ~F.col("found")
     return with_match_flag(values, parents, key, "found").agg(
         F.zeroifnull(F.sum("count")).alias("checked_rows"),
-        F.zeroifnull(F.sum(F.when(lost, F.col("count")))).alias("orphan_rows"),
+        sum_if(lost, "count").alias("orphan_rows"),
         F.count_if(lost).alias("missing_values"),
     )

@@ -5,16 +5,36 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillsight.functions.flags import has_status, is_approved, is_fraud
+from tillsight.functions.flags import first_true, has_status, is_approved, is_fraud
 from tillsight.functions.money import amount_if, as_total, money_sum
 from tillsight.functions.ratios import fraction
+from tillsight.model import DISPUTE_OPENING_DAYS, DISPUTE_RESOLUTION_DAYS
+from tillsight.operators.reshape import fixed_rows
 from tillsight.plans.metrics import Metrics, WarehouseMetrics, rolled_up
 from tillsight.sources.scratch import materialize
 from tillsight.sources.tables import Warehouse
 
-# Days within which a dispute normally follows its payment, and is then resolved.
-OPENING_WINDOW = (1, 60)
-RESOLUTION_WINDOW = (7, 45)
+# The planned share of each dispute reason, by the kind of payment that is disputed.
+PLANNED_REASONS = {
+    "Fraud": {"Fraudulent": 0.90, "Product Not Received": 0.10},
+    "Subscription": {
+        "Subscription Cancelled": 0.60,
+        "Product Unacceptable": 0.25,
+        "Processing Error": 0.15,
+    },
+    "Travel and Ticketing": {
+        "Product Not Received": 0.55,
+        "Product Unacceptable": 0.25,
+        "Processing Error": 0.20,
+    },
+    "Other": {
+        "Product Not Received": 0.20,
+        "Product Unacceptable": 0.20,
+        "Duplicate Payment": 0.20,
+        "Subscription Cancelled": 0.20,
+        "Processing Error": 0.20,
+    },
+}
 
 
 def fraud_by_industry(metrics: Metrics) -> DataFrame:
@@ -154,6 +174,8 @@ def dispute_timing(disputes: DataFrame, payments: DataFrame) -> DataFrame:
     """How many days disputes take to arrive and to be resolved, by reason and status."""
     to_open = F.datediff("dispute_date", F.to_date("transaction_timestamp"))
     to_resolve = F.datediff("resolution_date", "dispute_date")
+    opened_in_time = to_open.between(*DISPUTE_OPENING_DAYS)
+    resolved_in_time = to_resolve.between(*DISPUTE_RESOLUTION_DAYS)
     return (
         disputes.join(payments, "payment_id", "left")
         .groupBy("dispute_reason", "dispute_status")
@@ -161,7 +183,33 @@ def dispute_timing(disputes: DataFrame, payments: DataFrame) -> DataFrame:
             F.count("*").alias("disputes"),
             F.avg(to_open).alias("mean_days_to_dispute"),
             F.avg(to_resolve).alias("mean_days_to_resolve"),
-            F.count_if(~to_open.between(*OPENING_WINDOW)).alias("opened_outside_window"),
-            F.count_if(~to_resolve.between(*RESOLUTION_WINDOW)).alias("resolved_outside_window"),
+            F.count_if(~opened_in_time).alias("opened_outside_window"),
+            F.count_if(~resolved_in_time).alias("resolved_outside_window"),
         )
     )
+
+
+def dispute_reason_mix(disputes: DataFrame, payments: DataFrame, merchants: DataFrame) -> DataFrame:
+    """The reasons given for disputes of known payments, against the plan for their kind."""
+    kinds = {
+        "Fraud": is_fraud(),
+        "Subscription": F.col("industry") == "Subscription Software",
+        "Travel and Ticketing": F.col("industry").isin("Travel", "Ticketing"),
+    }
+    actual = (
+        disputes.join(payments, "payment_id")
+        .join(merchants, "merchant_id", "left")
+        .groupBy(first_true(kinds, otherwise="Other").alias("payment_kind"), "dispute_reason")
+        .agg(F.count("*").alias("disputes"))
+    )
+    planned = fixed_rows(
+        disputes.sparkSession,
+        ["payment_kind", "dispute_reason", "planned_share"],
+        [(kind, *share) for kind, shares in PLANNED_REASONS.items() for share in shares.items()],
+    )
+    of_kind = F.sum("disputes").over(Window.partitionBy("payment_kind"))
+    return (
+        actual.join(planned, ["payment_kind", "dispute_reason"], "full")
+        .fillna(0)
+        .withColumn("actual_share", fraction("disputes", of_kind))
+    )

@@ -17,6 +17,7 @@ from tillsight.sources.scratch import materialize
 from tillsight.sources.tables import Warehouse
 
 _IDENTITY = ["merchant_id", "merchant_name", "industry", "merchant_country"]
+MERCHANT_PROFILE = [*_IDENTITY, "merchant_size", "merchant_risk_category"]
 
 
 @dataclass(frozen=True)
@@ -43,7 +44,7 @@ class ChangeThresholds:
 
 def merchant_performance(metrics: Metrics) -> DataFrame:
     """Each merchant's totals, with the growth from the first half of the year to the second."""
-    by = [*_IDENTITY, "merchant_size", "merchant_risk_category", "currency"]
+    by = [*MERCHANT_PROFILE, "currency"]
     growth = ["first_half_volume", "second_half_volume", "volume_growth_pct"]
     return metrics.report(by, [*CORE_METRICS, "total_losses", "net_revenue", *growth])
 
@@ -158,7 +159,7 @@ def merchant_change_alerts(
     months = metrics.report(by, names).withColumn(
         "before", F.lag(F.struct("transaction_month", *names)).over(history)
     )
-    elapsed = F.months_between(F.to_date("transaction_month"), F.to_date("before.transaction_month"))
+    elapsed = F.expr("months_between(date(transaction_month), date(before.transaction_month))")
 
     def change(name: str) -> Column:
         return as_total(F.col(name) - F.col(f"before.{name}"))

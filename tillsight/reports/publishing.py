@@ -9,12 +9,12 @@ from tillsight.errors import DataQualityError
 from tillsight.functions.money import money_sum
 from tillsight.operators.keys import require_unique
 from tillsight.operators.reshape import stack_labelled
-from tillsight.plans.analysis import payment_analysis
-from tillsight.plans.enrichment import MERCHANT_DETAILS, payment_enriched
+from tillsight.plans.analysis import payment_analysis, with_analysis_columns
+from tillsight.plans.enrichment import payment_enriched
 from tillsight.plans.metrics import Metrics, WarehouseMetrics
 from tillsight.reports import losses, merchants, performance, signals, summaries
 from tillsight.session import run_concurrently
-from tillsight.sources.scratch import materialize
+from tillsight.sources.scratch import scratch_scope
 from tillsight.sources.sinks import write_csv, write_table
 from tillsight.sources.tables import Warehouse
 
@@ -39,8 +39,11 @@ BUSINESS_REPORTS: dict[str, Callable[[Metrics], DataFrame]] = {
     )
 }
 
-# The subtotals from which the monthly and merchant views, or all business reports, roll up.
-VIEW_GRAIN = ["merchant_id", *MERCHANT_DETAILS, "currency", "transaction_month"]
+# The subtotals from which the monthly and merchant views roll up.
+VIEW_GRAIN = [*merchants.MERCHANT_PROFILE, "currency", "transaction_month"]
+VIEW_METRICS = [*performance.CORE_METRICS, "net_revenue", "volume_growth_pct"]
+
+# The subtotals from which all business reports roll up.
 REPORT_GRAIN = [
     *VIEW_GRAIN,
     "payment_method",
@@ -50,8 +53,17 @@ REPORT_GRAIN = [
     "authentication_used",
     "authentication_result",
 ]
+REPORT_METRICS = [
+    *VIEW_METRICS,
+    "average_risk_score",
+    "net_dispute_losses",
+    "payment_margins",
+    "oct_to_dec_attempts",
+    "oct_to_dec_approved",
+]
 
 
+@scratch_scope()
 def write_business_reports(
     warehouse: Warehouse, target: str, names: Sequence[str] | None = None
 ) -> DataFrame:
@@ -65,7 +77,7 @@ def write_business_reports(
     if unknown:
         raise ValueError(f"unknown reports {unknown}; choose from {list(BUSINESS_REPORTS)}")
 
-    metrics = WarehouseMetrics(warehouse).snapshot(REPORT_GRAIN)
+    metrics = WarehouseMetrics(warehouse).snapshot(REPORT_GRAIN, REPORT_METRICS)
     require_reconciled(performance.financial_reconciliation(metrics))
 
     def write(name: str) -> DataFrame:
@@ -86,26 +98,29 @@ def require_reconciled(reconciliation: DataFrame) -> None:
         raise DataQualityError(f"{gap.currency} is off by {gap.reconciliation_difference}")
 
 
-def register_views(warehouse: Warehouse) -> dict[str, DataFrame]:
-    """Create or replace the session's three SQL views over the warehouse."""
-    metrics = WarehouseMetrics(warehouse)
-    views = {
+def _views(warehouse: Warehouse, metrics: Metrics) -> dict[str, DataFrame]:
+    return {
         "payment_enriched": payment_enriched(warehouse),
         "monthly_performance": performance.monthly_performance(metrics),
         "merchant_performance": merchants.merchant_performance(metrics),
     }
-    for name, view in views.items():
+
+
+def register_views(warehouse: Warehouse) -> None:
+    """Create or replace the session's three SQL views over the warehouse."""
+    for name, view in _views(warehouse, WarehouseMetrics(warehouse)).items():
         view.createOrReplaceTempView(name)
-    return views
 
 
+@scratch_scope()
 def publish_views(warehouse: Warehouse, target: str) -> DataFrame:
     """Register the views and export each as CSV under ``target``.
 
     Returns control totals read back from the exports. Within a currency they must be the same
     for all three views, apart from the number of rows.
     """
-    views = register_views(warehouse)
+    register_views(warehouse)
+    views = _views(warehouse, WarehouseMetrics(warehouse).snapshot(VIEW_GRAIN, VIEW_METRICS))
     exports = run_concurrently(
         warehouse.payments.sparkSession,
         lambda name: write_csv(views[name], f"{target}/{name}"),
@@ -141,9 +156,10 @@ def export_analysis(warehouse: Warehouse, target: str, expected_months: int = 12
             "disputed payments": warehouse.disputes.select("payment_id"),
         }
     )
-    analysis = materialize(payment_analysis(warehouse), "payment-analysis")
+    # The summaries need a few columns and no customers, which is cheaper than the stored table.
+    analysis = with_analysis_columns(warehouse.payments, warehouse.disputes)
     tables = {
-        "payment_analysis": analysis,
+        "payment_analysis": payment_analysis(warehouse),
         "monthly_summary": summaries.monthly_summary(analysis),
         "industry_summary": summaries.industry_summary(analysis, warehouse.merchants),
         "payment_method_summary": summaries.payment_method_summary(analysis),

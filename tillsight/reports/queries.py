@@ -230,6 +230,11 @@ def dispute_timing(spark: SparkSession, data_dir: str) -> DataFrame:
     return losses.dispute_timing(*read_tables(spark, data_dir, DISPUTES, PAYMENTS))
 
 
+def dispute_reason_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each kind of payment is disputed for the reasons that were planned for."""
+    return losses.dispute_reason_mix(*read_tables(spark, data_dir, DISPUTES, PAYMENTS, MERCHANTS))
+
+
 def headline_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten figures with which an analysis opens."""
     return summaries.headline_metrics(_analysis_rows(spark, data_dir))

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillsight.functions.flags import sum_if
 from tillsight.functions.ratios import fraction
 from tillsight.plans.metrics import Metrics
 
@@ -64,17 +65,14 @@ def authentication_performance(metrics: Metrics) -> DataFrame:
 def signal_lift(metrics: Metrics) -> DataFrame:
     """For each signal, the fraud rate with it as a multiple of the fraud rate without it."""
 
-    def total(name: str, among: Column) -> Column:
-        return F.zeroifnull(F.sum(F.when(among, F.col(name))))
-
     def counts(signal: str) -> Column:
         present = F.col(signal)
         return F.struct(
             F.lit(signal).alias("signal_name"),
-            total("approved_payments", present).alias("approved_with"),
-            total("approved_payments", ~present).alias("approved_without"),
-            total("fraud_payments", present).alias("fraud_with"),
-            total("fraud_payments", ~present).alias("fraud_without"),
+            sum_if(present, "approved_payments").alias("approved_with"),
+            sum_if(~present, "approved_payments").alias("approved_without"),
+            sum_if(present, "fraud_payments").alias("fraud_with"),
+            sum_if(~present, "fraud_payments").alias("fraud_without"),
         )
 
     return (

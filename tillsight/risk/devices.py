@@ -33,7 +33,7 @@ def shared_device_groups(payments: DataFrame) -> DataFrame:
         .groupBy("customer_id")
         .agg(F.count("devices").alias("devices"), F.sum("frauds").alias("frauds"))
         .join(roots.withColumnRenamed("node", "customer_id"), "customer_id", "left")
-        .select("customer_id", F.coalesce("root", "customer_id").alias("group_id"), "devices", "frauds"),
+        .selectExpr("customer_id", "coalesce(root, customer_id) AS group_id", "devices", "frauds"),
         "group-members",
     )
     totals = {

@@ -7,15 +7,15 @@ score only as far as the evidence carries.
 
 from collections.abc import Sequence
 from datetime import date
+from itertools import compress
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.functions.flags import is_approved, is_fraud
+from tillsight.functions.flags import is_approved, is_fraud, sum_if
 from tillsight.model import (
     CUSTOMER_CATEGORIES,
     HIGH_VELOCITY,
@@ -27,7 +27,7 @@ from tillsight.operators.auc import exact_auc
 from tillsight.operators.reshape import stack_labelled
 from tillsight.session import run_concurrently
 from tillsight.sources.scratch import materialize
-from tillsight.sources.sinks import write_table
+from tillsight.sources.sinks import require_replaceable, write_table
 from tillsight.sources.tables import Warehouse
 
 TRAINING_CUTOFF = date(REPORTING_YEAR, 10, 1)
@@ -79,6 +79,10 @@ def _before(day: date) -> Column:
     return F.col("transaction_timestamp") < F.lit(day).cast("timestamp_ntz")
 
 
+def _payments(among: Column) -> Column:
+    return sum_if(among, "count")
+
+
 def _preparation() -> SQLTransformer:
     features = ", ".join(f"{formula} AS {name}" for name, formula in FEATURES.items())
     return SQLTransformer(statement=f"SELECT *, {features} FROM __THIS__")
@@ -88,7 +92,7 @@ def feature_patterns(labelled: DataFrame, *by: Column) -> DataFrame:
     """Count the payments of each distinct feature vector and label.
 
     All features are discrete, so fitting these weighted rows gives the same model as fitting the
-    payments, and the solver's many passes read a table that soon stops growing.
+    payments, and the solver's passes read a table that soon stops growing.
     """
     patterns = _preparation().transform(labelled).groupBy(*by, *FEATURES, "confirmed_fraud").count()
     return materialize(patterns, "feature-patterns")
@@ -96,36 +100,39 @@ def feature_patterns(labelled: DataFrame, *by: Column) -> DataFrame:
 
 def fit(patterns: DataFrame) -> PipelineModel:
     """Train on ``feature_patterns``. Without both classes, every payment gets one probability."""
-    labels = [label for (label,) in patterns.select("confirmed_fraud").distinct().collect()]
-    if len(labels) < 2:
-        constant = f"SELECT *, double({sum(labels)}) AS fraud_probability FROM __THIS__"
+    frauds, honest, *varies = patterns.agg(
+        _payments(is_fraud()),
+        _payments(~is_fraud()),
+        *[F.expr(f"min({name}) < max({name})") for name in FEATURES],
+    ).first()
+    # A feature that never varies teaches nothing, and would make the equations singular.
+    features = list(compress(FEATURES, varies))
+    if not (frauds and honest and features):
+        rate = frauds / max(frauds + honest, 1)
+        constant = f"SELECT *, double({rate}) AS fraud_probability FROM __THIS__"
         return PipelineModel([SQLTransformer(statement=constant)])
 
-    assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
-    regression = LogisticRegression(
+    assembler = VectorAssembler(inputCols=features, outputCol="features")
+    regression = GeneralizedLinearRegression(
+        family="binomial",
         labelCol="confirmed_fraud",
         weightCol="count",
-        regParam=PRIOR_PRECISION / patterns.select(F.sum("count")).first()[0],
-        standardization=False,
+        predictionCol="fraud_probability",
+        # This solver weighs its penalty against the summed variance of the labels.
+        regParam=PRIOR_PRECISION * (1 / frauds + 1 / honest),
+        tol=1e-4,
     )
     return PipelineModel([_preparation(), assembler, regression.fit(assembler.transform(patterns))])
 
 
-def with_fraud_probability(model: PipelineModel, payments: DataFrame) -> DataFrame:
-    """Add ``fraud_probability`` to payments that carry their merchant and customer columns."""
-    scored = model.transform(payments)
-    if "probability" in scored.columns:
-        scored = scored.withColumn("fraud_probability", vector_to_array("probability")[1])
-    return scored.select(*payments.columns, "fraud_probability")
-
-
 def train_and_score(warehouse: Warehouse, target: str, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
     """Train on the payments before ``cutoff``, save the model, and let it score the later ones."""
     labelled = labelled_payments(warehouse)
     model_path = f"{target}/fraud_model"
+    require_replaceable(labelled.sparkSession, model_path, own_names="metadata|stages")
     fit(feature_patterns(labelled.where(_before(cutoff)))).write().overwrite().save(model_path)
 
-    scored = with_fraud_probability(PipelineModel.load(model_path), labelled.where(~_before(cutoff)))
+    scored = PipelineModel.load(model_path).transform(labelled.where(~_before(cutoff)))
     scores = scored.select("payment_id", "confirmed_fraud", "fraud_probability")
     return write_table(scores, f"{target}/fraud_scores")
 
@@ -145,7 +152,7 @@ def backtest(
 
     def test_scores(start: date) -> DataFrame:
         model = fit(patterns.where(F.col("quarter") < start))
-        scored = with_fraud_probability(model, labelled.where(~_before(start) & (quarter == start)))
+        scored = model.transform(labelled.where(~_before(start) & (quarter == start)))
         return scored.select("payment_id", "confirmed_fraud", "risk_score", "fraud_probability")
 
     scores = write_table(
@@ -169,17 +176,14 @@ def backtest(
 
 
 def _fold_sizes(patterns: DataFrame, quarters: Sequence[date]) -> DataFrame:
-    def payments(among: Column) -> Column:
-        return F.zeroifnull(F.sum(F.when(among, F.col("count"))))
-
     def fold(start: date) -> Column:
         train, test = F.col("quarter") < start, F.col("quarter") == start
         return F.struct(
             F.lit(start).alias("quarter_start"),
-            payments(train).alias("train_rows"),
-            payments(train & is_fraud()).alias("train_frauds"),
-            payments(test).alias("test_rows"),
-            payments(test & is_fraud()).alias("test_frauds"),
+            _payments(train).alias("train_rows"),
+            _payments(train & is_fraud()).alias("train_frauds"),
+            _payments(test).alias("test_rows"),
+            _payments(test & is_fraud()).alias("test_frauds"),
         )
 
     return patterns.agg(F.array(*map(fold, quarters)).alias("folds")).select(F.inline("folds"))

@@ -6,6 +6,7 @@ from typing import Literal, NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillsight.functions.flags import sum_if
 from tillsight.functions.money import as_total, money_sum
 from tillsight.functions.ratios import fraction
 from tillsight.plans.metrics import Metrics
@@ -39,15 +40,8 @@ CANDIDATE_POLICIES = (
     Policy("block_instead_of_review", "block", f"risk_score >= {REVIEW_FROM}"),
 )
 
-_OUTCOMES = ["total_attempts", "approved_payments", "approved_fraud_losses", "gross_processing_revenue"]
-
-
-def _count(name: str, among: Column) -> Column:
-    return F.zeroifnull(F.sum(F.when(among, F.col(name))))
-
-
-def _money(name: str, among: Column) -> Column:
-    return money_sum(F.when(among, F.col(name)))
+_REVENUE = "gross_processing_revenue"
+_OUTCOMES = ["total_attempts", "approved_payments", "approved_fraud_losses", _REVENUE]
 
 
 def threshold_tradeoff(metrics: Metrics) -> DataFrame:
@@ -57,19 +51,19 @@ def threshold_tradeoff(metrics: Metrics) -> DataFrame:
     """
     scores = metrics.sums(["currency", "risk_score", "fraudulent"], _OUTCOMES)
     blocked, fraud = F.col("risk_score") >= F.col("threshold"), F.col("fraudulent")
-    caught = _count("approved_payments", blocked & fraud)
-    turned_away = _count("approved_payments", blocked & ~fraud)
-    still_approved = _count("approved_payments", ~blocked)
+    caught = sum_if(blocked & fraud, "approved_payments")
+    turned_away = sum_if(blocked & ~fraud, "approved_payments")
+    still_approved = sum_if(~blocked, "approved_payments")
     return (
         scores.withColumn("threshold", F.explode(F.sequence(F.lit(0), F.lit(MAX_SCORE))))
         .groupBy("currency", "threshold")
         .agg(
             caught.alias("fraud_caught"),
-            _money("approved_fraud_losses", blocked).alias("fraud_loss_avoided"),
+            as_total(sum_if(blocked, "approved_fraud_losses")).alias("fraud_loss_avoided"),
             turned_away.alias("good_blocked"),
-            _money("gross_processing_revenue", blocked & ~fraud).alias("good_revenue_lost"),
-            fraction(caught, _count("approved_payments", fraud)).alias("fraud_recall"),
-            fraction(turned_away, _count("approved_payments", ~fraud)).alias("false_positive_rate"),
+            as_total(sum_if(blocked & ~fraud, _REVENUE)).alias("good_revenue_lost"),
+            fraction(caught, sum_if(fraud, "approved_payments")).alias("fraud_recall"),
+            fraction(turned_away, sum_if(~fraud, "approved_payments")).alias("false_positive_rate"),
             fraction(still_approved, F.sum("total_attempts")).alias("approval_rate_after"),
         )
     )
@@ -106,14 +100,14 @@ def policy_impact(metrics: Metrics, policies: Sequence[Policy] = CANDIDATE_POLIC
             F.sum("total_attempts").alias("total_attempts"),
             F.sum("approved_payments").alias("approved"),
             money_sum("approved_fraud_losses").alias("fraud_losses"),
-            _count("approved_payments", affected & ~fraud).alias("good_affected"),
-            _count("approved_payments", affected & fraud).alias("fraud_affected"),
-            _money("gross_processing_revenue", affected & ~fraud).alias("revenue_at_stake"),
-            _money("approved_fraud_losses", affected).alias("losses_at_stake"),
-            _count("total_attempts", challenged & covered).alias("covered_challenges"),
-            _count("authentication_failures", challenged & covered).alias("covered_failures"),
-            _count("total_attempts", challenged).alias("all_challenges"),
-            _count("authentication_failures", challenged).alias("all_failures"),
+            sum_if(affected & ~fraud, "approved_payments").alias("good_affected"),
+            sum_if(affected & fraud, "approved_payments").alias("fraud_affected"),
+            as_total(sum_if(affected & ~fraud, _REVENUE)).alias("revenue_at_stake"),
+            as_total(sum_if(affected, "approved_fraud_losses")).alias("losses_at_stake"),
+            sum_if(challenged & covered, "total_attempts").alias("covered_challenges"),
+            sum_if(challenged & covered, "authentication_failures").alias("covered_failures"),
+            sum_if(challenged, "total_attempts").alias("all_challenges"),
+            sum_if(challenged, "authentication_failures").alias("all_failures"),
         )
     )
 
@@ -126,7 +120,8 @@ def policy_impact(metrics: Metrics, policies: Sequence[Policy] = CANDIDATE_POLIC
     stop_rate = F.col("stop_rate")
     stopped = (F.col("good_affected") + F.col("fraud_affected")) * stop_rate
     revenue_lost = as_total(F.col("revenue_at_stake") * stop_rate)
-    least_saved, most_saved = as_total(F.col("losses_at_stake") * stop_rate), F.col("losses_at_stake")
+    most_saved = F.col("losses_at_stake")
+    least_saved = as_total(most_saved * stop_rate)
     return exposure.withColumn("stop_rate", F.when(blocks, 1.0).otherwise(observed)).select(
         "policy",
         "action",

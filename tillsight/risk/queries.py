@@ -22,8 +22,12 @@ from tillsight.sources.tables import read_table, read_tables, read_warehouse
 
 
 def _distinct_attempts(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    """Redeliveries are exact copies, so any columns beside the id are enough to drop them."""
-    return read_table(spark, data_dir, ATTEMPTS).select(*(columns or ATTEMPTS.columns)).distinct()
+    """The attempts without their redeliveries, which are exact copies."""
+    attempts = read_table(spark, data_dir, ATTEMPTS)
+    # A few columns are quickest to hash as a whole. By id, unused columns can still be pruned.
+    if columns:
+        return attempts.select(*columns).distinct()
+    return attempts.dropDuplicates(["payment_id"])
 
 
 def attempt_pricing(spark: SparkSession, data_dir: str) -> DataFrame:

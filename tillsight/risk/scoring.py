@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 
 from tillsight.functions.flags import first_true, flag, lookup
 from tillsight.model import DECLINE_SOURCES, HIGH_VELOCITY
-from tillsight.operators.keys import count_repeats
 from tillsight.operators.ordering import with_row_number
 from tillsight.operators.trailing import with_trailing_count
-from tillsight.quality.rules import count_violations, require_no_violations
+from tillsight.quality.rules import count_duplicates, count_violations, require_no_violations
 from tillsight.sources.sinks import write_table
 
 VELOCITY_SPAN = timedelta(hours=1)
@@ -113,7 +112,10 @@ def score_attempts(
     attempts: DataFrame, merchants: DataFrame, customers: DataFrame, limits: DataFrame
 ) -> DataFrame:
     """Distinct attempts with their signals, velocity, score and what the policy makes of it."""
-    signalled = with_signals(with_velocity(attempts), merchants, customers, limits)
+    # Velocity sorts and stores its input, so it gets only the three columns that it needs.
+    timeline = attempts.select("payment_id", "customer_id", "transaction_timestamp")
+    velocities = with_velocity(timeline).select("payment_id", "velocity_1h")
+    signalled = with_signals(attempts.join(velocities, "payment_id"), merchants, customers, limits)
     return signalled.withColumn("risk_score", risk_score()).select(
         *attempts.columns,
         *SIGNAL_COLUMNS,
@@ -128,7 +130,7 @@ def write_scored_payments(scored: DataFrame, target: str) -> DataFrame:
     """Write scored attempts, and raise if the stored ids repeat or a score is out of range."""
     stored = write_table(scored, f"{target}/scored_payments")
     in_range = {"risk_score": f"(risk_score BETWEEN 0 AND {MAX_SCORE}) IS NOT TRUE"}
-    repeats = count_repeats(stored, "payment_id").withColumn("rule_name", F.lit("duplicate_id"))
+    repeats = count_duplicates(stored, "duplicate_id", ["payment_id"])
     require_no_violations(count_violations(stored, in_range).unionByName(repeats), "scoring")
     return stored
 

@@ -13,7 +13,9 @@ SELECT
     END AS expected_reason,
     decision <> expected_decision AS wrong_decision,
     expected_reason <> if(
-        decline_reason IN ('Insufficient Funds', 'Invalid Details'), 'Issuer Decline', decline_reason
+        decline_reason IN ('Insufficient Funds', 'Invalid Details'),
+        'Issuer Decline',
+        decline_reason
     ) AS wrong_reason,
     risk_score >= 30 AND payment_method <> 'Bank Transfer' AND authentication_used <> 1
         AS authentication_skipped

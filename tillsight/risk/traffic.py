@@ -24,9 +24,9 @@ SEASONAL_FACTORS = {
 def merchant_traffic_weights(merchants: DataFrame, payments: DataFrame) -> DataFrame:
     """Planned and actual shares of attempts. The plan follows the root of expected volume."""
     root = F.sqrt(F.greatest("expected_monthly_volume", F.lit(0)))
-    counts = payments.groupBy("merchant_id").count()
+    counts = payments.groupBy("merchant_id").agg(F.count("*").alias("attempts"))
     all_roots = merchants.select(F.sum(root)).scalar()
-    traffic = merchants.join(counts, "merchant_id", "left").withColumn("attempts", F.zeroifnull("count"))
+    traffic = merchants.join(counts, "merchant_id", "left").fillna(0, "attempts")
     all_attempts = traffic.select(F.sum("attempts")).scalar()
     return traffic.select(
         "merchant_id",
@@ -97,8 +97,8 @@ def seasonal_baseline(
     )
     # The two shares are compared by cross-multiplying, which needs no rounding.
     reached = F.col("attempts_so_far") * F.col("year_weight")
-    days_behind_share = F.size(F.filter("curve", lambda due: due * F.col("year_attempts") < reached))
-    pace = F.date_add(F.lit(date(year, 1, 1)), days_behind_share)
+    days_passed = F.size(F.filter("curve", lambda due: due * F.col("year_attempts") < reached))
+    pace = F.date_add(F.lit(date(year, 1, 1)), days_passed)
     expected = fraction(F.col("year_attempts") * F.col("day_weight"), "year_weight")
     return progress.select(
         "industry",

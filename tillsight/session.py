@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -10,12 +11,15 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-# No result depends on these settings. Adaptive execution is what splits the partitions of hot
-# merchants and customers in joins and in partitioned writes.
+# No result depends on these settings.
 DEFAULT_SETTINGS = {
+    # Split the partitions of hot merchants and customers in joins and in partitioned writes.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.session.timeZone": "UTC",
+    # Spare the payments a sort whenever the other side's partitions are measured to be small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "128m",
+    # Report runs and micro-batches cycle through far more generated classes than the default 100.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -24,7 +28,9 @@ DEFAULT_SETTINGS = {
 MAX_CONCURRENT_JOBS = 8
 
 
-def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
+def build_session(
+    master: str | None = None, settings: dict[str, str] | None = None
+) -> SparkSession:
     """Start or reuse a session. Without ``master``, the one given to spark-submit applies."""
     builder = SparkSession.builder.appName("tillsight")
     if master:
@@ -37,9 +43,12 @@ def run_concurrently(
 ) -> dict[Item, Result]:
     """Call ``action`` for every item at once, so that small Spark jobs share the cluster.
 
-    The jobs keep the caller's job group and scheduler pool. The first failure is raised once
-    all calls have ended.
+    The calls keep the caller's job group, scheduler pool and scratch scope. The first failure
+    is raised once all calls have ended.
     """
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        calls = {item: pool.submit(inheritable_thread_target(spark)(action), item) for item in items}
+        calls = {
+            item: pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item)
+            for item in items
+        }
     return {item: call.result() for item, call in calls.items()}

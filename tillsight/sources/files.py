@@ -1,32 +1,34 @@
 """Folder listings and small marker files, on any file system that Spark can reach."""
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def _resolve(spark: SparkSession, path: str):
+def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's file system for ``path``, and the path in its terms."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     return system.exists(location)
 
 
 def list_names(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
     """The sorted names in ``folder`` that match a glob pattern; none if it does not exist."""
-    system, location = _resolve(spark, f"{folder}/{pattern}")
+    system, location = resolve(spark, f"{folder}/{pattern}")
     return sorted(status.getPath().getName() for status in system.globStatus(location) or ())
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     return system.isFile(location)
 
 
 def read_marker(spark: SparkSession, path: str) -> str | None:
     """The text of a marker file, or None if it is absent or was not written to its end."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     if not system.exists(location):
         return None
     stream = system.open(location)
@@ -39,7 +41,7 @@ def read_marker(spark: SparkSession, path: str) -> str | None:
 
 def write_marker(spark: SparkSession, path: str, text: str) -> None:
     """Store one line of text; its line end shows ``read_marker`` that it is complete."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     stream = system.create(location, True)
     try:
         stream.write(f"{text}\n".encode())

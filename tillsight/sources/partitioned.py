@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillsight.errors import StorageError
 from tillsight.sources import files
 from tillsight.sources.sinks import write_table
 
@@ -33,12 +34,15 @@ class PartitionedTable:
 
     def exists(self) -> bool:
         """Whether ``create`` has run to its end."""
-        return files.read_marker(self.spark, f"{self.path}/_created") is not None
+        return self._marker("creation") == "finished"
 
     def create(self, rows: DataFrame) -> None:
-        """Write the table's first content."""
+        """Write the table's first content. A table that something else made is not replaced."""
+        if files.exists(self.spark, self.path) and not files.exists(self.spark, self._log):
+            raise StorageError(f"{self.path} already holds a table that this job did not create")
+        self._mark("creation", "started")
         write_table(rows, self.path, self.column)
-        files.write_marker(self.spark, f"{self.path}/_created", self.column)
+        self._mark("creation", "finished")
 
     def partitions(self) -> set[str]:
         names = files.list_names(self.spark, self.path, f"{self.column}=*")
@@ -84,34 +88,40 @@ class PartitionedTable:
         """
         self.recover()
         change_id = change_id or uuid.uuid4().hex
-        if not partitions or self._finished_change() == change_id:
+        if not partitions or self._marker("finished") == change_id:
             return
         has_rows = not self.partitions().isdisjoint(partitions)
         before = write_table(self.read(partitions), self._undo) if has_rows else self._no_rows()
         started = {"id": change_id, "partitions": sorted(partitions), "has_rows": has_rows}
-        files.write_marker(self.spark, f"{self.path}/_started", json.dumps(started))
+        self._mark("started", json.dumps(started))
         self.overwrite(partitions, change(before))
-        files.write_marker(self.spark, f"{self.path}/_finished", change_id)
+        self._mark("finished", change_id)
 
     def recover(self) -> None:
         """Undo an update that was started but not finished."""
-        marker = files.read_marker(self.spark, f"{self.path}/_started")
-        started = json.loads(marker) if marker else None
-        if not started or started["id"] == self._finished_change():
+        started = json.loads(self._marker("started") or "{}")
+        if not started or started["id"] == self._marker("finished"):
             return
         if started["has_rows"]:
             before = self.spark.read.schema(self.schema).parquet(self._undo)
         else:
             before = self._no_rows()
         self.overwrite(started["partitions"], before)
-        files.write_marker(self.spark, f"{self.path}/_started", "")
+        self._mark("started", "{}")
+
+    @property
+    def _log(self) -> str:
+        return f"{self.path}.log"
 
     @property
     def _undo(self) -> str:
-        return f"{self.path}.undo"
+        return f"{self._log}/undo"
+
+    def _marker(self, name: str) -> str | None:
+        return files.read_marker(self.spark, f"{self._log}/{name}")
 
-    def _finished_change(self) -> str | None:
-        return files.read_marker(self.spark, f"{self.path}/_finished")
+    def _mark(self, name: str, text: str) -> None:
+        files.write_marker(self.spark, f"{self._log}/{name}", text)
 
     def _folder(self, partition: str) -> str:
         return f"{self.path}/{self.column}={partition}"

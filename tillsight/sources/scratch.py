@@ -3,10 +3,16 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillsight.errors import StorageError
+from tillsight.sources.files import resolve
+
+_cleanup: ContextVar[ExitStack | None] = ContextVar("scratch_cleanup", default=None)
 
 
 def _shared_root(spark: SparkSession) -> str:
@@ -32,8 +38,24 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     This cuts the lineage and survives the loss of any executor. Unlike a checkpoint, Parquet
     lets each reader scan only its own columns, and shows the planner the true size, so the
     result is broadcast exactly when it is small enough.
+
+    The table lasts until the end of the enclosing ``scratch_scope``, or else of the application.
     """
     spark = rows.sparkSession
     path = new_folder(spark, label)
-    rows.write.parquet(path)
+    # The write fails if the folder exists, so only a folder made right here is ever removed.
+    rows.write.mode("errorifexists").parquet(path)
+    system, made_here = resolve(spark, path)
+    if cleanup := _cleanup.get():
+        cleanup.callback(system.delete, made_here, True)
+    else:
+        system.deleteOnExit(made_here)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free the scratch tables made in this block at its end; results must be stored elsewhere."""
+    with ExitStack() as cleanup:
+        cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
+        yield

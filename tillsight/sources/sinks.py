@@ -1,5 +1,7 @@
 """Outputs. Each writer replaces its own earlier output and returns what is now stored."""
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -17,10 +19,10 @@ _CSV_DIALECT = {
 }
 
 
-def require_replaceable(spark: SparkSession, path: str) -> None:
+def require_replaceable(spark: SparkSession, path: str, own_names: str = "part-.*|.+=.*") -> None:
     """Refuse a path that holds anything but Spark output, so a mistyped target loses nothing."""
     names = files.list_names(spark, path, "[^_.]*")
-    foreign = [name for name in names if not name.startswith("part-") and "=" not in name]
+    foreign = [name for name in names if not re.fullmatch(own_names, name)]
     if foreign or files.is_file(spark, path):
         raise StorageError(f"{path} is not the output of an earlier run and will not be replaced")
 

@@ -42,7 +42,7 @@ class PaymentIngest(StreamJob):
     ):
         super().__init__(events.withColumn("received_date", F.to_date("received_at")), target)
         self.merchants, self.customers = merchants, customers
-        schema = self.stream.selectExpr("*", "string(NULL) AS reject_reason", "'' AS load_id").schema
+        schema = self.stream.selectExpr("*", "'' AS reject_reason", "'' AS load_id").schema
         self.tables = {name: self.table(name, schema, "received_date") for name in DESTINATIONS}
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -52,7 +52,7 @@ class PaymentIngest(StreamJob):
             events = events.join(table.read(days), "event_id", "left_anti")
         events = with_match_flag(events, self.merchants(), "merchant_id", "merchant_known")
         events = with_match_flag(events, self.customers(), "customer_id", "customer_known")
-        judged = materialize(events.withColumn("reject_reason", first_broken(INGEST_RULES)), "events")
+        judged = materialize(events.withColumn("reject_reason", first_broken(INGEST_RULES)), "new")
         judged = judged.withColumn("load_id", F.lit(f"{batch_id}-{uuid.uuid4().hex}"))
 
         def append(name: str) -> None:

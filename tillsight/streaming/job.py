@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tillsight.sources.partitioned import PartitionedTable, partitions_of
+from tillsight.sources.scratch import scratch_scope
 
 
 class Arrivals(NamedTuple):
@@ -70,7 +71,7 @@ class StreamJob(ABC):
         """Look for new rows every ``interval``, or without one stop after those that are there."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
-            self.stream.writeStream.foreachBatch(self.process)
+            self.stream.writeStream.foreachBatch(scratch_scope()(self.process))
             .option("checkpointLocation", f"{self.target}/checkpoint")
             .trigger(**trigger)
             .start()

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.functions.periods import month_label
-from tillsight.reports.losses import OPENING_WINDOW
+from tillsight.model import DISPUTE_OPENING_DAYS
 from tillsight.sources.partitioned import partitions_of
 from tillsight.sources.scratch import materialize
 from tillsight.streaming.job import StreamJob
@@ -16,14 +16,14 @@ def _pairs(disputes: DataFrame, payments: DataFrame) -> DataFrame:
     return (
         disputes.drop("batch_id")
         .join(payments.drop("batch_id"), "payment_id")
-        .where(delay.between(*OPENING_WINDOW))
+        .where(delay.between(*DISPUTE_OPENING_DAYS))
         .withColumn("days_to_dispute", delay)
     )
 
 
 def _days_off(rows: DataFrame, day: str, direction: int) -> DataFrame:
     """The days that lie an opening delay after (1) or before (-1) a ``day`` of ``rows``."""
-    first, last = (F.date_add(day, direction * delay) for delay in OPENING_WINDOW)
+    first, last = (F.date_add(day, direction * delay) for delay in DISPUTE_OPENING_DAYS)
     return rows.select(day).distinct().select(F.explode(F.sequence(first, last)).alias("day"))
 
 

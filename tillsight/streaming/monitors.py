@@ -60,7 +60,8 @@ class HourlyMetrics(RunningMetrics):
     """Approval, fraud and volume per clock hour and currency. Late events correct their hour."""
 
     def __init__(self, events: DataFrame, target: str):
-        hours = created_payments(events).withColumn("hour", F.window("transaction_timestamp", "1 hour"))
+        hour = F.window("transaction_timestamp", "1 hour")
+        hours = created_payments(events).withColumn("hour", hour)
         super().__init__(
             hours.selectExpr("*", "hour.start AS window_start", "hour.end AS window_end"),
             target,
@@ -107,12 +108,13 @@ class MerchantAlerts(RunningMetrics):
             "High Risk": F.col("fraud_rate_pct") >= self.thresholds.high_fraud_rate_pct,
             "Low Approval": F.col("approval_rate_pct") < self.thresholds.low_approval_rate_pct,
         }
+        figures = [*COUNTS, *RATES]
         return (
             self.totals.read(days)
             .withColumn("alert_reason", first_true(reasons))
             .where(f"alert_reason IS NOT NULL AND total_attempts >= {self.min_attempts:d}")
             .join(self.merchants(), "merchant_id")
-            .select("merchant_id", "transaction_date", "merchant_name", *COUNTS, *RATES, "alert_reason")
+            .select("merchant_id", "transaction_date", "merchant_name", *figures, "alert_reason")
         )
 
 

@@ -1,0 +1,90 @@
+"""Previews of the streaming jobs that keep their state in Spark, under a watermark.
+
+They rewrite no tables, so they suit screens that refresh every few seconds, and each returns a
+streaming DataFrame for a sink of the caller's choice. In exchange, Spark may ignore rows that are
+more than ``lateness`` behind, and in append mode holds a period back until no such row can come.
+The figures of record come from the exact jobs.
+"""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tillsight.model import DISPUTE_OPENING_DAYS, HIGH_VELOCITY
+from tillsight.plans.enrichment import with_outcome
+from tillsight.plans.metrics import EnrichedMetrics
+from tillsight.streaming.attempts import SESSION_GAP_MINUTES, SLIDE_MINUTES, TIME
+from tillsight.streaming.monitors import COUNTS, RATES, created_payments
+
+LATENESS = "2 hours"
+
+
+def deduplicated(stream: DataFrame, key: str, time: str, lateness: str = LATENESS) -> DataFrame:
+    """The stream without redeliveries and rows that lack ``time``, watermarked by ``event_time``.
+
+    Watermarks need an instant, so ``event_time`` is the zone-less ``time`` read as UTC.
+    """
+    instant = F.concat(F.col(time).cast("string"), F.lit("Z")).cast("timestamp_ltz")
+    timed = stream.where(F.col(time).isNotNull()).withColumn("event_time", instant)
+    return timed.withWatermark("event_time", lateness).dropDuplicatesWithinWatermark([key])
+
+
+def hourly_metrics(events: DataFrame, lateness: str = LATENESS) -> DataFrame:
+    """Approval, fraud and volume per tumbling hour and currency."""
+    payments = with_outcome(deduplicated(created_payments(events), "event_id", TIME, lateness))
+    hours = payments.withColumn("window", F.window("event_time", "1 hour"))
+    names = [*COUNTS, "approved_volume", *RATES]
+    return EnrichedMetrics(hours).report(["window", "currency"], names)
+
+
+def _attempts_per(attempts: DataFrame, period: Column, lateness: str) -> DataFrame:
+    return (
+        deduplicated(attempts.where("customer_id IS NOT NULL"), "payment_id", TIME, lateness)
+        .groupBy("customer_id", period)
+        .agg(
+            F.count("*").alias("attempts"),
+            F.min(TIME).alias("first_attempt"),
+            F.max(TIME).alias("last_attempt"),
+        )
+    )
+
+
+def busy_periods(attempts: DataFrame, lateness: str = LATENESS) -> DataFrame:
+    """The sliding hours in which a customer's velocity was high."""
+    sliding_hour = F.window("event_time", "1 hour", f"{SLIDE_MINUTES} minutes")
+    return _attempts_per(attempts, sliding_hour, lateness).where(F.col("attempts") >= HIGH_VELOCITY)
+
+
+def sessions(attempts: DataFrame, lateness: str = LATENESS) -> DataFrame:
+    """Each customer's checkout sessions."""
+    session = F.session_window("event_time", f"{SESSION_GAP_MINUTES} minutes")
+    return _attempts_per(attempts, session, lateness)
+
+
+def dispute_matches(
+    dispute_events: DataFrame, payment_events: DataFrame, lateness: str = LATENESS
+) -> DataFrame:
+    """Dispute events with their payments; one without comes out once its payment is overdue."""
+    # A dispute without a date can match nothing, but must still come out.
+    timed = dispute_events.withColumn("known_at", F.coalesce("dispute_created_at", "received_at"))
+    disputes = deduplicated(timed, "event_id", "known_at", lateness)
+    payments = deduplicated(created_payments(payment_events), "event_id", TIME, lateness)
+    first, last = DISPUTE_OPENING_DAYS
+    delay = f"datediff(dispute_created_at, {TIME})"
+    # The bounds on the event times add nothing to those on the days, but let Spark drop old state.
+    matches = F.expr(
+        f"d.payment_id = p.payment_id AND {delay} BETWEEN {first} AND {last}"
+        " AND d.event_time > p.event_time"
+        f" AND d.event_time < p.event_time + INTERVAL {last + 1} DAYS"
+    )
+    joined = disputes.alias("d").join(payments.alias("p"), matches, "left")
+    return joined.selectExpr(
+        "d.event_id AS dispute_event_id",
+        "p.event_id AS payment_event_id",
+        "dispute_id",
+        "d.payment_id",
+        "dispute_outcome",
+        "disputed_amount",
+        "merchant_id",
+        "amount",
+        f"{delay} AS days_to_dispute",
+    )
