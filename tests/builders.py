@@ -2,6 +2,7 @@
 
 import csv
 import io
+import re
 from collections.abc import Iterable, Mapping
 from datetime import date, datetime
 from decimal import Decimal
@@ -134,11 +135,14 @@ def csv_line(values: Iterable | Mapping, quoting: int = csv.QUOTE_MINIMAL) -> st
 def delivered_lines(files: Mapping[str, list[str]]) -> list[dict]:
     """Rows of ``csv_lines`` for files named like ``payments_1.csv``."""
     rows = [
-        {"entity": name.split("_")[0], "file_name": name, "line_number": number, "line_text": text}
+        {"file_name": name, "line_number": number, "line_text": text}
         for name, lines in files.items()
         for number, text in enumerate(lines, 1)
     ]
-    return [row | {"line_id": line_id} for line_id, row in enumerate(rows, 1)]
+    return [
+        row | {"line_id": line_id, "entity": re.match("[a-z]+", row["file_name"])[0]}
+        for line_id, row in enumerate(rows, 1)
+    ]
 
 
 def _arrow(schema: StructType, rows: Iterable[dict]) -> pa.Table:

@@ -1,10 +1,12 @@
 import os
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 
 from tests.awkward import awkward_tables
 from tests.builders import write_tables
+from tests.settings import SPREAD_OUT, changed_settings
 from tillsight.session import build_session
 
 
@@ -51,27 +53,10 @@ def target(tmp_path) -> str:
 @pytest.fixture
 def configure(spark):
     """Change session settings until the end of the test."""
-    before = {}
-
-    def apply(settings: dict[str, str]) -> None:
-        for name, value in settings.items():
-            before.setdefault(name, spark.conf.get(name, None))
-            spark.conf.set(name, value)
-
-    yield apply
-    for name, value in before.items():
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)
+    with ExitStack() as changes:
+        yield lambda settings: changes.enter_context(changed_settings(spark, settings))
 
 
 @pytest.fixture
 def spread_out(configure):
-    """Make tiny inputs behave like large ones: many partitions and no automatic broadcast."""
-    configure(
-        {
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-        }
-    )
+    configure(SPREAD_OUT)

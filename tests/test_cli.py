@@ -17,8 +17,9 @@ def test_a_result_is_shown_with_its_options_applied(sample_dir, capsys):
     assert capsys.readouterr().out.count("|M0") == 3
 
 
-def test_a_result_is_written_whole(spark, sample_dir, target):
+def test_a_result_is_written_whole_and_replaces_nothing(spark, sample_dir, target):
     assert main(["reserve_exposure", sample_dir, "--output", target]) == 0
+    assert main(["refund_counts", sample_dir, "--output", target]) == 1
     assert_matches_spec(spark.read.parquet(target), "reserve_exposure", sample_dir)
 
 

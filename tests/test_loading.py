@@ -53,6 +53,23 @@ def test_a_folder_of_files_loads_like_its_table_of_lines(spark, sample_dir, tmp_
     assert_matches_spec(queries.load_disputes(spark, str(tmp_path)), "load_disputes", sample_dir)
 
 
+def test_an_exported_warehouse_loads_back_without_its_orphans(spark, sample_dir, tmp_path, target):
+    queries.warehouse_csv_export(spark, sample_dir, str(tmp_path / "delivery"))
+    queries.warehouse_full_refresh(spark, str(tmp_path / "delivery"), target)
+    linked = """
+        FROM fact_payments
+        SEMI JOIN dim_merchants USING (merchant_id) SEMI JOIN dim_customers USING (customer_id)
+    """
+    expected = {
+        "dim_merchants": "FROM dim_merchants",
+        "dim_customers": "FROM dim_customers",
+        "fact_payments": linked,
+        "fact_disputes": f"FROM fact_disputes SEMI JOIN ({linked}) USING (payment_id)",
+    }
+    for table, sql in expected.items():
+        assert_same_rows(sql_rows(f"FROM {table}", target), sql_rows(sql, sample_dir))
+
+
 def test_each_rejected_line_gets_its_first_reason(spark, tmp_path):
     # Made-up lines, each corrupted in a way of its own.
     payments = {
@@ -102,7 +119,7 @@ def test_the_lakehouse_resumes_and_starts_over_for_a_new_delivery(spark, tmp_pat
 
     assert queries.files_to_metrics_run(spark, folder, target).first().total_attempts == 3
     assert finished < data_files(target)
-    assert Path(target, "metrics/payment_enriched/transaction_month=2025-03").is_dir()
+    assert Path(target, "metrics/payment_enriched.parquet/transaction_month=2025-03").is_dir()
 
     small_delivery(tmp_path / "in", 4)
     queries.files_to_metrics_run(spark, folder, target)

@@ -13,7 +13,7 @@ from tests.compare import assert_matches_spec, rows_of, sql_rows
 from tillsight.errors import DataQualityError
 from tillsight.model import CUSTOMERS, DISPUTES, MERCHANTS, PAYMENTS
 from tillsight.reports import publishing, queries, summaries
-from tillsight.sources.sinks import read_csv
+from tillsight.sources.sinks import read_csv, write_table
 
 
 def book(folder, payments, disputes=(), merchants=("M1", "M2")) -> str:
@@ -94,6 +94,13 @@ def test_every_written_business_report_equals_the_report_run_alone(spark, awkwar
         assert_matches_spec(written, name, awkward_dir)
 
 
+def test_reports_from_the_stored_view_equal_those_from_the_warehouse(spark, awkward_dir, target):
+    enriched = queries.payment_enriched(spark, awkward_dir)
+    write_table(enriched, f"{target}/payment_enriched.parquet", "transaction_month")
+    for name in ("monthly_performance", "merchant_performance", "signal_lift", "reserve_exposure"):
+        assert_matches_spec(getattr(queries, name)(spark, target), name, awkward_dir)
+
+
 def test_named_reports_replace_their_earlier_output(spark, awkward_dir, tmp_path, target):
     queries.business_report_run(spark, awkward_dir, target, ["new_device_risk"])
     folder = book(tmp_path / "in", [payment()])

@@ -1,8 +1,15 @@
-"""Every query that SQL can state returns what its specification says."""
+"""Every query that SQL can state returns what its specification says.
+
+Spark spends most of such small jobs waiting, so each class runs its selected checks side by side.
+"""
+
+from collections.abc import Callable
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
 from tests.compare import assert_matches_spec
+from tests.settings import SPREAD_OUT, changed_settings
 from tillsight.catalog import QUERIES
 from tillsight.errors import DataQualityError
 from tillsight.sql_specs import has_spec
@@ -15,25 +22,56 @@ FIXED_ROW_COUNTS = {
 }
 
 
-@pytest.mark.parametrize("name", SPECIFIED)
-def test_on_sample_data(spark, sample_dir, name):
-    rows = assert_matches_spec(QUERIES[name](spark, sample_dir), name, sample_dir)
-    assert rows, "an empty result proves nothing"
+def check_selected(request, check: Callable[[str], object]) -> dict[str, Future]:
+    tests = [test for test in request.session.items if test.cls is request.cls]
+    names = [test.callspec.params["name"] for test in tests]
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(check, name) for name in names}
+
+
+def matching_rows(spark, name: str, data_dir: str) -> list[tuple]:
+    return assert_matches_spec(QUERIES[name](spark, data_dir), name, data_dir)
+
+
+class TestOnSampleData:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def checks(cls, request, spark, sample_dir):
+        return check_selected(request, lambda name: matching_rows(spark, name, sample_dir))
+
+    @pytest.mark.parametrize("name", SPECIFIED)
+    def test_query(self, checks, name):
+        assert checks[name].result(), "an empty result proves nothing"
+
+
+class TestOnAwkwardData:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def checks(cls, request, spark, awkward_dir):
+        with changed_settings(spark, SPREAD_OUT):
+            return check_selected(request, lambda name: matching_rows(spark, name, awkward_dir))
+
+    @pytest.mark.parametrize("name", SPECIFIED)
+    def test_query(self, checks, name):
+        assert checks[name].result(), "an empty result proves nothing"
 
 
-@pytest.mark.parametrize("name", SPECIFIED)
-def test_on_awkward_data(spark, awkward_dir, spread_out, name):
-    rows = assert_matches_spec(QUERIES[name](spark, awkward_dir), name, awkward_dir)
-    assert rows, "an empty result proves nothing"
+class TestOnEmptyTables:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def checks(cls, request, spark, empty_dir):
+        def check(name: str) -> None:
+            if has_spec(name):
+                matching_rows(spark, name, empty_dir)
+            else:
+                rows = QUERIES[name](spark, empty_dir).collect()
+                assert len(rows) == FIXED_ROW_COUNTS.get(name, 0)
 
+        return check_selected(request, check)
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if name != "dispute_risk_scores"])
-def test_on_empty_tables(spark, empty_dir, name):
-    result = QUERIES[name](spark, empty_dir)
-    if has_spec(name):
-        assert_matches_spec(result, name, empty_dir)
-    else:
-        assert len(result.collect()) == FIXED_ROW_COUNTS.get(name, 0)
+    @pytest.mark.parametrize("name", [name for name in QUERIES if name != "dispute_risk_scores"])
+    def test_query(self, checks, name):
+        checks[name].result()
 
 
 def test_dispute_scores_refuse_a_book_without_approved_payments(spark, empty_dir):

@@ -135,11 +135,14 @@ def test_files_are_numbered_across_splits_and_compressions(spark, tmp_path, conf
     lines = {
         "customers_1.csv.gz": ["header", "é", "", "last"],
         "disputes_1.csv.bz2": ["header"],
+        "merchants/part 1.csv": ["header", "in a folder"],
+        "payments/part 1.csv": ["header", "of the same name"],
         "payments_1.csv": ["header", *(f"{n},{'x' * (n % 9)}" for n in range(900))],
         "payments_2.csv": ["header", "", " padded "],
     }
     openers = {".gz": gzip.open, ".bz2": bz2.open, ".csv": open}
     for name, content in lines.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
         with openers[Path(name).suffix](tmp_path / name, "wb") as file:
             file.write("".join(f"{line}\r\n" for line in content).encode("utf-8-sig"))
     (tmp_path / "readme.txt").write_text("not part of the delivery")

@@ -18,6 +18,7 @@ from tests.builders import (
 )
 from tests.compare import assert_matches_spec, assert_same_rows, rows_of
 from tests.stops import stop_after
+from tillsight.errors import StorageError
 from tillsight.model import ATTEMPTS, CUSTOMERS, DISPUTE_EVENTS, MERCHANTS, PAYMENT_EVENTS
 from tillsight.sources.partitioned import PartitionedTable
 from tillsight.sources.tables import stream_table
@@ -122,6 +123,12 @@ def test_a_replay_after_the_dimensions_changed_stores_nothing_twice(spark, inbox
     assert_same_rows(rows_of(stored), [(1, "accepted"), (2, "quarantine"), (3, "accepted")])
 
 
+def test_a_job_does_not_write_into_the_target_of_another(spark, inbox, target):
+    queries.stream_hourly_metrics(spark, inbox, target)
+    with pytest.raises(StorageError, match="no checkpoint"):
+        queries.stream_quality_counts(spark, inbox, target)
+
+
 def test_a_running_job_picks_up_files_as_they_come(spark, inbox, target):
     job = HourlyMetrics(stream_table(spark, inbox, PAYMENT_EVENTS), target)
     query = job.start(interval="200 milliseconds")

@@ -7,8 +7,9 @@ from collections.abc import Sequence
 from datetime import date
 
 from tillsight.catalog import QUERIES
-from tillsight.errors import TillsightError
+from tillsight.errors import StorageError, TillsightError
 from tillsight.session import build_session
+from tillsight.sources import files
 from tillsight.sources.sinks import write_csv, write_table
 
 # How each optional parameter of the entry points is given on the command line.
@@ -37,7 +38,7 @@ def build_parser() -> argparse.ArgumentParser:
         for option in list(inspect.signature(query).parameters.values())[2:]:
             flag = "--" + option.name.replace("_", "-")
             command.add_argument(flag, default=option.default, **OPTIONS[option.name])
-        command.add_argument("--output", help="write the result here instead of showing its start")
+        command.add_argument("--output", help="write the whole result to this new folder")
         command.add_argument("--format", choices=WRITERS, default="parquet", help="of --output")
     return parser
 
@@ -48,7 +49,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
     query, folder = QUERIES[options.pop("query")], options.pop("folder")
     output, write = options.pop("output"), WRITERS[options.pop("format")]
     try:
-        result = query(build_session(), folder, **options)
+        spark = build_session()
+        if output and files.exists(spark, output):
+            raise StorageError(f"{output} already exists")
+        result = query(spark, folder, **options)
         if output:
             write(result, output)
         else:

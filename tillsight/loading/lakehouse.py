@@ -8,13 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.errors import DataQualityError
-from tillsight.functions.flags import is_approved
-from tillsight.functions.money import amount_if
 from tillsight.loading.refresh import refresh
 from tillsight.model import CSV_LINES
 from tillsight.operators.reshape import stack_labelled
-from tillsight.plans.enrichment import payment_enriched
-from tillsight.plans.metrics import EnrichedMetrics
+from tillsight.plans.enrichment import payment_enriched, with_losses, with_outcome
+from tillsight.plans.metrics import ENRICHED_TABLE, EnrichedMetrics
 from tillsight.reports.merchants import merchant_performance
 from tillsight.reports.performance import monthly_performance
 from tillsight.session import run_concurrently
@@ -29,9 +27,7 @@ METRIC_TABLES = {
     "monthly_performance": monthly_performance,
     "merchant_performance": merchant_performance,
 }
-DASHBOARD_COLUMNS = (
-    "transaction_month",
-    "currency",
+DASHBOARD_FIGURES = (
     "total_attempts",
     "approved_payments",
     "fraud_payments",
@@ -70,7 +66,8 @@ class Lakehouse:
                 stage()
                 finished.append(stage.__name__)
                 self._record(fingerprint, finished)
-        return self._metric_table("monthly_performance").select(*DASHBOARD_COLUMNS)
+        monthly = self._metric_table("monthly_performance")
+        return monthly.select("transaction_month", "currency", *DASHBOARD_FIGURES)
 
     def keep_raw_lines(self) -> None:
         lines = read_delivery(self.spark, self.delivery)
@@ -94,40 +91,29 @@ class Lakehouse:
     def reconcile(self) -> None:
         """Raise unless both metric tables add up to the clean tables."""
         clean = self._clean()
-        from_payments = clean.payments.select(
-            "currency",
-            F.lit(1).alias("total_attempts"),
-            amount_if(is_approved(), "amount").alias("approved_volume"),
-            amount_if(is_approved(), "processing_fee").alias("gross_processing_revenue"),
-        )
-        tables = {name: self._metric_table(name) for name in METRIC_TABLES}
-        figures = from_payments.columns[1:]
-        sources = {name: rows.select("currency", *figures) for name, rows in tables.items()}
+        payments = EnrichedMetrics(with_losses(with_outcome(clean.payments), clean.disputes))
+        sources = {"clean tables": payments.report(["currency"], DASHBOARD_FIGURES)}
+        for name in METRIC_TABLES:
+            sources[name] = self._metric_table(name).select("currency", *DASHBOARD_FIGURES)
         disagreement = (
-            stack_labelled({"clean": from_payments, **sources}, "source")
+            stack_labelled(sources, "source")
             .groupBy("source", "currency")
-            .agg(*[F.sum(name).alias(name) for name in figures])
-            .groupBy("currency", *figures)
+            .agg(*[F.sum(name).alias(name) for name in DASHBOARD_FIGURES])
+            .groupBy("currency", *DASHBOARD_FIGURES)
             .agg(F.collect_list("source").alias("only_in"))
-            .where(F.size("only_in") <= len(tables))
+            .where(F.size("only_in") < len(sources))
             .first()
         )
         if disagreement:
             raise DataQualityError(f"the metrics do not match the clean tables: {disagreement}")
 
-        counts = {name: rows.agg(F.sum("disputed_payments")) for name, rows in tables.items()}
-        disputes = clean.disputes.count()
-        for name, disputed in stack_labelled(counts, "source").collect():
-            if (disputed or 0) != disputes:
-                raise DataQualityError(f"{name} shows {disputed} of {disputes} disputes")
-
     def export(self) -> None:
         monthly = self._metric_table("monthly_performance").orderBy("transaction_month", "currency")
         write_csv(monthly, f"{self.target}/export/monthly_performance")
 
     @property
     def _enriched_path(self) -> str:
-        return f"{self.target}/metrics/payment_enriched"
+        return f"{self.target}/metrics/{ENRICHED_TABLE}"
 
     def _clean(self) -> Warehouse:
         return read_warehouse(self.spark, f"{self.target}/clean")

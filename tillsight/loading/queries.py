@@ -66,6 +66,14 @@ def load_quarantine(spark: SparkSession, delivery: str, target: str | None = Non
     return union_all(load.quarantine for load in loads.values())
 
 
+def warehouse_csv_export(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
+    """Write the four warehouse tables as a delivery of CSV files, to load them somewhere else."""
+    tables = dict(zip(ENTITIES, read_tables(spark, data_dir, *ENTITIES.values())))
+    return refresh.export_delivery(tables, target or new_folder(spark, "delivery"))
+
+
 def csv_schema_drift(spark: SparkSession, delivery: str) -> DataFrame:
     """Which delivered files do not have the expected columns, and how they differ."""
     return inspection.schema_drift(read_delivery(spark, delivery))

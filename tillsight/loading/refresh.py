@@ -21,7 +21,7 @@ from tillsight.operators.keys import earliest_per_key, with_match_flag
 from tillsight.operators.reshape import stack_labelled
 from tillsight.session import run_concurrently
 from tillsight.sources.scratch import materialize, scratch_scope
-from tillsight.sources.sinks import write_table
+from tillsight.sources.sinks import write_csv, write_table
 from tillsight.sources.tables import table_path
 
 # Entities that can be loaded side by side, once those of the steps before are in place.
@@ -153,3 +153,14 @@ def row_counts(loads: Mapping[str, Load]) -> DataFrame:
 
     counts = {ENTITIES[entity].name: count(load) for entity, load in loads.items()}
     return stack_labelled(counts, "table_name")
+
+
+def export_delivery(tables: Mapping[str, DataFrame], target: str) -> DataFrame:
+    """Write each entity's rows as a delivery that ``refresh`` can load, and count what arrived."""
+    counts = {
+        entity: write_csv(rows.select(*ENTITIES[entity].columns), f"{target}/{entity}").agg(
+            F.count("*").alias("row_count")
+        )
+        for entity, rows in tables.items()
+    }
+    return stack_labelled(counts, "entity")

@@ -4,6 +4,7 @@ Every stored row remembers the event it came from, and only a later event can re
 events may be applied twice, in any order and in any batches, and a stopped merge is run again.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
@@ -11,13 +12,13 @@ from pyspark.sql import functions as F
 
 from tillsight.functions.periods import month_label
 from tillsight.loading.ledger import as_ledger_entries
-from tillsight.model import DISPUTES, PAYMENTS
+from tillsight.model import PAYMENTS
 from tillsight.operators.keys import latest_per_key, with_occurrence_flag
 from tillsight.plans.enrichment import with_outcome
 from tillsight.plans.metrics import EnrichedMetrics
 from tillsight.quality.rules import Rules, any_null, first_broken
 from tillsight.sources.partitioned import PartitionedTable, partitions_of
-from tillsight.sources.scratch import materialize
+from tillsight.sources.scratch import materialize, scratch_scope
 from tillsight.sources.tables import table_path
 
 PAYMENT_EVENT_RULES: Rules = {"missing_value": any_null(PAYMENTS.columns)}
@@ -29,6 +30,15 @@ DISPUTE_EVENT_RULES: Rules = {
     "unknown_payment": "NOT payment_known",
 }
 
+METRIC_INPUTS = (
+    "payment_id",
+    "transaction_timestamp",
+    "currency",
+    "amount",
+    "processing_fee",
+    "authorisation_status",
+    "confirmed_fraud",
+)
 MONTHLY_METRICS = (
     "total_attempts",
     "approved_payments",
@@ -83,44 +93,49 @@ def _open_table(path: str, starting_rows: DataFrame, month: str) -> PartitionedT
     return table
 
 
-def _usable(events: DataFrame, rules: Rules, quarantine_path: str) -> DataFrame:
-    """The events that break no rule. The others are added to the quarantine, each once."""
-    judged = events.withColumn("reject_reason", first_broken(rules))
-    rejected = judged.where("reject_reason IS NOT NULL")
-    rejected = rejected.withColumn("received_month", month_label("received_at"))
-    quarantine = PartitionedTable(
-        events.sparkSession, quarantine_path, rejected.schema, "received_month"
-    )
-    quarantine.update(
+def _usable(events: DataFrame, rules: Rules) -> DataFrame:
+    return events.where(first_broken(rules).isNull()).withColumnRenamed("event_id", "last_event_id")
+
+
+def _quarantine(events: DataFrame, rules: Rules, path: str) -> None:
+    """Add the events that break a rule to the table at ``path``, each once."""
+    rejected = events.withColumns(
+        {"reject_reason": first_broken(rules), "received_month": month_label("received_at")}
+    ).where("reject_reason IS NOT NULL")
+    PartitionedTable(events.sparkSession, path, rejected.schema, "received_month").update(
         partitions_of(rejected, "received_month"),
         lambda earlier: earlier.unionByName(rejected).dropDuplicates(["event_id"]),
     )
-    return judged.where("reject_reason IS NULL").withColumnRenamed("event_id", "last_event_id")
 
 
-def plan_payment_merge(payments: DataFrame, events: DataFrame, target: str) -> Merge:
-    """Prepare to merge events into the table in ``target``, which starts as ``payments``."""
+def _before_any_event(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("last_event_id", F.lit(None).cast("bigint"))
+
+
+def _as_stored(payments: DataFrame, columns: Sequence[str]) -> DataFrame:
     month = month_label("transaction_timestamp").alias("transaction_month")
-    starting_rows = payments.select(
-        *PAYMENTS.columns,
-        F.lit(None).cast("bigint").alias("last_event_id"),
-        F.lit("kept").alias("row_state"),
-        month,
-    )
-    table = _open_table(table_path(target, PAYMENTS), starting_rows, "transaction_month")
-    usable = _usable(events, PAYMENT_EVENT_RULES, f"{target}/quarantine/payment_events")
-    merge = plan_merge(table, usable.select(*PAYMENTS.columns, "last_event_id", month), "row_state")
-    state = F.expr("if(stored_row_state IN ('kept', 'replaced'), 'replaced', 'inserted')")
-    return replace(merge, changes=merge.changes.withColumn("row_state", state))
+    return payments.select(*columns, "last_event_id", month)
 
 
+@scratch_scope()
 def upsert_payments(payments: DataFrame, events: DataFrame, target: str) -> DataFrame:
-    """Merge payment events and return the table; ``row_state`` is relative to its first content."""
-    merge = plan_payment_merge(payments, events, target)
-    merge.apply()
-    return merge.table.read().drop("transaction_month")
+    """Merge payment events into the table in ``target``, which starts as ``payments``.
 
+    ``row_state`` tells whether a row was kept, replaced or inserted since that start.
+    """
+    starting_rows = _as_stored(_before_any_event(payments), PAYMENTS.columns)
+    starting_rows = starting_rows.withColumn("row_state", F.lit("kept"))
+    table = _open_table(table_path(target, PAYMENTS), starting_rows, "transaction_month")
+
+    _quarantine(events, PAYMENT_EVENT_RULES, f"{target}/quarantine/payment_events")
+    updates = _as_stored(_usable(events, PAYMENT_EVENT_RULES), PAYMENTS.columns)
+    merge = plan_merge(table, updates, "row_state")
+    state = F.expr("if(stored_row_state IN ('kept', 'replaced'), 'replaced', 'inserted')")
+    replace(merge, changes=merge.changes.withColumn("row_state", state)).apply()
+    return table.read().drop("transaction_month")
 
+
+@scratch_scope()
 def upsert_disputes(
     disputes: DataFrame, events: DataFrame, payment_ids: DataFrame, target: str
 ) -> DataFrame:
@@ -129,16 +144,15 @@ def upsert_disputes(
     A payment has one dispute at most, so the payment is the key.
     """
     month = month_label("dispute_date").alias("dispute_month")
-    starting_rows = disputes.select(
-        *DISPUTES.columns, F.lit(None).cast("bigint").alias("last_event_id"), month
-    ).withColumn("net_dispute_loss", F.col("net_dispute_loss").cast("decimal(17,2)"))
-    table = _open_table(f"{target}/disputes", starting_rows, "dispute_month")
+    wider_loss = F.col("net_dispute_loss").cast("decimal(17,2)")
+    starting_rows = _before_any_event(disputes.withColumn("net_dispute_loss", wider_loss))
+    table = _open_table(f"{target}/disputes", starting_rows.select("*", month), "dispute_month")
 
     placed = with_occurrence_flag(events, payment_ids, "payment_id", "payment_known")
-    usable = _usable(placed, DISPUTE_EVENT_RULES, f"{target}/quarantine/dispute_events")
+    _quarantine(placed, DISPUTE_EVENT_RULES, f"{target}/quarantine/dispute_events")
     resolved_at = F.when(F.col("dispute_outcome") != "Pending", F.col("resolved_at"))
-    entries = as_ledger_entries(usable.withColumn("resolved_at", resolved_at), "last_event_id")
-    plan_merge(table, entries.select("*", month)).apply()
+    usable = _usable(placed, DISPUTE_EVENT_RULES).withColumn("resolved_at", resolved_at)
+    plan_merge(table, as_ledger_entries(usable, "last_event_id").select("*", month)).apply()
     return table.read().drop("dispute_month")
 
 
@@ -149,13 +163,20 @@ def monthly_metrics(payments: DataFrame, restated: bool) -> DataFrame:
     return totals.withColumn("restated", F.lit(restated))
 
 
+@scratch_scope()
 def refresh_monthly_metrics(payments: DataFrame, events: DataFrame, target: str) -> DataFrame:
-    """Merge payment events, restate the months they touch, and return the whole metric table."""
-    merge = plan_payment_merge(payments, events, target)
-    starting_rows = monthly_metrics(merge.table.read(), restated=False)
-    metrics = _open_table(f"{target}/monthly_metrics", starting_rows, "transaction_month")
+    """Restate the months that payment events touch, and return the whole metric table.
+
+    To know what an event replaces, the job keeps the few columns of each payment that count.
+    """
+    inputs = _as_stored(_before_any_event(payments), METRIC_INPUTS)
+    counted = _open_table(f"{target}/counted_payments", inputs, "transaction_month")
+    starting_metrics = monthly_metrics(counted.read(), restated=False)
+    metrics = _open_table(f"{target}/monthly_metrics", starting_metrics, "transaction_month")
+
+    merge = plan_merge(counted, _as_stored(_usable(events, PAYMENT_EVENT_RULES), METRIC_INPUTS))
     # Metrics go first: until the payments are merged too, a new run finds the same months again.
-    restated = monthly_metrics(merge.into(merge.table.read(merge.months)), restated=True)
+    restated = monthly_metrics(merge.into(counted.read(merge.months)), restated=True)
     metrics.overwrite(merge.months, restated)
     merge.apply()
     return metrics.read()

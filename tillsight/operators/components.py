@@ -19,9 +19,19 @@ def connected_components(links: DataFrame) -> DataFrame:
     ends = links.columns
     ordered = links.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
     edges = materialize(ordered.where("high <> low").distinct(), "links")
-    while not _are_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)), "links")
-    return edges.select(F.col("high").alias("node"), F.col("low").alias("root"))
+
+    # Most nodes hang on one smaller node and can simply follow it, so they sit out the passes.
+    degrees = with_group_totals(
+        _from_both_ends(edges), "node", "neighbour", {"degree": (F.sum, F.lit(1))}
+    )
+    downward = materialize(degrees.where("neighbour < node"), "links")
+    core = downward.where("degree > 1").selectExpr("node AS high", "neighbour AS low")
+    while not _are_stars(core):
+        core = materialize(_small_star(_large_star(core)), "links")
+
+    roots = core.selectExpr("high AS node", "low AS root")
+    leaves = downward.where("degree = 1").join(roots.toDF("neighbour", "root"), "neighbour", "left")
+    return roots.union(leaves.select("node", F.coalesce("root", "neighbour")))
 
 
 def _from_both_ends(edges: DataFrame) -> DataFrame:

@@ -75,6 +75,9 @@ def with_occurrence_flag(rows: DataFrame, others: DataFrame, key: str, name: str
     The sides meet as distinct keys only. The keys without a match are stored, so that they are
     broadcast when they are few, and otherwise form a plain join side that Spark can split.
     """
-    unmatched = rows.select(key).distinct().join(others.select(key).distinct(), key, "left_anti")
+    wanted = rows.select(key).distinct()
+    # When few keys are wanted, Spark applies the semi join as it scans ``others``.
+    found = others.select(key).distinct().join(wanted, key, "left_semi")
+    unmatched = wanted.join(found, key, "left_anti")
     flagged = with_match_flag(rows, materialize(unmatched, "unmatched-keys"), key, name)
     return flagged.withColumn(name, F.col(key).isNotNull() & ~F.col(name))

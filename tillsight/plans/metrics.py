@@ -11,16 +11,19 @@ from dataclasses import dataclass
 from itertools import chain
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.functions.money import as_total
 from tillsight.functions.periods import month_label
 from tillsight.functions.ratios import percent, rounded_ratio
-from tillsight.model import HIGH_VELOCITY
+from tillsight.model import HIGH_VELOCITY, PAYMENTS
 from tillsight.plans.enrichment import MERCHANT_DETAILS, with_losses, with_merchant, with_outcome
+from tillsight.sources import files
 from tillsight.sources.scratch import materialize
-from tillsight.sources.tables import Warehouse
+from tillsight.sources.tables import Warehouse, read_warehouse, table_path
+
+ENRICHED_TABLE = "payment_enriched.parquet"
 
 
 class Sum(NamedTuple):
@@ -216,3 +219,11 @@ class StoredMetrics(Metrics):
 
     def sums(self, by: Sequence[str], names: Sequence[str]) -> DataFrame:
         return self.subtotals.groupBy(*by).agg(*map(rolled_up, names))
+
+
+def read_metrics(spark: SparkSession, data_dir: str) -> Metrics:
+    """The metrics of a folder that holds a warehouse, or in its place the stored reporting view."""
+    enriched = f"{data_dir}/{ENRICHED_TABLE}"
+    if files.exists(spark, enriched) and not files.exists(spark, table_path(data_dir, PAYMENTS)):
+        return EnrichedMetrics(spark.read.parquet(enriched))
+    return WarehouseMetrics(read_warehouse(spark, data_dir))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillsight.errors import SchemaError
 from tillsight.functions.periods import month_label, month_start
 from tillsight.functions.ratios import fraction
-from tillsight.model import PAYMENT_FLAGS, PAYMENTS, REPORTING_YEAR, Table
+from tillsight.model import FEE_FIXED, FEE_RATE, PAYMENT_FLAGS, PAYMENTS, REPORTING_YEAR, Table
 from tillsight.operators.keys import with_match_flag
 from tillsight.operators.reshape import fixed_rows
 from tillsight.quality.rules import (
@@ -18,7 +18,6 @@ from tillsight.quality.rules import (
     first_broken,
     require_no_violations,
 )
-from tillsight.risk.pricing import FEE_FIXED, FEE_RATE
 from tillsight.sources.sinks import write_table
 
 # Rules that a row can be checked against on its own.

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillsight.model import CURRENCY_RATES, CUSTOMERS, DISPUTES, MERCHANTS, PAYMENTS
 from tillsight.plans import analysis, enrichment
 from tillsight.plans.calendar import date_dimension
-from tillsight.plans.metrics import Metrics, WarehouseMetrics
+from tillsight.plans.metrics import read_metrics
 from tillsight.reports import (
     estimates,
     losses,
@@ -25,10 +25,6 @@ from tillsight.sources.sinks import write_table
 from tillsight.sources.tables import read_table, read_tables, read_warehouse
 
 
-def _metrics(spark: SparkSession, data_dir: str) -> Metrics:
-    return WarehouseMetrics(read_warehouse(spark, data_dir))
-
-
 def _analysis_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return analysis.with_analysis_columns(*read_tables(spark, data_dir, PAYMENTS, DISPUTES))
 
@@ -45,53 +41,53 @@ def payment_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def overall_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the whole book performs in each currency."""
-    return performance.overall_performance(_metrics(spark, data_dir))
+    return performance.overall_performance(read_metrics(spark, data_dir))
 
 
 def monthly_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each currency performs month by month."""
-    return performance.monthly_performance(_metrics(spark, data_dir))
+    return performance.monthly_performance(read_metrics(spark, data_dir))
 
 
 def merchant_country_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the merchants of each country bring in and lose."""
-    return performance.merchant_country_performance(_metrics(spark, data_dir))
+    return performance.merchant_country_performance(read_metrics(spark, data_dir))
 
 
 def payment_method_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each payment method is approved, and how risky it is."""
-    return performance.payment_method_performance(_metrics(spark, data_dir))
+    return performance.payment_method_performance(read_metrics(spark, data_dir))
 
 
 def device_type_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each kind of device is approved, and how risky it is."""
-    return performance.channel_performance(_metrics(spark, data_dir), "device_type")
+    return performance.channel_performance(read_metrics(spark, data_dir), "device_type")
 
 
 def financial_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Evidence that revenue, losses and net revenue add up in each currency."""
-    return performance.financial_reconciliation(_metrics(spark, data_dir))
+    return performance.financial_reconciliation(read_metrics(spark, data_dir))
 
 
 def gbp_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly money figures of all currencies as one total in pounds."""
     rates = read_table(spark, data_dir, CURRENCY_RATES)
-    return performance.gbp_performance(_metrics(spark, data_dir), rates)
+    return performance.gbp_performance(read_metrics(spark, data_dir), rates)
 
 
 def approval_dashboard_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approval for any choice of method, device type and customer segment, with subtotals."""
-    return performance.approval_dashboard_totals(_metrics(spark, data_dir))
+    return performance.approval_dashboard_totals(read_metrics(spark, data_dir))
 
 
 def decision_outcome_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The provider's own verdicts against what the issuers finally decided."""
-    return performance.decision_outcome_matrix(_metrics(spark, data_dir))
+    return performance.decision_outcome_matrix(read_metrics(spark, data_dir))
 
 
 def decline_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why the payments of each method are declined, and by whom."""
-    return performance.decline_breakdown(_metrics(spark, data_dir))
+    return performance.decline_breakdown(read_metrics(spark, data_dir))
 
 
 def calendar_daily_activity(
@@ -105,27 +101,27 @@ def calendar_daily_activity(
 
 def merchant_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each merchant's approval, risk, profit and growth."""
-    return merchants.merchant_performance(_metrics(spark, data_dir))
+    return merchants.merchant_performance(read_metrics(spark, data_dir))
 
 
 def merchant_profitability_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The merchants of each currency in order of what they earn after losses."""
-    return merchants.merchant_profitability_ranking(_metrics(spark, data_dir))
+    return merchants.merchant_profitability_ranking(read_metrics(spark, data_dir))
 
 
 def unusual_merchant_changes(spark: SparkSession, data_dir: str, top: int = 20) -> DataFrame:
     """The merchants whose approval rate dropped furthest in the last quarter."""
-    return merchants.unusual_merchant_changes(_metrics(spark, data_dir), top)
+    return merchants.unusual_merchant_changes(read_metrics(spark, data_dir), top)
 
 
 def merchants_to_investigate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The work list of merchants that lose money, attract fraud, get declined or shrink."""
-    return merchants.merchants_to_investigate(_metrics(spark, data_dir))
+    return merchants.merchants_to_investigate(read_metrics(spark, data_dir))
 
 
 def merchant_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The category that tells account managers how to treat each merchant."""
-    return merchants.merchant_categories(_metrics(spark, data_dir))
+    return merchants.merchant_categories(read_metrics(spark, data_dir))
 
 
 def merchant_drilldown(
@@ -137,77 +133,77 @@ def merchant_drilldown(
 
 def merchant_change_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each merchant's changes since the month before, with sudden turns for the worse marked."""
-    return merchants.merchant_change_alerts(_metrics(spark, data_dir))
+    return merchants.merchant_change_alerts(read_metrics(spark, data_dir))
 
 
 def reserve_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each merchant's losses its reserve would leave uncovered."""
-    return merchants.reserve_exposure(_metrics(spark, data_dir))
+    return merchants.reserve_exposure(read_metrics(spark, data_dir))
 
 
 def volume_vs_expected(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each merchant's months lie above or below its expected volume."""
-    return merchants.volume_vs_expected(_metrics(spark, data_dir))
+    return merchants.volume_vs_expected(read_metrics(spark, data_dir))
 
 
 def new_customer_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether new customers are approved less, and are riskier, than existing ones."""
-    return signals.new_customer_risk(_metrics(spark, data_dir))
+    return signals.new_customer_risk(read_metrics(spark, data_dir))
 
 
 def new_device_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether new devices are approved less, and are riskier, than known ones."""
-    return signals.new_device_risk(_metrics(spark, data_dir))
+    return signals.new_device_risk(read_metrics(spark, data_dir))
 
 
 def country_mismatch_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether payments with disagreeing countries are approved less, and are riskier."""
-    return signals.country_mismatch_risk(_metrics(spark, data_dir))
+    return signals.country_mismatch_risk(read_metrics(spark, data_dir))
 
 
 def authentication_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """What passed, failed and skipped authentication mean for approval and fraud."""
-    return signals.authentication_performance(_metrics(spark, data_dir))
+    return signals.authentication_performance(read_metrics(spark, data_dir))
 
 
 def signal_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     """By what factor each risk signal raises the fraud rate."""
-    return signals.signal_lift(_metrics(spark, data_dir))
+    return signals.signal_lift(read_metrics(spark, data_dir))
 
 
 def combined_signal_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fraud and missing authentication where several risk signals coincide."""
-    return signals.combined_signal_risk(_metrics(spark, data_dir))
+    return signals.combined_signal_risk(read_metrics(spark, data_dir))
 
 
 def new_customer_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly approval and failed authentication, for new and for existing customers."""
-    return signals.new_customer_monitor(_metrics(spark, data_dir))
+    return signals.new_customer_monitor(read_metrics(spark, data_dir))
 
 
 def fraud_by_industry(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much fraud each industry has, and what it costs."""
-    return losses.fraud_by_industry(_metrics(spark, data_dir))
+    return losses.fraud_by_industry(read_metrics(spark, data_dir))
 
 
 def disputes_by_industry(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many disputes each industry has, and what they cost."""
-    return losses.disputes_by_industry(_metrics(spark, data_dir))
+    return losses.disputes_by_industry(read_metrics(spark, data_dir))
 
 
 def monthly_fraud_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The course of the fraud rate and the risk score over the months."""
-    return losses.monthly_fraud_trend(_metrics(spark, data_dir))
+    return losses.monthly_fraud_trend(read_metrics(spark, data_dir))
 
 
 def industry_loss_contribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The industries that turn a currency's revenue into a loss."""
-    return losses.industry_loss_contribution(_metrics(spark, data_dir))
+    return losses.industry_loss_contribution(read_metrics(spark, data_dir))
 
 
 def fraud_loss_spikes(spark: SparkSession, data_dir: str, spike_ratio: float = 2.0) -> DataFrame:
     """Monthly fraud losses, marked where they are a multiple of a typical month's."""
-    return losses.fraud_loss_spikes(_metrics(spark, data_dir), spike_ratio)
+    return losses.fraud_loss_spikes(read_metrics(spark, data_dir), spike_ratio)
 
 
 def fraud_spike_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,16 +1,10 @@
 """What an attempt is charged, and in which currency."""
 
-from decimal import Decimal
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.functions.flags import lookup
-from tillsight.model import COUNTRY_CURRENCIES, MONEY
-
-# The tariff: a share of the amount plus a fixed charge, the same in every currency.
-FEE_RATE = Decimal("0.014")
-FEE_FIXED = Decimal("0.20")
+from tillsight.model import COUNTRY_CURRENCIES, FEE_FIXED, FEE_RATE, MONEY
 
 
 def with_price(attempts: DataFrame, merchants: DataFrame) -> DataFrame:

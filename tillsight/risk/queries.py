@@ -15,7 +15,7 @@ from tillsight.model import (
     PAYMENTS,
     REPORTING_YEAR,
 )
-from tillsight.plans.metrics import WarehouseMetrics
+from tillsight.plans.metrics import read_metrics
 from tillsight.risk import devices, expectations, fraud_model, policies, pricing, scoring, traffic
 from tillsight.sources.scratch import new_folder
 from tillsight.sources.tables import read_table, read_tables, read_warehouse
@@ -100,12 +100,12 @@ def seasonal_baseline(spark: SparkSession, data_dir: str, year: int = REPORTING_
 
 def threshold_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fraud stopped and the good business lost by blocking from each possible score."""
-    return policies.threshold_tradeoff(WarehouseMetrics(read_warehouse(spark, data_dir)))
+    return policies.threshold_tradeoff(read_metrics(spark, data_dir))
 
 
 def risk_policy_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """What candidate step-up and blocking policies would do to approval, revenue and losses."""
-    return policies.policy_impact(WarehouseMetrics(read_warehouse(spark, data_dir)))
+    return policies.policy_impact(read_metrics(spark, data_dir))
 
 
 def shared_device_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,6 +18,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Spare the payments a sort whenever the other side's partitions are measured to be small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "128m",
+    # Keep the sketches of every month and industry in a hash table instead of sorting payments.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
     # Report runs and micro-batches cycle through far more generated classes than the default 100.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -1,7 +1,8 @@
 """Deliveries of CSV files, read as numbered lines so that every row can be traced to its origin.
 
-A delivery folder holds the files themselves, each named after its entity (``payments.csv``,
-``payments_0007.csv.gz``), or else their lines as the table ``csv_lines``.
+A delivery folder holds CSV files that are named after their entity (``payments.csv``,
+``payments_0007.csv.gz``) or lie in a folder of that name (``payments/part-0.csv``). In place of the
+files it may hold their lines, as the table ``csv_lines``.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
@@ -9,49 +10,56 @@ from pyspark.sql import functions as F
 
 from tillsight.errors import StorageError
 from tillsight.model import CSV_LINES, ENTITIES
+from tillsight.operators.reshape import union_all
 from tillsight.sources import files
 from tillsight.sources.scratch import materialize
 from tillsight.sources.tables import read_table, table_path
 
-_FILE_PATTERN = "{" + ",".join(ENTITIES) + "}*.{csv,csv.gz,csv.bz2}"
+_ENTITY_GLOB = "{" + ",".join(ENTITIES) + "}"
+_CSV_GLOB = "*.{csv,csv.gz,csv.bz2}"
 
 
 def read_delivery(spark: SparkSession, folder: str) -> DataFrame:
     """The delivery's lines, with the columns of ``csv_lines``."""
     if files.exists(spark, table_path(folder, CSV_LINES)):
         return read_table(spark, folder, CSV_LINES)
-    return _number_lines(spark, folder)
+    return _number_lines(_read_files(spark, folder, "text"))
 
 
 def delivery_fingerprint(spark: SparkSession, folder: str) -> str:
     """A text that changes when a delivered file is added, removed or rewritten. Reads no data."""
-    reader = spark.read.format("binaryFile")
-    if files.exists(spark, table_path(folder, CSV_LINES)):
-        listing = reader.option("recursiveFileLookup", True).load(table_path(folder, CSV_LINES))
+    lines = table_path(folder, CSV_LINES)
+    if files.exists(spark, lines):
+        listing = spark.read.load(lines, "binaryFile", recursiveFileLookup=True)
     else:
-        listing = reader.option("pathGlobFilter", _FILE_PATTERN).load(folder)
+        listing = _read_files(spark, folder, "binaryFile")
     digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
     return str(listing.agg(digest).first()[0])
 
 
-def _number_lines(spark: SparkSession, folder: str) -> DataFrame:
+def _read_files(spark: SparkSession, folder: str, file_format: str) -> DataFrame:
+    """The delivered files' rows, with each one's ``file_name`` within the folder and ``split``."""
+    # Spark gives paths as URIs, in which a plus sign stands for itself and not for a space.
+    path = F.expr("url_decode(replace(_metadata.file_path, '+', '%2B'))")
+    parts = []
+    for pattern in (f"{_ENTITY_GLOB}{_CSV_GLOB}", f"{_ENTITY_GLOB}/[^_.]{_CSV_GLOB}"):
+        if files.any_match(spark, f"{folder}/{pattern}"):
+            name = F.substring_index(path, "/", -1 - pattern.count("/"))
+            origin = {"file_name": name, "split": F.col("_metadata.file_block_start")}
+            parts.append(spark.read.load(f"{folder}/{pattern}", file_format).withColumns(origin))
+    if not parts:
+        raise StorageError(f"{folder} holds no files of {', '.join(ENTITIES)}")
+    return union_all(parts)
+
+
+def _number_lines(text: DataFrame) -> DataFrame:
     """Number lines within their file and within the delivery, files in order of name.
 
     Large files are read in many splits at once. A line's number is its place in its split plus
     the lines of the splits before, so no line is shuffled and the windows see one row per split.
     """
-    text = spark.read.option("pathGlobFilter", _FILE_PATTERN).text(folder)
-    if text.isEmpty():
-        raise StorageError(f"{folder} holds no files named like {_FILE_PATTERN}")
-    lines = materialize(
-        text.select(
-            "_metadata.file_name",
-            F.col("_metadata.file_block_start").alias("split"),
-            F.monotonically_increasing_id().alias("place"),
-            F.col("value").alias("line_text"),
-        ),
-        "delivered-lines",
-    )
+    placed = text.withColumn("place", F.monotonically_increasing_id())
+    lines = materialize(placed.withColumnRenamed("value", "line_text"), "delivered-lines")
 
     def shift(splits: WindowSpec) -> Column:
         return F.sum("size").over(splits) - F.col("size") - F.col("first_place") + 1

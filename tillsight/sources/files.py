@@ -21,6 +21,11 @@ def list_names(spark: SparkSession, folder: str, pattern: str = "*") -> list[str
     return sorted(status.getPath().getName() for status in system.globStatus(location) or ())
 
 
+def any_match(spark: SparkSession, pattern: str) -> bool:
+    system, location = resolve(spark, pattern)
+    return bool(system.globStatus(location))
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     system, location = resolve(spark, path)
     return system.isFile(location)

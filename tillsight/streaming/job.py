@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from tillsight.errors import StorageError
+from tillsight.sources import files
 from tillsight.sources.partitioned import PartitionedTable, partitions_of
 from tillsight.sources.scratch import scratch_scope
 
@@ -58,6 +60,7 @@ class StreamJob(ABC):
         self.spark: SparkSession = stream.sparkSession
         self.stream = stream
         self.target = target
+        self.checkpoint = f"{target}/checkpoint-{type(self).__name__}"
 
     @abstractmethod
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -69,10 +72,11 @@ class StreamJob(ABC):
 
     def start(self, interval: str | None = None) -> StreamingQuery:
         """Look for new rows every ``interval``, or without one stop after those that are there."""
+        self._claim_target()
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
             self.stream.writeStream.foreachBatch(scratch_scope()(self.process))
-            .option("checkpointLocation", f"{self.target}/checkpoint")
+            .option("checkpointLocation", self.checkpoint)
             .trigger(**trigger)
             .start()
         )
@@ -90,3 +94,9 @@ class StreamJob(ABC):
         """A journal for rows shaped like ``rows``."""
         schema = rows.withColumn("batch_id", F.lit(0).cast("bigint")).schema
         return Journal(self.table(name, schema, period), key)
+
+    def _claim_target(self) -> None:
+        """Batch numbers mean nothing without their checkpoint, so tables without it are refused."""
+        in_use = files.list_names(self.spark, self.target)
+        if in_use and not files.exists(self.spark, self.checkpoint):
+            raise StorageError(f"{self.target} is not empty, and this job has no checkpoint in it")
