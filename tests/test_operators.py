@@ -14,7 +14,8 @@ from tests.compare import assert_same_rows, rows_of
 from tillsight.errors import DataQualityError
 from tillsight.operators.auc import exact_auc
 from tillsight.operators.components import connected_components
-from tillsight.operators.keys import latest_per_key, require_unique, with_occurrence_flag
+from tillsight.operators.joins import hot_values, join_lookups, with_occurrence_flag
+from tillsight.operators.keys import latest_per_key, require_unique
 from tillsight.operators.ordering import with_row_number, with_running_total
 from tillsight.operators.quantiles import exact_quantiles
 from tillsight.operators.salting import with_group_totals
@@ -92,6 +93,21 @@ def test_group_totals_reach_every_row_of_a_salted_group(spark, readings):
     assert_same_rows(rows_of(with_group_totals(rows, "g", "id", totals)), expected)
 
 
+def test_hot_values_are_those_with_a_hundredth_of_the_rows(spark):
+    keys = ["hot"] * 100 + [None] * 50 + ["warm"] * 4 + ["cool"] * 3 + [*map(str, range(243))]
+    rows = tuples(spark, "k string, id string", zip(keys, map(str, range(400))))
+    hot = hot_values(rows, ["k", "id"])
+    assert list(hot) == ["k"] and set(hot["k"]) == {"hot", "warm", None}
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_salted_join_equals_a_plain_one(spark, readings, how):
+    rows = tuples(spark, "id int, g string, v int", readings)
+    names = tuples(spark, "g string, name string", [("hot", "H"), ("z", "Z"), (None, "none")])
+    salted = join_lookups(rows, {"g": names}, how, spread_by="id")
+    assert_same_rows(rows_of(salted), rows_of(rows.join(names, "g", how)))
+
+
 def test_trailing_count_includes_the_full_hour_and_orders_ties(spark):
     make = random.Random(7)
     offsets = [0] * 6 + [1, 1800, 3599, 3600, 3600.000001, 3601, 7200, 7201]
@@ -164,7 +180,7 @@ def test_latest_row_wins_whole_even_with_nulls(spark):
 def test_occurrence_flag_never_multiplies_rows(spark):
     rows = tuples(spark, "k string", [("a",), ("a",), ("b",), (None,)])
     others = tuples(spark, "k string", [("a",), ("a",), (None,)])
-    flagged = with_occurrence_flag(rows, others, "k", "found")
+    flagged = with_occurrence_flag(rows, others, "k", spread_by="k")
     assert_same_rows(rows_of(flagged), [("a", True), ("a", True), ("b", False), (None, False)])
 
 

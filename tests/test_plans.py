@@ -79,21 +79,14 @@ def test_chosen_merchants_and_years_are_filtered_in_the_scan(spark, sample_dir,
         ("attempt_risk_signals", {"merchant_id", "customer_id"}),
     ],
 )
-def test_joins_split_hot_keys_and_force_no_broadcast(
-    spark, skewed_dir, spread_out, configure, plan_of, name, hot_keys
+def test_hot_keys_are_salted_only_when_the_dimension_is_too_large_to_broadcast(
+    spark, skewed_dir, configure, plan_of, name, hot_keys
 ):
-    configure(
-        {
-            "spark.sql.files.minPartitionNum": "8",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-            "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-        }
-    )
-    result = QUERIES[name](spark, skewed_dir)
-    result.collect()
-    plan = plan_of(result)
-    assert hot_keys <= set(re.findall(r"Join\(skew=true\) \[(\w+)#", plan))
+    assert "_salt" not in plan_of(QUERIES[name](spark, skewed_dir))
+
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    plan = plan_of(QUERIES[name](spark, skewed_dir))
+    assert set(re.findall(r"Join \[(\w+)#\d+, _salt", plan)) == hot_keys
     assert not re.search("Broadcast|Cartesian|Python", plan)
 
 

@@ -8,6 +8,7 @@ from datetime import date
 
 from tillsight.catalog import QUERIES
 from tillsight.errors import StorageError, TillsightError
+from tillsight.reports.publishing import BUSINESS_REPORTS
 from tillsight.session import build_session
 from tillsight.sources import files
 from tillsight.sources.sinks import write_csv, write_table
@@ -18,7 +19,12 @@ OPTIONS = {
     "interval": {"help": 'keep running, and look for new files this often, e.g. "1 minute"'},
     "strict": {"action": "store_true", "help": "fail after reporting if any rule is broken"},
     "expected_rows": {"type": int, "help": "the number of rows that the extract should have"},
-    "reports": {"nargs": "+", "help": "write only these reports"},
+    "reports": {
+        "nargs": "+",
+        "choices": BUSINESS_REPORTS,
+        "metavar": "REPORT",
+        "help": "write only these, out of: %(choices)s",
+    },
     "merchant_ids": {"nargs": "+", "help": "show these merchants"},
     "year": {"type": int, "help": "the reporting year"},
     "top": {"type": int, "help": "how many merchants to list"},

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillsight.functions.csv_text import field_at, parse_field, split_fields
 from tillsight.functions.flags import first_true, lookup
 from tillsight.model import DATE, ENTITIES, TIME
+from tillsight.operators.joins import join_lookups
 from tillsight.operators.reshape import fixed_rows
 from tillsight.sources.scratch import materialize
 from tillsight.sources.sinks import write_table
@@ -105,10 +106,11 @@ def normalise_dispute_dates(lines: DataFrame, target: str) -> DataFrame:
 
     date_text = field_at("fields", F.expr("int(array_position(header, date_column)) - 1"))
     created_at = F.coalesce(parse_field(date_text, TIME), parse_field(date_text, DATE).cast(TIME))
+    data = lines.where("entity = 'disputes' AND line_number <> 1")
+    dated = {"file_name": layouts.where("date_column IS NOT NULL")}
     return (
-        lines.where("entity = 'disputes' AND line_number <> 1")
+        join_lookups(data, dated, "inner", spread_by="line_id")
         .withColumn("fields", split_fields(F.col("line_text")))
-        .join(layouts.where("date_column IS NOT NULL"), "file_name")
         .where(F.array_size("fields") == F.array_size("header"))
         .select(
             "line_id",

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from tillsight.functions.money import amount_if
 from tillsight.model import DISPUTE_EVENTS, DISPUTES
-from tillsight.operators.keys import latest_per_key, with_match_flag, with_occurrence_flag
+from tillsight.operators.joins import with_match_flags, with_occurrence_flag
+from tillsight.operators.keys import latest_per_key
 from tillsight.quality.rules import Rules, any_null, first_broken
 from tillsight.sources.scratch import materialize
 from tillsight.sources.sinks import write_csv, write_table
@@ -21,9 +22,9 @@ LEDGER_RULES: Rules = {
         "if(dispute_outcome = 'Pending', resolved_at IS NOT NULL,"
         " (to_date(resolved_at) > to_date(dispute_created_at)) IS NOT TRUE)"
     ),
-    "currency": "NOT currency_known",
-    "unknown_payment": "NOT payment_known",
-    "second_dispute": "NOT first_dispute",
+    "currency": "NOT known_currency",
+    "unknown_payment": "NOT known_payment_id",
+    "second_dispute": "first_of_payment IS NULL",
 }
 
 
@@ -67,12 +68,14 @@ def checked_ledger(events: DataFrame, payment_ids: DataFrame, rates: DataFrame)
     latest = latest_per_key(events.where("dispute_id IS NOT NULL"), "dispute_id", "event_id")
     latest = materialize(latest, "latest-disputes")
     # Matching the first disputes back by their own id keeps a much-disputed payment spread out.
-    firsts = latest.groupBy("payment_id").agg(F.min("dispute_id").alias("dispute_id"))
+    firsts = latest.groupBy(F.col("payment_id").alias("first_of_payment")).agg(
+        F.min("dispute_id").alias("dispute_id")
+    )
     currencies = rates.withColumnRenamed("currency_code", "currency")
 
-    flagged = with_occurrence_flag(latest, payment_ids, "payment_id", "payment_known")
-    flagged = with_match_flag(flagged, firsts, "dispute_id", "first_dispute")
-    flagged = with_match_flag(flagged, currencies, "currency", "currency_known")
+    flagged = with_occurrence_flag(latest, payment_ids, "payment_id", spread_by="dispute_id")
+    flagged = with_match_flags(flagged, {"currency": currencies}, spread_by="dispute_id")
+    flagged = flagged.join(firsts, "dispute_id", "left")
     return as_ledger_entries(flagged.withColumn("problem", first_broken(LEDGER_RULES)), "problem")
 
 

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from tillsight.functions.csv_text import field_at, parse_field, split_fields, unescaped
 from tillsight.functions.flags import any_of, first_true
 from tillsight.model import CSV_LINES, ENTITIES, Table
-from tillsight.operators.keys import earliest_per_key, with_match_flag
+from tillsight.operators.joins import with_match_flags
+from tillsight.operators.keys import earliest_per_key
 from tillsight.operators.reshape import stack_labelled
 from tillsight.session import run_concurrently
 from tillsight.sources.scratch import materialize, scratch_scope
@@ -81,19 +82,18 @@ def rejections(checked: DataFrame, table: Table, parents: Mapping[str, DataFrame
 
     ``parents`` maps each linking column to the loaded table that it refers to.
     """
-    kept = checked.where("reason IS NULL")
-    for key, parent in parents.items():
-        kept = kept.join(parent, key, "left_semi")
-    kept = kept.select("line_id", *table.unique)
+    orphaned = [F.when(~F.col(f"known_{key}"), "unknown_parent") for key in parents]
+    linked = with_match_flags(checked, parents, spread_by="line_id").select(
+        "line_id", *table.unique, F.coalesce("reason", *orphaned).alias("reason")
+    )
+    if parents:
+        linked = materialize(linked, "linked-lines")
+
+    kept = linked.where("reason IS NULL")
     for key in table.unique:
         kept = earliest_per_key(kept, key, "line_id")
-
-    rejected = checked.join(kept, "line_id", "left_anti")
-    for key, parent in parents.items():
-        rejected = with_match_flag(rejected, parent, key, f"has_{key}")
-    orphaned = [F.when(~F.col(f"has_{key}"), "unknown_parent") for key in parents]
-    reason = F.coalesce("reason", *orphaned, F.lit("duplicate_key"))
-    return rejected.select("line_id", reason.alias("reason"))
+    rejected = linked.select("line_id", "reason").join(kept, "line_id", "left_anti")
+    return rejected.fillna({"reason": "duplicate_key"})
 
 
 @scratch_scope()

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from tillsight.functions.periods import month_label
 from tillsight.loading.ledger import as_ledger_entries
 from tillsight.model import PAYMENTS
-from tillsight.operators.keys import latest_per_key, with_occurrence_flag
+from tillsight.operators.joins import with_occurrence_flag
+from tillsight.operators.keys import latest_per_key
 from tillsight.plans.enrichment import with_outcome
 from tillsight.plans.metrics import EnrichedMetrics
 from tillsight.quality.rules import Rules, any_null, first_broken
@@ -27,7 +28,7 @@ DISPUTE_EVENT_RULES: Rules = {
         ["dispute_id", "dispute_created_at", "dispute_reason", "disputed_amount", "dispute_fee"]
     ),
     "outcome": "(dispute_outcome IN ('Pending', 'Won', 'Lost')) IS NOT TRUE",
-    "unknown_payment": "NOT payment_known",
+    "unknown_payment": "NOT known_payment_id",
 }
 
 METRIC_INPUTS = (
@@ -148,7 +149,7 @@ def upsert_disputes(
     starting_rows = _before_any_event(disputes.withColumn("net_dispute_loss", wider_loss))
     table = _open_table(f"{target}/disputes", starting_rows.select("*", month), "dispute_month")
 
-    placed = with_occurrence_flag(events, payment_ids, "payment_id", "payment_known")
+    placed = with_occurrence_flag(events, payment_ids, "payment_id", spread_by="event_id")
     _quarantine(placed, DISPUTE_EVENT_RULES, f"{target}/quarantine/dispute_events")
     resolved_at = F.when(F.col("dispute_outcome") != "Pending", F.col("resolved_at"))
     usable = _usable(placed, DISPUTE_EVENT_RULES).withColumn("resolved_at", resolved_at)

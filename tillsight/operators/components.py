@@ -7,6 +7,7 @@ The number of links never grows, and a chain shrinks by a constant factor in eac
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillsight.operators.joins import join_lookups
 from tillsight.operators.salting import with_group_totals
 from tillsight.sources.scratch import materialize
 
@@ -30,7 +31,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         core = materialize(_small_star(_large_star(core)), "links")
 
     roots = core.selectExpr("high AS node", "low AS root")
-    leaves = downward.where("degree = 1").join(roots.toDF("neighbour", "root"), "neighbour", "left")
+    followed = {"neighbour": roots.toDF("neighbour", "root")}
+    leaves = join_lookups(downward.where("degree = 1"), followed, "left", spread_by="node")
     return roots.union(leaves.select("node", F.coalesce("root", "neighbour")))
 
 

@@ -1,4 +1,4 @@
-"""Operators on keys: picking one row per key, checking uniqueness and following links."""
+"""Operators on keys: picking one row per key, and checking uniqueness."""
 
 from collections.abc import Callable, Mapping
 
@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tillsight.errors import DataQualityError
 from tillsight.operators.reshape import stack_labelled
-from tillsight.sources.scratch import materialize
 
 
 def latest_per_key(rows: DataFrame, key: str, version: str) -> DataFrame:
@@ -61,23 +60,3 @@ def require_unique(keys: Mapping[str, DataFrame]) -> None:
     if repeated:
         details = ", ".join(f"{row.name} ({row.violations} surplus rows)" for row in repeated)
         raise DataQualityError(f"keys are not unique: {details}")
-
-
-def with_match_flag(rows: DataFrame, parents: DataFrame, key: str, name: str) -> DataFrame:
-    """Add the boolean ``name``: whether ``parents``, which are unique in ``key``, hold the key."""
-    found = parents.select(key, F.lit(True).alias(name))
-    return rows.join(found, key, "left").select(*rows.columns, F.col(name).isNotNull().alias(name))
-
-
-def with_occurrence_flag(rows: DataFrame, others: DataFrame, key: str, name: str) -> DataFrame:
-    """Like ``with_match_flag``, for when both sides may repeat a key any number of times.
-
-    The sides meet as distinct keys only. The keys without a match are stored, so that they are
-    broadcast when they are few, and otherwise form a plain join side that Spark can split.
-    """
-    wanted = rows.select(key).distinct()
-    # When few keys are wanted, Spark applies the semi join as it scans ``others``.
-    found = others.select(key).distinct().join(wanted, key, "left_semi")
-    unmatched = wanted.join(found, key, "left_anti")
-    flagged = with_match_flag(rows, materialize(unmatched, "unmatched-keys"), key, name)
-    return flagged.withColumn(name, F.col(key).isNotNull() & ~F.col(name))

@@ -6,6 +6,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def salt_count(rows: DataFrame) -> int:
+    """Several slices per shuffle partition, so that hashing spreads them evenly."""
+    return 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def salt(column: str, count: int) -> Column:
+    """A number below ``count`` that depends on the row alone, so a retried task repeats it."""
+    return F.pmod(F.xxhash64(column), F.lit(count)).cast("int")
+
+
 def with_group_totals(
     rows: DataFrame,
     key: str,
@@ -15,12 +25,10 @@ def with_group_totals(
     """Add aggregates over each ``key`` to its rows, as a window over the key would.
 
     ``totals`` maps each new column to ``F.sum``, ``F.min`` or ``F.max`` and its argument. Groups
-    are salted by a hash of ``spread_by``, which should vary within a group, into a few slices
-    per shuffle partition. Only the slices' subtotals ever meet in one task. Rows without a key
-    are left out.
+    are cut into slices by ``spread_by``, which should vary within a group, and only the slices'
+    subtotals ever meet in one task. Rows without a key are left out.
     """
-    slices = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(slices)))
+    salted = rows.withColumn("_salt", salt(spread_by, salt_count(rows)))
     subtotals = salted.groupBy(key, "_salt").agg(
         *[combine(value).alias(name) for name, (combine, value) in totals.items()]
     )

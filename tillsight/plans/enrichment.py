@@ -1,9 +1,4 @@
-"""Payments with their outcome, their loss, and their merchant, customer and dispute.
-
-Merchants, customers and disputes all grow with the business, so no join here asks for a
-broadcast. Spark broadcasts a side that is small enough, and otherwise shuffles and splits the
-partitions of hot keys.
-"""
+"""Payments with their outcome, their loss, and their merchant, customer and dispute."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +7,7 @@ from tillsight.functions.flags import flag, is_approved, is_declined, is_fraud
 from tillsight.functions.money import amount_if
 from tillsight.functions.periods import month_label
 from tillsight.model import CUSTOMERS, DISPUTES, MERCHANTS, PAYMENTS
+from tillsight.operators.joins import join_lookups
 from tillsight.sources.tables import Warehouse
 
 MERCHANT_DETAILS = [
@@ -57,17 +53,23 @@ def with_losses(payments: DataFrame, disputes: DataFrame) -> DataFrame:
     )
 
 
-def with_merchant(rows: DataFrame, merchants: DataFrame) -> DataFrame:
-    """Keep the rows of known merchants, and add the merchant's details."""
-    details = merchants.withColumnRenamed("risk_category", "merchant_risk_category")
-    return rows.join(details, "merchant_id")
+def with_parties(
+    payments: DataFrame, merchants: DataFrame, customers: DataFrame, how: str
+) -> DataFrame:
+    """Add the columns of each payment's customer and merchant; ``how`` is "inner" or "left"."""
+    return join_lookups(payments, {"customer_id": customers, "merchant_id": merchants}, how)
+
+
+def merchant_details(merchants: DataFrame) -> DataFrame:
+    """The merchants, with a name for their risk category that is clear among payment columns."""
+    return merchants.withColumnRenamed("risk_category", "merchant_risk_category")
 
 
 def payment_enriched(warehouse: Warehouse) -> DataFrame:
     """The reporting view: 61 columns for each payment whose merchant and customer are known."""
-    payments = warehouse.payments.join(warehouse.customers, "customer_id")
-    payments = with_losses(with_merchant(payments, warehouse.merchants), warehouse.disputes)
-    return with_outcome(payments).select(
+    merchants = merchant_details(warehouse.merchants)
+    payments = with_parties(warehouse.payments, merchants, warehouse.customers, "inner")
+    return with_outcome(with_losses(payments, warehouse.disputes)).select(
         *PAYMENTS.columns,
         F.to_date("transaction_timestamp").alias("transaction_date"),
         month_label("transaction_timestamp").alias("transaction_month"),

@@ -18,7 +18,8 @@ from tillsight.functions.money import as_total
 from tillsight.functions.periods import month_label
 from tillsight.functions.ratios import percent, rounded_ratio
 from tillsight.model import HIGH_VELOCITY, PAYMENTS
-from tillsight.plans.enrichment import MERCHANT_DETAILS, with_losses, with_merchant, with_outcome
+from tillsight.operators.joins import join_lookups
+from tillsight.plans.enrichment import MERCHANT_DETAILS, merchant_details, with_losses, with_outcome
 from tillsight.sources import files
 from tillsight.sources.scratch import materialize
 from tillsight.sources.tables import Warehouse, read_warehouse, table_path
@@ -180,17 +181,16 @@ class WarehouseMetrics(Metrics):
     def sums(self, by: Sequence[str], names: Sequence[str]) -> DataFrame:
         # Deriving flags before the joins lets their shuffles carry numbers instead of text.
         payments = _with_dimensions(with_outcome(self.warehouse.payments), by)
+        customers = self.warehouse.customers
+        traits = [name for name in customers.columns if name == "customer_id" or name in by]
+        payments = join_lookups(payments, {"customer_id": customers.select(*traits)}, "inner")
         if any(SUMS[name].needs_disputes for name in names):
             payments = with_losses(payments, self.warehouse.disputes)
 
         # Summing per merchant first shrinks the busiest merchant to a few rows before its join.
         grain = [name for name in by if name not in ("merchant_id", *MERCHANT_DETAILS)]
-        per_merchant = (
-            payments.join(self.warehouse.customers, "customer_id")
-            .groupBy("merchant_id", *grain)
-            .agg(*map(_summed, names))
-        )
-        totals = with_merchant(per_merchant, self.warehouse.merchants)
+        per_merchant = payments.groupBy("merchant_id", *grain).agg(*map(_summed, names))
+        totals = per_merchant.join(merchant_details(self.warehouse.merchants), "merchant_id")
         if "merchant_id" not in by:
             totals = totals.groupBy(*by).agg(*map(rolled_up, names))
         return totals.select(*map(_labelled, by), *names)

@@ -7,8 +7,8 @@ from tillsight.errors import SchemaError
 from tillsight.functions.periods import month_label, month_start
 from tillsight.functions.ratios import fraction
 from tillsight.model import FEE_FIXED, FEE_RATE, PAYMENT_FLAGS, PAYMENTS, REPORTING_YEAR, Table
-from tillsight.operators.keys import with_match_flag
 from tillsight.operators.reshape import fixed_rows
+from tillsight.plans.enrichment import with_parties
 from tillsight.quality.rules import (
     Rules,
     all_broken,
@@ -49,7 +49,7 @@ ROW_RULES: Rules = {
 # The row rules, and those that need the columns of ``_with_parents``.
 ACCEPTANCE_RULES: Rules = {
     **ROW_RULES,
-    "unknown_merchant": "NOT merchant_known",
+    "unknown_merchant": "known_merchant IS NULL",
     "unknown_customer": "account_created_at IS NULL",
     "before_account": "to_date(transaction_timestamp) < account_created_at",
 }
@@ -57,8 +57,8 @@ ACCEPTANCE_RULES: Rules = {
 
 def _with_parents(extract: DataFrame, merchants: DataFrame, customers: DataFrame) -> DataFrame:
     accounts = customers.select("customer_id", "account_created_at")
-    checked = with_match_flag(extract, merchants, "merchant_id", "merchant_known")
-    return checked.join(accounts, "customer_id", "left")
+    known = merchants.selectExpr("merchant_id", "true AS known_merchant")
+    return with_parties(extract, known, accounts, "left")
 
 
 def require_columns(rows: DataFrame, table: Table) -> None:

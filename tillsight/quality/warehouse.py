@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tillsight.functions.flags import is_authorised, sum_if
 from tillsight.model import CUSTOMERS, MERCHANTS, REPORTING_YEAR, Table
-from tillsight.operators.keys import with_match_flag
 from tillsight.operators.reshape import stack_labelled
 from tillsight.quality.rules import Rules, any_null, count_duplicates, count_violations
 from tillsight.sources.tables import Warehouse
@@ -103,8 +102,8 @@ def link_report(warehouse: Warehouse, rates: DataFrame, calendar: DataFrame) ->
 def _orphans(children: DataFrame, link: Column | str, parents: DataFrame, key: str) -> DataFrame:
     """Children are counted per value first, so each value is looked up once."""
     values = children.select(link).toDF(key).groupBy(key).count()
-    lost = ~F.col("found")
-    return with_match_flag(values, parents, key, "found").agg(
+    lost = F.col("found").isNull()
+    return values.join(parents.selectExpr(key, "true AS found"), key, "left").agg(
         F.zeroifnull(F.sum("count")).alias("checked_rows"),
         sum_if(lost, "count").alias("orphan_rows"),
         F.count_if(lost).alias("missing_values"),

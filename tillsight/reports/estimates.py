@@ -5,16 +5,21 @@ from pyspark.sql import functions as F
 
 from tillsight.functions.flags import is_authorised
 from tillsight.functions.periods import month_label, month_start
+from tillsight.operators.joins import join_lookups
 
 AMOUNT_QUANTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.99}
 
 
+def _with_industry(payments: DataFrame, merchants: DataFrame) -> DataFrame:
+    industries = merchants.select("merchant_id", "industry")
+    return join_lookups(payments, {"merchant_id": industries}, "inner")
+
+
 def amount_quantiles(payments: DataFrame, merchants: DataFrame, accuracy: int = 5000) -> DataFrame:
     """Usual and unusually high approved amounts, each off by at most ``1 / accuracy`` in rank."""
     sketch = F.percentile_approx("amount", list(AMOUNT_QUANTILES.values()), accuracy)
     return (
-        payments.where(is_authorised())
-        .join(merchants, "merchant_id")
+        _with_industry(payments.where(is_authorised()), merchants)
         .groupBy("industry", "currency")
         .agg(
             F.count("*").alias("payments"),
@@ -31,14 +36,15 @@ def active_customers(payments: DataFrame, merchants: DataFrame, precision: int =
     """
     by = ["transaction_month", "industry"]
     counted = {"customers": "customer_id", "devices": "device_id"}
+    hashed = payments.select(
+        "payment_id",
+        "merchant_id",
+        month_start("transaction_timestamp").alias("transaction_month"),
+        # A hash is shorter to shuffle than the id, and sketches would skip an empty text.
+        *[F.xxhash64(column).alias(name) for name, column in counted.items()],
+    )
     cells = (
-        payments.select(
-            "merchant_id",
-            month_start("transaction_timestamp").alias("transaction_month"),
-            # A hash is shorter to shuffle than the id, and sketches would skip an empty text.
-            *[F.xxhash64(column).alias(name) for name, column in counted.items()],
-        )
-        .join(merchants, "merchant_id")
+        _with_industry(hashed, merchants)
         .groupBy(*by)
         .agg(
             F.count("*").alias("total_attempts"),

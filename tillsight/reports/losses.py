@@ -198,9 +198,11 @@ def dispute_reason_mix(disputes: DataFrame, payments: DataFrame, merchants: Data
     }
     actual = (
         disputes.join(payments, "payment_id")
+        .groupBy("merchant_id", "confirmed_fraud", "dispute_reason")
+        .count()
         .join(merchants, "merchant_id", "left")
         .groupBy(first_true(kinds, otherwise="Other").alias("payment_kind"), "dispute_reason")
-        .agg(F.count("*").alias("disputes"))
+        .agg(F.sum("count").alias("disputes"))
     )
     planned = fixed_rows(
         disputes.sparkSession,

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillsight.model import CURRENCY_RATES, CUSTOMERS, DISPUTES, MERCHANTS, PAYMENTS
+from tillsight.model import CURRENCY_RATES, DISPUTES, MERCHANTS, PAYMENTS
 from tillsight.plans import analysis, enrichment
 from tillsight.plans.calendar import date_dimension
 from tillsight.plans.metrics import read_metrics
@@ -255,9 +255,7 @@ def payment_method_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_risk_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of customers, devices and authentication results, and how far each trails the best."""
-    return summaries.segment_risk_summary(
-        _analysis_rows(spark, data_dir), read_table(spark, data_dir, CUSTOMERS)
-    )
+    return summaries.segment_risk_summary(read_warehouse(spark, data_dir))
 
 
 def merchant_period_summary(spark: SparkSession, data_dir: str) -> DataFrame:

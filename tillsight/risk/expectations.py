@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from tillsight.errors import DataQualityError
 from tillsight.functions.flags import flag, is_authorised, is_fraud
 from tillsight.model import HIGH_VELOCITY, REPORTING_YEAR
+from tillsight.operators.joins import join_lookups
 from tillsight.operators.quantiles import exact_quantiles
+from tillsight.plans.enrichment import with_parties
 from tillsight.sources.scratch import materialize
 
 
@@ -147,24 +149,23 @@ def dispute_probabilities(
     if authorised.isEmpty():
         raise DataQualityError("no payment is approved, so none can be disputed")
 
-    placed = authorised.join(merchants, "merchant_id", "left")
-    medians = exact_quantiles(
-        placed.where("industry IS NOT NULL"), ["industry"], "amount", {"industry_median": 0.5}
-    )
+    industries = merchants.select("merchant_id", "industry")
+    placed = join_lookups(authorised, {"merchant_id": industries}, "inner")
+    medians = exact_quantiles(placed, ["industry"], "amount", {"industry_median": 0.5})
+    charged_back = customers.select("customer_id", "historical_chargebacks")
+    charged_back = charged_back.where("historical_chargebacks > 0")
+    rows = with_parties(authorised, industries, charged_back, "left")
+    rows = join_lookups(rows, {"industry": materialize(medians, "industry-medians")}, "left")
+
     # The median of cents has at most three decimals, so the comparison can be exact.
     unusual = F.col("amount") > F.col("industry_median").cast("decimal(16,3)") * UNUSUAL_MULTIPLE
-    return (
-        placed.join(materialize(medians, "industry-medians"), "industry", "left")
-        .join(customers.where("historical_chargebacks > 0"), "customer_id", "left")
-        .withColumn("unusually_high_amount", flag(unusual))
-        .select(
-            "payment_id",
-            "industry",
-            "amount",
-            "industry_median",
-            "unusually_high_amount",
-            DISPUTE.column().cast("double").alias("dispute_probability"),
-        )
+    return rows.withColumn("unusually_high_amount", flag(unusual)).select(
+        "payment_id",
+        "industry",
+        "amount",
+        "industry_median",
+        "unusually_high_amount",
+        DISPUTE.column().cast("double").alias("dispute_probability"),
     )
 
 

@@ -25,6 +25,7 @@ from tillsight.model import (
 )
 from tillsight.operators.auc import exact_auc
 from tillsight.operators.reshape import stack_labelled
+from tillsight.plans.enrichment import with_parties
 from tillsight.session import run_concurrently
 from tillsight.sources.scratch import materialize
 from tillsight.sources.sinks import require_replaceable, write_table
@@ -68,11 +69,8 @@ FEATURES = {
 
 def labelled_payments(warehouse: Warehouse) -> DataFrame:
     """Approved payments with a valid fraud label, and whatever is known of their two parties."""
-    return (
-        warehouse.payments.where(is_approved() & F.col("confirmed_fraud").isin(0, 1))
-        .join(warehouse.merchants, "merchant_id", "left")
-        .join(warehouse.customers, "customer_id", "left")
-    )
+    labelled = warehouse.payments.where(is_approved() & F.col("confirmed_fraud").isin(0, 1))
+    return with_parties(labelled, warehouse.merchants, warehouse.customers, "left")
 
 
 def _before(day: date) -> Column:

@@ -5,11 +5,13 @@ from pyspark.sql import functions as F
 
 from tillsight.functions.flags import lookup
 from tillsight.model import COUNTRY_CURRENCIES, FEE_FIXED, FEE_RATE, MONEY
+from tillsight.operators.joins import join_lookups
 
 
 def with_price(attempts: DataFrame, merchants: DataFrame) -> DataFrame:
     """Add the fee, and the currency of the merchant's country where that is supported."""
-    return attempts.join(merchants, "merchant_id", "left").select(
+    countries = merchants.select("merchant_id", "merchant_country")
+    return join_lookups(attempts, {"merchant_id": countries}, "left").select(
         *attempts.columns,
         lookup("merchant_country", COUNTRY_CURRENCIES).alias("currency"),
         (F.col("amount") * FEE_RATE + FEE_FIXED).cast(MONEY).alias("processing_fee"),

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from tillsight.functions.flags import first_true, flag, lookup
 from tillsight.model import DECLINE_SOURCES, HIGH_VELOCITY
+from tillsight.operators.joins import join_lookups
 from tillsight.operators.ordering import with_row_number
 from tillsight.operators.trailing import with_trailing_count
+from tillsight.plans.enrichment import with_parties
 from tillsight.quality.rules import count_duplicates, count_violations, require_no_violations
 from tillsight.sources.sinks import write_table
 
@@ -84,11 +86,8 @@ def with_signals(
         "october_flag": flag(F.month("transaction_timestamp") == 10),
         "risk_category_points": lookup("risk_category", RISK_CATEGORY_POINTS),
     }
-    return (
-        attempts.join(merchants.join(limits, "industry", "left"), "merchant_id", "left")
-        .join(customers, "customer_id", "left")
-        .withColumns(signals)
-    )
+    placed = with_parties(attempts, merchants, customers, "left")
+    return join_lookups(placed, {"industry": limits}, "left").withColumns(signals)
 
 
 def risk_score() -> Column:
@@ -115,7 +114,7 @@ def score_attempts(
     # Velocity sorts and stores its input, so it gets only the three columns that it needs.
     timeline = attempts.select("payment_id", "customer_id", "transaction_timestamp")
     velocities = with_velocity(timeline).select("payment_id", "velocity_1h")
-    signalled = with_signals(attempts.join(velocities, "payment_id"), merchants, customers, limits)
+    signalled = with_signals(attempts, merchants, customers, limits).join(velocities, "payment_id")
     return signalled.withColumn("risk_score", risk_score()).select(
         *attempts.columns,
         *SIGNAL_COLUMNS,

@@ -13,9 +13,11 @@ Result = TypeVar("Result")
 
 # No result depends on these settings.
 DEFAULT_SETTINGS = {
-    # Split the partitions of hot merchants and customers in joins and in partitioned writes.
+    # Split oversized partitions in joins and in partitioned writes.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Beyond 2000 partitions, shuffle sizes are otherwise averaged, which hides that skew.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Spare the payments a sort whenever the other side's partitions are measured to be small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "128m",
     # Keep the sketches of every month and industry in a hash table instead of sorting payments.

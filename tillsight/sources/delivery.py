@@ -40,13 +40,15 @@ def delivery_fingerprint(spark: SparkSession, folder: str) -> str:
 def _read_files(spark: SparkSession, folder: str, file_format: str) -> DataFrame:
     """The delivered files' rows, with each one's ``file_name`` within the folder and ``split``."""
     # Spark gives paths as URIs, in which a plus sign stands for itself and not for a space.
-    path = F.expr("url_decode(replace(_metadata.file_path, '+', '%2B'))")
-    parts = []
-    for pattern in (f"{_ENTITY_GLOB}{_CSV_GLOB}", f"{_ENTITY_GLOB}/[^_.]{_CSV_GLOB}"):
-        if files.any_match(spark, f"{folder}/{pattern}"):
-            name = F.substring_index(path, "/", -1 - pattern.count("/"))
-            origin = {"file_name": name, "split": F.col("_metadata.file_block_start")}
-            parts.append(spark.read.load(f"{folder}/{pattern}", file_format).withColumns(origin))
+    name = F.expr("url_decode(replace(_metadata.file_name, '+', '%2B'))")
+    places = {"": _ENTITY_GLOB + _CSV_GLOB} | {f"{entity}/": _CSV_GLOB for entity in ENTITIES}
+    parts = [
+        spark.read.load(f"{folder}/{place}", file_format, pathGlobFilter=pattern)
+        .withColumn("file_name", F.concat(F.lit(place), name))
+        .withColumn("split", F.col("_metadata.file_block_start"))
+        for place, pattern in places.items()
+        if files.any_match(spark, f"{folder}/{place}{pattern}")
+    ]
     if not parts:
         raise StorageError(f"{folder} holds no files of {', '.join(ENTITIES)}")
     return union_all(parts)

@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """Hadoop's file system for ``path``, and the path in its terms."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 

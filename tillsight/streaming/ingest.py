@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.model import PAYMENT_EVENTS
-from tillsight.operators.keys import with_match_flag
+from tillsight.operators.joins import with_match_flags
 from tillsight.operators.reshape import stack_labelled
 from tillsight.quality.rules import Rules, any_null, first_broken
 from tillsight.session import run_concurrently
@@ -19,8 +19,8 @@ INGEST_RULES: Rules = {
     "missing_value": any_null(PAYMENT_EVENTS.columns),
     "event_type": "event_type NOT IN ('created', 'updated')",
     "amount": "amount <= 0",
-    "unknown_merchant": "NOT merchant_known",
-    "unknown_customer": "NOT customer_known",
+    "unknown_merchant": "NOT known_merchant_id",
+    "unknown_customer": "NOT known_customer_id",
 }
 DESTINATIONS = {"accepted": "reject_reason IS NULL", "quarantine": "reject_reason IS NOT NULL"}
 
@@ -50,8 +50,8 @@ class PaymentIngest(StreamJob):
         events = batch.dropDuplicates(["event_id"])
         for table in self.tables.values():
             events = events.join(table.read(days), "event_id", "left_anti")
-        events = with_match_flag(events, self.merchants(), "merchant_id", "merchant_known")
-        events = with_match_flag(events, self.customers(), "customer_id", "customer_known")
+        parents = {"merchant_id": self.merchants(), "customer_id": self.customers()}
+        events = with_match_flags(events, parents, spread_by="event_id")
         judged = materialize(events.withColumn("reject_reason", first_broken(INGEST_RULES)), "new")
         judged = judged.withColumn("load_id", F.lit(f"{batch_id}-{uuid.uuid4().hex}"))
 
