@@ -35,6 +35,7 @@ WRITERS = {"parquet": write_table, "csv": write_csv}
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """One subcommand per query, with an option for each of its optional parameters."""
     parser = argparse.ArgumentParser(prog="tillsight", description="Payment analytics on Spark.")
     commands = parser.add_subparsers(dest="query", required=True, metavar="NAME")
     for name, query in QUERIES.items():

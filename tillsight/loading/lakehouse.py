@@ -70,16 +70,20 @@ class Lakehouse:
         return monthly.select("transaction_month", "currency", *DASHBOARD_FIGURES)
 
     def keep_raw_lines(self) -> None:
+        """Store the lines as delivered, so that later stages no longer depend on the files."""
         lines = read_delivery(self.spark, self.delivery)
         write_table(lines, table_path(f"{self.target}/raw", CSV_LINES), "entity", rebalance=False)
 
     def load_clean_tables(self) -> None:
+        """Load the four warehouse tables and the quarantine."""
         refresh(read_table(self.spark, f"{self.target}/raw", CSV_LINES), f"{self.target}/clean")
 
     def enrich_payments(self) -> None:
+        """Store the reporting view by month; every report can then run on it without a join."""
         write_table(payment_enriched(self._clean()), self._enriched_path, "transaction_month")
 
     def compute_metrics(self) -> None:
+        """Store the monthly and the merchant metrics."""
         schema = payment_enriched(self._clean()).schema
         metrics = EnrichedMetrics(self.spark.read.schema(schema).parquet(self._enriched_path))
 
@@ -108,6 +112,7 @@ class Lakehouse:
             raise DataQualityError(f"the metrics do not match the clean tables: {disagreement}")
 
     def export(self) -> None:
+        """Write the monthly metrics as CSV for the dashboard."""
         monthly = self._metric_table("monthly_performance").orderBy("transaction_month", "currency")
         write_csv(monthly, f"{self.target}/export/monthly_performance")
 

@@ -63,6 +63,7 @@ class Merge:
         return untouched.unionByName(self.changes.select(*stored.columns))
 
     def apply(self) -> None:
+        """Rewrite the months in the table."""
         self.table.update(self.months, self.into)
 
 

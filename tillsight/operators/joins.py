@@ -11,7 +11,7 @@ from tillsight.sources.scratch import materialize
 # A value is hot from this share of the rows on, so a column has at most a hundred hot values.
 HOT_SHARE = 0.01
 # About this much of the input is counted to find them.
-PROBE_BYTES = 4 * 2**20
+PROBE_BYTES = 2**20
 
 
 def join_lookups(
@@ -24,8 +24,7 @@ def join_lookups(
     repeated. That decides where rows are joined, never which. Milder skew is left to adaptive
     execution.
     """
-    limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    hot = hot_values(rows, [key for key, table in lookups.items() if _planned_bytes(table) > limit])
+    hot = hot_values(rows, [key for key, table in lookups.items() if not fits_broadcast(table)])
     for key, table in lookups.items():
         if key not in hot:
             rows = rows.join(table, key, how)
@@ -58,8 +57,12 @@ def hot_values(rows: DataFrame, columns: Sequence[str]) -> dict[str, list]:
     return hot
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether Spark will broadcast ``table`` of its own accord, going by its size on disk."""
+    return _planned_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def _planned_bytes(rows: DataFrame) -> int:
-    """The size that Spark's planner assumes, and by which it decides on a broadcast."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 

@@ -18,8 +18,8 @@ from tillsight.functions.money import as_total
 from tillsight.functions.periods import month_label
 from tillsight.functions.ratios import percent, rounded_ratio
 from tillsight.model import HIGH_VELOCITY, PAYMENTS
-from tillsight.operators.joins import join_lookups
-from tillsight.plans.enrichment import MERCHANT_DETAILS, merchant_details, with_losses, with_outcome
+from tillsight.operators.joins import fits_broadcast, join_lookups
+from tillsight.plans.enrichment import merchant_details, with_losses, with_outcome
 from tillsight.sources import files
 from tillsight.sources.scratch import materialize
 from tillsight.sources.tables import Warehouse, read_warehouse, table_path
@@ -155,6 +155,10 @@ def _with_dimensions(payments: DataFrame, by: Sequence[str]) -> DataFrame:
     return payments.withColumns({name: F.expr(DIMENSIONS[name]) for name in computed})
 
 
+def _narrowed(dimension: DataFrame, key: str, by: Sequence[str]) -> DataFrame:
+    return dimension.select(*[name for name in dimension.columns if name == key or name in by])
+
+
 def _labelled(dimension: str) -> Column | str:
     is_month = dimension == "transaction_month"
     return month_label(dimension).alias(dimension) if is_month else dimension
@@ -171,6 +175,19 @@ class Metrics(ABC):
         """The columns ``by``, then the named sums and derived metrics."""
         return self.sums(by, _sums_behind(names)).select(*by, *map(metric, names))
 
+    def snapshot(self, grains: Sequence[Sequence[str]], names: Sequence[str]) -> "StoredMetrics":
+        """Store what ``names`` need at several grains in one pass, for reports that must agree."""
+        by, sums = list(dict.fromkeys(chain(*grains))), _sums_behind(names)
+        left_out = F.array(*map(F.grouping, by)).alias("left_out")
+        subtotals = self.sums(by, sums).groupingSets(grains, *by)
+        stored = materialize(subtotals.agg(left_out, *map(rolled_up, sums)), "metric-snapshot")
+
+        def part(grain: Sequence[str]) -> DataFrame:
+            wanted = F.lit([int(name not in grain) for name in by])
+            return stored.where(F.col("left_out") == wanted).select(*grain, *sums)
+
+        return StoredMetrics([part(grain) for grain in grains])
+
 
 @dataclass(frozen=True)
 class WarehouseMetrics(Metrics):
@@ -181,24 +198,23 @@ class WarehouseMetrics(Metrics):
     def sums(self, by: Sequence[str], names: Sequence[str]) -> DataFrame:
         # Deriving flags before the joins lets their shuffles carry numbers instead of text.
         payments = _with_dimensions(with_outcome(self.warehouse.payments), by)
-        customers = self.warehouse.customers
-        traits = [name for name in customers.columns if name == "customer_id" or name in by]
-        payments = join_lookups(payments, {"customer_id": customers.select(*traits)}, "inner")
+        customers = _narrowed(self.warehouse.customers, "customer_id", by)
+        payments = join_lookups(payments, {"customer_id": customers}, "inner")
         if any(SUMS[name].needs_disputes for name in names):
             payments = with_losses(payments, self.warehouse.disputes)
 
-        # Summing per merchant first shrinks the busiest merchant to a few rows before its join.
-        grain = [name for name in by if name not in ("merchant_id", *MERCHANT_DETAILS)]
-        per_merchant = payments.groupBy("merchant_id", *grain).agg(*map(_summed, names))
-        totals = per_merchant.join(merchant_details(self.warehouse.merchants), "merchant_id")
-        if "merchant_id" not in by:
-            totals = totals.groupBy(*by).agg(*map(rolled_up, names))
+        merchants = _narrowed(merchant_details(self.warehouse.merchants), "merchant_id", by)
+        if "merchant_id" not in by and fits_broadcast(merchants):
+            totals = payments.join(merchants, "merchant_id").groupBy(*by).agg(*map(_summed, names))
+        else:
+            # Summing per merchant first shrinks the busiest one to a few rows before its join.
+            grain = [name for name in by if name not in merchants.columns]
+            totals = payments.groupBy("merchant_id", *grain).agg(*map(_summed, names))
+            totals = totals.join(merchants, "merchant_id")
+            if "merchant_id" not in by:
+                totals = totals.groupBy(*by).agg(*map(rolled_up, names))
         return totals.select(*map(_labelled, by), *names)
 
-    def snapshot(self, by: Sequence[str], names: Sequence[str] = tuple(SUMS)) -> "StoredMetrics":
-        """Join and sum once, for many reports that must agree and group by subsets of ``by``."""
-        return StoredMetrics(materialize(self.sums(by, _sums_behind(names)), "metric-snapshot"))
-
 
 @dataclass(frozen=True)
 class EnrichedMetrics(Metrics):
@@ -213,12 +229,15 @@ class EnrichedMetrics(Metrics):
 
 @dataclass(frozen=True)
 class StoredMetrics(Metrics):
-    """Metrics rolled up from stored subtotals, without touching the warehouse again."""
+    """Metrics rolled up from the first table of subtotals that is fine enough for them."""
 
-    subtotals: DataFrame
+    subtotals: Sequence[DataFrame]
 
     def sums(self, by: Sequence[str], names: Sequence[str]) -> DataFrame:
-        return self.subtotals.groupBy(*by).agg(*map(rolled_up, names))
+        for subtotals in self.subtotals:
+            if set(by) <= set(subtotals.columns):
+                return subtotals.groupBy(*by).agg(*map(rolled_up, names))
+        raise ValueError(f"no subtotals were stored by {', '.join(by)}")
 
 
 def read_metrics(spark: SparkSession, data_dir: str) -> Metrics:

@@ -39,13 +39,10 @@ BUSINESS_REPORTS: dict[str, Callable[[Metrics], DataFrame]] = {
     )
 }
 
-# The subtotals from which the monthly and merchant views roll up.
-VIEW_GRAIN = [*merchants.MERCHANT_PROFILE, "currency", "transaction_month"]
-VIEW_METRICS = [*performance.CORE_METRICS, "net_revenue", "volume_growth_pct"]
-
-# The subtotals from which all business reports roll up.
-REPORT_GRAIN = [
-    *VIEW_GRAIN,
+# Every view and report rolls up from one of these grains, of which only the last grows.
+MONTH_GRAIN = ["transaction_month", "currency"]
+MARKET_GRAIN = ["industry", "merchant_country", "currency"]
+CHECKOUT_GRAIN = [
     "payment_method",
     "is_new_customer",
     "is_new_device",
@@ -53,6 +50,9 @@ REPORT_GRAIN = [
     "authentication_used",
     "authentication_result",
 ]
+MERCHANT_GRAIN = [*merchants.MERCHANT_PROFILE, "currency"]
+
+VIEW_METRICS = [*performance.CORE_METRICS, "net_revenue", "volume_growth_pct"]
 REPORT_METRICS = [
     *VIEW_METRICS,
     "average_risk_score",
@@ -77,7 +77,8 @@ def write_business_reports(
     if unknown:
         raise ValueError(f"unknown reports {unknown}; choose from {list(BUSINESS_REPORTS)}")
 
-    metrics = WarehouseMetrics(warehouse).snapshot(REPORT_GRAIN, REPORT_METRICS)
+    grains = [MONTH_GRAIN, MARKET_GRAIN, CHECKOUT_GRAIN, MERCHANT_GRAIN]
+    metrics = WarehouseMetrics(warehouse).snapshot(grains, REPORT_METRICS)
     require_reconciled(performance.financial_reconciliation(metrics))
 
     def write(name: str) -> DataFrame:
@@ -120,7 +121,8 @@ def publish_views(warehouse: Warehouse, target: str) -> DataFrame:
     for all three views, apart from the number of rows.
     """
     register_views(warehouse)
-    views = _views(warehouse, WarehouseMetrics(warehouse).snapshot(VIEW_GRAIN, VIEW_METRICS))
+    metrics = WarehouseMetrics(warehouse).snapshot([MONTH_GRAIN, MERCHANT_GRAIN], VIEW_METRICS)
+    views = _views(warehouse, metrics)
     exports = run_concurrently(
         warehouse.payments.sparkSession,
         lambda name: write_csv(views[name], f"{target}/{name}"),

@@ -37,6 +37,7 @@ class LinearProbability:
         return F.expr(f"CAST({limited} AS DECIMAL(9, 6))")
 
     def plus(self, weights: dict[str, float]) -> "LinearProbability":
+        """The same model with further terms."""
         return LinearProbability(self.base, self.weights | weights, self.lowest, self.highest)
 
 
@@ -100,6 +101,7 @@ class Incident:
     since: date
 
     def covers(self) -> Column:
+        """Whether a payment was made during the incident."""
         began = F.to_date("transaction_timestamp") >= self.since
         return (F.col("merchant_id") == self.merchant_id) & began
 

@@ -98,6 +98,7 @@ def risk_score() -> Column:
 
 
 def decision() -> Column:
+    """What the policy makes of ``risk_score``."""
     score = F.col("risk_score")
     return first_true({"Block": score >= BLOCK_FROM, "Review": score >= REVIEW_FROM}, "Approve")
 

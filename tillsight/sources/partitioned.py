@@ -44,23 +44,24 @@ class PartitionedTable:
         write_table(rows, self.path, self.column)
         self._mark("creation", "finished")
 
-    def partitions(self) -> set[str]:
-        names = files.list_names(self.spark, self.path, f"{self.column}=*")
+    def partitions(self, among: Collection[str] | None = None) -> set[str]:
+        """The partitions that exist, out of the given ones or of all."""
+        pattern = "*" if among is None else "{" + ",".join(among) + "}"
+        names = files.list_names(self.spark, self.path, f"{self.column}={pattern}")
         return {name.partition("=")[2] for name in names}
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The rows of the given partitions, or of all. Other folders are not even listed."""
-        stored = self.partitions()
-        wanted = stored if partitions is None else stored.intersection(partitions)
-        if not wanted:
+        """The rows of the given partitions, or of all. The files of others are not even listed."""
+        stored = self.partitions(partitions)
+        if not stored:
             return self._no_rows()
-        folders = [self.path] if wanted == stored else [self._folder(name) for name in wanted]
+        folders = [self.path] if partitions is None else map(self._folder, stored)
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
         return reader.parquet(*folders).select(*self.schema.names)
 
     def overwrite(self, partitions: Collection[str], rows: DataFrame) -> None:
         """Make ``rows`` the whole content of ``partitions``, and leave the others untouched."""
-        before = {name: self._files(name) for name in self.partitions().intersection(partitions)}
+        before = {name: self._files(name) for name in self.partitions(partitions)}
         self.write_partitions(rows)
         # Spark replaces only partitions that get rows. The others still hold their old files.
         for name, old_files in before.items():
@@ -90,7 +91,7 @@ class PartitionedTable:
         change_id = change_id or uuid.uuid4().hex
         if not partitions or self._marker("finished") == change_id:
             return
-        has_rows = not self.partitions().isdisjoint(partitions)
+        has_rows = bool(self.partitions(partitions))
         before = write_table(self.read(partitions), self._undo) if has_rows else self._no_rows()
         started = {"id": change_id, "partitions": sorted(partitions), "has_rows": has_rows}
         self._mark("started", json.dumps(started))

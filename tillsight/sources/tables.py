@@ -36,6 +36,7 @@ def read_as_stored(spark: SparkSession, data_dir: str, table: Table) -> DataFram
 
 
 def read_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
+    """Read the four warehouse tables. Their files are listed now, which fixes their state."""
     return Warehouse(*read_tables(spark, data_dir, PAYMENTS, MERCHANTS, CUSTOMERS, DISPUTES))
 
 

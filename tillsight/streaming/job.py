@@ -87,6 +87,7 @@ class StreamJob(ABC):
         return self.result()
 
     def table(self, name: str, schema: StructType | str, period: str) -> PartitionedTable:
+        """A table of this job, partitioned by the day or month in the column ``period``."""
         schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         return PartitionedTable(self.spark, f"{self.target}/{name}", schema, period)
 

@@ -50,7 +50,7 @@ class RunningMetrics(StreamJob):
 
         def increased(stored: DataFrame) -> DataFrame:
             both = stored.drop(*RATES).unionByName(increase)
-            return StoredMetrics(both).report(self.by, [*self.sums, *RATES])
+            return StoredMetrics([both]).report(self.by, [*self.sums, *RATES])
 
         self.totals.update(arrivals.partitions, increased, change_id=f"batch-{batch_id}")
         return arrivals.partitions
