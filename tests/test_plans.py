@@ -76,7 +76,7 @@ def test_chosen_merchants_and_years_are_filtered_in_the_scan(spark, sample_dir,
         ("payment_analysis", {"merchant_id", "customer_id"}),
         ("customer_cohorts", {"merchant_id"}),
         ("data_quality_score", {"merchant_id", "customer_id"}),
-        ("attempt_risk_signals", {"merchant_id", "customer_id"}),
+        ("attempt_risk_signals", {"merchant_id", "customer_id", "industry"}),
     ],
 )
 def test_hot_keys_are_salted_only_when_the_dimension_is_too_large_to_broadcast(
