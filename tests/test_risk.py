@@ -11,6 +11,7 @@ from tests.builders import attempt, customer, merchant, payment, tuples, write_t
 from tests.compare import assert_same_rows, rows_of, sql_rows
 from tillsight.errors import DataQualityError
 from tillsight.model import ATTEMPTS, CUSTOMERS, INDUSTRY_LIMITS, MERCHANTS, PAYMENTS
+from tillsight.plans.enrichment import payment_enriched
 from tillsight.plans.metrics import WarehouseMetrics
 from tillsight.risk import expectations, fraud_model, policies, queries, scoring, traffic
 from tillsight.sources.tables import read_tables, read_warehouse
@@ -113,6 +114,43 @@ def test_policy_impact_worked_out_by_hand(spark, tmp_path):
     )
 
 
+def test_policy_impact_equals_a_replay_payment_by_payment(spark, awkward_dir):
+    def signals(row) -> int:
+        return (row.country_mismatch_flag == 1) + (row.is_new_device == 1) + (row.velocity_1h >= 3)
+
+    conditions = {
+        "step_up_on_three_signals": lambda row: signals(row) == 3,
+        "step_up_on_two_signals": lambda row: signals(row) >= 2,
+        "step_up_on_any_signal": lambda row: signals(row) >= 1,
+        "step_up_new_customers": lambda row: row.is_new_customer == 1,
+        "enforce_authentication_rule": lambda row: row.risk_score >= 30,
+        "block_on_three_signals": lambda row: signals(row) == 3,
+        "block_instead_of_review": lambda row: row.risk_score >= 60,
+    }
+    payments = payment_enriched(read_warehouse(spark, awkward_dir)).collect()
+    impact = queries.risk_policy_impact(spark, awkward_dir).collect()
+    assert len(impact) == len(conditions) * len({row.currency for row in payments})
+
+    for result in impact:
+        covered, rate = list(filter(conditions[result.policy], payments)), 1
+        if result.action == "step_up":
+            challenged = [row for row in covered if row.authentication_used == 1]
+            rate = np.mean([row.authentication_result == "Failed" for row in challenged])
+            covered = [row for row in covered if row.authentication_used != 1]
+            covered = [row for row in covered if row.payment_method != "Bank Transfer"]
+        hit = [row for row in covered if row.approved_flag and row.currency == result.currency]
+        revenue = float(sum(row.processing_fee for row in hit if row.confirmed_fraud != 1))
+        losses = float(sum(row.modelled_fraud_loss for row in hit))
+        approvals = [row.approved_flag for row in payments if row.currency == result.currency]
+
+        assert result.good_affected + result.fraud_affected == len(hit)
+        approval_rate = (sum(approvals) - rate * len(hit)) / len(approvals)
+        assert result.approval_rate_after == pytest.approx(approval_rate)
+        assert (float(result.net_benefit_low), float(result.net_benefit_high)) == pytest.approx(
+            (rate * (losses - revenue), losses - rate * revenue), rel=1e-12, abs=0.011
+        )
+
+
 @pytest.mark.parametrize("data", ["sample_dir", "awkward_dir"])
 def test_device_groups_equal_a_plain_graph_search(spark, request, data):
     folder = request.getfixturevalue(data)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillsight.functions.periods import slot_start
 from tillsight.model import HIGH_VELOCITY
+from tillsight.operators.joins import join_lookups
 from tillsight.operators.sessions import merge_sessions
 from tillsight.risk.scoring import VELOCITY_SPAN, with_velocity
 from tillsight.sources.partitioned import partitions_of
@@ -66,16 +67,18 @@ class AttemptJob(StreamJob):
     def surroundings(self, arrived: DataFrame) -> tuple[DataFrame, set[str]]:
         """All attempts within an hour of a new one by the same customer, and their days.
 
-        Attempts are matched by clock hour, so some lie further off and lack part of their own
-        surroundings. Counts at that rim can only come out too low, and true counts only ever
-        rise, so keeping the higher of a stored and a new count is exact.
+        Attempts are matched by a hash of customer and clock hour, so others come along that lack
+        part of their own surroundings. Their counts can only come out too low, and true counts
+        only ever rise, so keeping the higher of a stored and a new count is exact.
         """
         around = F.explode(F.array(F.col(TIME) - VELOCITY_SPAN, TIME, F.col(TIME) + VELOCITY_SPAN))
         days = partitions_of(arrived.withColumn(TIME, around), F.to_date(TIME))
         hours = arrived.select("customer_id", slot_start(TIME, 60).alias(TIME)).distinct()
-        known = self.attempts.table.read(days).withColumn("hour", slot_start(TIME, 60))
-        near = known.join(
-            hours.select("customer_id", around.alias("hour")), ["customer_id", "hour"], "left_semi"
+        customer_hour = F.xxhash64("customer_id", slot_start(TIME, 60)).alias("customer_hour")
+        near = join_lookups(
+            self.attempts.table.read(days).select("*", customer_hour),
+            {"customer_hour": hours.withColumn(TIME, around).select(customer_hour)},
+            "left_semi",
         )
         return near.select("payment_id", "customer_id", TIME), days
 
