@@ -164,7 +164,9 @@ def add_file(folder: str | Path, table: Table, rows: Iterable[dict]) -> None:
     path = Path(folder) / f"{table.name}.parquet"
     path.mkdir(parents=True, exist_ok=True)
     number = len(list(path.iterdir()))
-    pq.write_table(_arrow(table.schema, rows), path / f"arrival-{number}.parquet")
+    # A running stream must not see the file before it is complete.
+    pq.write_table(_arrow(table.schema, rows), path / ".arriving")
+    (path / ".arriving").rename(path / f"arrival-{number}.parquet")
 
 
 def write_tables(folder: str | Path, tables: Mapping[Table, Iterable[dict]]) -> str:

@@ -26,3 +26,8 @@ def test_a_result_is_written_whole_and_replaces_nothing(spark, sample_dir, targe
 def test_refused_data_ends_with_a_message_and_an_exit_code(sample_dir, capsys):
     assert main(["payment_validation_run", sample_dir, "--strict"]) == 1
     assert "payment validation failed" in capsys.readouterr().err
+
+
+def test_a_missing_table_is_named(tmp_path, capsys):
+    assert main(["refund_counts", str(tmp_path)]) == 1
+    assert "fact_payments.parquet" in capsys.readouterr().err

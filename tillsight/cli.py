@@ -6,6 +6,8 @@ import sys
 from collections.abc import Sequence
 from datetime import date
 
+from pyspark.errors import AnalysisException
+
 from tillsight.catalog import QUERIES
 from tillsight.errors import StorageError, TillsightError
 from tillsight.reports.publishing import BUSINESS_REPORTS
@@ -51,7 +53,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command. The exit code is 1 if the data or a folder was refused."""
+    """Run one command. Returns 1 if an input is missing, or data or a folder is refused."""
     options = vars(build_parser().parse_args(arguments))
     query, folder = QUERIES[options.pop("query")], options.pop("folder")
     output, write = options.pop("output"), WRITERS[options.pop("format")]
@@ -64,7 +66,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
             write(result, output)
         else:
             result.show(40, truncate=False)
-    except TillsightError as error:
+    except (TillsightError, AnalysisException) as error:
         print(f"tillsight: {error}", file=sys.stderr)
         return 1
     return 0

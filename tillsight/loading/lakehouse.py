@@ -12,7 +12,7 @@ from tillsight.loading.refresh import refresh
 from tillsight.model import CSV_LINES
 from tillsight.operators.reshape import stack_labelled
 from tillsight.plans.enrichment import payment_enriched, with_losses, with_outcome
-from tillsight.plans.metrics import ENRICHED_TABLE, EnrichedMetrics
+from tillsight.plans.metrics import ENRICHED_TABLE, EnrichedMetrics, read_metrics
 from tillsight.reports.merchants import merchant_performance
 from tillsight.reports.performance import monthly_performance
 from tillsight.session import run_concurrently
@@ -80,12 +80,12 @@ class Lakehouse:
 
     def enrich_payments(self) -> None:
         """Store the reporting view by month; every report can then run on it without a join."""
-        write_table(payment_enriched(self._clean()), self._enriched_path, "transaction_month")
+        path = f"{self.target}/metrics/{ENRICHED_TABLE}"
+        write_table(payment_enriched(self._clean()), path, "transaction_month")
 
     def compute_metrics(self) -> None:
         """Store the monthly and the merchant metrics."""
-        schema = payment_enriched(self._clean()).schema
-        metrics = EnrichedMetrics(self.spark.read.schema(schema).parquet(self._enriched_path))
+        metrics = read_metrics(self.spark, f"{self.target}/metrics")
 
         def write(name: str) -> None:
             write_table(METRIC_TABLES[name](metrics), f"{self.target}/metrics/{name}")
@@ -116,10 +116,6 @@ class Lakehouse:
         monthly = self._metric_table("monthly_performance").orderBy("transaction_month", "currency")
         write_csv(monthly, f"{self.target}/export/monthly_performance")
 
-    @property
-    def _enriched_path(self) -> str:
-        return f"{self.target}/metrics/{ENRICHED_TABLE}"
-
     def _clean(self) -> Warehouse:
         return read_warehouse(self.spark, f"{self.target}/clean")
 

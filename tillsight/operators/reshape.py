@@ -1,10 +1,11 @@
-"""Building the frames of reports: fixed rows, and several results in one long table."""
+"""Building DataFrames: from several others, from a few constants, or from nothing."""
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
@@ -20,3 +21,9 @@ def fixed_rows(spark: SparkSession, columns: Sequence[str], rows: Iterable[tuple
     """A few constant rows that need no Python worker, unlike those of ``createDataFrame``."""
     records = [F.struct(*map(F.lit, row)) for row in rows]
     return spark.tvf.inline(F.array(*records)).toDF(*columns)
+
+
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty DataFrame that the optimizer knows to be empty, so that joins with it fall away."""
+    nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in schema]
+    return spark.range(1).limit(0).selectExpr(*nulls)

@@ -1,6 +1,6 @@
 """Payments with their outcome, their loss, and their merchant, customer and dispute."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.functions.flags import flag, is_approved, is_declined, is_fraud
@@ -8,6 +8,7 @@ from tillsight.functions.money import amount_if
 from tillsight.functions.periods import month_label
 from tillsight.model import CUSTOMERS, DISPUTES, MERCHANTS, PAYMENTS
 from tillsight.operators.joins import join_lookups
+from tillsight.operators.reshape import no_rows
 from tillsight.sources.tables import Warehouse
 
 MERCHANT_DETAILS = [
@@ -84,3 +85,9 @@ def payment_enriched(warehouse: Warehouse) -> DataFrame:
         "modelled_fraud_loss",
         "modelled_nonfraud_dispute_loss",
     )
+
+
+def read_enriched(spark: SparkSession, path: str) -> DataFrame:
+    """Read a stored copy of ``payment_enriched``, partitioned or not, with the view's schema."""
+    tables = [no_rows(spark, table.schema) for table in (PAYMENTS, MERCHANTS, CUSTOMERS, DISPUTES)]
+    return spark.read.schema(payment_enriched(Warehouse(*tables)).schema).parquet(path)

@@ -19,7 +19,7 @@ from tillsight.functions.periods import month_label
 from tillsight.functions.ratios import percent, rounded_ratio
 from tillsight.model import HIGH_VELOCITY, PAYMENTS
 from tillsight.operators.joins import fits_broadcast, join_lookups
-from tillsight.plans.enrichment import merchant_details, with_losses, with_outcome
+from tillsight.plans.enrichment import merchant_details, read_enriched, with_losses, with_outcome
 from tillsight.sources import files
 from tillsight.sources.scratch import materialize
 from tillsight.sources.tables import Warehouse, read_warehouse, table_path
@@ -244,5 +244,5 @@ def read_metrics(spark: SparkSession, data_dir: str) -> Metrics:
     """The metrics of a folder that holds a warehouse, or in its place the stored reporting view."""
     enriched = f"{data_dir}/{ENRICHED_TABLE}"
     if files.exists(spark, enriched) and not files.exists(spark, table_path(data_dir, PAYMENTS)):
-        return EnrichedMetrics(spark.read.parquet(enriched))
+        return EnrichedMetrics(read_enriched(spark, enriched))
     return WarehouseMetrics(read_warehouse(spark, data_dir))

@@ -2,7 +2,7 @@
 
 from collections.abc import Collection, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.functions.flags import lookup
@@ -18,23 +18,25 @@ QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 def column_profile(rows: DataFrame, max_lengths: Mapping[str, int]) -> DataFrame:
     """One row per column: its type and nulls, and for text its empty and overlong values."""
 
-    def describe(position: int, name: str, kind: str) -> str:
-        length = f"length(`{name}`)"
-        is_text = kind == "string"
-        limited = is_text and name in max_lengths
-        return f"""struct(
-            '{name}' AS column_name,
-            {position} AS column_position,
-            '{kind}' AS data_type,
-            count(*) AS row_count,
-            count(*) - count(`{name}`) AS null_count,
-            {f"count_if({length} = 0)" if is_text else "bigint(NULL)"} AS empty_count,
-            {f"max({length})" if is_text else "int(NULL)"} AS max_length,
-            {f"count_if({length} > {max_lengths[name]})" if limited else "bigint(NULL)"}
-                AS overlong_count
-        )"""
-
-    columns = [F.expr(describe(at, name, kind)) for at, (name, kind) in enumerate(rows.dtypes, 1)]
+    def describe(position: int, name: str, kind: str) -> Column:
+        figures = {
+            "column_name": repr(name),
+            "column_position": position,
+            "data_type": repr(kind),
+            "row_count": "count(*)",
+            "null_count": f"count(*) - count(`{name}`)",
+            "empty_count": "bigint(NULL)",
+            "max_length": "int(NULL)",
+            "overlong_count": "bigint(NULL)",
+        }
+        if kind == "string":
+            figures["empty_count"] = f"count_if(`{name}` = '')"
+            figures["max_length"] = f"max(length(`{name}`))"
+            if name in max_lengths:
+                figures["overlong_count"] = f"count_if(length(`{name}`) > {max_lengths[name]})"
+        return F.struct(*[F.expr(f"{value} AS {label}") for label, value in figures.items()])
+
+    columns = [describe(position, *column) for position, column in enumerate(rows.dtypes, 1)]
     return rows.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
 
 

@@ -5,7 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkConf, SparkContext, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 Item = TypeVar("Item")
@@ -26,7 +26,6 @@ DEFAULT_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
-    "spark.ui.showConsoleProgress": "false",
 }
 
 MAX_CONCURRENT_JOBS = 8
@@ -35,11 +34,16 @@ MAX_CONCURRENT_JOBS = 8
 def build_session(
     master: str | None = None, settings: dict[str, str] | None = None
 ) -> SparkSession:
-    """Start or reuse a session. Without ``master``, the one given to spark-submit applies."""
-    builder = SparkSession.builder.appName("tillsight")
+    """Start or reuse a session. Whatever is given here or to spark-submit beats the defaults."""
+    given = [("spark.ui.showConsoleProgress", "false"), *(settings or {}).items()]
+    # Only once the JVM runs can a SparkConf see what was submitted.
+    SparkContext._ensure_initialized(conf=SparkConf().setAll(given))
+    conf = SparkConf().setAppName("tillsight").setAll(given)
+    for name, value in DEFAULT_SETTINGS.items():
+        conf.setIfMissing(name, value)
     if master:
-        builder = builder.master(master)
-    return builder.config(map=DEFAULT_SETTINGS | (settings or {})).getOrCreate()
+        conf.setMaster(master)
+    return SparkSession.builder.config(conf=conf).getOrCreate()
 
 
 def run_concurrently(

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillsight.errors import StorageError
+from tillsight.operators.reshape import no_rows
 from tillsight.sources import files
 from tillsight.sources.sinks import write_table
 
@@ -131,5 +132,4 @@ class PartitionedTable:
         return files.list_names(self.spark, self._folder(partition), "part-*")
 
     def _no_rows(self) -> DataFrame:
-        nulls = [f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in self.schema]
-        return self.spark.range(1).limit(0).selectExpr(*nulls)
+        return no_rows(self.spark, self.schema)
