@@ -13,7 +13,7 @@ from tests.awkward import awkward_tables
 from tests.builders import csv_line, frame, payment, payment_event, write_tables
 from tests.compare import assert_matches_spec, assert_same_rows, rows_of, sql_rows
 from tests.stops import stop_after
-from tillsight.errors import DataQualityError
+from tillsight.errors import DataQualityError, StorageError
 from tillsight.loading import lakehouse, queries, upserts
 from tillsight.loading.lakehouse import Lakehouse
 from tillsight.model import DISPUTE_EVENTS, DISPUTES, ENTITIES, PAYMENT_EVENTS, PAYMENTS
@@ -110,6 +110,14 @@ def test_a_refresh_replaces_the_warehouse_that_reports_read(spark, tmp_path, tar
     assert (report.total_attempts, report.net_revenue) == (2, Decimal("-111.80"))
 
 
+def test_a_forgotten_file_stops_the_load_before_any_table_is_touched(spark, tmp_path, target):
+    (tmp_path / "merchants.csv").write_text(f"header\n{csv_line(builders.merchant())}\n")
+    with pytest.raises(StorageError, match="holds no files"):
+        queries.warehouse_full_refresh(spark, str(tmp_path), target)
+    assert not Path(target).exists()
+    assert queries.load_merchants(spark, str(tmp_path), target).count() == 1
+
+
 def test_the_lakehouse_resumes_and_starts_over_for_a_new_delivery(spark, tmp_path, target):
     folder = small_delivery(tmp_path / "in", 3)
     with stop_after(lakehouse, "EnrichedMetrics"):

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillsight.errors import DataQualityError
 from tillsight.loading.refresh import refresh
-from tillsight.model import CSV_LINES
+from tillsight.model import CSV_LINES, ENTITIES
 from tillsight.operators.reshape import stack_labelled
 from tillsight.plans.enrichment import payment_enriched, with_losses, with_outcome
 from tillsight.plans.metrics import ENRICHED_TABLE, EnrichedMetrics, read_metrics
@@ -71,7 +71,7 @@ class Lakehouse:
 
     def keep_raw_lines(self) -> None:
         """Store the lines as delivered, so that later stages no longer depend on the files."""
-        lines = read_delivery(self.spark, self.delivery)
+        lines = read_delivery(self.spark, self.delivery, required=ENTITIES)
         write_table(lines, table_path(f"{self.target}/raw", CSV_LINES), "entity", rebalance=False)
 
     def load_clean_tables(self) -> None:

@@ -26,7 +26,8 @@ def _load(
     spark: SparkSession, delivery: str, target: str | None, *entities: str
 ) -> dict[str, refresh.Load]:
     target = target or new_folder(spark, "warehouse")
-    return refresh.refresh(read_delivery(spark, delivery), target, entities)
+    lines = read_delivery(spark, delivery, required=refresh.with_ancestors(entities))
+    return refresh.refresh(lines, target, entities)
 
 
 def _payment_ids(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -108,7 +108,7 @@ def refresh(
     spark = lines.sparkSession
     data = {
         entity: lines.where((F.col("entity") == entity) & (F.col("line_number") != 1))
-        for entity in _with_ancestors(entities)
+        for entity in with_ancestors(entities)
     }
     loads: dict[str, Load] = {}
 
@@ -136,8 +136,9 @@ def _parents(entity: str) -> list[str]:
     return [name for name, table in ENTITIES.items() if table in ENTITIES[entity].parents]
 
 
-def _with_ancestors(entities: Sequence[str]) -> set[str]:
-    return set(entities).union(*(_with_ancestors(_parents(entity)) for entity in entities))
+def with_ancestors(entities: Sequence[str]) -> set[str]:
+    """The entities, and all that must be loaded before them."""
+    return set(entities).union(*(with_ancestors(_parents(entity)) for entity in entities))
 
 
 def row_counts(loads: Mapping[str, Load]) -> DataFrame:

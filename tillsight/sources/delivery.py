@@ -5,6 +5,8 @@ A delivery folder holds CSV files that are named after their entity (``payments.
 files it may hold their lines, as the table ``csv_lines``.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -19,10 +21,18 @@ _ENTITY_GLOB = "{" + ",".join(ENTITIES) + "}"
 _CSV_GLOB = "*.{csv,csv.gz,csv.bz2}"
 
 
-def read_delivery(spark: SparkSession, folder: str) -> DataFrame:
-    """The delivery's lines, with the columns of ``csv_lines``."""
+def read_delivery(spark: SparkSession, folder: str, required: Collection[str] = ()) -> DataFrame:
+    """The delivery's lines, with the columns of ``csv_lines``.
+
+    A folder of files must have one for each ``required`` entity, if only a header, so that a
+    forgotten file is not taken for an empty table.
+    """
     if files.exists(spark, table_path(folder, CSV_LINES)):
         return read_table(spark, folder, CSV_LINES)
+    for entity in required:
+        patterns = (f"{folder}/{entity}{_CSV_GLOB}", f"{folder}/{entity}/{_CSV_GLOB}")
+        if not any(files.any_match(spark, pattern) for pattern in patterns):
+            raise StorageError(f"{folder} holds no files of {entity}")
     return _number_lines(_read_files(spark, folder, "text"))
 
 
