@@ -2,6 +2,7 @@
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -11,11 +12,19 @@ from tillsight.reports import queries as reports
 from tillsight.risk import queries as risk
 from tillsight.streaming import queries as streaming
 
-QUERIES: dict[str, Callable[..., DataFrame]] = {
-    name: function
-    for module in (loading, quality, reports, risk, streaming)
-    for name, function in vars(module).items()
-    if inspect.isfunction(function)
-    and function.__module__ == module.__name__
-    and not name.startswith("_")
-}
+Queries = dict[str, Callable[..., DataFrame]]
+
+
+def public_functions(*modules: ModuleType) -> Queries:
+    """The functions that the modules define for others, by name."""
+    return {
+        name: function
+        for module in modules
+        for name, function in vars(module).items()
+        if inspect.isfunction(function)
+        and function.__module__ == module.__name__
+        and not name.startswith("_")
+    }
+
+
+QUERIES = public_functions(loading, quality, reports, risk, streaming)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillsight.operators.joins import join_lookups
 from tillsight.operators.salting import with_group_totals
-from tillsight.sources.scratch import materialize
+from tillsight.sources.scratch import materialize, release
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -26,9 +26,13 @@ def connected_components(links: DataFrame) -> DataFrame:
         _from_both_ends(edges), "node", "neighbour", {"degree": (F.sum, F.lit(1))}
     )
     downward = materialize(degrees.where("neighbour < node"), "links")
+    release(edges)
     core = downward.where("degree > 1").selectExpr("node AS high", "neighbour AS low")
+    last_pass = []
     while not _are_stars(core):
         core = materialize(_small_star(_large_star(core)), "links")
+        release(*last_pass)
+        last_pass = [core]
 
     roots = core.selectExpr("high AS node", "low AS root")
     followed = {"neighbour": roots.toDF("neighbour", "root")}

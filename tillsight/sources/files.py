@@ -46,9 +46,13 @@ def read_marker(spark: SparkSession, path: str) -> str | None:
 
 def write_marker(spark: SparkSession, path: str, text: str) -> None:
     """Store one line of text; its line end shows ``read_marker`` that it is complete."""
+    write_bytes(spark, path, f"{text}\n".encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     system, location = resolve(spark, path)
     stream = system.create(location, True)
     try:
-        stream.write(f"{text}\n".encode())
+        stream.write(content)
     finally:
         stream.close()

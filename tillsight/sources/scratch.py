@@ -3,9 +3,11 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from functools import partial
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +15,8 @@ from tillsight.errors import StorageError
 from tillsight.sources.files import resolve
 
 _cleanup: ContextVar[ExitStack | None] = ContextVar("scratch_cleanup", default=None)
+# How to remove each table that this process has made, while anyone can still ask for that.
+_removers: WeakKeyDictionary[DataFrame, Callable[[], object]] = WeakKeyDictionary()
 
 
 def _shared_root(spark: SparkSession) -> str:
@@ -41,16 +45,35 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
     The table lasts until the end of the enclosing ``scratch_scope``, or else of the application.
     """
+    return _store(rows, label, _cleanup.get())
+
+
+def materialize_apart(compute: Callable[[], DataFrame], label: str) -> DataFrame:
+    """``materialize`` what ``compute`` returns, and free the scratch tables it made on the way."""
+    outer = _cleanup.get()
+    with scratch_scope():
+        return _store(compute(), label, outer)
+
+
+def release(*tables: DataFrame) -> None:
+    """Free results of ``materialize`` early. Nothing may read them afterwards."""
+    for table in tables:
+        _removers.pop(table)()
+
+
+def _store(rows: DataFrame, label: str, cleanup: ExitStack | None) -> DataFrame:
     spark = rows.sparkSession
     path = new_folder(spark, label)
     # The write fails if the folder exists, so only a folder made right here is ever removed.
     rows.write.mode("errorifexists").parquet(path)
     system, made_here = resolve(spark, path)
-    if cleanup := _cleanup.get():
-        cleanup.callback(system.delete, made_here, True)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    _removers[stored] = partial(system.delete, made_here, True)
+    if cleanup:
+        cleanup.callback(_removers[stored])
     else:
         system.deleteOnExit(made_here)
-    return spark.read.schema(rows.schema).parquet(path)
+    return stored
 
 
 @contextmanager
