@@ -2,7 +2,7 @@
 
 import itertools
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 
 import numpy as np
@@ -14,7 +14,7 @@ from tests.compare import assert_same_rows, rows_of
 from tillsight.errors import DataQualityError
 from tillsight.operators.auc import exact_auc
 from tillsight.operators.components import connected_components
-from tillsight.operators.joins import hot_values, join_lookups, with_occurrence_flag
+from tillsight.operators.joins import hot_values, join_lookups, join_many, with_occurrence_flag
 from tillsight.operators.keys import latest_per_key, require_unique
 from tillsight.operators.ordering import with_row_number, with_running_total
 from tillsight.operators.quantiles import exact_quantiles
@@ -108,6 +108,27 @@ def test_a_salted_join_equals_a_plain_one(spark, readings, how):
     assert_same_rows(rows_of(salted), rows_of(rows.join(names, "g", how)))
 
 
+def test_a_small_share_is_hot_among_many_partitions(spark, configure):
+    rows = spark.range(40_000).selectExpr("id", "if(id % 200 = 0, -1, id) AS k")
+    assert hot_values(rows, ["k"]) == {}
+
+    configure({"spark.sql.shuffle.partitions": "600"})
+    joined = join_lookups(rows, {"k": spark.range(-1, 40_000).toDF("k")}, "inner", spread_by="id")
+    placed = rows_of(joined.select("k", F.spark_partition_id()))
+    assert len(placed) == 40_000
+    assert max(Counter(task for key, task in placed if key == -1).values()) < 40_000 / 600
+
+
+@pytest.mark.parametrize("hot_on_the_right", [1, 60])
+def test_the_pairs_of_a_much_repeated_key_are_spread_out(spark, hot_on_the_right):
+    left = spark.range(400).selectExpr("id AS a", "if(id < 200, 0, id) AS k")
+    right = spark.range(400).selectExpr("id AS b", f"if(id < {hot_on_the_right}, 0, id) AS k")
+    pairs = join_many(left, right, ["k"], ("a", "b"))
+    placed = rows_of(pairs.select("*", F.spark_partition_id()))
+    assert_same_rows([row[:-1] for row in placed], rows_of(left.join(right, "k")))
+    assert max(Counter(row[-1] for row in placed).values()) < 0.35 * len(placed)
+
+
 def test_trailing_count_includes_the_full_hour_and_orders_ties(spark):
     make = random.Random(7)
     offsets = [0] * 6 + [1, 1800, 3599, 3600, 3600.000001, 3601, 7200, 7201]

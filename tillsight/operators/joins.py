@@ -1,17 +1,21 @@
 """Joining rows to lookup tables of any size, when a few keys hold much of the rows."""
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
+from math import ceil, log2, sqrt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.operators.salting import salt, salt_count
 from tillsight.sources.scratch import materialize
 
-# A value is hot from this share of the rows on, so a column has at most a hundred hot values.
+# A value is hot from this share of the rows on, or from less if there are many partitions.
 HOT_SHARE = 0.01
-# About this much of the input is counted to find them.
-PROBE_BYTES = 2**20
+# The most hot values of a column, however many partitions there are.
+MAX_HOT_VALUES = 10_000
+# To find them, about this much of the input is counted for each that there could be.
+PROBE_BYTES = 10 * 2**10
 
 
 def join_lookups(
@@ -29,34 +33,70 @@ def join_lookups(
         if key not in hot:
             rows = rows.join(table, key, how)
             continue
-        is_hot = F.col(key).isin(hot[key]) | F.col(key).isNull()
-        salts = salt_count(rows)
-        copies = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
-        salted = rows.withColumn("_salt", F.when(is_hot, salt(spread_by, salts)).otherwise(0))
-        rows = salted.join(table.withColumn("_salt", copies), [key, "_salt"], how).drop("_salt")
+        slices = _slices(key, hot[key], salt_count(rows))
+        salted = rows.withColumn("_salt", salt(spread_by, slices))
+        copied = table.withColumn("_salt", _each_below(slices))
+        rows = salted.join(copied, [key, "_salt"], how).drop("_salt")
     return rows
 
 
-def hot_values(rows: DataFrame, columns: Sequence[str]) -> dict[str, list]:
-    """The values, null included, that hold at least ``HOT_SHARE`` of a sample of the rows."""
+def join_many(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], spread_by: tuple[str, str]
+) -> DataFrame:
+    """The inner join of two tables that may both repeat the first of ``keys`` any number of times.
+
+    The pairs of a hot value are laid out on a grid of tasks. Each side is cut by its column of
+    ``spread_by`` along one axis, and repeated along the other.
+    """
+    key, cells = keys[0], salt_count(left)
+    axes = []
+    for side in (left, right):
+        shares = hot_values(side, [key]).get(key, {})
+        roots = {value: sqrt(share) for value, share in shares.items()}
+        axes.append(_slices(key, roots, sqrt(cells)))
+    left = left.withColumns({"_x": salt(spread_by[0], axes[0]), "_y": _each_below(axes[1])})
+    right = right.withColumns({"_x": _each_below(axes[0]), "_y": salt(spread_by[1], axes[1])})
+    return left.join(right, [*keys, "_x", "_y"]).drop("_x", "_y")
+
+
+def hot_values(rows: DataFrame, columns: Sequence[str]) -> dict[str, dict[object, float]]:
+    """The values, null included, that would overfill a partition, with their shares of a sample."""
     if not columns:
         return {}
     keys = rows.select(*columns)
+    least = max(min(HOT_SHARE, 1 / salt_count(rows)), 1 / MAX_HOT_VALUES)
     # The floor guards against the planner's wild overestimates of joined rows.
-    share = min(max(PROBE_BYTES / max(_planned_bytes(keys), 1), 0.001), 1.0)
+    probed = min(max(PROBE_BYTES / least / max(_planned_bytes(keys), 1), 0.001), 1.0)
     counts = (
-        keys.sample(share, seed=0)
+        keys.sample(probed, seed=0)
         .unpivot([], list(columns), "column", "value")
         .groupBy("column", "value")
         .count()
     )
-    sampled = counts.select(F.sum("count") / len(columns)).scalar()
-    hot: dict[str, list] = {}
-    for column, value, _ in counts.where(F.col("count") >= sampled * HOT_SHARE).collect():
-        hot.setdefault(column, []).append(value)
+    share = F.col("count") / counts.select(F.sum("count") / len(columns)).scalar()
+    frequent = counts.where("count > 1").select("column", "value", share.alias("share"))
+    hot: dict[str, dict[object, float]] = {}
+    for column, value, found in frequent.where(F.col("share") >= least).collect():
+        hot.setdefault(column, {})[value] = found
     return hot
 
 
+def _slices(key: str, shares: Mapping[object, float], for_all: float) -> Column:
+    """Into how many slices each value is cut: its share of ``for_all``, up to a power of two."""
+    values_by_slices = defaultdict(list)
+    for value, share in shares.items():
+        values_by_slices[2 ** max(1, ceil(log2(share * for_all)))].append(value)
+    cases = [
+        F.when(F.col(key).isin(values) | (F.col(key).isNull() & (None in values)), slices)
+        for slices, values in values_by_slices.items()
+    ]
+    return F.coalesce(*cases, F.lit(1))
+
+
+def _each_below(count: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0), count - 1))
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether Spark will broadcast ``table`` of its own accord, going by its size on disk."""
     return _planned_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()

@@ -11,7 +11,7 @@ def salt_count(rows: DataFrame) -> int:
     return 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def salt(column: str, count: int) -> Column:
+def salt(column: str, count: int | Column) -> Column:
     """A number below ``count`` that depends on the row alone, so a retried task repeats it."""
     return F.pmod(F.xxhash64(column), F.lit(count)).cast("int")
 
