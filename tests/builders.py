@@ -174,3 +174,21 @@ def write_tables(folder: str | Path, tables: Mapping[Table, Iterable[dict]]) ->
     for table in ALL_TABLES:
         add_file(folder, table, tables.get(table, ()))
     return str(folder)
+
+
+def deliver(folder: Path, **lines: list[str]) -> str:
+    folder.mkdir(exist_ok=True)
+    for entity, table in model.ENTITIES.items():
+        content = [",".join(table.columns), *lines.get(entity, [])]
+        (folder / f"{entity}.csv").write_text("\n".join(content) + "\n")
+    return str(folder)
+
+
+def small_delivery(folder: Path, payments: int) -> str:
+    return deliver(
+        folder,
+        merchants=[csv_line(merchant())],
+        customers=[csv_line(customer())],
+        payments=[csv_line(payment(f"P{n}")) for n in range(1, payments + 1)],
+        disputes=[csv_line(dispute())],
+    )

@@ -10,33 +10,31 @@ import pytest
 
 from tests import builders
 from tests.awkward import awkward_tables
-from tests.builders import csv_line, frame, payment, payment_event, write_tables
+from tests.builders import (
+    csv_line,
+    deliver,
+    frame,
+    payment,
+    payment_event,
+    small_delivery,
+    write_tables,
+)
 from tests.compare import assert_matches_spec, assert_same_rows, rows_of, sql_rows
 from tests.stops import stop_after
 from tillsight.errors import DataQualityError, StorageError
-from tillsight.loading import lakehouse, queries, upserts
+from tillsight.loading import lakehouse, queries
 from tillsight.loading.lakehouse import Lakehouse
-from tillsight.model import DISPUTE_EVENTS, DISPUTES, ENTITIES, PAYMENT_EVENTS, PAYMENTS
+from tillsight.model import (
+    CUSTOMERS,
+    DISPUTE_EVENTS,
+    DISPUTES,
+    MERCHANTS,
+    PAYMENT_EVENTS,
+    PAYMENTS,
+)
 from tillsight.reports.queries import overall_performance
-from tillsight.sources.partitioned import PartitionedTable
-
-
-def deliver(folder: Path, **lines: list[str]) -> str:
-    folder.mkdir(exist_ok=True)
-    for entity, table in ENTITIES.items():
-        content = [",".join(table.columns), *lines.get(entity, [])]
-        (folder / f"{entity}.csv").write_text("\n".join(content) + "\n")
-    return str(folder)
-
-
-def small_delivery(folder: Path, payments: int) -> str:
-    return deliver(
-        folder,
-        merchants=[csv_line(builders.merchant())],
-        customers=[csv_line(builders.customer())],
-        payments=[csv_line(payment(f"P{n}")) for n in range(1, payments + 1)],
-        disputes=[csv_line(builders.dispute())],
-    )
+from tillsight.sources.editions import Edition
+from tillsight.sources.tables import LAYOUTS, read_table
 
 
 def data_files(folder: str) -> set[Path]:
@@ -67,7 +65,32 @@ def test_an_exported_warehouse_loads_back_without_its_orphans(spark, sample_dir,
         "fact_disputes": f"FROM fact_disputes SEMI JOIN ({linked}) USING (payment_id)",
     }
     for table, sql in expected.items():
-        assert_same_rows(sql_rows(f"FROM {table}", target), sql_rows(sql, sample_dir))
+        stored = Edition.current(spark, target).read(table)
+        assert_same_rows(rows_of(stored), sql_rows(sql, sample_dir))
+
+
+def test_every_exported_row_loads_back_equal_or_is_held_back_and_counted(spark, tmp_path, target):
+    names = ["a\nb", "c\r\nd", "", "x" * 101, ' "plain", \\ ']
+    tables = {
+        MERCHANTS: [builders.merchant(f"M{n}", merchant_name=text) for n, text in enumerate(names)],
+        CUSTOMERS: [builders.customer()],
+        PAYMENTS: [
+            payment("P9", merchant_id="M4", transaction_timestamp=datetime(2025, 1, 1, 0, 0, 0, 5)),
+            *[payment(f"P{n}", merchant_id=f"M{n}") for n in range(5)],
+        ],
+        DISPUTES: [builders.dispute(), builders.dispute("D4", payment_id="P4")],
+    }
+    delivery = str(tmp_path / "delivery")
+    counts = queries.warehouse_csv_export(spark, write_tables(tmp_path / "in", tables), delivery)
+    held_back = {"merchants": 4, "customers": 0, "payments": 5, "disputes": 1}
+    assert_same_rows(rows_of(counts), [(entity, 1, n) for entity, n in held_back.items()])
+    reasons = spark.read.parquet(f"{delivery}/quarantine/merchants").orderBy("merchant_id")
+    expected = ["line_break", "line_break", "missing_value", "too_long"]
+    assert [row.reason for row in reasons.collect()] == expected
+
+    assert queries.load_quarantine(spark, delivery, target).isEmpty()
+    for table, rows in tables.items():
+        assert [row.asDict() for row in read_table(spark, target, table).collect()] == rows[-1:]
 
 
 def test_each_rejected_line_gets_its_first_reason(spark, tmp_path):
@@ -140,7 +163,9 @@ def test_metrics_that_miss_clean_rows_do_not_reconcile(spark, tmp_path, target,
     house = Lakehouse(spark, small_delivery(tmp_path / "in", 1), target)
     house.build()
     extra = payment("P2") if table is PAYMENTS else builders.dispute("D2")
-    builders.add_file(f"{target}/clean", table, [extra])
+    clean = Edition.current(spark, f"{target}/clean")
+    rows = clean.read(table.name).union(frame(spark, table, [extra]))
+    clean.with_rows(LAYOUTS[table], rows).publish()
     with pytest.raises(DataQualityError):
         house.reconcile()
 
@@ -184,14 +209,14 @@ def test_merging_newest_first_with_a_stop_gives_the_same_table(
     older = write_tables(tmp_path / "older", tables | {events: newest_first[200:]})
 
     merge(spark, newer, target)
-    with stop_after(PartitionedTable, "write_partitions", call=2):
+    with stop_after(Edition, "with_rows", call=2):
         merge(spark, older, target)
     assert_matches_spec(merge(spark, older, target), name, awkward_dir)
 
     in_one_go = str(tmp_path / "in_one_go")
     merge(spark, awkward_dir, in_one_go)
     rejected = [
-        rows_of(spark.read.parquet(f"{folder}/quarantine/{events.name}"))
+        rows_of(Edition.current(spark, folder).read(f"quarantine/{events.name}"))
         for folder in (target, in_one_go)
     ]
     assert rejected[0]
@@ -199,18 +224,21 @@ def test_merging_newest_first_with_a_stop_gives_the_same_table(
 
 
 @pytest.mark.parametrize("stop_at_write", [1, 2])
-def test_only_touched_months_are_restated_even_after_a_stop(spark, target, stop_at_write):
+def test_only_touched_months_are_restated_even_after_a_stop(spark, tmp_path, target, stop_at_write):
     def paid_in(month: int) -> dict:
         return {"transaction_timestamp": datetime(2025, month, 15)}
 
+    payments = [payment(f"P{n}", **paid_in(n)) for n in (1, 2, 3)]
+    folder = write_tables(tmp_path / "in", {PAYMENTS: payments})
+
     def refresh(*events: dict):
-        stored = frame(spark, PAYMENTS, [payment(f"P{n}", **paid_in(n)) for n in (1, 2, 3)])
-        return upserts.refresh_monthly_metrics(stored, frame(spark, PAYMENT_EVENTS, events), target)
+        builders.add_file(folder, PAYMENT_EVENTS, events)
+        return queries.monthly_metrics_refresh(spark, folder, target)
 
     refresh()
     march = {path for path in data_files(target) if "2025-03" in path.parent.name}
     moved = payment_event(7, "P1", **paid_in(2))
-    with stop_after(PartitionedTable, "write_partitions", stop_at_write):
+    with stop_after(Edition, "with_rows", stop_at_write):
         refresh(moved)
 
     metrics = refresh(moved).select("transaction_month", "total_attempts", "restated")

@@ -8,22 +8,27 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tests.builders import delivered_lines, tuples
 from tests.compare import assert_same_rows, rows_of
-from tests.stops import stop_after
 from tillsight.errors import StorageError
 from tillsight.model import CSV_LINES
 from tillsight.session import run_concurrently
 from tillsight.sources import files
 from tillsight.sources.delivery import delivery_fingerprint, read_delivery
-from tillsight.sources.partitioned import PartitionedTable, partitions_of
-from tillsight.sources.scratch import materialize, new_folder, scratch_scope
+from tillsight.sources.editions import Edition, Layout
+from tillsight.sources.scratch import (
+    materialize,
+    materialize_apart,
+    new_folder,
+    release,
+    scratch_scope,
+)
 from tillsight.sources.sinks import write_csv, write_table
 
 COLUMNS = "n int, month string"
 START = [(1, "2025-01"), (2, "2025-02"), (3, "2025-03"), (4, None)]
+NUMBERS = Layout("numbers", part="month", order=("n",))
 
 
 def test_csv_exports_read_back_to_the_same_values(spark, target):
@@ -81,53 +86,58 @@ def test_a_half_written_marker_counts_as_absent(spark, tmp_path):
     assert read == ["batch-12", None, None]
 
 
-@pytest.fixture
-def table(spark, target):
-    table = PartitionedTable(spark, target, StructType.fromDDL(COLUMNS), "month")
-    assert not table.exists()
-    table.create(tuples(spark, COLUMNS, START))
-    return table
+def test_a_released_table_is_gone_at_once_and_only_the_result_outlives_its_steps(spark):
+    steps = []
 
+    def compute():
+        steps.append(materialize(spark.range(3), "step"))
+        return steps[0]
 
-def add_ten(stored):
-    return stored.withColumn("n", F.col("n") + 10)
+    result = materialize_apart(compute, "result")
+    paths = [table.inputFiles()[0] for table in (steps[0], result)]
+    assert [files.exists(spark, path) for path in paths] == [False, True]
+    release(result)
+    assert not files.exists(spark, paths[1])
 
 
-def test_creating_never_replaces_a_table_from_elsewhere(spark, target):
-    rows = write_table(tuples(spark, COLUMNS, START), target)
-    with pytest.raises(StorageError, match="did not create"):
-        PartitionedTable(spark, target, rows.schema, "month").create(rows)
-    assert rows.count() == len(START)
+@pytest.fixture
+def edition(spark, target):
+    rows = tuples(spark, COLUMNS, START)
+    return Edition.current(spark, target).with_rows(NUMBERS, rows).publish()
 
 
-def test_an_update_rewrites_only_its_partitions(table):
-    untouched = sorted(Path(table.path, "month=2025-03").iterdir())
-    table.update(partitions_of(table.read().where("n IN (1, 4)"), "month"), add_ten)
-    assert_same_rows(rows_of(table.read()), [(11, "2025-01"), *START[1:3], (14, None)])
-    assert sorted(Path(table.path, "month=2025-03").iterdir()) == untouched
+def test_a_change_writes_only_its_parts_and_shows_only_once_published(spark, edition, target):
+    parts = NUMBERS.parts_of(edition.read("numbers").where("n IN (1, 4)"))
+    moved = edition.read("numbers", parts).withColumn("month", F.lit("2025-01"))
+    draft = edition.with_rows(NUMBERS, moved, parts)
+    assert_same_rows(rows_of(Edition.current(spark, target).read("numbers")), START)
 
+    draft.publish()
+    current = Edition.current(spark, target)
+    assert_same_rows(rows_of(current.read("numbers")), [*START[:3], (4, "2025-01")])
+    march = [set(own.read("numbers", ["2025-03"]).inputFiles()) for own in (edition, current)]
+    assert march[0] == march[1]
+    # A reader that began before the change can finish.
+    assert_same_rows(rows_of(edition.read("numbers")), START)
+    assert [Path(path).name for path in current.unused_folders()] == ["part=2025-01", "part=none"]
 
-def test_a_partition_that_loses_all_rows_is_empty_for_any_reader(spark, table):
-    table.update({"2025-01", "2025-02"}, lambda rows: rows.withColumn("month", F.lit("2025-02")))
-    assert_same_rows(rows_of(spark.read.parquet(table.path)), [(1, "2025-02"), *START[1:]])
 
+def test_a_half_written_edition_is_passed_over(spark, edition, target):
+    Path(target, "editions/000000002.json").write_text('{"number": 2, "tab')
+    assert Edition.current(spark, target) == edition
+    assert edition.without("numbers").publish() == Edition.current(spark, target)
 
-def test_a_finished_update_is_not_applied_again(table):
-    for _ in range(2):
-        table.update({"2025-01"}, add_ten, change_id="same")
-    assert rows_of(table.read({"2025-01"})) == [(11, "2025-01")]
 
+def test_a_draft_that_was_overtaken_is_refused(edition):
+    edition.without("numbers").publish()
+    with pytest.raises(StorageError, match="another job"):
+        edition.without("numbers").publish()
 
-@pytest.mark.parametrize("months", [{"2025-01", "2025-09"}, {"2025-09"}])
-def test_a_stopped_update_is_undone_before_the_next(spark, table, months):
-    def change(stored):
-        return add_ten(stored.union(tuples(spark, COLUMNS, [(9, "2025-09")])))
 
-    with stop_after(PartitionedTable, "write_partitions"):
-        table.update(months, change, change_id="same")
-    table.update(months, change, change_id="same")
-    expected = [(n + 10 * (month in months), month) for n, month in [*START, (9, "2025-09")]]
-    assert_same_rows(rows_of(table.read()), expected)
+def test_a_table_in_another_layout_is_never_shadowed(spark, target):
+    rows = write_table(tuples(spark, COLUMNS, START), f"{target}/numbers.parquet")
+    with pytest.raises(StorageError, match="not stored this way"):
+        Edition.current(spark, target).with_rows(NUMBERS, rows)
 
 
 def test_files_are_numbered_across_splits_and_compressions(spark, tmp_path, configure):

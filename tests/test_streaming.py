@@ -1,10 +1,14 @@
 """Streams end with the same tables however rows are batched, delayed, repeated or interrupted."""
 
 import time
+from collections import Counter
 from datetime import datetime, timedelta
 from decimal import Decimal
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql.types import StructType
 
 from tests.awkward import awkward_tables
 from tests.builders import (
@@ -14,16 +18,18 @@ from tests.builders import (
     dispute_event,
     merchant,
     payment_event,
+    tuples,
     write_tables,
 )
 from tests.compare import assert_matches_spec, assert_same_rows, rows_of
 from tests.stops import stop_after
 from tillsight.errors import StorageError
 from tillsight.model import ATTEMPTS, CUSTOMERS, DISPUTE_EVENTS, MERCHANTS, PAYMENT_EVENTS
-from tillsight.sources.partitioned import PartitionedTable
 from tillsight.sources.tables import stream_table
-from tillsight.streaming import queries
+from tillsight.sources.views import load_views
+from tillsight.streaming import changelog, queries
 from tillsight.streaming.attempts import AttemptSessions, CustomerVelocity, SlidingVelocity
+from tillsight.streaming.changelog import ChangeLog
 from tillsight.streaming.ingest import PaymentIngest
 from tillsight.streaming.matching import DisputeMatching
 from tillsight.streaming.monitors import HourlyMetrics, MerchantAlerts, QualityCounts
@@ -56,7 +62,9 @@ def attempts_at(*minutes: int) -> list[dict]:
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_batches_stops_and_replays_do_not_change_the_result(spark, tmp_path, target, name):
+def test_batches_stops_and_replays_do_not_change_the_result(
+    spark, tmp_path, target, monkeypatch, name
+):
     run, tables = getattr(queries, name), awkward_tables()
     first_third = {table: tables[table][::3] for table in STREAMS}
     folder = write_tables(tmp_path / "in", tables | first_third)
@@ -64,16 +72,64 @@ def test_batches_stops_and_replays_do_not_change_the_result(spark, tmp_path, tar
 
     for table in STREAMS:
         add_file(folder, table, tables[table][1::3])
-    with stop_after(PartitionedTable, "write_partitions", 3 if "matching" in name else 2):
+    with stop_after(ChangeLog, "write", 3 if "matching" in name else 2):
         run(spark, folder, target)
     with stop_after(JOBS[name], "process"):
         run(spark, folder, target)
 
+    monkeypatch.setattr(changelog, "MAX_RECENT_FILES", 2)
     for table in STREAMS:
         add_file(folder, table, tables[table][2::3])
     assert_matches_spec(run(spark, folder, target), name, folder)
 
 
+@pytest.mark.parametrize("name", JOBS)
+def test_a_small_batch_writes_a_few_rows_however_full_its_day_is(spark, tmp_path, target, name):
+    def traffic(numbers: range) -> dict:
+        """Five declined attempts each for many customers and merchants, all in the same hour."""
+        parties = [
+            {"customer_id": f"C{n % 100}", "merchant_id": f"M{n % 100}", "currency": f"{n % 100}"}
+            for n in numbers
+        ]
+        declined = {"authorisation_status": "Declined"}
+        return {
+            ATTEMPTS: [attempt(f"P{n}", **own) for n, own in zip(numbers, parties)],
+            PAYMENT_EVENTS: [
+                payment_event(n, f"P{n}", **own, **declined) for n, own in zip(numbers, parties)
+            ],
+            DISPUTE_EVENTS: [dispute_event(n, payment_id=f"P{n + 1}") for n in numbers],
+        }
+
+    merchants = [merchant(f"M{n}") for n in range(100)]
+    folder = write_tables(tmp_path / "in", traffic(range(100, 600)) | {MERCHANTS: merchants})
+    getattr(queries, name)(spark, folder, target)
+    before = set(Path(target).rglob("part-*"))
+    for table, rows in traffic(range(600, 601)).items():
+        add_file(folder, table, rows)
+    getattr(queries, name)(spark, folder, target)
+
+    after = set(Path(target).rglob("part-*"))
+    assert before < after
+    # The most is the attempt itself and its twelve sliding hours.
+    assert 1 <= sum(pq.read_metadata(path).num_rows for path in after - before) <= 13
+
+
+def test_many_batches_leave_few_files_even_if_one_stops_while_settling(spark, target, monkeypatch):
+    monkeypatch.setattr(changelog, "MAX_RECENT_FILES", 4)
+    columns = "n int, day string"
+    log = ChangeLog(spark, target, StructType.fromDDL(columns), ["n"], "day")
+    for batch_id in range(13):
+        rows = tuples(spark, columns, [(batch_id, "today")])
+        if batch_id == 8:
+            with stop_after(ChangeLog, "write"):
+                log.append(batch_id, {"today"}, rows)
+            assert log.current().count() == 8
+        log.append(batch_id, {"today"}, rows)
+    assert sorted(row.n for row in spark.read.parquet(target).collect()) == list(range(13))
+    folders = Counter(path.parent.name for path in Path(target).rglob("part-*"))
+    assert folders == {"tier=settled": 3, "tier=recent": 1}
+
+
 def test_a_late_attempt_raises_the_velocity_of_the_next_day(spark, inbox, target):
     add_file(inbox, ATTEMPTS, attempts_at(-70, -65, 50, 51))
     queries.stream_customer_velocity(spark, inbox, target)
@@ -98,7 +154,10 @@ def test_an_alert_is_withdrawn_when_later_events_clear_it(spark, inbox, target):
     assert alert.alert_reason == "Low Approval"
     add_file(inbox, PAYMENT_EVENTS, [payment_event(n) for n in range(5, 40)])
     assert queries.stream_merchant_alerts(spark, inbox, target).count() == 0
-    assert spark.read.parquet(f"{target}/alerts").count() == 0
+    reader = spark.newSession()
+    load_views(reader, target)
+    assert reader.table("alerts").count() == 0
+    assert rows_of(reader.sql("SELECT total_attempts FROM merchant_days")) == [(40,)]
 
 
 def test_a_dispute_is_unmatched_only_until_its_payment_arrives(spark, inbox, target):

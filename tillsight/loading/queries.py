@@ -7,7 +7,9 @@ under ``target``, or without one into a new folder in the shared scratch space.
 from pyspark.sql import DataFrame, SparkSession
 
 from tillsight.loading import inspection, ledger, refresh, upserts
+from tillsight.loading.export import export_delivery
 from tillsight.loading.lakehouse import Lakehouse
+from tillsight.loading.lookups import PaymentLookups
 from tillsight.model import (
     CURRENCY_RATES,
     DISPUTE_EVENTS,
@@ -15,11 +17,14 @@ from tillsight.model import (
     ENTITIES,
     PAYMENT_EVENTS,
     PAYMENTS,
+    Table,
 )
 from tillsight.operators.reshape import union_all
+from tillsight.reports.publishing import save_reporting_views
 from tillsight.sources.delivery import read_delivery
+from tillsight.sources.editions import Edition
 from tillsight.sources.scratch import new_folder
-from tillsight.sources.tables import read_tables
+from tillsight.sources.tables import LAYOUTS, WAREHOUSE_TABLES, read_table, read_tables, with_tables
 
 
 def _load(
@@ -30,8 +35,12 @@ def _load(
     return refresh.refresh(lines, target, entities)
 
 
-def _payment_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ledger.known_payment_ids(*read_tables(spark, data_dir, PAYMENTS, PAYMENT_EVENTS))
+def _started(spark: SparkSession, data_dir: str, target: str | None, *tables: Table) -> Edition:
+    """The target's warehouse, with a copy from the data folder of each table that it lacks."""
+    stored = Edition.current(spark, target or new_folder(spark, "warehouse"))
+    missing = [table for table in tables if table.name not in stored]
+    copies = dict(zip(map(LAYOUTS.get, missing), read_tables(spark, data_dir, *missing)))
+    return with_tables(stored, copies).publish()
 
 
 def warehouse_full_refresh(
@@ -70,9 +79,9 @@ def load_quarantine(spark: SparkSession, delivery: str, target: str | None = Non
 def warehouse_csv_export(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
-    """Write the four warehouse tables as a delivery of CSV files, to load them somewhere else."""
+    """Write the warehouse as a delivery of CSV files, holding back rows that would not load."""
     tables = dict(zip(ENTITIES, read_tables(spark, data_dir, *ENTITIES.values())))
-    return refresh.export_delivery(tables, target or new_folder(spark, "delivery"))
+    return export_delivery(tables, target or new_folder(spark, "delivery"))
 
 
 def csv_schema_drift(spark: SparkSession, delivery: str) -> DataFrame:
@@ -106,7 +115,8 @@ def dispute_ledger_build(
     """Book the processor's disputes with their recoveries and losses, and export the sound ones."""
     events, rates = read_tables(spark, data_dir, DISPUTE_EVENTS, CURRENCY_RATES)
     target = target or new_folder(spark, "ledger")
-    return ledger.build_ledger(events, _payment_ids(spark, data_dir), rates, target)
+    payment_ids = ledger.known_payment_ids(*read_tables(spark, data_dir, PAYMENTS, PAYMENT_EVENTS))
+    return ledger.build_ledger(events, payment_ids, rates, target)
 
 
 def dispute_processor_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,22 +125,48 @@ def dispute_processor_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def payment_upsert(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Bring a stored copy of the payments up to date with the payment events."""
-    payments, events = read_tables(spark, data_dir, PAYMENTS, PAYMENT_EVENTS)
-    return upserts.upsert_payments(payments, events, target or new_folder(spark, "payments"))
+    """Bring the stored payments, or a new copy of them, up to date with the payment events."""
+    stored = _started(spark, data_dir, target, PAYMENTS)
+    events = read_table(spark, data_dir, PAYMENT_EVENTS)
+    return upserts.merged_payments(upserts.upsert_payments(stored, events).publish())
 
 
 def dispute_upsert(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Bring a stored copy of the disputes up to date with the dispute events."""
-    disputes, events = read_tables(spark, data_dir, DISPUTES, DISPUTE_EVENTS)
-    target = target or new_folder(spark, "disputes")
-    return upserts.upsert_disputes(disputes, events, _payment_ids(spark, data_dir), target)
+    """Bring the stored disputes, or a new copy of them, up to date with the dispute events."""
+    stored = _started(spark, data_dir, target, DISPUTES)
+    payments = read_table(spark, stored.folder if PAYMENTS.name in stored else data_dir, PAYMENTS)
+    events, payment_events = read_tables(spark, data_dir, DISPUTE_EVENTS, PAYMENT_EVENTS)
+    payment_ids = ledger.known_payment_ids(payments, payment_events)
+    return upserts.merged_disputes(upserts.upsert_disputes(stored, events, payment_ids).publish())
+
+
+def warehouse_update_run(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
+    """Apply payment and dispute events to a warehouse all at once, and show the restated months."""
+    stored = _started(spark, data_dir, target, *WAREHOUSE_TABLES)
+    save_reporting_views(spark, stored.folder, stored.folder)
+    events = read_tables(spark, data_dir, PAYMENT_EVENTS, DISPUTE_EVENTS)
+    return upserts.restatement(upserts.update_warehouse(stored, *events).publish())
 
 
 def monthly_metrics_refresh(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
     """Apply the payment events, and recompute the stored metrics of just the months concerned."""
-    payments, events = read_tables(spark, data_dir, PAYMENTS, PAYMENT_EVENTS)
-    target = target or new_folder(spark, "monthly-metrics")
-    return upserts.refresh_monthly_metrics(payments, events, target)
+    stored = Edition.current(spark, target or new_folder(spark, "monthly-metrics"))
+    if upserts.METRIC_TABLE.name not in stored:
+        payments = read_table(spark, data_dir, PAYMENTS)
+        stored = upserts.start_monthly_metrics(stored, payments).publish()
+    events = read_table(spark, data_dir, PAYMENT_EVENTS)
+    return upserts.refresh_monthly_metrics(stored, events).publish().read(upserts.METRIC_TABLE.name)
+
+
+def payment_lookup_build(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
+    """Store the payments for quick lookups by time, merchant and customer, and list the keys."""
+    stored = Edition.current(spark, target or new_folder(spark, "payment-lookups"))
+    in_place = target == data_dir and PAYMENTS.name in stored
+    payments = None if in_place else read_table(spark, data_dir, PAYMENTS)
+    return PaymentLookups.build(stored, payments).directory()

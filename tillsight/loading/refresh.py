@@ -11,7 +11,7 @@ joined by their unique id, so a dominant merchant or a much-repeated id cannot s
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.functions.csv_text import field_at, parse_field, split_fields, unescaped
@@ -21,9 +21,9 @@ from tillsight.operators.joins import with_match_flags
 from tillsight.operators.keys import earliest_per_key
 from tillsight.operators.reshape import stack_labelled
 from tillsight.session import run_concurrently
+from tillsight.sources.editions import Edition, Layout
 from tillsight.sources.scratch import materialize, scratch_scope
-from tillsight.sources.sinks import write_csv, write_table
-from tillsight.sources.tables import table_path
+from tillsight.sources.tables import BASELINE, LAYOUTS, with_tables
 
 # Entities that can be loaded side by side, once those of the steps before are in place.
 LOAD_STEPS = (("merchants", "customers"), ("payments",), ("disputes",))
@@ -36,22 +36,15 @@ class Load(NamedTuple):
     quarantine: DataFrame
 
 
-def _with_fields(lines: DataFrame) -> DataFrame:
-    return lines.withColumn("fields", split_fields(F.col("line_text")))
-
-
-def _field_texts(table: Table) -> dict[str, Column]:
-    return {name: field_at("fields", index) for index, name in enumerate(table.columns)}
-
-
-def check_lines(lines: DataFrame, table: Table) -> DataFrame:
-    """Each line's id, its own and its parents' keys, and the ``reason`` if it is malformed."""
-    texts, lengths = _field_texts(table), table.max_lengths
-    unreadable = [
-        parse_field(texts[name], kind).isNull() & (texts[name] != "")
+def parse_lines(lines: DataFrame, table: Table) -> DataFrame:
+    """Each line's id, its fields in the table's types, and the ``reason`` if it is malformed."""
+    texts = {name: field_at("fields", index) for index, name in enumerate(table.columns)}
+    lengths = table.max_lengths
+    values = {
+        name: texts[name] if name in lengths else parse_field(texts[name], kind)
         for name, kind in table.types.items()
-        if name not in lengths
-    ]
+    }
+    unreadable = [F.isnull(name) & (texts[name] != "") for name in texts if name not in lengths]
     empty_fields = len(texts) - F.array_size(F.array_remove("fields", ""))
     allowed_empty = sum((texts[name] == "").cast("int") for name in table.optional)
     # Spelt out per column, this makes one generated method too long for the JVM to compile.
@@ -63,18 +56,8 @@ def check_lines(lines: DataFrame, table: Table) -> DataFrame:
         "too_long": F.array_contains(overlong, True),
         "bad_value": any_of(unreadable),
     }
-    keys = dict.fromkeys([*table.unique, *(parent.key for parent in table.parents)])
-    return _with_fields(lines).select(
-        "line_id", *[texts[key].alias(key) for key in keys], first_true(faults).alias("reason")
-    )
-
-
-def typed_rows(lines: DataFrame, table: Table) -> DataFrame:
-    """Sound lines as rows of the table."""
-    texts = _field_texts(table)
-    return _with_fields(lines).select(
-        *[texts[f.name].try_cast(f.dataType.simpleString()).alias(f.name) for f in table.schema]
-    )
+    typed = lines.select("line_id", split_fields(F.col("line_text")).alias("fields"))
+    return typed.withColumns(values).withColumn("reason", first_true(faults)).drop("fields")
 
 
 def rejections(checked: DataFrame, table: Table, parents: Mapping[str, DataFrame]) -> DataFrame:
@@ -102,34 +85,39 @@ def refresh(
 ) -> dict[str, Load]:
     """Replace the tables of ``entities``, and those they refer to, in the folder ``target``.
 
-    All lines are checked before the first table is touched. The outcome depends on the delivery
-    alone, so a stopped load is simply run again.
+    Each line is parsed once. The new tables and their quarantines become current together, at the
+    very end, so a stopped load has changed nothing. Earlier merges into them are forgotten.
     """
     spark = lines.sparkSession
     data = {
         entity: lines.where((F.col("entity") == entity) & (F.col("line_number") != 1))
         for entity in with_ancestors(entities)
     }
-    loads: dict[str, Load] = {}
+    draft = Edition.current(spark, target).without(BASELINE.name)
 
-    def check(entity: str) -> DataFrame:
-        return materialize(check_lines(data[entity], ENTITIES[entity]), f"checked-{entity}")
+    def parse(entity: str) -> DataFrame:
+        return materialize(parse_lines(data[entity], ENTITIES[entity]), f"parsed-{entity}")
 
-    checked = run_concurrently(spark, check, data)
+    parsed, sound, rejected = run_concurrently(spark, parse, data), {}, {}
 
-    def store(entity: str) -> Load:
-        table = ENTITIES[entity]
-        parents = {ENTITIES[name].key: loads[name].rows for name in _parents(entity)}
-        rejected = data[entity].join(rejections(checked[entity], table, parents), "line_id")
-        quarantine = write_table(
-            rejected.select(*CSV_LINES.columns, "reason"), f"{target}/quarantine/{entity}"
-        )
-        rows = typed_rows(data[entity].join(quarantine, "line_id", "left_anti"), table)
-        return Load(write_table(rows, table_path(target, table)), quarantine)
+    def judge(entity: str) -> DataFrame:
+        parents = {ENTITIES[name].key: sound[name] for name in _parents(entity)}
+        return materialize(rejections(parsed[entity], ENTITIES[entity], parents), "rejected")
 
     for step in LOAD_STEPS:
-        loads |= run_concurrently(spark, store, [entity for entity in step if entity in data])
-    return loads
+        rejected |= run_concurrently(spark, judge, [entity for entity in step if entity in data])
+        sound = {name: parsed[name].join(ids, "line_id", "anti") for name, ids in rejected.items()}
+
+    outputs = {}
+    for entity, own_lines in data.items():
+        table, refused = ENTITIES[entity], own_lines.join(rejected[entity], "line_id")
+        outputs[LAYOUTS[table]] = sound[entity].select(*table.columns)
+        outputs[Layout(f"quarantine/{entity}")] = refused.select(*CSV_LINES.columns, "reason")
+    stored = with_tables(draft, outputs).publish()
+    return {
+        entity: Load(stored.read(ENTITIES[entity].name), stored.read(f"quarantine/{entity}"))
+        for entity in data
+    }
 
 
 def _parents(entity: str) -> list[str]:
@@ -154,14 +142,3 @@ def row_counts(loads: Mapping[str, Load]) -> DataFrame:
 
     counts = {ENTITIES[entity].name: count(load) for entity, load in loads.items()}
     return stack_labelled(counts, "table_name")
-
-
-def export_delivery(tables: Mapping[str, DataFrame], target: str) -> DataFrame:
-    """Write each entity's rows as a delivery that ``refresh`` can load, and count what arrived."""
-    counts = {
-        entity: write_csv(rows.select(*ENTITIES[entity].columns), f"{target}/{entity}").agg(
-            F.count("*").alias("row_count")
-        )
-        for entity, rows in tables.items()
-    }
-    return stack_labelled(counts, "entity")

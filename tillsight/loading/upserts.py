@@ -1,7 +1,8 @@
-"""Merging change events into stored tables, rewriting only the months that change.
+"""Merging change events into stored tables, writing only the months that change, and those once.
 
-Every stored row remembers the event it came from, and only a later event can replace it. So
-events may be applied twice, in any order and in any batches, and a stopped merge is run again.
+Every merged row remembers the event it came from, and only a later event can replace it. So
+events may be applied twice, in any order and in any batches. The functions return drafts, which
+change nothing until the caller publishes them.
 """
 
 from collections.abc import Sequence
@@ -10,17 +11,18 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.functions.periods import month_label
-from tillsight.loading.ledger import as_ledger_entries
-from tillsight.model import PAYMENTS
+from tillsight.functions.money import as_total
+from tillsight.loading.ledger import as_ledger_entries, known_payment_ids
+from tillsight.model import DISPUTES, PAYMENTS
 from tillsight.operators.joins import with_occurrence_flag
 from tillsight.operators.keys import latest_per_key
 from tillsight.plans.enrichment import with_outcome
-from tillsight.plans.metrics import EnrichedMetrics
+from tillsight.plans.metrics import EnrichedMetrics, WarehouseMetrics
 from tillsight.quality.rules import Rules, any_null, first_broken
-from tillsight.sources.partitioned import PartitionedTable, partitions_of
+from tillsight.session import run_concurrently
+from tillsight.sources.editions import Edition, Layout
 from tillsight.sources.scratch import materialize, scratch_scope
-from tillsight.sources.tables import table_path
+from tillsight.sources.tables import BASELINE, LAYOUTS, Warehouse
 
 PAYMENT_EVENT_RULES: Rules = {"missing_value": any_null(PAYMENTS.columns)}
 DISPUTE_EVENT_RULES: Rules = {
@@ -47,138 +49,169 @@ MONTHLY_METRICS = (
     "approved_volume",
     "gross_processing_revenue",
 )
+COUNTED_PAYMENTS = Layout.by_month("counted_payments", "transaction_timestamp", "payment_id")
+METRIC_TABLE = Layout("monthly_metrics", "transaction_month", ("currency",))
+
+# The monthly figures that an update restates, and the names of those shown from before it.
+RESTATED_FIGURES = (
+    "total_attempts",
+    "disputed_payments",
+    "gross_processing_revenue",
+    "total_losses",
+    "net_revenue",
+)
+PREVIOUS_FIGURES = {
+    "total_attempts": "previous_attempts",
+    "total_losses": "previous_losses",
+    "net_revenue": "previous_net_revenue",
+}
+_MONTH = ["transaction_month", "currency"]
 
 
 @dataclass(frozen=True)
 class Merge:
-    """Rows that are newer than those in ``table``, and the months that they enter or leave."""
+    """Rows that are newer than the stored ones, and the months that they enter or leave."""
 
-    table: PartitionedTable
+    edition: Edition
+    layout: Layout
     changes: DataFrame
     months: set[str]
 
-    def into(self, stored: DataFrame) -> DataFrame:
-        """What becomes of the rows that are stored for ``months``."""
+    @classmethod
+    def plan(cls, edition: Edition, layout: Layout, updates: DataFrame) -> "Merge":
+        """Find the updates that win. In each, ``stored`` describes the row that it replaces."""
+        unmerged = edition.spark.sql("SELECT 0L AS last_event_id, '' AS row_state LIMIT 0")
+        known = F.struct("last_event_id", "row_state", layout.part_column()).alias("stored")
+        # When the updates are few, the semi join drops nearly all stored rows before any shuffle.
+        stored = (
+            edition.read(layout.name)
+            .unionByName(unmerged, allowMissingColumns=True)
+            .join(updates.select("payment_id").distinct(), "payment_id", "left_semi")
+            .select("payment_id", known)
+        )
+        changes = materialize(
+            latest_per_key(updates, "payment_id", "last_event_id")
+            .join(stored, "payment_id", "left")
+            .where("stored.last_event_id IS NULL OR stored.last_event_id < last_event_id"),
+            "changes",
+        )
+        months = F.explode(F.array_compact(F.array(layout.part_column(), "stored.part")))
+        touched = {month for (month,) in changes.select(months).distinct().collect()}
+        return cls(edition, layout, changes, touched)
+
+    def draft(self) -> Edition:
+        if not self.months:
+            return self.edition
+        stored = self.edition.read(self.layout.name, self.months)
         untouched = stored.join(self.changes, "payment_id", "left_anti")
-        return untouched.unionByName(self.changes.select(*stored.columns))
-
-    def apply(self) -> None:
-        """Rewrite the months in the table."""
-        self.table.update(self.months, self.into)
-
-
-def plan_merge(table: PartitionedTable, updates: DataFrame, *recalled: str) -> Merge:
-    """Find the updates that win. The replaced rows' ``recalled`` columns come as ``stored_*``."""
-    table.recover()
-    recalled = ("last_event_id", table.column, *recalled)
-    # When the updates are few, the semi join drops nearly all stored rows before any shuffle.
-    stored = (
-        table.read()
-        .join(updates.select("payment_id").distinct(), "payment_id", "left_semi")
-        .select("payment_id", *[F.col(name).alias(f"stored_{name}") for name in recalled])
-    )
-    changes = materialize(
-        latest_per_key(updates, "payment_id", "last_event_id")
-        .join(stored, "payment_id", "left")
-        .where("stored_last_event_id IS NULL OR stored_last_event_id < last_event_id"),
-        "changes",
-    )
-    months = F.explode(F.array_compact(F.array(table.column, f"stored_{table.column}")))
-    return Merge(table, changes, partitions_of(changes, months))
-
-
-def _open_table(path: str, starting_rows: DataFrame, month: str) -> PartitionedTable:
-    """The table at ``path``, which is created from ``starting_rows`` on first use."""
-    table = PartitionedTable(starting_rows.sparkSession, path, starting_rows.schema, month)
-    if not table.exists():
-        table.create(starting_rows)
-    return table
+        merged = untouched.unionByName(self.changes.drop("stored"), allowMissingColumns=True)
+        return self.edition.with_rows(self.layout, merged, self.months)
 
 
 def _usable(events: DataFrame, rules: Rules) -> DataFrame:
     return events.where(first_broken(rules).isNull()).withColumnRenamed("event_id", "last_event_id")
 
 
-def _quarantine(events: DataFrame, rules: Rules, path: str) -> None:
-    """Add the events that break a rule to the table at ``path``, each once."""
-    rejected = events.withColumns(
-        {"reject_reason": first_broken(rules), "received_month": month_label("received_at")}
-    ).where("reject_reason IS NOT NULL")
-    PartitionedTable(events.sparkSession, path, rejected.schema, "received_month").update(
-        partitions_of(rejected, "received_month"),
-        lambda earlier: earlier.unionByName(rejected).dropDuplicates(["event_id"]),
-    )
-
+def _payment_updates(events: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return _usable(events, PAYMENT_EVENT_RULES).select(*columns, "last_event_id")
 
-def _before_any_event(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("last_event_id", F.lit(None).cast("bigint"))
 
-
-def _as_stored(payments: DataFrame, columns: Sequence[str]) -> DataFrame:
-    month = month_label("transaction_timestamp").alias("transaction_month")
-    return payments.select(*columns, "last_event_id", month)
+def _with_quarantined(edition: Edition, name: str, events: DataFrame, rules: Rules) -> Edition:
+    """Add the events that break a rule to their quarantine, each once."""
+    layout = Layout.by_month(f"quarantine/{name}", "received_at")
+    rejected = events.withColumn("reject_reason", first_broken(rules))
+    rejected = rejected.where("reject_reason IS NOT NULL")
+    months = layout.parts_of(rejected) if layout.name in edition else None
+    if months:
+        rejected = edition.read(layout.name, months).unionByName(rejected)
+    return edition.with_rows(layout, rejected.dropDuplicates(["event_id"]), months)
 
 
 @scratch_scope()
-def upsert_payments(payments: DataFrame, events: DataFrame, target: str) -> DataFrame:
-    """Merge payment events into the table in ``target``, which starts as ``payments``.
+def upsert_payments(edition: Edition, events: DataFrame) -> Edition:
+    """Merge payment events into the stored payments, and quarantine the unusable ones."""
+    edition = _with_quarantined(edition, "payment_events", events, PAYMENT_EVENT_RULES)
+    merge = Merge.plan(edition, LAYOUTS[PAYMENTS], _payment_updates(events, PAYMENTS.columns))
+    state = F.expr("if(stored IS NULL OR stored.row_state = 'inserted', 'inserted', 'replaced')")
+    return replace(merge, changes=merge.changes.withColumn("row_state", state)).draft()
 
-    ``row_state`` tells whether a row was kept, replaced or inserted since that start.
-    """
-    starting_rows = _as_stored(_before_any_event(payments), PAYMENTS.columns)
-    starting_rows = starting_rows.withColumn("row_state", F.lit("kept"))
-    table = _open_table(table_path(target, PAYMENTS), starting_rows, "transaction_month")
 
-    _quarantine(events, PAYMENT_EVENT_RULES, f"{target}/quarantine/payment_events")
-    updates = _as_stored(_usable(events, PAYMENT_EVENT_RULES), PAYMENTS.columns)
-    merge = plan_merge(table, updates, "row_state")
-    state = F.expr("if(stored_row_state IN ('kept', 'replaced'), 'replaced', 'inserted')")
-    replace(merge, changes=merge.changes.withColumn("row_state", state)).apply()
-    return table.read().drop("transaction_month")
+def merged_payments(edition: Edition) -> DataFrame:
+    """The stored payments, each marked as kept, replaced or inserted since they were loaded."""
+    rows = edition.read(PAYMENTS.name)
+    rows = rows.to(PAYMENTS.schema.add("last_event_id", "long").add("row_state", "string"))
+    return rows.fillna({"row_state": "kept"})
 
 
 @scratch_scope()
-def upsert_disputes(
-    disputes: DataFrame, events: DataFrame, payment_ids: DataFrame, target: str
-) -> DataFrame:
-    """Merge dispute events into the table in ``target``, which starts as ``disputes``.
+def upsert_disputes(edition: Edition, events: DataFrame, payment_ids: DataFrame) -> Edition:
+    """Merge dispute events into the stored disputes, and quarantine the unusable ones.
 
     A payment has one dispute at most, so the payment is the key.
     """
-    month = month_label("dispute_date").alias("dispute_month")
-    wider_loss = F.col("net_dispute_loss").cast("decimal(17,2)")
-    starting_rows = _before_any_event(disputes.withColumn("net_dispute_loss", wider_loss))
-    table = _open_table(f"{target}/disputes", starting_rows.select("*", month), "dispute_month")
-
     placed = with_occurrence_flag(events, payment_ids, "payment_id", spread_by="event_id")
-    _quarantine(placed, DISPUTE_EVENT_RULES, f"{target}/quarantine/dispute_events")
+    edition = _with_quarantined(edition, "dispute_events", placed, DISPUTE_EVENT_RULES)
     resolved_at = F.when(F.col("dispute_outcome") != "Pending", F.col("resolved_at"))
     usable = _usable(placed, DISPUTE_EVENT_RULES).withColumn("resolved_at", resolved_at)
-    plan_merge(table, as_ledger_entries(usable, "last_event_id").select("*", month)).apply()
-    return table.read().drop("dispute_month")
+    entries = as_ledger_entries(usable, "last_event_id")
+    return Merge.plan(edition, LAYOUTS[DISPUTES], entries).draft()
+
+
+def merged_disputes(edition: Edition) -> DataFrame:
+    """The stored disputes, with the wider loss that an event's amount and fee can add up to."""
+    rows = edition.read(DISPUTES.name)
+    event_id = "last_event_id" if "last_event_id" in rows.columns else "NULL"
+    rows = rows.withColumn("net_dispute_loss", F.col("net_dispute_loss").cast("decimal(17,2)"))
+    return rows.selectExpr(*DISPUTES.columns, f"bigint({event_id}) AS last_event_id")
+
+
+def update_warehouse(
+    edition: Edition, payment_events: DataFrame, dispute_events: DataFrame
+) -> Edition:
+    """Merge both kinds of events. The first update after a load also notes the figures before."""
+    before = Warehouse.stored_in(edition)
+    payment_ids = known_payment_ids(before.payments, payment_events)
+
+    def note_baseline() -> Edition:
+        if BASELINE.name in edition:
+            return edition
+        figures = WarehouseMetrics(before).report(_MONTH, list(PREVIOUS_FIGURES))
+        return edition.with_rows(BASELINE, figures.withColumnsRenamed(PREVIOUS_FIGURES))
+
+    steps = (
+        note_baseline,
+        lambda: upsert_payments(edition, payment_events),
+        lambda: upsert_disputes(edition, dispute_events, payment_ids),
+    )
+    return edition.with_drafts(run_concurrently(edition.spark, lambda step: step(), steps).values())
+
+
+def restatement(edition: Edition) -> DataFrame:
+    """Each month's figures as they were loaded, and as all updates since have left them."""
+    after = WarehouseMetrics(Warehouse.stored_in(edition)).report(_MONTH, RESTATED_FIGURES)
+    both = edition.read(BASELINE.name).join(after, _MONTH, "full")
+    figures = [F.zeroifnull(name).alias(name) for name in both.columns if name not in _MONTH]
+    change = as_total(F.col("net_revenue") - F.col("previous_net_revenue"))
+    return both.select(*_MONTH, *figures).withColumn("net_revenue_change", change)
 
 
 def monthly_metrics(payments: DataFrame, restated: bool) -> DataFrame:
     """The figures of each month and currency, over all payments, orphans included."""
-    metrics = EnrichedMetrics(with_outcome(payments))
-    totals = metrics.sums(["transaction_month", "currency"], MONTHLY_METRICS)
+    totals = EnrichedMetrics(with_outcome(payments)).sums(_MONTH, MONTHLY_METRICS)
     return totals.withColumn("restated", F.lit(restated))
 
 
-@scratch_scope()
-def refresh_monthly_metrics(payments: DataFrame, events: DataFrame, target: str) -> DataFrame:
-    """Restate the months that payment events touch, and return the whole metric table.
+def start_monthly_metrics(edition: Edition, payments: DataFrame) -> Edition:
+    """Store the metrics, and the few columns of each payment that show what an event replaces."""
+    edition = edition.with_rows(COUNTED_PAYMENTS, payments.select(*METRIC_INPUTS))
+    counted = edition.read(COUNTED_PAYMENTS.name)
+    return edition.with_rows(METRIC_TABLE, monthly_metrics(counted, restated=False))
 
-    To know what an event replaces, the job keeps the few columns of each payment that count.
-    """
-    inputs = _as_stored(_before_any_event(payments), METRIC_INPUTS)
-    counted = _open_table(f"{target}/counted_payments", inputs, "transaction_month")
-    starting_metrics = monthly_metrics(counted.read(), restated=False)
-    metrics = _open_table(f"{target}/monthly_metrics", starting_metrics, "transaction_month")
-
-    merge = plan_merge(counted, _as_stored(_usable(events, PAYMENT_EVENT_RULES), METRIC_INPUTS))
-    # Metrics go first: until the payments are merged too, a new run finds the same months again.
-    restated = monthly_metrics(merge.into(counted.read(merge.months)), restated=True)
-    metrics.overwrite(merge.months, restated)
-    merge.apply()
-    return metrics.read()
+
+@scratch_scope()
+def refresh_monthly_metrics(edition: Edition, events: DataFrame) -> Edition:
+    """Restate the months that payment events touch."""
+    merge = Merge.plan(edition, COUNTED_PAYMENTS, _payment_updates(events, METRIC_INPUTS))
+    draft = merge.draft()
+    restated = monthly_metrics(draft.read(COUNTED_PAYMENTS.name, merge.months), restated=True)
+    return draft.with_rows(METRIC_TABLE, restated, merge.months)

@@ -1,8 +1,9 @@
 """Jobs that write reports for others, and then check what they wrote."""
 
 from collections.abc import Callable, Sequence
+from importlib.resources import files
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.errors import DataQualityError
@@ -16,7 +17,8 @@ from tillsight.reports import losses, merchants, performance, signals, summaries
 from tillsight.session import run_concurrently
 from tillsight.sources.scratch import scratch_scope
 from tillsight.sources.sinks import write_csv, write_table
-from tillsight.sources.tables import Warehouse
+from tillsight.sources.tables import Warehouse, warehouse_sql
+from tillsight.sources.views import save_views, split_script
 
 BUSINESS_REPORTS: dict[str, Callable[[Metrics], DataFrame]] = {
     report.__name__: report
@@ -41,7 +43,6 @@ BUSINESS_REPORTS: dict[str, Callable[[Metrics], DataFrame]] = {
 
 # Every view and report rolls up from one of these grains, of which only the last grows.
 MONTH_GRAIN = ["transaction_month", "currency"]
-MARKET_GRAIN = ["industry", "merchant_country", "currency"]
 CHECKOUT_GRAIN = [
     "payment_method",
     "is_new_customer",
@@ -77,7 +78,7 @@ def write_business_reports(
     if unknown:
         raise ValueError(f"unknown reports {unknown}; choose from {list(BUSINESS_REPORTS)}")
 
-    grains = [MONTH_GRAIN, MARKET_GRAIN, CHECKOUT_GRAIN, MERCHANT_GRAIN]
+    grains = [MONTH_GRAIN, CHECKOUT_GRAIN, MERCHANT_GRAIN]
     metrics = WarehouseMetrics(warehouse).snapshot(grains, REPORT_METRICS)
     require_reconciled(performance.financial_reconciliation(metrics))
 
@@ -113,6 +114,12 @@ def register_views(warehouse: Warehouse) -> None:
         view.createOrReplaceTempView(name)
 
 
+def save_reporting_views(spark: SparkSession, data_dir: str, target: str) -> None:
+    """Write the three views over the warehouse in ``data_dir`` as a script for later sessions."""
+    views = split_script(files(__package__).joinpath("views.sql").read_text(encoding="utf-8"))
+    save_views(spark, target, [*warehouse_sql(spark, data_dir), *views])
+
+
 @scratch_scope()
 def publish_views(warehouse: Warehouse, target: str) -> DataFrame:
     """Register the views and export each as CSV under ``target``.

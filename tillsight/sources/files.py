@@ -17,8 +17,19 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 def list_names(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
     """The sorted names in ``folder`` that match a glob pattern; none if it does not exist."""
-    system, location = resolve(spark, f"{folder}/{pattern}")
-    return sorted(status.getPath().getName() for status in system.globStatus(location) or ())
+    return sorted(path.rpartition("/")[2] for path in list_paths(spark, f"{folder}/{pattern}"))
+
+
+def list_paths(spark: SparkSession, pattern: str) -> list[str]:
+    system, location = resolve(spark, pattern)
+    return [status.getPath().toString() for status in system.globStatus(location) or ()]
+
+
+def sql_path(spark: SparkSession, path: str) -> str:
+    """The path as a SQL literal that means the same from any working folder."""
+    system, location = resolve(spark, path)
+    absolute = system.makeQualified(location).toString()
+    return "'" + absolute.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 def any_match(spark: SparkSession, pattern: str) -> bool:

@@ -1,10 +1,30 @@
-"""Input tables. A data folder holds each as ``<name>.parquet``, a file or a folder of files."""
+"""Input tables.
 
-from dataclasses import dataclass
+A data folder holds each as ``<name>.parquet``, a file or a folder of files, unless the loading jobs
+have stored it there. Then it is read from the folder's current edition.
+"""
+
+from collections.abc import Collection, Mapping
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillsight.model import CUSTOMERS, DISPUTES, MERCHANTS, PAYMENTS, Table
+from tillsight.session import run_concurrently
+from tillsight.sources import files
+from tillsight.sources.editions import EDITIONS, Edition, Layout
+
+WAREHOUSE_TABLES = (PAYMENTS, MERCHANTS, CUSTOMERS, DISPUTES)
+# The one layout in which the loader and the merges store a warehouse.
+LAYOUTS = {
+    PAYMENTS: Layout.by_month(PAYMENTS.name, "transaction_timestamp", "merchant_id", "payment_id"),
+    MERCHANTS: Layout(MERCHANTS.name),
+    CUSTOMERS: Layout(CUSTOMERS.name),
+    DISPUTES: Layout.by_month(DISPUTES.name, "dispute_date", "payment_id"),
+}
+# The monthly figures of a stored warehouse before its updates. Loading discards them.
+BASELINE = Layout("monthly_baseline")
 
 
 @dataclass(frozen=True)
@@ -16,28 +36,87 @@ class Warehouse:
     customers: DataFrame
     disputes: DataFrame
 
+    @classmethod
+    def stored_in(cls, edition: Edition) -> "Warehouse":
+        return cls(*[_read(edition, table) for table in WAREHOUSE_TABLES])
+
+    def of_merchants(self, merchant_ids: Collection[str]) -> "Warehouse":
+        """The warehouse with only these merchants and their payments."""
+        chosen = F.col("merchant_id").isin(list(merchant_ids))
+        payments, merchants = self.payments.where(chosen), self.merchants.where(chosen)
+        return replace(self, payments=payments, merchants=merchants)
+
 
 def table_path(data_dir: str, table: Table) -> str:
     return f"{data_dir}/{table.name}.parquet"
 
 
+def has_table(spark: SparkSession, data_dir: str, table: Table) -> bool:
+    is_plain = files.exists(spark, table_path(data_dir, table))
+    return is_plain or table.name in Edition.current(spark, data_dir)
+
+
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    """Read a table with its declared schema."""
-    return spark.read.schema(table.schema).parquet(table_path(data_dir, table))
+    """Read a table's declared columns."""
+    return _read(Edition.current(spark, data_dir), table)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *tables: Table) -> list[DataFrame]:
-    return [read_table(spark, data_dir, table) for table in tables]
+    """Read several tables, all from the same edition."""
+    edition = Edition.current(spark, data_dir)
+    return [_read(edition, table) for table in tables]
 
 
 def read_as_stored(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    """Read a table with the columns it really has, for jobs that check or profile them."""
+    """Read a plain table with the columns it really has, for jobs that check or profile them."""
     return spark.read.parquet(table_path(data_dir, table))
 
 
 def read_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
     """Read the four warehouse tables. Their files are listed now, which fixes their state."""
-    return Warehouse(*read_tables(spark, data_dir, PAYMENTS, MERCHANTS, CUSTOMERS, DISPUTES))
+    return Warehouse.stored_in(Edition.current(spark, data_dir))
+
+
+def with_tables(edition: Edition, tables: Mapping[Layout, DataFrame]) -> Edition:
+    """A draft with several whole tables, which are written side by side."""
+
+    def write(layout: Layout) -> Edition:
+        return edition.with_rows(layout, tables[layout])
+
+    return edition.with_drafts(run_concurrently(edition.spark, write, tables).values())
+
+
+def warehouse_sql(spark: SparkSession, data_dir: str) -> list[str]:
+    """Statements that offer the warehouse tables as views, in whatever state is then current."""
+
+    def over_files(name: str, columns: str, file_format: str, path: str) -> str:
+        source = f"USING {file_format} OPTIONS (path {files.sql_path(spark, path)})"
+        return f"CREATE OR REPLACE TEMP VIEW {name} ({columns})\n{source}"
+
+    edition, statements = Edition.current(spark, data_dir), []
+    if edition.tables:
+        columns = "number INT, tables MAP<STRING, STRUCT<loads: MAP<STRING, STRING>>>"
+        statements.append(over_files(EDITIONS, columns, "json", f"{data_dir}/{EDITIONS}"))
+    for table in WAREHOUSE_TABLES:
+        name, columns = table.name, table.schema.toDDL()
+        if name not in edition:
+            statements.append(over_files(name, columns, "parquet", table_path(data_dir, table)))
+            continue
+        # Merged disputes have a wider loss than loaded ones.
+        columns = columns.replace("net_dispute_loss DECIMAL(15", "net_dispute_loss DECIMAL(17")
+        columns += ", load STRING, part STRING"
+        statements += [
+            over_files(f"{name}_loads", columns, "parquet", f"{data_dir}/{name}"),
+            f"CREATE OR REPLACE TEMP VIEW {name} AS SELECT * EXCEPT (load, part) FROM {name}_loads"
+            f"\nWHERE load = (SELECT max_by(tables['{name}'].loads, number) FROM {EDITIONS})[part]",
+        ]
+    return statements
+
+
+def _read(edition: Edition, table: Table) -> DataFrame:
+    if table.name in edition:
+        return edition.read(table.name).select(*table.columns)
+    return edition.spark.read.schema(table.schema).parquet(table_path(edition.folder, table))
 
 
 def stream_table(

@@ -1,7 +1,5 @@
 """Customer behaviour from the stream of attempts: velocity, busy periods and sessions."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,7 +8,8 @@ from tillsight.model import HIGH_VELOCITY
 from tillsight.operators.joins import join_lookups
 from tillsight.operators.sessions import merge_sessions
 from tillsight.risk.scoring import VELOCITY_SPAN, with_velocity
-from tillsight.sources.partitioned import partitions_of
+from tillsight.sources.scratch import materialize
+from tillsight.streaming.changelog import periods_of
 from tillsight.streaming.job import StreamJob
 
 TIME = "transaction_timestamp"
@@ -72,15 +71,15 @@ class AttemptJob(StreamJob):
         only ever rise, so keeping the higher of a stored and a new count is exact.
         """
         around = F.explode(F.array(F.col(TIME) - VELOCITY_SPAN, TIME, F.col(TIME) + VELOCITY_SPAN))
-        days = partitions_of(arrived.withColumn(TIME, around), F.to_date(TIME))
+        days = periods_of(arrived.withColumn(TIME, around), F.to_date(TIME))
         hours = arrived.select("customer_id", slot_start(TIME, 60).alias(TIME)).distinct()
         customer_hour = F.xxhash64("customer_id", slot_start(TIME, 60)).alias("customer_hour")
         near = join_lookups(
-            self.attempts.table.read(days).select("*", customer_hour),
+            self.attempts.table.versions(days).select("*", customer_hour),
             {"customer_hour": hours.withColumn(TIME, around).select(customer_hour)},
             "left_semi",
         )
-        return near.select("payment_id", "customer_id", TIME), days
+        return materialize(near.select("payment_id", "customer_id", TIME).distinct(), "near"), days
 
 
 class CustomerVelocity(AttemptJob):
@@ -93,6 +92,7 @@ class CustomerVelocity(AttemptJob):
             f"payment_id string, customer_id string, {TIME} timestamp_ntz,"
             " velocity_1h bigint, high_velocity boolean, day date",
             "day",
+            "payment_id",
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -107,10 +107,10 @@ class CustomerVelocity(AttemptJob):
                 .withColumn("day", F.to_date(TIME))
             )
 
-        self.features.update(days, revised, change_id=f"batch-{batch_id}")
+        self.features.revise(batch_id, days, near.select("payment_id"), revised)
 
     def result(self) -> DataFrame:
-        return self.features.read().drop("day")
+        return self.features.current().drop("day")
 
 
 class SlidingVelocity(AttemptJob):
@@ -123,13 +123,15 @@ class SlidingVelocity(AttemptJob):
             "customer_id string, window_start timestamp_ntz, window_end timestamp_ntz,"
             " attempts bigint, first_attempt timestamp_ntz, last_attempt timestamp_ntz, day date",
             "day",
+            "customer_id",
+            "window_start",
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         near, days = self.surroundings(self.attempts.admit(batch, batch_id).rows)
         # A period that starts on any other day cannot hold a new attempt.
         found = busy_periods(near).withColumn("day", F.to_date("window_start"))
-        found = found.where(F.col("day").cast("string").isin(days))
+        found = materialize(found.where(F.col("day").cast("string").isin(days)), "busy-periods")
 
         def revised(stored: DataFrame) -> DataFrame:
             return (
@@ -142,10 +144,10 @@ class SlidingVelocity(AttemptJob):
                 )
             )
 
-        self.periods.update(days, revised, change_id=f"batch-{batch_id}")
+        self.periods.revise(batch_id, days, found.select(*self.periods.key), revised)
 
     def result(self) -> DataFrame:
-        return self.periods.read().drop("day")
+        return self.periods.current().drop("day")
 
 
 class AttemptSessions(AttemptJob):
@@ -162,13 +164,12 @@ class AttemptSessions(AttemptJob):
             "customer_id string, session_start timestamp_ntz, last_attempt timestamp_ntz,"
             " attempts bigint, largest_amount decimal(15,2), day date",
             "day",
+            "customer_id",
+            "session_start",
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         arrived, days = self.attempts.admit(batch, batch_id)
-        customers = arrived.groupBy("customer_id").agg(
-            F.min(TIME).alias("earliest"), F.max(TIME).alias("latest")
-        )
         singles = arrived.selectExpr(
             "customer_id",
             f"{TIME} AS session_start",
@@ -179,35 +180,25 @@ class AttemptSessions(AttemptJob):
 
         def revised(stored: DataFrame) -> DataFrame:
             merged = merge_sessions(
-                stored.drop("day").join(customers, "customer_id", "left_semi").unionByName(singles),
+                stored.drop("day").unionByName(singles),
                 key="customer_id",
                 start="session_start",
                 end="last_attempt",
                 gap_minutes=SESSION_GAP_MINUTES,
                 combine={"attempts": F.sum, "largest_amount": F.max},
             )
-            untouched = stored.join(customers, "customer_id", "left_anti")
-            return untouched.unionByName(merged.withColumn("day", F.to_date("last_attempt")))
+            return merged.withColumn("day", F.to_date("last_attempt"))
 
-        self.sessions.recover()
-        days |= self._days_within_reach(customers, days)
-        self.sessions.update(days, revised, change_id=f"batch-{batch_id}")
+        customers = arrived.select("customer_id").distinct()
+        self.sessions.revise(batch_id, self._days_within_reach(days), customers, revised)
 
     def result(self) -> DataFrame:
-        return self.sessions.read().drop("day")
+        return self.sessions.current().drop("day")
 
-    def _days_within_reach(self, customers: DataFrame, days: set[str]) -> set[str]:
-        """The other days with a session that a new attempt may join; a long one ends much later."""
+    def _days_within_reach(self, days: set[str]) -> set[str]:
+        """The days with a session that a new attempt may join; a long one ends much later."""
         if not days:
-            return set()
-        stored = self.sessions.partitions()
+            return days
+        stored = self.sessions.periods()
         eve = max((day for day in stored if day < min(days)), default=min(days))
-        candidates = {day for day in stored - days if day >= eve}
-        gap = timedelta(minutes=SESSION_GAP_MINUTES)
-        reachable = (
-            self.sessions.read(candidates)
-            .join(customers, "customer_id")
-            .where(F.col("session_start") <= F.col("latest") + gap)
-            .where(F.col("last_attempt") >= F.col("earliest") - gap)
-        )
-        return partitions_of(reachable, "day")
+        return days | {day for day in stored if day >= eve}

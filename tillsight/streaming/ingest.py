@@ -1,6 +1,5 @@
 """Exactly-once ingestion of payment events."""
 
-import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -11,9 +10,8 @@ from tillsight.operators.joins import with_match_flags
 from tillsight.operators.reshape import stack_labelled
 from tillsight.quality.rules import Rules, any_null, first_broken
 from tillsight.session import run_concurrently
-from tillsight.sources.partitioned import partitions_of
 from tillsight.sources.scratch import materialize
-from tillsight.streaming.job import StreamJob
+from tillsight.streaming.job import StreamJob, first_arrivals
 
 INGEST_RULES: Rules = {
     "missing_value": any_null(PAYMENT_EVENTS.columns),
@@ -28,8 +26,8 @@ DESTINATIONS = {"accepted": "reject_reason IS NULL", "quarantine": "reject_reaso
 class PaymentIngest(StreamJob):
     """Appends each event once, to the table ``accepted`` or to ``quarantine``.
 
-    A batch adds only the events that neither table holds yet, in folders of its own. A replay
-    thus completes a half-written batch, even if the dimensions have changed in between.
+    A batch adds only the events that neither table holds yet. A replay thus completes a
+    half-written batch, even if the dimensions have changed in between.
     ``merchants`` and ``customers`` are called for every batch, so that new ones become known.
     """
 
@@ -42,26 +40,23 @@ class PaymentIngest(StreamJob):
     ):
         super().__init__(events.withColumn("received_date", F.to_date("received_at")), target)
         self.merchants, self.customers = merchants, customers
-        schema = self.stream.selectExpr("*", "'' AS reject_reason", "'' AS load_id").schema
-        self.tables = {name: self.table(name, schema, "received_date") for name in DESTINATIONS}
+        schema = self.stream.selectExpr("*", "string(NULL) AS reject_reason").schema
+        for name in DESTINATIONS:
+            self.table(name, schema, "received_date", "event_id")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        days = partitions_of(batch, "received_date")
-        events = batch.dropDuplicates(["event_id"])
-        for table in self.tables.values():
-            events = events.join(table.read(days), "event_id", "left_anti")
+        events, days = first_arrivals(batch, list(self.tables.values()))
         parents = {"merchant_id": self.merchants(), "customer_id": self.customers()}
         events = with_match_flags(events, parents, spread_by="event_id")
         judged = materialize(events.withColumn("reject_reason", first_broken(INGEST_RULES)), "new")
-        judged = judged.withColumn("load_id", F.lit(f"{batch_id}-{uuid.uuid4().hex}"))
 
         def append(name: str) -> None:
-            self.tables[name].write_partitions(judged.where(DESTINATIONS[name]), "load_id")
+            self.tables[name].append(batch_id, days, judged.where(DESTINATIONS[name]))
 
         run_concurrently(self.spark, append, DESTINATIONS)
 
     def result(self) -> DataFrame:
-        stored = {name: table.read() for name, table in self.tables.items()}
+        stored = {name: table.current() for name, table in self.tables.items()}
         return stack_labelled(stored, "destination").select(
             *PAYMENT_EVENTS.columns, "destination", "reject_reason"
         )

@@ -2,11 +2,12 @@
 
 Events come days late and are redelivered at any time, and none may be lost or counted twice. A
 watermark would drop the late ones, and a state store without a watermark would grow for ever.
-These jobs therefore keep their memory in tables partitioned by day. A micro-batch opens only the
-days that it touches, so its cost does not rise with the length of the history.
+These jobs therefore keep their memory in tables partitioned by day. A micro-batch looks only at
+the days that it touches, and writes only the rows that it adds or changes.
 """
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -17,36 +18,48 @@ from pyspark.sql.types import StructType
 
 from tillsight.errors import StorageError
 from tillsight.sources import files
-from tillsight.sources.partitioned import PartitionedTable, partitions_of
-from tillsight.sources.scratch import scratch_scope
+from tillsight.sources.scratch import materialize, scratch_scope
+from tillsight.sources.views import save_views
+from tillsight.streaming.changelog import ChangeLog, folder_name
 
 
 class Arrivals(NamedTuple):
-    """The rows of a micro-batch that were never seen before, and the partitions they lie in."""
+    """The rows of a micro-batch that were never seen before, and the periods they lie in."""
 
     rows: DataFrame
-    partitions: set[str]
+    periods: set[str]
 
 
-@dataclass(frozen=True)
-class Journal:
-    """Every distinct row of a stream, filed under its period and the batch that first brought it.
+def first_arrivals(batch: DataFrame, tables: Sequence[ChangeLog]) -> Arrivals:
+    """A batch's distinct rows that none of the tables holds; these share their key and period.
 
     A redelivery is an exact copy and so falls into the period of its original, which is the only
-    place where it has to be looked for.
+    place where it has to be looked for. There, only the batch's range of keys is read.
     """
+    (key,), period = tables[0].key, tables[0].period
+    periods, *bounds = batch.agg(F.collect_set(folder_name(period)), F.min(key), F.max(key)).first()
+    unseen = batch.distinct()
+    for table in tables:
+        stored = table.versions(periods).select(key).where(F.col(key).between(*bounds))
+        # While the batch is small, the semi join keeps the stored keys from being shuffled.
+        unseen = unseen.join(stored.join(batch.select(key), key, "left_semi"), key, "left_anti")
+    return Arrivals(unseen, set(periods))
+
+
+@dataclass(frozen=True)
+class Journal:
+    """Every distinct row of a stream, filed under its period with the batch that brought it."""
 
-    table: PartitionedTable
-    key: str
+    table: ChangeLog
 
     def admit(self, batch: DataFrame, batch_id: int) -> Arrivals:
         """Record a micro-batch's new rows. A replay of the batch gives the same answer."""
-        periods = partitions_of(batch, self.table.column)
-        seen = self.table.read(periods).where(F.col("batch_id") < batch_id)
-        unseen = batch.dropDuplicates([self.key]).join(seen, self.key, "left_anti")
-        self.table.write_partitions(unseen.withColumn("batch_id", F.lit(batch_id)), "batch_id")
-        admitted = self.table.read(periods).where(F.col("batch_id") == batch_id)
-        return Arrivals(admitted.drop("batch_id"), periods)
+        unseen, periods = first_arrivals(batch, [self.table])
+        self.table.append(batch_id, periods, unseen)
+        admitted = self.table.versions(periods).where(F.col("batch_id") == batch_id)
+        rows = admitted.select(*batch.columns).distinct()
+        # Stored apart, lest Spark take a few new rows to be as many as their days hold.
+        return Arrivals(materialize(rows, "arrivals") if batch_id else rows, periods)
 
 
 class StreamJob(ABC):
@@ -60,6 +73,7 @@ class StreamJob(ABC):
         self.spark: SparkSession = stream.sparkSession
         self.stream = stream
         self.target = target
+        self.tables: dict[str, ChangeLog] = {}
         self.checkpoint = f"{target}/checkpoint-{type(self).__name__}"
 
     @abstractmethod
@@ -75,7 +89,7 @@ class StreamJob(ABC):
         self._claim_target()
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
-            self.stream.writeStream.foreachBatch(scratch_scope()(self.process))
+            self.stream.writeStream.foreachBatch(self._run_batch)
             .option("checkpointLocation", self.checkpoint)
             .trigger(**trigger)
             .start()
@@ -86,15 +100,22 @@ class StreamJob(ABC):
         self.start(interval).awaitTermination()
         return self.result()
 
-    def table(self, name: str, schema: StructType | str, period: str) -> PartitionedTable:
+    def table(self, name: str, schema: StructType | str, period: str, *key: str) -> ChangeLog:
         """A table of this job, partitioned by the day or month in the column ``period``."""
         schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        return PartitionedTable(self.spark, f"{self.target}/{name}", schema, period)
+        self.tables[name] = ChangeLog(self.spark, f"{self.target}/{name}", schema, key, period)
+        return self.tables[name]
 
     def journal(self, name: str, rows: DataFrame, key: str, period: str) -> Journal:
         """A journal for rows shaped like ``rows``."""
-        schema = rows.withColumn("batch_id", F.lit(0).cast("bigint")).schema
-        return Journal(self.table(name, schema, period), key)
+        return Journal(self.table(name, rows.schema, period, key))
+
+    @scratch_scope()
+    def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
+        self.process(batch, batch_id)
+        if batch_id == 0:
+            views = [sql for name, table in self.tables.items() for sql in table.view_sql(name)]
+            save_views(self.spark, self.target, views)
 
     def _claim_target(self) -> None:
         """Batch numbers mean nothing without their checkpoint, so tables without it are refused."""

@@ -1,24 +1,48 @@
 """Matching the stream of disputes with the stream of payments, whichever side comes first."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.functions.periods import month_label
 from tillsight.model import DISPUTE_OPENING_DAYS
-from tillsight.sources.partitioned import partitions_of
+from tillsight.operators.joins import join_lookups, join_many
 from tillsight.sources.scratch import materialize
+from tillsight.streaming.changelog import periods_of
 from tillsight.streaming.job import StreamJob
 from tillsight.streaming.monitors import created_payments
 
 
-def _pairs(disputes: DataFrame, payments: DataFrame) -> DataFrame:
-    delay = F.datediff("dispute_date", "payment_date")
-    return (
-        disputes.drop("batch_id")
-        .join(payments.drop("batch_id"), "payment_id")
-        .where(delay.between(*DISPUTE_OPENING_DAYS))
-        .withColumn("days_to_dispute", delay)
+def matching_pairs(disputes: DataFrame, payments: DataFrame) -> DataFrame:
+    """Each dispute event with the events of its payment that lie an opening delay before it.
+
+    The calendar is cut into stretches as long as the greatest delay, and a dispute meets only the
+    payments of the one or two stretches that its delays reach.
+    """
+    shortest, longest = DISPUTE_OPENING_DAYS
+
+    def stretch(day: str, earlier: int = 0) -> Column:
+        return F.floor((F.unix_date(day) - earlier) / longest)
+
+    reached = F.sequence(stretch("dispute_date", longest), stretch("dispute_date", shortest))
+    pairs = join_many(
+        disputes.withColumn("stretch", F.explode(reached)),
+        payments.withColumn("stretch", stretch("payment_date")),
+        keys=["payment_id", "stretch"],
+        spread_by=("dispute_event_id", "payment_event_id"),
     )
+    delay = F.datediff("dispute_date", "payment_date")
+    in_time = pairs.where(delay.between(shortest, longest)).drop("stretch")
+    return in_time.withColumn("days_to_dispute", delay)
+
+
+def _concerning(journalled: DataFrame, arrived: DataFrame, event_id: str) -> DataFrame:
+    """The journal's events for the payments of those that have arrived, each once."""
+    ids = arrived.select("payment_id").distinct()
+    bounds = arrived.agg(F.min("payment_id"), F.max("payment_id")).first()
+    events = journalled.where(F.col("payment_id").between(*bounds))
+    events = events.drop("batch_id", "is_removed", "tier")
+    found = join_lookups(events, {"payment_id": ids}, "left_semi", spread_by=event_id)
+    return materialize(found.distinct(), "concerned-events")
 
 
 def _days_off(rows: DataFrame, day: str, direction: int) -> DataFrame:
@@ -62,6 +86,8 @@ class DisputeMatching(StreamJob):
             " payment_id string, dispute_outcome string, disputed_amount decimal(15,2),"
             " merchant_id string, amount decimal(15,2), days_to_dispute int, dispute_month string",
             "dispute_month",
+            "dispute_event_id",
+            "payment_event_id",
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -72,26 +98,21 @@ class DisputeMatching(StreamJob):
         new_payments, _ = self.payments.admit(
             batch.where(~is_dispute).select(*self.payment_columns), batch_id
         )
-        payment_days = partitions_of(_days_off(new_disputes, "dispute_date", -1), "day")
-        later_months = partitions_of(_days_off(new_payments, "payment_date", 1), month_label("day"))
-        waiting = self.disputes.table.read(later_months).where(F.col("batch_id") < batch_id)
-        pairs = _pairs(new_disputes, self.payments.table.read(payment_days))
-        pairs = materialize(pairs.unionByName(_pairs(waiting, new_payments)), "matches")
-
-        def revised(stored: DataFrame) -> DataFrame:
-            matched = F.col("payment_event_id").isNotNull()
-            unmatched = (
-                stored.where(~matched)
-                .unionByName(new_disputes, allowMissingColumns=True)
-                .join(pairs.select("dispute_event_id").distinct(), "dispute_event_id", "left_anti")
-            )
-            return (
-                stored.where(matched)
-                .unionByName(pairs, allowMissingColumns=True)
-                .unionByName(unmatched, allowMissingColumns=True)
-            )
-
-        self.matches.update(months | later_months, revised, change_id=f"batch-{batch_id}")
+        payment_days = periods_of(_days_off(new_disputes, "dispute_date", -1), "day")
+        later_months = periods_of(_days_off(new_payments, "payment_date", 1), month_label("day"))
+        paid = self.payments.table.versions(payment_days)
+        waiting = self.disputes.table.versions(later_months).where(F.col("batch_id") < batch_id)
+        pairs = matching_pairs(new_disputes, _concerning(paid, new_disputes, "payment_event_id"))
+        late = matching_pairs(_concerning(waiting, new_payments, "dispute_event_id"), new_payments)
+        pairs = materialize(pairs.unionByName(late), "matches")
+
+        # The rows that showed these disputes as unmatched give way to their pairs.
+        matched = pairs.select("dispute_event_id").distinct()
+        placeholders = matched.withColumn("payment_event_id", F.lit(None).cast("bigint"))
+        unmatched = new_disputes.join(matched, "dispute_event_id", "left_anti")
+        rows = pairs.unionByName(unmatched, allowMissingColumns=True)
+        months |= periods_of(pairs, "dispute_month")
+        self.matches.revise(batch_id, months, placeholders, lambda stored: rows)
 
     def result(self) -> DataFrame:
-        return self.matches.read().drop("dispute_month")
+        return self.matches.current().drop("dispute_month")

@@ -1,6 +1,6 @@
 """Running totals over payment events. A batch sums its new events and adds them to the table."""
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from tillsight.plans.metrics import EnrichedMetrics, StoredMetrics
 from tillsight.quality.payments import ROW_RULES
 from tillsight.quality.rules import count_violations
 from tillsight.reports.merchants import MerchantThresholds
-from tillsight.streaming.job import StreamJob
+from tillsight.streaming.job import Arrivals, StreamJob
 
 COUNTS = ("total_attempts", "approved_payments", "fraud_payments")
 RATES = ("approval_rate_pct", "fraud_rate_pct")
@@ -41,10 +41,10 @@ class RunningMetrics(StreamJob):
         self.by, self.sums = ["transaction_date", *by], sums
         self.events = self.journal("journal", stream, "event_id", "transaction_date")
         schema = EnrichedMetrics(stream).report(self.by, [*sums, *RATES]).schema
-        self.totals = self.table(name, schema, "transaction_date")
+        self.totals = self.table(name, schema, "transaction_date", *by)
 
-    def add(self, batch: DataFrame, batch_id: int) -> set[str]:
-        """Add a micro-batch to the totals, once, and return the days that it touches."""
+    def add(self, batch: DataFrame, batch_id: int) -> Arrivals:
+        """Add a micro-batch to the totals, once, and return the groups and days it touches."""
         arrivals = self.events.admit(batch, batch_id)
         increase = EnrichedMetrics(arrivals.rows).sums(self.by, self.sums)
 
@@ -52,8 +52,9 @@ class RunningMetrics(StreamJob):
             both = stored.drop(*RATES).unionByName(increase)
             return StoredMetrics([both]).report(self.by, [*self.sums, *RATES])
 
-        self.totals.update(arrivals.partitions, increased, change_id=f"batch-{batch_id}")
-        return arrivals.partitions
+        groups = arrivals.rows.select(*self.by).distinct()
+        self.totals.revise(batch_id, arrivals.periods, groups, increased)
+        return Arrivals(groups, arrivals.periods)
 
 
 class HourlyMetrics(RunningMetrics):
@@ -74,14 +75,14 @@ class HourlyMetrics(RunningMetrics):
         self.add(batch, batch_id)
 
     def result(self) -> DataFrame:
-        return self.totals.read().drop("transaction_date")
+        return self.totals.current().drop("transaction_date")
 
 
 class MerchantAlerts(RunningMetrics):
     """One alert per merchant and day while its fraud is high or its approval low.
 
-    The alerts of a day are derived anew whenever its totals change, so later events can also
-    withdraw one. ``merchants`` is called for every batch, so that new ones become known.
+    An alert is derived anew whenever the totals behind it change, so later events can also
+    withdraw it. ``merchants`` is called for every batch, so that new ones become known.
     """
 
     def __init__(
@@ -94,24 +95,25 @@ class MerchantAlerts(RunningMetrics):
     ):
         super().__init__(created_payments(events), target, "merchant_days", ["merchant_id"], COUNTS)
         self.merchants, self.thresholds, self.min_attempts = merchants, thresholds, min_attempts
-        self.alerts = self.table("alerts", self._alerts_of(days=()).schema, "transaction_date")
+        schema = self._alerts_of(self.totals.current(periods=())).schema
+        self.alerts = self.table("alerts", schema, "transaction_date", "merchant_id")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        days = self.add(batch, batch_id)
-        self.alerts.overwrite(days, self._alerts_of(days))
+        groups, days = self.add(batch, batch_id)
+        alerts = self._alerts_of(self.totals.current(days, groups))
+        self.alerts.revise(batch_id, days, groups, lambda stored: alerts)
 
     def result(self) -> DataFrame:
-        return self.alerts.read()
+        return self.alerts.current()
 
-    def _alerts_of(self, days: Collection[str]) -> DataFrame:
+    def _alerts_of(self, totals: DataFrame) -> DataFrame:
         reasons = {
             "High Risk": F.col("fraud_rate_pct") >= self.thresholds.high_fraud_rate_pct,
             "Low Approval": F.col("approval_rate_pct") < self.thresholds.low_approval_rate_pct,
         }
         figures = [*COUNTS, *RATES]
         return (
-            self.totals.read(days)
-            .withColumn("alert_reason", first_true(reasons))
+            totals.withColumn("alert_reason", first_true(reasons))
             .where(f"alert_reason IS NOT NULL AND total_attempts >= {self.min_attempts:d}")
             .join(self.merchants(), "merchant_id")
             .select("merchant_id", "transaction_date", "merchant_name", *figures, "alert_reason")
@@ -134,6 +136,7 @@ class QualityCounts(StreamJob):
             "quality_counts",
             "received_date date, rule_name string, checked_events bigint, violations bigint",
             "received_date",
+            "rule_name",
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -148,7 +151,8 @@ class QualityCounts(StreamJob):
                 .agg(*[F.sum(name).alias(name) for name in ("checked_events", "violations")])
             )
 
-        self.counts.update(arrivals.partitions, increased, change_id=f"batch-{batch_id}")
+        days = arrivals.rows.select("received_date").distinct()
+        self.counts.revise(batch_id, arrivals.periods, days, increased)
 
     def result(self) -> DataFrame:
-        return self.counts.read()
+        return self.counts.current()

@@ -4,11 +4,13 @@ Each works through the files that have arrived and returns its table. Called aga
 ``target``, it goes on from there. With an ``interval`` such as ``"1 minute"`` it keeps running.
 """
 
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillsight.model import ATTEMPTS, CUSTOMERS, DISPUTE_EVENTS, MERCHANTS, PAYMENT_EVENTS
+from tillsight.reports.merchants import MerchantThresholds
 from tillsight.sources.scratch import new_folder
 from tillsight.sources.tables import read_table, stream_table
 from tillsight.streaming.attempts import AttemptSessions, CustomerVelocity, SlidingVelocity
@@ -46,13 +48,18 @@ def stream_quality_counts(
 
 
 def stream_merchant_alerts(
-    spark: SparkSession, data_dir: str, target: str | None = None, interval: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    interval: str | None = None,
+    thresholds: Mapping[str, float] | None = None,
 ) -> DataFrame:
     """Keep a list of the merchants that are having a day of high fraud or low approval."""
     return MerchantAlerts(
         stream_table(spark, data_dir, PAYMENT_EVENTS),
         partial(read_table, spark, data_dir, MERCHANTS),
         target or new_folder(spark, "alerts"),
+        MerchantThresholds(**(thresholds or {})),
     ).run(interval)
 
 
