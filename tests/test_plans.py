@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tillsight.catalog import QUERIES
@@ -95,3 +96,34 @@ def test_one_burst_is_cut_into_even_blocks(spark, skewed_dir, spread_out, name):
     blocks = spark.read.parquet(*QUERIES[name](spark, skewed_dir).inputFiles())
     sizes = [size for _, size in blocks.groupBy("_block").count().collect()]
     assert len(sizes) == 8 and max(sizes) < 0.2 * sum(sizes)
+
+
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The optimised plan of everything that is written as Parquet."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording(writer, *arguments, **options):
+        plans.append(writer._df._jdf.queryExecution().optimizedPlan().toString())
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return plans
+
+
+def test_payments_are_summed_straight_into_the_grains(spark, sample_dir, written_plans):
+    QUERIES["business_report_run"](spark, sample_dir, reports=["overall_performance"])
+    above, _, below = written_plans[0].partition("Expand")
+    assert above.count("Aggregate [") == 1 and "Relation" in below and "Aggregate [" not in below
+
+
+@pytest.mark.parametrize(
+    ("name", "work", "times"),
+    [
+        ("risk_scoring_run", r"Aggregate \[payment_id", 1),
+        ("warehouse_full_refresh", r"split\(line_text", 4),
+    ],
+)
+def test_each_input_is_prepared_only_once(spark, sample_dir, written_plans, name, work, times):
+    QUERIES[name](spark, sample_dir)
+    assert len(re.findall(work, "".join(written_plans))) == times

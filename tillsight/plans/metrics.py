@@ -22,7 +22,7 @@ from tillsight.operators.joins import fits_broadcast, join_lookups
 from tillsight.plans.enrichment import merchant_details, read_enriched, with_losses, with_outcome
 from tillsight.sources import files
 from tillsight.sources.scratch import materialize
-from tillsight.sources.tables import Warehouse, read_warehouse, table_path
+from tillsight.sources.tables import Warehouse, has_table, read_warehouse
 
 ENRICHED_TABLE = "payment_enriched.parquet"
 
@@ -114,6 +114,7 @@ DERIVED = {
 # The month is a date while it is grouped, and gets its label afterwards.
 DIMENSIONS = {
     "transaction_month": "trunc(to_date(transaction_timestamp), 'month')",
+    "transaction_date": "to_date(transaction_timestamp)",
     "new_device": "is_new_device = 1",
     "new_customer": "is_new_customer = 1",
     "cross_border": "is_cross_border = 1",
@@ -175,19 +176,6 @@ class Metrics(ABC):
         """The columns ``by``, then the named sums and derived metrics."""
         return self.sums(by, _sums_behind(names)).select(*by, *map(metric, names))
 
-    def snapshot(self, grains: Sequence[Sequence[str]], names: Sequence[str]) -> "StoredMetrics":
-        """Store what ``names`` need at several grains in one pass, for reports that must agree."""
-        by, sums = list(dict.fromkeys(chain(*grains))), _sums_behind(names)
-        left_out = F.array(*map(F.grouping, by)).alias("left_out")
-        subtotals = self.sums(by, sums).groupingSets(grains, *by)
-        stored = materialize(subtotals.agg(left_out, *map(rolled_up, sums)), "metric-snapshot")
-
-        def part(grain: Sequence[str]) -> DataFrame:
-            wanted = F.lit([int(name not in grain) for name in by])
-            return stored.where(F.col("left_out") == wanted).select(*grain, *sums)
-
-        return StoredMetrics([part(grain) for grain in grains])
-
 
 @dataclass(frozen=True)
 class WarehouseMetrics(Metrics):
@@ -196,13 +184,7 @@ class WarehouseMetrics(Metrics):
     warehouse: Warehouse
 
     def sums(self, by: Sequence[str], names: Sequence[str]) -> DataFrame:
-        # Deriving flags before the joins lets their shuffles carry numbers instead of text.
-        payments = _with_dimensions(with_outcome(self.warehouse.payments), by)
-        customers = _narrowed(self.warehouse.customers, "customer_id", by)
-        payments = join_lookups(payments, {"customer_id": customers}, "inner")
-        if any(SUMS[name].needs_disputes for name in names):
-            payments = with_losses(payments, self.warehouse.disputes)
-
+        payments = self._joined(by, names)
         merchants = _narrowed(merchant_details(self.warehouse.merchants), "merchant_id", by)
         if "merchant_id" not in by and fits_broadcast(merchants):
             totals = payments.join(merchants, "merchant_id").groupBy(*by).agg(*map(_summed, names))
@@ -215,6 +197,45 @@ class WarehouseMetrics(Metrics):
                 totals = totals.groupBy(*by).agg(*map(rolled_up, names))
         return totals.select(*map(_labelled, by), *names)
 
+    def snapshot(self, grains: Sequence[Sequence[str]], names: Sequence[str]) -> "StoredMetrics":
+        """Store what ``names`` need at several grains in one pass, for reports that must agree.
+
+        Each payment is summed straight into every grain. Grains with details of the merchant are
+        summed by its id, and get the details afterwards.
+        """
+        sums = _sums_behind(names)
+        details = merchant_details(self.warehouse.merchants)
+        merchants = _narrowed(details, "merchant_id", list(chain(*grains)))
+
+        def keys_of(grain: Sequence[str]) -> tuple[str, ...]:
+            return tuple(sorted({"merchant_id" if c in merchants.columns else c for c in grain}))
+
+        sets = list(dict.fromkeys(map(keys_of, grains)))
+        by = list(dict.fromkeys(chain(*sets)))
+        left_out = F.array(*map(F.grouping, by)).alias("left_out")
+        payments = self._joined(by, sums, merchant_id=merchants.select("merchant_id"))
+        totals = payments.groupingSets(sets, *by).agg(left_out, *map(_summed, sums))
+        totals = totals.select(*map(_labelled, by), "left_out", *sums)
+        if "merchant_id" in by:
+            totals = totals.join(merchants, "merchant_id", "left")
+        stored = materialize(totals, "metric-snapshot")
+
+        def part(grain: Sequence[str]) -> DataFrame:
+            wanted = F.lit([int(name not in keys_of(grain)) for name in by])
+            return stored.where(F.col("left_out") == wanted).select(*grain, *sums)
+
+        return StoredMetrics([part(grain) for grain in grains])
+
+    def _joined(self, by: Sequence[str], names: Sequence[str], **lookups: DataFrame) -> DataFrame:
+        """The payments of known customers, with what the named sums need."""
+        # Deriving flags before the joins lets their shuffles carry numbers instead of text.
+        payments = _with_dimensions(with_outcome(self.warehouse.payments), by)
+        customers = _narrowed(self.warehouse.customers, "customer_id", by)
+        payments = join_lookups(payments, {"customer_id": customers, **lookups}, "inner")
+        if any(SUMS[name].needs_disputes for name in names):
+            payments = with_losses(payments, self.warehouse.disputes)
+        return payments
+
 
 @dataclass(frozen=True)
 class EnrichedMetrics(Metrics):
@@ -243,6 +264,6 @@ class StoredMetrics(Metrics):
 def read_metrics(spark: SparkSession, data_dir: str) -> Metrics:
     """The metrics of a folder that holds a warehouse, or in its place the stored reporting view."""
     enriched = f"{data_dir}/{ENRICHED_TABLE}"
-    if files.exists(spark, enriched) and not files.exists(spark, table_path(data_dir, PAYMENTS)):
+    if files.exists(spark, enriched) and not has_table(spark, data_dir, PAYMENTS):
         return EnrichedMetrics(read_enriched(spark, enriched))
     return WarehouseMetrics(read_warehouse(spark, data_dir))

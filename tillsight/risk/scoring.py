@@ -13,6 +13,7 @@ from tillsight.operators.ordering import with_row_number
 from tillsight.operators.trailing import with_trailing_count
 from tillsight.plans.enrichment import with_parties
 from tillsight.quality.rules import count_duplicates, count_violations, require_no_violations
+from tillsight.sources.scratch import materialize
 from tillsight.sources.sinks import write_table
 
 VELOCITY_SPAN = timedelta(hours=1)
@@ -52,6 +53,7 @@ SIGNAL_COLUMNS = (
     "october_flag",
     "risk_category_points",
 )
+_MERCHANT_FACTS = ("merchant_country", "risk_category", "max_amount", "is_high_risk")
 
 
 def with_velocity(attempts: DataFrame) -> DataFrame:
@@ -86,8 +88,10 @@ def with_signals(
         "october_flag": flag(F.month("transaction_timestamp") == 10),
         "risk_category_points": lookup("risk_category", RISK_CATEGORY_POINTS),
     }
-    placed = with_parties(attempts, merchants, customers, "left")
-    return join_lookups(placed, {"industry": limits}, "left").withColumns(signals)
+    limited = join_lookups(merchants, {"industry": limits}, "left", spread_by="merchant_id")
+    # Stored, so that its true size decides whether it is broadcast.
+    limited = materialize(limited.select("merchant_id", *_MERCHANT_FACTS), "merchant-limits")
+    return with_parties(attempts, limited, customers, "left").withColumns(signals)
 
 
 def risk_score() -> Column:
