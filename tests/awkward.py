@@ -224,9 +224,13 @@ def awkward_tables(seed: int = 1) -> dict[Table, list[dict]]:
     attempt_ids = [f"A{number}" for number in range(600)] + ["", "a1", "A😀", "Aｚ"]
     rates = {"GBP": "1", "EUR": "0.860371", "USD": "0.774391"}
     limits = {"Fashion": 0, "Travel": 1, "Gaming": 1, "Ticketing": 2, "Food Delivery": 0, "": 1}
+    # Parties without payments, in classes large enough to have a norm, which the last one misses.
+    spread = [*range(30), 400]
+    idle_merchants = [builders.merchant(f"MI{n}", reserve_rate=Decimal(n) / 1000) for n in spread]
+    idle_customers = [builders.customer(f"CI{n}", historical_orders=n) for n in spread]
     return {
-        model.MERCHANTS: [make.merchant(merchant_id) for merchant_id in MERCHANT_IDS],
-        model.CUSTOMERS: [make.customer(customer_id) for customer_id in CUSTOMER_IDS],
+        model.MERCHANTS: [*map(make.merchant, MERCHANT_IDS), *idle_merchants],
+        model.CUSTOMERS: [*map(make.customer, CUSTOMER_IDS), *idle_customers],
         model.PAYMENTS: payments,
         model.DISPUTES: [make.dispute(f"D{number}", paid) for number, paid in enumerate(disputed)],
         model.CURRENCY_RATES: [

@@ -12,7 +12,6 @@ from tillsight.model import (
     DISPUTE_CATEGORIES,
     DISPUTES,
     ENTITIES,
-    INDUSTRY_LIMITS,
     MERCHANT_CATEGORIES,
     MERCHANTS,
     PAYMENT_CATEGORIES,
@@ -91,15 +90,18 @@ def warehouse_constraint_report(spark: SparkSession, data_dir: str) -> DataFrame
     return warehouse.constraint_report(tables)
 
 
-def merchant_terms_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The merchants that were onboarded on terms that do not fit their size, risk or industry."""
-    merchants, limits = read_tables(spark, data_dir, MERCHANTS, INDUSTRY_LIMITS)
-    return classification.merchant_terms_audit(merchants, limits)
+def merchant_terms_audit(
+    spark: SparkSession, data_dir: str, bands: classification.Bands | None = None
+) -> DataFrame:
+    """The merchants whose volume or reserve lies far from those of their size or risk category."""
+    return classification.merchant_terms_audit(read_table(spark, data_dir, MERCHANTS), bands)
 
 
-def customer_segment_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The customers whose orders, account age or value contradict their segment or each other."""
-    return classification.customer_segment_audit(read_table(spark, data_dir, CUSTOMERS))
+def customer_segment_audit(
+    spark: SparkSession, data_dir: str, bands: classification.Bands | None = None
+) -> DataFrame:
+    """The customers whose orders or account age lie far from those of their segment."""
+    return classification.customer_segment_audit(read_table(spark, data_dir, CUSTOMERS), bands)
 
 
 def warehouse_category_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:

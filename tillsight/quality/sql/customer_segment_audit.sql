@@ -1,25 +1,10 @@
-WITH segments(customer_segment, fewest, most, earliest, latest) AS (
-    VALUES
-        ('New', 0, 2, DATE '2025-01-01', DATE '2025-12-31'),
-        ('Occasional', 1, 6, DATE '2022-01-01', DATE '2025-09-30'),
-        ('Returning', 5, 24, DATE '2019-01-01', DATE '2024-12-31'),
-        ('Loyal', 20, 100, DATE '2017-01-01', DATE '2023-12-31')
+WITH readings AS (
+    SELECT customer_id, 'historical_orders' AS measure, customer_segment AS class_name,
+        historical_orders::DOUBLE AS value, false AS by_factors
+    FROM dim_customers
+    UNION ALL
+    SELECT customer_id, 'account_age_days', customer_segment,
+        DATE '2025-12-31' - account_created_at, false
+    FROM dim_customers
 )
-SELECT
-    c.*,
-    list_filter([
-        if(historical_orders < fewest OR historical_orders > most, 'orders_for_segment', NULL),
-        if(account_created_at NOT BETWEEN earliest AND latest, 'opening_for_segment', NULL),
-        if(
-            if(historical_orders = 0, lifetime_value <> 0, lifetime_value = 0),
-            'value_for_orders',
-            NULL
-        ),
-        if(
-            DATE '2025-12-31' - account_created_at > email_age_days,
-            'email_younger_than_account',
-            NULL
-        )
-    ], lambda name: name IS NOT NULL) AS departures
-FROM dim_customers c LEFT JOIN segments USING (customer_segment)
-WHERE len(departures) > 0
+${class_misfits}

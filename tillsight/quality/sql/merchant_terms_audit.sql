@@ -1,21 +1,9 @@
-SELECT
-    m.*,
-    list_filter([
-        if(CASE merchant_size
-            WHEN 'Small' THEN expected_monthly_volume NOT BETWEEN 5000 AND 50000
-            WHEN 'Medium' THEN expected_monthly_volume NOT BETWEEN 50000 AND 500000
-            WHEN 'Enterprise' THEN expected_monthly_volume NOT BETWEEN 500000 AND 5000000
-        END, 'volume_for_size', NULL),
-        if(CASE risk_category
-            WHEN 'Low' THEN reserve_rate NOT BETWEEN 0.01 AND 0.03
-            WHEN 'Medium' THEN reserve_rate NOT BETWEEN 0.03 AND 0.07
-            WHEN 'High' THEN reserve_rate NOT BETWEEN 0.07 AND 0.15
-        END, 'reserve_for_risk', NULL),
-        if(is_high_risk = 1 AND risk_category = 'Low', 'risk_for_industry', NULL),
-        if(platform_type <> CASE industry
-            WHEN 'Marketplace' THEN 'Marketplace'
-            WHEN 'Subscription Software' THEN 'Subscription'
-        END, 'platform_for_industry', NULL)
-    ], lambda name: name IS NOT NULL) AS departures
-FROM dim_merchants m LEFT JOIN industry_limits USING (industry)
-WHERE len(departures) > 0
+WITH readings AS (
+    SELECT merchant_id, 'expected_monthly_volume' AS measure, merchant_size AS class_name,
+        expected_monthly_volume::DOUBLE AS value, true AS by_factors
+    FROM dim_merchants
+    UNION ALL
+    SELECT merchant_id, 'reserve_rate', risk_category, reserve_rate::DOUBLE, false
+    FROM dim_merchants
+)
+${class_misfits}
