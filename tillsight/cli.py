@@ -2,15 +2,17 @@
 
 import argparse
 import inspect
+import json
 import sys
 from collections.abc import Sequence
 from datetime import date
 
 from pyspark.errors import AnalysisException
 
-from tillsight.catalog import QUERIES
+from tillsight.catalog import QUERIES, Queries
 from tillsight.errors import StorageError, TillsightError
 from tillsight.reports.publishing import BUSINESS_REPORTS
+from tillsight.risk.expectations import Incident
 from tillsight.session import build_session
 from tillsight.sources import files
 from tillsight.sources.sinks import write_csv, write_table
@@ -32,15 +34,24 @@ OPTIONS = {
     "top": {"type": int, "help": "how many merchants to list"},
     "spike_ratio": {"type": float, "help": "the multiple of a typical month that is a spike"},
     "cutoff": {"type": date.fromisoformat, "help": "the first day that is not trained on"},
+    "split": {"type": date.fromisoformat, "help": "the first day of the later period"},
+    "min_before": {"type": int, "help": "the fewest attempts in the earlier period"},
+    "min_after": {"type": int, "help": "the fewest attempts in the later period"},
+    "incident_z": {"type": float, "help": "the fall, in standard errors, that is an incident"},
+    "incident": {"type": Incident.parse, "help": "known trouble, as MERCHANT_ID:YYYY-MM-DD"},
+    "threshold": {"type": int, "help": "flag from this score on, whatever was decided"},
+    "thresholds": {"type": json.loads, "help": 'limits to change, as JSON: {"NAME": VALUE}'},
+    "bands": {"type": json.loads, "help": 'as JSON: {"MEASURE": {"CLASS": [LOW, HIGH]}}'},
+    "plan": {"type": json.loads, "help": 'as JSON: {"PAYMENT KIND": {"REASON": SHARE}}'},
 }
 WRITERS = {"parquet": write_table, "csv": write_csv}
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(queries: Queries) -> argparse.ArgumentParser:
     """One subcommand per query, with an option for each of its optional parameters."""
     parser = argparse.ArgumentParser(prog="tillsight", description="Payment analytics on Spark.")
     commands = parser.add_subparsers(dest="query", required=True, metavar="NAME")
-    for name, query in QUERIES.items():
+    for name, query in queries.items():
         purpose = inspect.getdoc(query)
         command = commands.add_parser(name, help=purpose, description=purpose)
         command.add_argument("folder", help="the folder with the input tables or delivered files")
@@ -52,10 +63,10 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(arguments: Sequence[str] | None = None, queries: Queries = QUERIES) -> int:
     """Run one command. Returns 1 if an input is missing, or data or a folder is refused."""
-    options = vars(build_parser().parse_args(arguments))
-    query, folder = QUERIES[options.pop("query")], options.pop("folder")
+    options = vars(build_parser(queries).parse_args(arguments))
+    query, folder = queries[options.pop("query")], options.pop("folder")
     output, write = options.pop("output"), WRITERS[options.pop("format")]
     try:
         spark = build_session()

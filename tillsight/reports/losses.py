@@ -1,5 +1,6 @@
 """Where and when fraud and disputes cost money."""
 
+from collections.abc import Mapping
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,27 +15,8 @@ from tillsight.plans.metrics import Metrics, WarehouseMetrics, rolled_up
 from tillsight.sources.scratch import materialize
 from tillsight.sources.tables import Warehouse
 
-# The planned share of each dispute reason, by the kind of payment that is disputed.
-PLANNED_REASONS = {
-    "Fraud": {"Fraudulent": 0.90, "Product Not Received": 0.10},
-    "Subscription": {
-        "Subscription Cancelled": 0.60,
-        "Product Unacceptable": 0.25,
-        "Processing Error": 0.15,
-    },
-    "Travel and Ticketing": {
-        "Product Not Received": 0.55,
-        "Product Unacceptable": 0.25,
-        "Processing Error": 0.20,
-    },
-    "Other": {
-        "Product Not Received": 0.20,
-        "Product Unacceptable": 0.20,
-        "Duplicate Payment": 0.20,
-        "Subscription Cancelled": 0.20,
-        "Processing Error": 0.20,
-    },
-}
+# The share of each dispute reason, by the kind of payment that is disputed.
+ReasonPlan = Mapping[str, Mapping[str, float]]
 
 
 def fraud_by_industry(metrics: Metrics) -> DataFrame:
@@ -189,8 +171,13 @@ def dispute_timing(disputes: DataFrame, payments: DataFrame) -> DataFrame:
     )
 
 
-def dispute_reason_mix(disputes: DataFrame, payments: DataFrame, merchants: DataFrame) -> DataFrame:
-    """The reasons given for disputes of known payments, against the plan for their kind."""
+def dispute_reason_mix(
+    disputes: DataFrame, payments: DataFrame, merchants: DataFrame, plan: ReasonPlan | None = None
+) -> DataFrame:
+    """The reasons given for disputes of each kind of known payment, against the expected shares.
+
+    These are the ``plan``'s, or without one the shares of the reasons among all kinds together.
+    """
     kinds = {
         "Fraud": is_fraud(),
         "Subscription": F.col("industry") == "Subscription Software",
@@ -204,14 +191,16 @@ def dispute_reason_mix(disputes: DataFrame, payments: DataFrame, merchants: Data
         .groupBy(first_true(kinds, otherwise="Other").alias("payment_kind"), "dispute_reason")
         .agg(F.sum("count").alias("disputes"))
     )
-    planned = fixed_rows(
-        disputes.sparkSession,
-        ["payment_kind", "dispute_reason", "planned_share"],
-        [(kind, *share) for kind, shares in PLANNED_REASONS.items() for share in shares.items()],
-    )
+    if plan:
+        planned = fixed_rows(
+            disputes.sparkSession,
+            ["payment_kind", "dispute_reason", "expected_share"],
+            [(kind, why, float(share)) for kind in plan for why, share in plan[kind].items()],
+        )
+        compared = actual.join(planned, ["payment_kind", "dispute_reason"], "full").fillna(0)
+    else:
+        of_reason = F.sum("disputes").over(Window.partitionBy("dispute_reason"))
+        overall = fraction(of_reason, F.sum("disputes").over(Window.partitionBy()))
+        compared = actual.withColumn("expected_share", overall)
     of_kind = F.sum("disputes").over(Window.partitionBy("payment_kind"))
-    return (
-        actual.join(planned, ["payment_kind", "dispute_reason"], "full")
-        .fillna(0)
-        .withColumn("actual_share", fraction("disputes", of_kind))
-    )
+    return compared.withColumn("actual_share", fraction("disputes", of_kind))

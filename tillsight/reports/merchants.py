@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from tillsight.functions.flags import first_true, lookup
 from tillsight.functions.money import as_total
 from tillsight.functions.ratios import fraction, percent, point_change
+from tillsight.model import FEE_FIXED, FEE_RATE
 from tillsight.operators.ordering import with_row_number
+from tillsight.operators.salting import with_group_totals
 from tillsight.plans.enrichment import payment_enriched
 from tillsight.plans.metrics import Metrics, WarehouseMetrics
 from tillsight.reports.performance import CORE_METRICS
@@ -199,6 +201,36 @@ def reserve_exposure(metrics: Metrics) -> DataFrame:
     )
 
 
+def pricing_review(metrics: Metrics) -> DataFrame:
+    """The fee rate that would have covered each merchant's losses, and that of its industry peers.
+
+    Peers are the other merchants of the same industry and currency, taken together.
+    """
+    names = ["approved_payments", "approved_volume", "total_losses"]
+    figures = metrics.report(["merchant_id", "currency", "industry"], names)
+    figures = materialize(figures, "merchant-losses")
+    volume = F.col("approved_volume")
+    uncovered = F.col("total_losses") - F.col("approved_payments") * FEE_FIXED
+
+    def break_even(losses: Column, approved: Column) -> Column:
+        return F.when(approved > 0, fraction(losses, approved))
+
+    market = {
+        "market_size": (F.sum, F.lit(1)),
+        "market_uncovered": (F.sum, uncovered),
+        "market_volume": (F.sum, volume),
+    }
+    placed = figures.withColumn("market", F.struct("industry", "currency"))
+    of_peers = break_even(F.col("market_uncovered") - uncovered, F.col("market_volume") - volume)
+    return with_group_totals(placed, "market", "merchant_id", market).select(
+        *figures.columns,
+        (uncovered > volume * FEE_RATE).alias("underpriced"),
+        break_even(uncovered, volume).alias("break_even_fee_rate"),
+        (F.col("market_size") - 1).alias("peer_merchants"),
+        of_peers.alias("peer_break_even_fee_rate"),
+    )
+
+
 def volume_vs_expected(metrics: Metrics) -> DataFrame:
     """Each merchant's approved volume per month against what it announced at onboarding."""
     by = ["merchant_id", "currency", "transaction_month"]
@@ -229,12 +261,12 @@ def merchant_drilldown(
         worst = materialize(least_profitable_merchants(WarehouseMetrics(warehouse)), "worst")
         payments = warehouse.payments.join(worst, ["merchant_id", "currency"], "left_semi")
         merchants = warehouse.merchants.join(worst, "merchant_id", "left_semi")
+        chosen = replace(warehouse, payments=payments, merchants=merchants)
     else:
-        chosen = F.col("merchant_id").isin(list(merchant_ids))
-        payments, merchants = warehouse.payments.where(chosen), warehouse.merchants.where(chosen)
+        chosen = warehouse.of_merchants(merchant_ids)
 
     loss = F.col("modelled_fraud_loss") + F.col("modelled_nonfraud_dispute_loss")
-    return payment_enriched(replace(warehouse, payments=payments, merchants=merchants)).select(
+    return payment_enriched(chosen).select(
         "payment_id",
         "merchant_id",
         "merchant_name",

@@ -3,16 +3,18 @@
 Jobs write under ``target``, or without one into a new folder in the shared scratch space.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillsight.model import CURRENCY_RATES, DISPUTES, MERCHANTS, PAYMENTS
 from tillsight.plans import analysis, enrichment
 from tillsight.plans.calendar import date_dimension
-from tillsight.plans.metrics import read_metrics
+from tillsight.plans.metrics import WarehouseMetrics, read_metrics
 from tillsight.reports import (
     estimates,
+    incidents,
     losses,
     merchants,
     performance,
@@ -109,19 +111,45 @@ def merchant_profitability_ranking(spark: SparkSession, data_dir: str) -> DataFr
     return merchants.merchant_profitability_ranking(read_metrics(spark, data_dir))
 
 
-def unusual_merchant_changes(spark: SparkSession, data_dir: str, top: int = 20) -> DataFrame:
+def unusual_merchant_changes(
+    spark: SparkSession, data_dir: str, top: int = 20, min_before: int = 30, min_after: int = 10
+) -> DataFrame:
     """The merchants whose approval rate dropped furthest in the last quarter."""
-    return merchants.unusual_merchant_changes(read_metrics(spark, data_dir), top)
+    metrics = read_metrics(spark, data_dir)
+    return merchants.unusual_merchant_changes(metrics, top, min_before, min_after)
 
 
-def merchants_to_investigate(spark: SparkSession, data_dir: str) -> DataFrame:
+def merchant_incident_onset(
+    spark: SparkSession,
+    data_dir: str,
+    merchant_ids: Sequence[str] | None = None,
+    split: date | None = None,
+    min_before: int = 30,
+    min_after: int = 10,
+    incident_z: float = incidents.INCIDENT_Z,
+) -> DataFrame:
+    """The day from which each merchant's approvals fell, and whether authentication is to blame."""
+    warehouse = read_warehouse(spark, data_dir)
+    if merchant_ids is not None:
+        warehouse = warehouse.of_merchants(merchant_ids)
+    metrics = WarehouseMetrics(warehouse)
+    return incidents.incident_onsets(metrics, split, min_before, min_after, incident_z)
+
+
+def merchants_to_investigate(
+    spark: SparkSession, data_dir: str, thresholds: Mapping[str, float] | None = None
+) -> DataFrame:
     """The work list of merchants that lose money, attract fraud, get declined or shrink."""
-    return merchants.merchants_to_investigate(read_metrics(spark, data_dir))
+    limits = merchants.MerchantThresholds(**(thresholds or {}))
+    return merchants.merchants_to_investigate(read_metrics(spark, data_dir), limits)
 
 
-def merchant_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+def merchant_categories(
+    spark: SparkSession, data_dir: str, thresholds: Mapping[str, float] | None = None
+) -> DataFrame:
     """The category that tells account managers how to treat each merchant."""
-    return merchants.merchant_categories(read_metrics(spark, data_dir))
+    limits = merchants.MerchantThresholds(**(thresholds or {}))
+    return merchants.merchant_categories(read_metrics(spark, data_dir), limits)
 
 
 def merchant_drilldown(
@@ -131,9 +159,12 @@ def merchant_drilldown(
     return merchants.merchant_drilldown(read_warehouse(spark, data_dir), merchant_ids)
 
 
-def merchant_change_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def merchant_change_alerts(
+    spark: SparkSession, data_dir: str, thresholds: Mapping[str, float] | None = None
+) -> DataFrame:
     """Each merchant's changes since the month before, with sudden turns for the worse marked."""
-    return merchants.merchant_change_alerts(read_metrics(spark, data_dir))
+    limits = merchants.ChangeThresholds(**(thresholds or {}))
+    return merchants.merchant_change_alerts(read_metrics(spark, data_dir), limits)
 
 
 def reserve_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,6 +172,11 @@ def reserve_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     return merchants.reserve_exposure(read_metrics(spark, data_dir))
 
 
+def merchant_pricing_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fee at which each merchant would cover its losses, beside the tariff and its peers'."""
+    return merchants.pricing_review(read_metrics(spark, data_dir))
+
+
 def volume_vs_expected(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each merchant's months lie above or below its expected volume."""
     return merchants.volume_vs_expected(read_metrics(spark, data_dir))
@@ -226,9 +262,12 @@ def dispute_timing(spark: SparkSession, data_dir: str) -> DataFrame:
     return losses.dispute_timing(*read_tables(spark, data_dir, DISPUTES, PAYMENTS))
 
 
-def dispute_reason_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each kind of payment is disputed for the reasons that were planned for."""
-    return losses.dispute_reason_mix(*read_tables(spark, data_dir, DISPUTES, PAYMENTS, MERCHANTS))
+def dispute_reason_mix(
+    spark: SparkSession, data_dir: str, plan: losses.ReasonPlan | None = None
+) -> DataFrame:
+    """Whether each kind of payment is disputed for the usual reasons, or for the planned ones."""
+    tables = read_tables(spark, data_dir, DISPUTES, PAYMENTS, MERCHANTS)
+    return losses.dispute_reason_mix(*tables, plan)
 
 
 def headline_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -258,9 +297,14 @@ def segment_risk_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.segment_risk_summary(read_warehouse(spark, data_dir))
 
 
-def merchant_period_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each merchant's approval, failed authentication and fraud before and since October."""
-    return summaries.merchant_period_summary(read_table(spark, data_dir, PAYMENTS))
+def merchant_period_summary(
+    spark: SparkSession, data_dir: str, split: date | None = None
+) -> DataFrame:
+    """Each merchant's approval, failed authentication and fraud around October, or another day."""
+    payments = read_table(spark, data_dir, PAYMENTS)
+    if split:
+        return summaries.merchant_period_summary(payments, split, ("Before", "After"))
+    return summaries.merchant_period_summary(payments)
 
 
 def customer_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -294,7 +338,9 @@ def analytics_views_publish(
 ) -> DataFrame:
     """Offer the three reporting views to SQL and to dashboards, and total what was exported."""
     target = target or new_folder(spark, "views")
-    return publishing.publish_views(read_warehouse(spark, data_dir), target)
+    totals = publishing.publish_views(read_warehouse(spark, data_dir), target)
+    publishing.save_reporting_views(spark, data_dir, target)
+    return totals
 
 
 def exploratory_analysis_run(

@@ -1,19 +1,4 @@
-WITH planned(payment_kind, dispute_reason, share) AS (
-    VALUES
-        ('Fraud', 'Fraudulent', 0.90),
-        ('Fraud', 'Product Not Received', 0.10),
-        ('Subscription', 'Subscription Cancelled', 0.60),
-        ('Subscription', 'Product Unacceptable', 0.25),
-        ('Subscription', 'Processing Error', 0.15),
-        ('Travel and Ticketing', 'Product Not Received', 0.55),
-        ('Travel and Ticketing', 'Product Unacceptable', 0.25),
-        ('Travel and Ticketing', 'Processing Error', 0.20),
-        ('Other', 'Product Not Received', 0.20),
-        ('Other', 'Product Unacceptable', 0.20),
-        ('Other', 'Duplicate Payment', 0.20),
-        ('Other', 'Subscription Cancelled', 0.20),
-        ('Other', 'Processing Error', 0.20)
-), actual AS (
+WITH actual AS (
     SELECT
         CASE
             WHEN confirmed_fraud = 1 THEN 'Fraud'
@@ -22,16 +7,14 @@ WITH planned(payment_kind, dispute_reason, share) AS (
             ELSE 'Other'
         END AS payment_kind,
         dispute_reason,
-        count(*) AS seen
+        count(*) AS disputes
     FROM fact_disputes
     JOIN fact_payments USING (payment_id)
     LEFT JOIN dim_merchants USING (merchant_id)
     GROUP BY ALL
 )
 SELECT
-    payment_kind,
-    dispute_reason,
-    coalesce(seen, 0) AS disputes,
-    coalesce(share, 0)::DOUBLE AS planned_share,
-    disputes / sum(seen) OVER (PARTITION BY payment_kind) AS actual_share
-FROM actual FULL JOIN planned USING (payment_kind, dispute_reason)
+    *,
+    sum(disputes) OVER (PARTITION BY dispute_reason) / sum(disputes) OVER () AS expected_share,
+    disputes / sum(disputes) OVER (PARTITION BY payment_kind) AS actual_share
+FROM actual

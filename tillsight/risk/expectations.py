@@ -100,6 +100,12 @@ class Incident:
     merchant_id: str
     since: date
 
+    @classmethod
+    def parse(cls, text: str) -> "Incident":
+        """Read an incident written as ``MERCHANT_ID:YYYY-MM-DD``."""
+        merchant_id, _, since = text.rpartition(":")
+        return cls(merchant_id, date.fromisoformat(since))
+
     def covers(self) -> Column:
         """Whether a payment was made during the incident."""
         began = F.to_date("transaction_timestamp") >= self.since

@@ -69,6 +69,44 @@ def threshold_tradeoff(metrics: Metrics) -> DataFrame:
     )
 
 
+def false_positive_monitor(metrics: Metrics, threshold: int | None = None) -> DataFrame:
+    """Month by month, the fraud that the controls flag and the good business that they bother.
+
+    A payment is flagged if it was sent to review or blocked, or with a ``threshold`` if its score
+    reaches that. Only approved payments turn out to be fraud or good.
+    """
+    basis = "decision" if threshold is None else "risk_score"
+    stopped = F.col("decision").isin("Review", "Block")
+    flagged = stopped if threshold is None else F.col("risk_score") >= threshold
+    fraud = F.col("fraudulent")
+
+    def approved(among: Column) -> Column:
+        return sum_if(among, "approved_payments")
+
+    approval_rate = fraction(F.sum("approved_payments"), F.sum("total_attempts"))
+    undisturbed_rate = fraction(approved(~flagged), sum_if(~flagged, "total_attempts"))
+    months = (
+        metrics.sums(["transaction_month", "currency", basis, "fraudulent"], _OUTCOMES)
+        .groupBy("transaction_month", "currency")
+        .agg(
+            F.sum("total_attempts").alias("total_attempts"),
+            sum_if(flagged, "total_attempts").alias("flagged_payments"),
+            approved(flagged & fraud).alias("true_positives"),
+            approved(~flagged & fraud).alias("missed_frauds"),
+            approved(flagged & ~fraud).alias("false_positives"),
+            as_total(sum_if(flagged, "approved_fraud_losses")).alias("flagged_fraud_losses"),
+            as_total(sum_if(flagged & ~fraud, _REVENUE)).alias("false_positive_revenue"),
+            fraction(approved(flagged & fraud), approved(fraud)).alias("fraud_recall"),
+            fraction(approved(flagged & ~fraud), approved(~fraud)).alias("false_positive_rate"),
+            (approval_rate - undisturbed_rate).alias("approval_impact"),
+        )
+    )
+    month = F.col("transaction_month").cast("date")
+    calendar = Window.partitionBy("currency").orderBy(12 * F.year(month) + F.month(month))
+    month_before = F.max("false_positive_rate").over(calendar.rangeBetween(-1, -1))
+    return months.withColumn("false_positive_drift", F.col("false_positive_rate") - month_before)
+
+
 def policy_impact(metrics: Metrics, policies: Sequence[Policy] = CANDIDATE_POLICIES) -> DataFrame:
     """Replay each policy on past payments, per currency.
 

@@ -16,18 +16,24 @@ from tillsight.model import (
     REPORTING_YEAR,
 )
 from tillsight.plans.metrics import read_metrics
-from tillsight.risk import devices, expectations, fraud_model, policies, pricing, scoring, traffic
-from tillsight.sources.scratch import new_folder
+from tillsight.risk import (
+    devices,
+    expectations,
+    fraud_model,
+    policies,
+    pricing,
+    review,
+    scoring,
+    traffic,
+)
+from tillsight.sources.scratch import materialize, new_folder, scratch_scope
+from tillsight.sources.sinks import write_table
 from tillsight.sources.tables import read_table, read_tables, read_warehouse
 
 
 def _distinct_attempts(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """The attempts without their redeliveries, which are exact copies."""
-    attempts = read_table(spark, data_dir, ATTEMPTS)
-    # A few columns are quickest to hash as a whole. By id, unused columns can still be pruned.
-    if columns:
-        return attempts.select(*columns).distinct()
-    return attempts.dropDuplicates(["payment_id"])
+    return read_table(spark, data_dir, ATTEMPTS).select(*columns).distinct()
 
 
 def attempt_pricing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,8 +45,9 @@ def attempt_pricing(spark: SparkSession, data_dir: str) -> DataFrame:
 def attempt_risk_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The warning signs of each new attempt, from its customer, device, countries and merchant."""
     lookups = read_tables(spark, data_dir, MERCHANTS, CUSTOMERS, INDUSTRY_LIMITS)
-    signalled = scoring.with_signals(_distinct_attempts(spark, data_dir), *lookups)
-    return signalled.select("payment_id", *scoring.SIGNAL_COLUMNS)
+    # Redeliveries get equal signals, and are cheapest to drop once the rows are this narrow.
+    signalled = scoring.with_signals(read_table(spark, data_dir, ATTEMPTS), *lookups)
+    return signalled.select("payment_id", *scoring.SIGNAL_COLUMNS).distinct()
 
 
 def customer_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,8 +65,10 @@ def chronological_numbering(spark: SparkSession, data_dir: str) -> DataFrame:
 def risk_scoring_run(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Score and decide all new attempts, and store them together with their signals."""
     lookups = read_tables(spark, data_dir, MERCHANTS, CUSTOMERS, INDUSTRY_LIMITS)
-    scored = scoring.score_attempts(_distinct_attempts(spark, data_dir), *lookups)
-    stored = scoring.write_scored_payments(scored, target or new_folder(spark, "scoring"))
+    with scratch_scope():
+        attempts = materialize(_distinct_attempts(spark, data_dir, *ATTEMPTS.columns), "attempts")
+        scored = scoring.score_attempts(attempts, *lookups)
+        stored = scoring.write_scored_payments(scored, target or new_folder(spark, "scoring"))
     return stored.select(
         "payment_id", "velocity_1h", "risk_score", "decision", "authentication_required"
     )
@@ -70,10 +79,12 @@ def decision_policy_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.policy_departures(read_table(spark, data_dir, PAYMENTS))
 
 
-def expected_outcome_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def expected_outcome_rates(
+    spark: SparkSession, data_dir: str, incident: expectations.Incident | None = None
+) -> DataFrame:
     """Each merchant's real outcomes beside those that its mix of payments would lead to expect."""
     tables = read_tables(spark, data_dir, PAYMENTS, MERCHANTS, INDUSTRY_LIMITS)
-    return expectations.expected_outcomes(*tables)
+    return expectations.expected_outcomes(*tables, incident)
 
 
 def dispute_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,6 +114,21 @@ def threshold_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
     return policies.threshold_tradeoff(read_metrics(spark, data_dir))
 
 
+def false_positive_monitor(
+    spark: SparkSession, data_dir: str, threshold: int | None = None
+) -> DataFrame:
+    """How much fraud and how much good business the controls flag, month by month."""
+    return policies.false_positive_monitor(read_metrics(spark, data_dir), threshold)
+
+
+def case_review_queue(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Write the payments that await review, most urgent first, with their signals and history."""
+    target = target or new_folder(spark, "review")
+    with scratch_scope():
+        queue = review.review_queue(read_warehouse(spark, data_dir))
+        return write_table(queue, f"{target}/review_queue")
+
+
 def risk_policy_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """What candidate step-up and blocking policies would do to approval, revenue and losses."""
     return policies.policy_impact(read_metrics(spark, data_dir))
