@@ -17,7 +17,7 @@ from tests.llm.corpus import (
     sample_texts,
     with_clashing_columns,
 )
-from tillsight.llm import queries
+from tillsight.llm import parcels, queries
 from tillsight.llm.repeats import remove_repeats, without_repeats
 from tillsight.llm.suffixes import longest_previous_factors
 
@@ -53,7 +53,9 @@ def test_factors_are_the_longest_matches_with_earlier_positions(text, at_least,
 @pytest.mark.parametrize(
     ("length", "hot_anchor", "block_bytes"), [(50, 20_000, 2**22), (50, 3, 20_000), (9, 40, 50_000)]
 )
-def test_removal_equals_brute_force(spark, length, hot_anchor, block_bytes):
+def test_removal_equals_brute_force(spark, monkeypatch, length, hot_anchor, block_bytes):
+    # The smallest blocks are then so many that their parcels go through relays.
+    monkeypatch.setattr(parcels, "MAX_DIRECT_BLOCKS", 15)
     rng = random.Random(length)
     passage = prose(rng, 80)
     texts = [*ODD_TEXTS, *ODD_TEXTS, "a" * 49, "a" * 50, "\0" * 60, "\0" * 55, prose(rng, 15_000)]

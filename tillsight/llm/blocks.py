@@ -1,9 +1,8 @@
 """Counting keys over a whole corpus when there are too many of them to be rows.
 
 Documents are dealt into blocks of a few megabytes. Each block sums up its own keys and sends them
-to the blocks that keep their counters, which answer for the keys that occur more than once. All
-that one block has for another travels as one row of packed arrays, so a key costs about four
-shuffled bytes, and the hottest key arrives only once from each block.
+to the blocks that keep their counters, which answer for the keys that occur more than once. A key
+costs about four shuffled bytes (see ``parcels``), and the hottest arrives once from each block.
 """
 
 from collections.abc import Callable
@@ -12,47 +11,17 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from numpy.typing import DTypeLike
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tillsight.llm.arrays import from_binary, offsets_of, run_sizes, run_starts, to_binary
+from tillsight.llm.arrays import run_sizes, run_starts
+from tillsight.llm.parcels import Post, Records, block_number
 from tillsight.llm.workers import prepare
 
 BLOCK_BYTES = 4 * 2**20
 
 
-def parcel_schema(*names: str) -> str:
-    return ", ".join(["block int", "sender int", *[f"{name} binary" for name in names]])
-
-
-def parcels(sender: int, receivers: np.ndarray, **columns: np.ndarray) -> pa.Table:
-    """One row for each receiving block, with its share of every column."""
-    order = np.argsort(receivers, kind="stable")
-    starts = run_starts(receivers[order])
-    blocks = receivers[order[starts]].astype(np.int32)
-    offsets = offsets_of(run_sizes(starts))
-    contents = {name: to_binary(values[order], offsets) for name, values in columns.items()}
-    return pa.table({"block": blocks, "sender": np.full_like(blocks, sender), **contents})
-
-
-def unpack(received: pa.Table, **dtypes: DTypeLike) -> list[np.ndarray]:
-    """The sender of every element that a block received, and then the named columns."""
-    columns = [from_binary(received[name], dtype) for name, dtype in dtypes.items()]
-    senders = np.repeat(received["sender"].to_numpy(), np.diff(columns[0][1]))
-    return [senders, *[values for values, _ in columns]]
-
-
-def recoded(mail: pa.Table, name: str, codec: Callable[[bytes], bytes]) -> pa.Table:
-    """Pass one column of the parcels through a compressor or decompressor."""
-    cells = pa.array(map(codec, mail[name].to_numpy()), pa.binary())
-    return mail.set_column(mail.schema.get_field_index(name), name, cells)
-
-
-def block_number(block: pa.Table) -> int:
-    return block["block"][0].as_py()
-
-
 def home_of(keys: np.ndarray, block_count: int) -> np.ndarray:
     """The block that is responsible for each 64-bit key."""
     return (keys >> 32) % np.uint64(block_count)
@@ -99,46 +68,56 @@ class Blocks:
         )
         return cls(rows.repartition("block"), count)
 
-    def with_parcels(
-        self, mail: DataFrame, function: Callable[[pa.Table, pa.Table], pa.Table], schema: object
+    def with_records(
+        self,
+        post: Post,
+        packed: DataFrame,
+        function: Callable[[pa.Table, Records], pa.Table],
+        schema: StructType | str,
     ) -> DataFrame:
-        """Apply ``function`` to each block's documents, in a fixed order, and to its parcels."""
+        """Apply ``function`` to each block's documents, in a fixed order, and its records."""
 
         def apply(block: pa.Table, received: pa.Table) -> pa.Table:
             ordered = block.sort_by([("doc_id", "ascending"), ("text", "ascending")])
-            return function(ordered, received)
+            return function(ordered, post.unpack(received))
 
-        return self.rows.groupBy("block").cogroup(mail.groupBy("block")).applyInArrow(apply, schema)
+        parcels = post.deliver(packed).groupBy("block")
+        return self.rows.groupBy("block").cogroup(parcels).applyInArrow(apply, schema)
 
-    def count_keys(self, keys_of: Callable[[pa.ChunkedArray], np.ndarray]) -> DataFrame:
-        """Parcels for ``frequencies``, on the 64-bit keys that ``keys_of`` finds in texts."""
-        block_count, schema = self.count, parcel_schema("keys", "counts")
+    def with_counts(
+        self,
+        keys_of: Callable[[pa.ChunkedArray], np.ndarray],
+        function: Callable[[pa.Table, Records], pa.Table],
+        schema: StructType | str,
+    ) -> DataFrame:
+        """Count the 64-bit keys of all texts, and hand each block what ``frequencies`` needs."""
+        block_count, post = self.count, Post.among(self.count, key=np.uint32, count=np.uint32)
 
         def ask(block: pa.Table) -> pa.Table:
             counters = np.sort(_counters(keys_of(block["text"]), block_count))
             starts = run_starts(counters)
-            keys, counts = counters[starts].astype(np.uint32), run_sizes(starts).astype(np.uint32)
-            return parcels(block_number(block), counters[starts] >> 32, keys=keys, counts=counts)
+            distinct, counts = counters[starts], run_sizes(starts)
+            return post.pack(block_number(block), distinct >> 32, key=distinct, count=counts)
 
         def answer(received: pa.Table) -> pa.Table:
-            senders, keys, counts = unpack(received, keys=np.uint32, counts=np.uint32)
+            senders, keys, counts = post.unpack(received).values()
             codes = pa.array(keys).dictionary_encode().indices.to_numpy()
-            totals = np.bincount(codes, counts).clip(max=2**32 - 1).astype(np.uint32)[codes]
-            often = totals > 1
-            number = block_number(received)
-            return parcels(number, senders[often], keys=keys[often], counts=totals[often])
+            totals = np.bincount(codes, counts).clip(max=2**32 - 1)[codes]
+            often, number = totals > 1, block_number(received)
+            return post.pack(number, senders[often], key=keys[often], count=totals[often])
 
-        questions = self.rows.groupBy("block").applyInArrow(ask, schema)
-        return questions.groupBy("block").applyInArrow(answer, schema)
+        questions = post.deliver(self.rows.groupBy("block").applyInArrow(ask, post.schema))
+        answers = questions.groupBy("block").applyInArrow(answer, post.schema)
+        return self.with_records(post, answers, function, schema)
 
 
-def frequencies(keys: np.ndarray, answers: pa.Table, block_count: int) -> np.ndarray:
+def frequencies(keys: np.ndarray, answers: Records, block_count: int) -> np.ndarray:
     """How often each of a block's keys occurs in the corpus.
 
     About one key in ten thousand shares its counter with another. Its figure is then too high,
     but it is the same in every block, and a figure of one is always right.
     """
-    homes, known, counts = unpack(answers, keys=np.uint32, counts=np.uint32)
+    homes, known, counts = answers.values()
     answered = pa.array(homes.astype(np.uint64) << 32 | known)
     places = pc.index_in(pa.array(_counters(keys, block_count)), value_set=answered)
     return np.append(counts, np.uint32(1))[places.fill_null(-1).to_numpy()]

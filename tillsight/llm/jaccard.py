@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tillsight.llm import arrays
 from tillsight.llm.blocks import BLOCK_BYTES, Blocks, all_but_text, frequencies, with_text
+from tillsight.llm.parcels import Records
 from tillsight.llm.prefixes import prefix_signatures
 from tillsight.llm.words import Words
 from tillsight.operators.components import connected_components
@@ -81,8 +82,11 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
 
 
 def _groups(blocks: Blocks, similarity: Similarity) -> DataFrame:
-    counts = blocks.count_keys(lambda texts: _shingle_sets(texts, similarity.words)[1])
-    indexed = blocks.with_parcels(counts, partial(_index, similarity, blocks.count), _INDEXED)
+    indexed = blocks.with_counts(
+        lambda texts: _shingle_sets(texts, similarity.words)[1],
+        partial(_index, similarity, blocks.count),
+        _INDEXED,
+    )
     indexed = materialize(indexed.withColumn("digest", F.unhex(F.md5("shingles"))), "shingle-sets")
 
     # Equal sets are joined once, under a number that the stored table fixes.
@@ -113,7 +117,7 @@ def _shingle_sets(texts: pa.ChunkedArray, size: int) -> tuple[np.ndarray, np.nda
     return rows[distinct], shingles[distinct]
 
 
-def _index(similarity: Similarity, block_count: int, block: pa.Table, counts: pa.Table) -> pa.Table:
+def _index(similarity: Similarity, block_count: int, block: pa.Table, counts: Records) -> pa.Table:
     """Each document's signatures, and its shingles if it has any signature."""
     rows, shingles = _shingle_sets(block["text"], similarity.words)
     seen = frequencies(shingles, counts, block_count)

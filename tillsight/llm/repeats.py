@@ -16,27 +16,17 @@ import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
-from zstandard import ZstdCompressor, ZstdDecompressor
 
 from tillsight.llm import arrays
-from tillsight.llm.blocks import (
-    BLOCK_BYTES,
-    Blocks,
-    block_number,
-    frequencies,
-    home_of,
-    parcel_schema,
-    parcels,
-    recoded,
-    unpack,
-    with_text,
-)
+from tillsight.llm.blocks import BLOCK_BYTES, Blocks, frequencies, home_of, with_text
+from tillsight.llm.parcels import Post, Records, block_number
 from tillsight.llm.suffixes import longest_previous_factors
 
 _CUT = "text string, n_bytes long, spans array<struct<start long, length long>>, kept binary"
 # Hashing is several times faster on stretches that fit the processor's cache.
 _HASHED_AT_ONCE = 2**15
-_SEGMENTS_AT_ONCE = 2**13
+# The room for the segments, or the suffixes, that are held as a matrix at one time.
+_MATRIX_BYTES = 16 * 2**20
 
 
 def remove_repeats(
@@ -58,22 +48,34 @@ def remove_repeats(
     returned, and remove nothing from each other. Anchors that occur over ``hot_anchor`` times are
     spread over all partitions. Neither that nor ``block_bytes`` changes the result.
     """
-    if min_length < 8:
-        raise ValueError("min_length must be at least 8 bytes")
+    if not 8 <= min_length <= 1000:
+        raise ValueError("min_length must be from 8 to 1000 bytes")
     blocks = Blocks.of(documents, block_bytes)
     layout = _Layout(min_length, hot_anchor, blocks.count)
-
-    counts = blocks.count_keys(lambda texts: _segments(*arrays.from_binary(texts), layout)[0])
-    segments = blocks.with_parcels(
-        counts,
-        partial(_send_segments, layout),
-        parcel_schema("anchors", "doc_ids", "starts", "sizes", "contents"),
+    outward = Post.among(
+        blocks.count,
+        text_field="content",
+        anchor=np.uint32,
+        doc_id=np.int64,
+        start=np.uint32,
+        size=np.int16,
+        content=f"V{layout.width}",
     )
-    matches = segments.groupBy("block").applyInArrow(
-        lambda received: _find_matches(layout, received), parcel_schema("starts", "lengths")
+    back = Post.among(blocks.count, start=np.uint32, length=np.uint16)
+
+    segments = blocks.with_counts(
+        lambda texts: _segments(*arrays.from_binary(texts), layout)[0],
+        partial(_send_segments, layout, outward),
+        outward.schema,
     )
+
+    def search(received: pa.Table) -> pa.Table:
+        senders, starts, lengths = _find_matches(layout, outward.unpack(received))
+        return back.pack(block_number(received), senders, start=starts, length=lengths)
+
+    matches = outward.deliver(segments).groupBy("block").applyInArrow(search, back.schema)
     schema = StructType([blocks.rows.schema["rest"], *StructType.fromDDL(_CUT)])
-    return blocks.with_parcels(matches, _cut, schema).select("rest.doc_id", "*")
+    return blocks.with_records(back, matches, _cut, schema).select("rest.doc_id", "*")
 
 
 def without_repeats(documents: DataFrame, min_length: int = 50) -> DataFrame:
@@ -150,7 +152,7 @@ def _first_copies(contents: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.flatnonzero(arrays.run_starts(np.maximum.accumulate(codes)))[codes]
 
 
-def _send_segments(layout: _Layout, block: pa.Table, counts: pa.Table) -> pa.Table:
+def _send_segments(layout: _Layout, post: Post, block: pa.Table, counts: Records) -> pa.Table:
     """Address the segments whose anchor recurs to their partitions of the suffix array."""
     data, offsets = arrays.from_binary(block["text"])
     anchors, starts, sizes = _segments(data, offsets, layout)
@@ -177,51 +179,37 @@ def _send_segments(layout: _Layout, block: pa.Table, counts: pa.Table) -> pa.Tab
         settled = own_ids > own_ids[_first_copies(contents, own_sizes)]
         contents[settled] = 0
         number = block_number(block)
-        return parcels(
+        return post.pack(
             number,
             np.where(settled, number, home_of(keys, layout.block_count)),
-            anchors=np.where(settled, 0, keys).astype(np.uint32),
-            doc_ids=own_ids,
-            starts=starts[chosen].astype(np.uint32),
-            sizes=np.where(settled, -own_sizes, own_sizes).astype(np.int16),
-            contents=contents.view(f"V{layout.width}").ravel(),
+            anchor=np.where(settled, 0, keys),
+            doc_id=own_ids,
+            start=starts[chosen],
+            size=np.where(settled, -own_sizes, own_sizes),
+            content=contents.view(f"V{layout.width}").ravel(),
         )
 
-    step = 32 * _SEGMENTS_AT_ONCE
-    mail = pa.concat_tables([send(slice(at, at + step)) for at in range(0, len(run) + 1, step)])
-    # The shuffle's usual codec gains little on short scraps of text; this one halves them.
-    return recoded(mail, "contents", ZstdCompressor(level=1).compress)
-
-
-def _find_matches(layout: _Layout, received: pa.Table) -> pa.Table:
-    """Search one partition of the suffix array, and tell the senders which bytes to remove."""
-    senders, anchors, doc_ids, starts, sizes, contents = unpack(
-        recoded(received, "contents", ZstdDecompressor().decompress),
-        anchors=np.uint32,
-        doc_ids=np.int64,
-        starts=np.uint32,
-        sizes=np.int16,
-        contents=np.uint8,
-    )
-    contents = contents.reshape(-1, layout.width)
+    step = _MATRIX_BYTES // layout.width
+    return pa.concat_tables([send(slice(at, at + step)) for at in range(0, len(run) + 1, step)])
+
+
+def _find_matches(layout: _Layout, segments: Records) -> tuple[np.ndarray, ...]:
+    """Search one partition of the suffix array for the block, start and length of each repeat."""
+    senders, anchors, doc_ids, starts, sizes, contents = segments.values()
+    contents = contents.view(np.uint8).reshape(-1, layout.width)
     settled, waiting = np.flatnonzero(sizes < 0), np.flatnonzero(sizes > 0)
     found = [(settled, np.zeros_like(settled), -sizes[settled])]
 
     waiting = waiting[np.lexsort([doc_ids[waiting], anchors[waiting]])]
     bounds = arrays.offsets_of(arrays.run_sizes(arrays.run_starts(anchors[waiting])))
-    for first, last in arrays.portions(bounds, _SEGMENTS_AT_ONCE):
+    for first, last in arrays.portions(bounds, _MATRIX_BYTES // layout.width // layout.suffixes):
         own = waiting[bounds[first] : bounds[last]]
         repeated = _repeated_suffixes(contents[own], sizes[own], doc_ids[own], anchors[own], layout)
         rows, edges = np.nonzero(np.diff(repeated, axis=1, prepend=False, append=False))
         found.append((own[rows[::2]], edges[::2], edges[1::2] - edges[::2]))
 
     segment, skipped, count = map(np.concatenate, zip(*found))
-    return parcels(
-        block_number(received),
-        senders[segment],
-        starts=(starts[segment] + skipped).astype(np.uint32),
-        lengths=(count + layout.min_length - 1).astype(np.uint16),
-    )
+    return senders[segment], starts[segment] + skipped, count + layout.min_length - 1
 
 
 def _repeated_suffixes(
@@ -253,10 +241,10 @@ def _repeated_suffixes(
     return np.where((doc_ids > doc_ids[first_copy])[:, None], exists, repeated[first_copy])
 
 
-def _cut(block: pa.Table, matches: pa.Table) -> pa.Table:
+def _cut(block: pa.Table, matches: Records) -> pa.Table:
     """Merge a block's matches into spans, and take them out of its texts."""
     data, offsets = arrays.from_binary(block["text"])
-    _, starts, lengths = unpack(matches, starts=np.uint32, lengths=np.uint16)
+    _, starts, lengths = matches.values()
     order = np.argsort(starts)
     starts = starts[order].astype(np.int64)
     ends = np.maximum.accumulate(starts + lengths[order])

@@ -15,7 +15,8 @@ def longest_previous_factors(
     ``suffixes`` has a row of bytes for each, filled up with zeros after its length. Suffixes of
     equal position do not match each other. Factors shorter than ``at_least`` are given as 0.
     """
-    order = np.argsort(suffixes.view(f"S{suffixes.shape[1]}").ravel(), kind="stable")
+    # The length tells a suffix that ends in zeros from one that was filled up with them.
+    order = np.lexsort([lengths, suffixes.view(f"S{suffixes.shape[1]}").ravel()])
     suffixes, lengths, positions = suffixes[order], lengths[order], positions[order]
 
     differs = np.ones((len(order), suffixes.shape[1] + 1), bool)[1:]
