@@ -47,7 +47,10 @@ def warehouse_full_refresh(
     spark: SparkSession, delivery: str, target: str | None = None
 ) -> DataFrame:
     """Rebuild all four warehouse tables from a delivery, and count what was kept and rejected."""
-    return refresh.row_counts(_load(spark, delivery, target, *ENTITIES))
+    target = target or new_folder(spark, "warehouse")
+    loads = _load(spark, delivery, target, *ENTITIES)
+    save_reporting_views(spark, target, target)
+    return refresh.row_counts(loads)
 
 
 def load_merchants(spark: SparkSession, delivery: str, target: str | None = None) -> DataFrame:

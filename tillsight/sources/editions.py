@@ -89,6 +89,8 @@ class Edition:
         if files.exists(self.spark, f"{self.folder}/{layout.name}.parquet"):
             raise StorageError(f"{self.folder} holds a {layout.name} that was not stored this way")
         loads = self._write(layout, rows) if parts is None or parts else {}
+        if parts is not None and (strays := loads.keys() - parts):
+            raise StorageError(f"rows for {layout.name} fall into other parts: {sorted(strays)}")
         if parts is not None and layout.name in self:
             before = self.tables[layout.name]["loads"]
             loads |= {part: load for part, load in before.items() if part not in parts}
