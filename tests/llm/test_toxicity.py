@@ -43,7 +43,8 @@ def test_pairs_are_learned_that_no_additive_weights_can_express():
     labels = np.array(labels)
 
     def held_out_accuracy(training: Training) -> float:
-        machine = fit_machine(*terms(texts[:2400]), labels[:2400], training)
+        hashes, offsets = terms(texts[:2400])
+        machine = fit_machine(np.split(hashes, offsets[1:-1]), labels[:2400], training)
         return np.mean((machine.probabilities(*terms(texts[2400:])) >= 0.5) == labels[2400:])
 
     assert held_out_accuracy(Training()) > 0.95

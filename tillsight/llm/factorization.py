@@ -1,12 +1,14 @@
 """A factorization machine (Rendle, 2010) over sets of hashed terms."""
 
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tillsight.llm.arrays import offsets_of, ranges, run_sizes, run_starts
+from tillsight.llm.arrays import offsets_of, run_sizes, run_starts
 from tillsight.llm.trees import sigmoid
 
 
@@ -50,29 +52,30 @@ class FactorizationMachine:
 
 
 def fit_machine(
-    terms: np.ndarray, offsets: np.ndarray, labels: np.ndarray, training: Training = Training()
+    rows: Sequence[np.ndarray], labels: np.ndarray, training: Training = Training()
 ) -> FactorizationMachine:
     """Minimise the log loss on rows of distinct 32-bit terms, with adaptive gradient steps.
 
     Terms of a single row are not learned. Without rows, every probability is one half.
     """
-    vocabulary = _vocabulary(terms, training.max_terms)
-    columns, offsets = _known(vocabulary, terms, offsets)
-    all_sizes, size = np.diff(offsets), len(vocabulary)
-    evidence = _evidence(columns, all_sizes, labels, size)
+    vocabulary = _vocabulary(rows, training.max_terms)
+    known, size = list(_known_rows(vocabulary, rows)), len(vocabulary)
+    all_sizes = np.array([len(row) for row in known])
+    evidence = _evidence(known, labels, size)
 
     random = np.random.default_rng(training.seed)
     bias = float(np.log((labels.sum() + 0.5) / ((1 - labels).sum() + 0.5)))
     weights = np.zeros(size, np.float32)
     factors = random.normal(0, 0.02, (training.rank, size)).astype(np.float32)
-    pull, pull_squares, factor_squares, bias_squares = np.zeros(size), *np.zeros((2, size)), 0.0
+    pull, pull_squares, factor_squares = np.zeros((3, size))
+    bias_squares = 0.0
 
     per_epoch = -(-len(labels) // training.batch_rows)
     epochs = max(training.epochs, -(-training.min_batches // per_epoch)) if per_epoch else 0
     for _ in range(epochs):
         for batch in np.array_split(random.permutation(len(labels)), per_epoch):
             sizes = all_sizes[batch]
-            present = columns[ranges(offsets[batch], sizes)]
+            present = np.concatenate([known[row] for row in batch])
             own = factors.take(present, axis=1)
             pairs, sums = _interactions(own, sizes)
             errors = labels[batch] - sigmoid(bias + _row_sums(weights[present], sizes) + pairs)
@@ -99,12 +102,20 @@ def fit_machine(
     return FactorizationMachine(vocabulary, bias, weights, factors)
 
 
-def _vocabulary(terms: np.ndarray, max_terms: int) -> np.ndarray:
-    ordered = np.sort(terms)
-    starts = run_starts(ordered)
-    rows = run_sizes(starts)
-    commonest = np.argsort(-rows, kind="stable")[: min(max_terms, np.count_nonzero(rows > 1))]
-    return ordered[starts][commonest]
+def _vocabulary(rows: Sequence[np.ndarray], max_terms: int) -> np.ndarray:
+    terms = np.concatenate([np.empty(0, np.uint32), *rows])
+    terms.sort()
+    starts = run_starts(terms)
+    counts = run_sizes(starts)
+    commonest = np.argsort(-counts[counts > 1], kind="stable")[:max_terms]
+    return terms[starts][counts > 1][commonest]
+
+
+def _known_rows(vocabulary: np.ndarray, rows: Sequence[np.ndarray]) -> Iterator[np.ndarray]:
+    for some in batched(rows, 1024):
+        offsets = offsets_of([len(row) for row in some])
+        columns, offsets = _known(vocabulary, np.concatenate(some), offsets)
+        yield from np.split(columns.copy(), offsets[1:-1])
 
 
 def _known(
@@ -116,16 +127,17 @@ def _known(
     return places.drop_null().to_numpy(), offsets - np.searchsorted(unknown, offsets)
 
 
-def _evidence(columns: np.ndarray, sizes: np.ndarray, labels: np.ndarray, size: int) -> np.ndarray:
+def _evidence(rows: Sequence[np.ndarray], labels: np.ndarray, size: int) -> np.ndarray:
     """How freely each weight may move: by the log ratio of its term's rates in the two classes.
 
     Scaling by this ratio (Wang and Manning, 2012) lets a rare, telling word outweigh the hundreds
     of ordinary ones around it. What chance could explain of the ratio is left out.
     """
-    positive = np.repeat(labels == 1, sizes)
-    share = (positive.sum() + 1) / (len(columns) + 2)
-    with_label = np.bincount(columns[positive], minlength=size) + share
-    without = np.bincount(columns[~positive], minlength=size) + 1 - share
+    counts = np.zeros((2, size))
+    for row, label in zip(rows, labels):
+        counts[label, row] += 1
+    share = (counts[1].sum() + 1) / (counts.sum() + 2)
+    with_label, without = counts[1] + share, counts[0] + 1 - share
     ratio = np.log(with_label / share) - np.log(without / (1 - share))
     return np.maximum(np.abs(ratio) - 2 * np.sqrt(1 / with_label + 1 / without), 0.05)
 

@@ -39,10 +39,10 @@ def fit_toxicity_model(
         sample, "terms", "binary", lambda texts: arrays.to_binary(*hashed_terms(texts)), "text"
     )
     # Copies of one toxic text would make each of its words look toxic.
-    table = described.select("terms", "label").distinct().toArrow()
-    table = table.sort_by([("terms", "ascending"), ("label", "ascending")])
-    terms, offsets = arrays.from_binary(table["terms"], np.uint32)
-    return fit_machine(terms, offsets, table["label"].to_numpy(), training)
+    distinct = described.groupBy("terms", "label").agg(F.min("doc_id").alias("doc_id"))
+    examples = sorted(distinct.collect(), key=lambda example: example.doc_id)
+    rows = [np.frombuffer(example.terms, np.uint32) for example in examples]
+    return fit_machine(rows, np.array([example.label for example in examples]), training)
 
 
 def with_toxicity(
