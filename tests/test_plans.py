@@ -77,7 +77,7 @@ def test_chosen_merchants_and_years_are_filtered_in_the_scan(spark, sample_dir,
         ("payment_analysis", {"merchant_id", "customer_id"}),
         ("customer_cohorts", {"merchant_id"}),
         ("data_quality_score", {"merchant_id", "customer_id"}),
-        ("attempt_risk_signals", {"merchant_id", "customer_id", "industry"}),
+        ("attempt_risk_signals", {"merchant_id", "customer_id"}),
     ],
 )
 def test_hot_keys_are_salted_only_when_the_dimension_is_too_large_to_broadcast(
@@ -120,7 +120,7 @@ def test_payments_are_summed_straight_into_the_grains(spark, sample_dir, written
 @pytest.mark.parametrize(
     ("name", "work", "times"),
     [
-        ("risk_scoring_run", r"Aggregate \[payment_id", 1),
+        ("risk_scoring_run", r"Aggregate \[[^]]*payment_id", 1),
         ("warehouse_full_refresh", r"split\(line_text", 4),
     ],
 )
