@@ -13,6 +13,7 @@ neighbours are still compatible with it, and no token outside can change.
 import base64
 from collections.abc import Mapping
 from functools import cached_property, lru_cache
+from hashlib import sha256
 from heapq import heapify, heappop, heappush
 from pathlib import Path
 
@@ -148,3 +149,25 @@ def with_decoding(
     """
     shared = rows.sparkSession.sparkContext.broadcast(codec)
     return with_computed(rows, name, "binary", lambda packed: shared.value.decode(packed), ids)
+
+
+def round_trip_digests(documents: DataFrame, codec: BytePairCodec) -> DataFrame:
+    """Each row's ``doc_id``, ``n_tokens``, and the SHA-256 of its ids and of their decoding.
+
+    One worker does all of it, so neither the ids nor the decoded bytes travel back to the JVM.
+    """
+    shared = documents.sparkSession.sparkContext.broadcast(codec)
+
+    def digests(cells: pa.Array) -> pa.Array:
+        return pa.array([sha256(cell).hexdigest() for cell in cells.tolist()], pa.string())
+
+    def round_trip(texts: pa.Array) -> pa.Array:
+        ids = shared.value.encode(texts)
+        return arrays.to_structs(
+            n_tokens=np.diff(arrays.from_binary(ids, "<u4")[1]),
+            ids_sha256=digests(ids),
+            decoded_sha256=digests(shared.value.decode(ids)),
+        )
+
+    result = "struct<n_tokens long, ids_sha256 string, decoded_sha256 string>"
+    return with_computed(documents, "trip", result, round_trip, "text").select("doc_id", "trip.*")

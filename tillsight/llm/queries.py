@@ -9,7 +9,7 @@ from tillsight.llm.neighbours import nearest_neighbours
 from tillsight.llm.repeats import remove_repeats
 from tillsight.llm.tables import read
 from tillsight.llm.token_counts import count_tokens
-from tillsight.llm.tokenizing import TokenizerFile, token_count, tokenizer_path
+from tillsight.llm.tokenizing import TokenizerFile, tokenizer_path
 from tillsight.sources.scratch import new_folder
 
 URL_RULES = (
@@ -80,13 +80,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode each document with the multilingual vocabulary, decode it, and digest both."""
     codec = bpe.BytePairCodec.read(tokenizer_path("byte_bpe_multi_50k.tiktoken"))
-    rows = bpe.with_decoding(bpe.with_encoding(read(spark, data_dir, "documents"), codec), codec)
-    return rows.select(
-        "doc_id",
-        token_count("ids").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+    return bpe.round_trip_digests(read(spark, data_dir, "documents"), codec)
 
 
 def vector_search(spark: SparkSession, data_dir: str) -> DataFrame:
