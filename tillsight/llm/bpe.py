@@ -6,8 +6,8 @@ of their bytes put together. That is associative, so a piece of text can be enco
 A product need not encode everything again. Call two tokens compatible if their bytes, merged alone,
 give just these two. A sequence is the encoding of its bytes exactly when all neighbours are
 compatible, since the first merge across any boundary would also happen between those two alone. So
-once a re-encoded window around the seam begins and ends with the tokens it had before, its outer
-neighbours are still compatible with it, and no token outside can change.
+once a re-encoded window around the seam is compatible with the tokens on both sides of it, no token
+outside can change.
 """
 
 import base64
@@ -28,8 +28,8 @@ from tillsight.llm.workers import with_computed
 
 # The usual split pattern of byte-level vocabularies: contractions, words, numbers, marks, blanks.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# Stretches up to this size are the leaves of the tree. They recur, so their ids are remembered.
-LEAF_BYTES = 8
+# Halves and windows up to these sizes recur all the time, so their encodings are remembered.
+_SHORT_BYTES, _SHORT_TOKENS, _REMEMBERED = 8, 4, 2**17
 
 Ids = tuple[int, ...]
 
@@ -42,7 +42,8 @@ class BytePairCodec:
             raise ValueError("a byte-level vocabulary needs a rank for each single byte")
         self._ranks, self._pattern = dict(ranks), regex.compile(pattern)
         self._tokens = {rank: token for token, rank in ranks.items()}
-        self._merge_leaf = lru_cache(2**17)(self._merge)
+        self._encode_short = lru_cache(_REMEMBERED)(self.encode_piece)
+        self._remerge_short = lru_cache(_REMEMBERED)(self._remerge)
         # Other patterns may match across the start of white space.
         self.encode = (WordwiseEncoder if pattern == PATTERN else textwise)(self._encode_parts)
 
@@ -57,24 +58,26 @@ class BytePairCodec:
 
     def encode_piece(self, piece: bytes) -> Ids:
         """Encode the halves, and join them."""
-        if len(piece) <= LEAF_BYTES:
-            return self._merge_leaf(piece)
         half = len(piece) // 2
-        return self.join(self.encode_piece(piece[:half]), self.encode_piece(piece[half:]))
+        if not half:
+            return (self._ranks[piece],) if piece else ()
+        encode = self._encode_short if half <= _SHORT_BYTES else self.encode_piece
+        return self.join(encode(piece[:half]), encode(piece[half:]))
 
     def join(self, left: Ids, right: Ids) -> Ids:
         """The monoid's product. The window doubles on each side whose edge has not settled."""
         if not left or not right:
             return left + right
-        back = ahead = 1
+        short, back, ahead = self._remerge_short, 1, 1
         while True:
-            before = left[-back:] + right[:ahead]
-            window = b"".join(map(self._tokens.__getitem__, before))
-            after = self._merge_leaf(window) if len(window) <= LEAF_BYTES else self._merge(window)
-            left_open = back < len(left) and after[0] != before[0]
-            right_open = ahead < len(right) and after[-1] != before[-1]
+            window = left[-back:] + right[:ahead]
+            merged = short(window) if len(window) <= _SHORT_TOKENS else self._remerge(window)
+            if merged == window:
+                return left + right
+            left_open = back < len(left) and short(pair := (left[-back - 1], merged[0])) != pair
+            right_open = ahead < len(right) and short(pair := (merged[-1], right[ahead])) != pair
             if not left_open and not right_open:
-                return left[:-back] + after + right[ahead:]
+                return left[:-back] + merged + right[ahead:]
             back, ahead = back << left_open, ahead << right_open
 
     def decode(self, packed: pa.Array) -> pa.Array:
@@ -105,8 +108,9 @@ class BytePairCodec:
             encoded.append(pack_ids(ids))
         return encoded
 
-    def _merge(self, data: bytes) -> Ids:
-        """Keep merging the two neighbours of the lowest rank, the leftmost of equals first."""
+    def _remerge(self, window: Ids) -> Ids:
+        """From the bytes up, keep merging the neighbours of the lowest rank, leftmost first."""
+        data = b"".join(map(self._tokens.__getitem__, window))
         rank_of, size = self._ranks.get, len(data)
         # Where the part that starts at each byte ends (0 once absorbed), and the reverse.
         ends, starts = list(range(1, size + 2)), list(range(-1, size))
