@@ -19,6 +19,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 
@@ -30,6 +31,8 @@ from tillsight.llm.workers import with_computed
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Halves and windows up to these sizes recur all the time, so their encodings are remembered.
 _SHORT_BYTES, _SHORT_TOKENS, _REMEMBERED = 8, 4, 2**17
+# How many nodes are concatenated into one when decoding.
+_CHILDREN = 16
 
 Ids = tuple[int, ...]
 
@@ -81,17 +84,18 @@ class BytePairCodec:
             back, ahead = back << left_open, ahead << right_open
 
     def decode(self, packed: pa.Array) -> pa.Array:
-        """The bytes of each row of ids.
-
-        The tokens' bytes are laid side by side once. Each node of the tree above them is then the
-        stretch that its children cover, so concatenating up to the root moves nothing more.
-        """
+        """The bytes of each row of ids, concatenated up a tree, all rows a level at a time."""
         ids, offsets = arrays.from_binary(packed, "<u4")
-        leaves = self._spellings.take(np.minimum(ids, len(self._spellings) - 1))
-        if leaves.null_count:
-            raise ValueError(f"{ids[np.asarray(leaves.is_null())][0]} is not a token id")
-        data, bounds = arrays.from_binary(leaves)
-        return arrays.to_binary(data, bounds[offsets])
+        nodes = self._spellings.take(np.minimum(ids, len(self._spellings) - 1))
+        if nodes.null_count:
+            raise ValueError(f"{ids[np.asarray(nodes.is_null())][0]} is not a token id")
+        while (np.diff(offsets) != 1).any():
+            parents = np.maximum(-(-np.diff(offsets) // _CHILDREN), 1)
+            places = arrays.ranges(np.zeros_like(parents), parents)
+            firsts = np.append(np.repeat(offsets[:-1], parents) + places * _CHILDREN, len(nodes))
+            nodes = pc.binary_join(pa.LargeListArray.from_arrays(firsts, nodes), b"")
+            offsets = arrays.offsets_of(parents)
+        return nodes
 
     @cached_property
     def _spellings(self) -> pa.Array:
