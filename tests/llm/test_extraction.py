@@ -67,6 +67,7 @@ def test_a_block_is_described_together_with_its_neighbours():
 def test_unseen_and_odd_pages_give_their_articles(spark):
     cases = {page: f"Flood\n{FIRST}\n{SECOND}" for page in PAGES.values()}
     cases |= {None: "", "": "", f"<nav>{MENU}</nav>": "", FIRST: FIRST}
+    cases[f"<form>Search<main>{FIRST}</main></form>"] = FIRST
     cases["<article>" + f"<div>{FIRST}" * 5000] = "\n".join([FIRST] * 5000)
     pages = table(spark, [(page, "old") for page in cases] * 2, "html string, text string")
     found = with_main_text(with_clashing_columns(pages), fit_block_classifier())

@@ -168,7 +168,8 @@ def _inside(outer: _Context, tag: str, attributes: str) -> _Context:
         tag,
         outer.hidden or hidden,
         outer.in_link or tag == "a",
-        outer.in_furniture or bool(marks),
+        # Some sites wrap the whole page in a form.
+        (outer.in_furniture and tag != "main") or bool(marks),
         max(outer.article_level, level),
         outer.is_heading or tag in ("h1", "h2", "h3", "h4", "h5", "h6"),
     )
