@@ -23,6 +23,7 @@ from tillsight.llm.blocks import BLOCK_BYTES, Blocks, all_but_text, frequencies,
 from tillsight.llm.parcels import Records
 from tillsight.llm.prefixes import prefix_signatures
 from tillsight.llm.words import Words
+from tillsight.llm.workers import prompt_shuffle_cleanup
 from tillsight.operators.components import connected_components
 from tillsight.operators.joins import join_lookups
 from tillsight.operators.salting import with_group_totals
@@ -67,7 +68,8 @@ def near_duplicate_groups(
     left out. Rows that share an id are all returned, and are in one group.
     """
     blocks = Blocks.of(documents.select("doc_id", "text"), block_bytes)
-    return materialize_apart(lambda: _groups(blocks, similarity), "near-duplicates")
+    with prompt_shuffle_cleanup(documents.sparkSession):
+        return materialize_apart(lambda: _groups(blocks, similarity), "near-duplicates")
 
 
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:

@@ -2,7 +2,8 @@
 
 import io
 import zipfile
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import cache
 from pathlib import Path
 
@@ -18,6 +19,7 @@ from tillsight.sources.scratch import new_folder
 # The arrays made from a batch take some thirty times its size, so this bounds a worker's memory.
 BATCH_BYTES = 2 * 2**20
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def prepare(spark: SparkSession) -> None:
@@ -42,6 +44,20 @@ def _ship_library(context: SparkContext) -> None:
     context.addPyFile(path)
 
 
+@contextmanager
+def prompt_shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
+    """Let Spark free each query's shuffle as it ends, rather than at some garbage collection.
+
+    This is for steps that store their results, so that no shuffle is ever read again.
+    """
+    before = spark.conf.get(_CLEANUP_SETTING)
+    spark.conf.set(_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_CLEANUP_SETTING, before)
+
+
 def with_computed(
     rows: DataFrame,
     name: str,
