@@ -164,17 +164,21 @@ def _connecting_links(sets: DataFrame, similarity: Similarity) -> DataFrame:
 def _postings(sets: DataFrame, similarity: Similarity) -> DataFrame:
     """The inverted index. ``partner`` is the signature's set with the least rare material."""
     entries = sets.select("set_id", "first_id", "n_shingles", F.inline("signatures"))
-    totals = {
-        "smallest": (F.min, "n_shingles"),
-        "holders": (F.sum, F.lit(1)),
-        "centre": (F.min, F.struct("missed", "first_id", "set_id")),
-    }
-    entries = with_group_totals(entries, "signature", "set_id", totals).withColumns(
-        {"reach": F.col("n_shingles") - F.col("missed"), "partner": F.col("centre.set_id")}
+    # Ties fall the same way under every signature, so that a family has few different centres.
+    off_centre = F.shiftleft("missed", 32) + F.pmod(F.xxhash64("first_id"), F.lit(2**32))
+    shared = entries.groupBy("signature").agg(
+        F.count("*").alias("holders"),
+        F.min("n_shingles").alias("smallest"),
+        F.min_by("set_id", off_centre).alias("partner"),
     )
-    viable = similarity.allows(F.col("reach"), F.col("n_shingles") + F.col("smallest"))
-    entries = entries.where(viable & (F.col("holders") > 1))
-    return materialize(entries.drop("missed", *totals), "postings")
+    shared = materialize(shared.where("holders > 1"), "shared-signatures")
+    reach = F.col("n_shingles") - F.col("missed")
+    postings = (
+        join_lookups(entries, {"signature": shared}, "inner", "set_id")
+        .where(similarity.allows(reach, F.col("n_shingles") + F.col("smallest")))
+        .select("signature", "set_id", "first_id", "n_shingles", reach.alias("reach"), "partner")
+    )
+    return materialize(postings, "postings")
 
 
 def _contested(postings: DataFrame, links: DataFrame) -> DataFrame:
