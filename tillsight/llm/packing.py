@@ -5,10 +5,12 @@ Several islands evolve packings of each pool (see ``genetic``). An island is a g
 between epochs a shuffle takes its best packing to the next island of its pool.
 """
 
+import zlib
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -16,7 +18,7 @@ from pyspark.sql.types import StructType
 from tillsight.errors import DataQualityError
 from tillsight.llm import arrays
 from tillsight.llm.genetic import Island
-from tillsight.llm.tokenizing import ID_BYTES, TokenizerFile, pack_ids, token_count, with_token_ids
+from tillsight.llm.tokenizing import TokenizerFile, pack_ids, with_tokens
 from tillsight.llm.workers import prepare
 from tillsight.sources.scratch import materialize
 
@@ -46,17 +48,7 @@ def cut_into_pieces(
     the first are full. A null or empty text is just its end id. Rows with null or repeated ids are
     treated like any other, and further columns are ignored.
     """
-    encoded = with_token_ids(documents.select("doc_id", "text"), tokenizer)
-    ended = encoded.select("doc_id", F.concat("ids", F.lit(pack_ids([end_id]))).alias("ids"))
-    total = token_count("ids")
-    ends = F.sequence((total - 1) % capacity + 1, total, F.lit(capacity))
-    pieces = ended.select("doc_id", "ids", F.posexplode(ends).alias("piece", "end"))
-    length = F.least("end", F.lit(capacity))
-    start = F.col("end") - length
-    ids = F.substring("ids", (start * ID_BYTES + 1).cast("int"), (length * ID_BYTES).cast("int"))
-    return pieces.select(
-        "doc_id", "piece", start.alias("start"), length.alias("length"), ids.alias("ids")
-    )
+    return _pieces(documents, tokenizer, capacity, end_id, as_checksums=False)
 
 
 def pack(
@@ -74,9 +66,9 @@ def pack(
     total, fitting = pieces.agg(F.count("*"), F.count_if(fits)).first()
     if fitting < total:
         raise DataQualityError(f"{total - fitting} pieces are not 1 to {capacity} tokens long")
-    pool_count = F.lit(total // evolution.pool_pieces + 1)
+    pool_count = total // evolution.pool_pieces + 1
     pooled = pieces.select(
-        F.pmod(F.xxhash64("doc_id", "piece", "length"), pool_count).alias("pool"),
+        F.pmod(F.xxhash64("doc_id", "piece", "length"), F.lit(pool_count)).alias("pool"),
         F.col("length").cast("long"),
         "doc_id",
         "piece",
@@ -87,8 +79,11 @@ def pack(
     pools = pooled.groupBy("pool").agg(lengths.alias("lengths"))
     islands = F.explode(F.sequence(F.lit(0), F.lit(evolution.islands - 1)))
     living = pools.select("pool", islands.alias("island"), "lengths", F.lit(b"").alias("packings"))
+    # Going by their few bytes, Spark would run all islands in one task.
+    partitions = int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = min(pool_count * evolution.islands, partitions)
     for epoch in range(evolution.epochs):
-        living = _run_epoch(living, epoch, capacity, evolution)
+        living = _run_epoch(living.repartition(tasks, "pool", "island"), epoch, capacity, evolution)
 
     placed = pooled.groupBy("pool").cogroup(living.groupBy("pool")).applyInArrow(
         lambda rows, survivors: _place(rows, survivors, capacity),
@@ -98,11 +93,10 @@ def pack(
 
 
 def packing_plan(
-    documents: DataFrame, tokenizer: TokenizerFile, capacity: int = SEQUENCE_TOKENS
+    documents: DataFrame, tokenizer: TokenizerFile, capacity: int = SEQUENCE_TOKENS, end_id: int = 0
 ) -> DataFrame:
     """The packed pieces with ``ids_crc32`` in place of their ids, which are thus never shuffled."""
-    pieces = cut_into_pieces(documents, tokenizer, capacity)
-    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity)
+    return pack(_pieces(documents, tokenizer, capacity, end_id, as_checksums=True), capacity)
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
@@ -117,6 +111,29 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     )
 
 
+def _pieces(
+    documents: DataFrame, tokenizer: TokenizerFile, capacity: int, end_id: int, as_checksums: bool
+) -> DataFrame:
+    name, kind = ("ids_crc32", "long") if as_checksums else ("ids", "binary")
+
+    def cut(encoded: pa.Array) -> pa.Array:
+        ended = pc.binary_join_element_wise(encoded, pack_ids([end_id]), b"")
+        ids, offsets = arrays.from_binary(ended, "<u4")
+        counts = -(-np.diff(offsets) // capacity)
+        rows, from_last = arrays.owners(counts), arrays.ranges(1 - counts, counts)
+        bounds = np.append(0, offsets[rows + 1] + from_last * capacity)
+        contents = arrays.to_binary(ids, bounds)
+        if as_checksums:
+            contents = pa.array(map(zlib.crc32, contents.tolist()), pa.int64())
+        fields = {"start": bounds[:-1] - offsets[rows], "length": np.diff(bounds), name: contents}
+        return arrays.to_lists(arrays.to_structs(**fields), rows, len(encoded))
+
+    listed = f"array<struct<start long, length long, {name} {kind}>>"
+    texts = with_tokens(documents.select("doc_id", "text"), tokenizer, "pieces", listed, cut)
+    numbered = texts.select("doc_id", F.posexplode("pieces").alias("piece", "fields"))
+    return numbered.select("doc_id", "piece", "fields.*")
+
+
 def _run_epoch(living: DataFrame, epoch: int, capacity: int, evolution: Evolution) -> DataFrame:
     """Let each island breed, keep its population, and send its best to the next one."""
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.llm.tokenizing import TokenizerFile, token_count, with_token_ids
+from tillsight.llm.tokenizing import TokenizerFile, count_ids, with_tokens
 from tillsight.operators.joins import join_lookups
 from tillsight.sources import files
 from tillsight.sources.scratch import materialize
@@ -34,10 +34,9 @@ def count_tokens(documents: DataFrame, tokenizer: TokenizerFile, cache: str) ->
         misses = misses.join(spark.read.schema(_STORED).parquet(table), "digest", "left_anti")
     misses = materialize(misses, "cache-misses")
     if not misses.isEmpty() or not files.exists(spark, table):
-        missing = texts.select(F.struct("doc_id", "row").alias("source"), "text")
-        encoded = with_token_ids(missing.join(misses, "source"), tokenizer)
-        counted = encoded.select("digest", token_count("ids").alias("n_tokens"))
-        counted.distinct().write.mode("append").parquet(table)
+        missing = texts.withColumn("source", F.struct("doc_id", "row")).join(misses, "source")
+        counted = with_tokens(missing, tokenizer, "n_tokens", "long", count_ids)
+        counted.select("digest", "n_tokens").distinct().write.mode("append").parquet(table)
 
     stored = spark.read.schema(_STORED).parquet(table).dropDuplicates(["digest"])
     counts = join_lookups(digests, {"digest": stored.join(misses, "digest", "left")}, "left", "row")

@@ -11,14 +11,15 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from importlib.metadata import version
+from itertools import compress, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from tillsight.llm import arrays
 from tillsight.llm.words import is_space
@@ -42,8 +43,8 @@ def pack_ids(ids: Sequence[int]) -> bytes:
     return array("I", ids).tobytes()
 
 
-def token_count(ids: Column | str) -> Column:
-    return (F.octet_length(ids) / ID_BYTES).cast("long")
+def count_ids(ids: pa.Array) -> pa.Array:
+    return pa.array(np.diff(arrays.from_binary(ids, "<u4")[1]))
 
 
 def textwise(encode: Callable[[list[str]], list[bytes]]) -> Callable[[pa.Array], pa.Array]:
@@ -127,7 +128,9 @@ class TokenizerFile:
         splitter = self._settings.get("pre_tokenizer") or {}
         byte_level = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
         by_pattern = byte_level.items() <= splitter.items() and not self._settings["normalizer"]
-        if self.drops_white_space or (by_pattern and self._keeps_words_apart):
+        if by_pattern and self._keeps_words_apart and self._token_bytes is not None:
+            return WordwiseEncoder(self._run_together)
+        if self.drops_white_space:
             return WordwiseEncoder(self._by_library)
         return textwise(self._by_library)
 
@@ -151,25 +154,63 @@ class TokenizerFile:
         if self.library == "sentencepiece":
             pieces = SentencePieceProcessor(model_proto=self.contents)
             return lambda texts: [pack_ids(pieces.encode(text)) for text in texts]
-        # Spark already runs one worker for each core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        tokenizer = Tokenizer.from_buffer(self.contents)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
         return lambda texts: [
             pack_ids(encoding.ids)
             for first in range(0, len(texts), 256)
-            for encoding in tokenizer.encode_batch_fast(
+            for encoding in self._tokenizer.encode_batch_fast(
                 texts[first : first + 256], add_special_tokens=False
             )
         ]
 
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        # Spark already runs one worker for each core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        tokenizer = Tokenizer.from_buffer(self.contents)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
 
-def with_token_ids(documents: DataFrame, tokenizer: TokenizerFile, name: str = "ids") -> DataFrame:
-    """Add or replace a binary column with the ids of each whole text; none for a null text."""
+    @cached_property
+    def _token_bytes(self) -> np.ndarray | None:
+        """How many bytes each id stands for, if the vocabulary can spell every byte."""
+        vocabulary = self._tokenizer.get_vocab()
+        if not vocabulary.keys() >= set(ByteLevel.alphabet()):
+            return None
+        sizes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        sizes[list(vocabulary.values())] = list(map(len, vocabulary))
+        for token_id, added in self._tokenizer.get_added_tokens_decoder().items():
+            sizes[token_id] = len(added.content.encode())
+        return sizes
+
+    def _run_together(self, parts: list[str]) -> list[bytes]:
+        """Encode words in lines of many, which takes half the time, and part the ids by size."""
+        is_word = [part[0] == " " and not part[-1].isspace() for part in parts]
+        words = list(compress(parts, is_word))
+        lines = ["".join(words[first : first + 64]) for first in range(0, len(words), 64)]
+        ids = b"".join(self._by_library(lines))
+        token_ends = arrays.offsets_of(self._token_bytes[np.frombuffer(ids, "<u4")])
+        _, word_ends = arrays.from_binary(pa.array(words, pa.string()))
+        bounds = (ID_BYTES * np.searchsorted(token_ends, word_ends)).tolist()
+        together = (ids[start:end] for start, end in pairwise(bounds))
+        alone = iter(self._by_library([part for part, word in zip(parts, is_word) if not word]))
+        return [next(together if word else alone) for word in is_word]
+
+
+def with_tokens(
+    documents: DataFrame,
+    tokenizer: TokenizerFile,
+    name: str = "ids",
+    result_type: str = "binary",
+    derive: Callable[[pa.Array], pa.Array] = lambda ids: ids,
+) -> DataFrame:
+    """Add or replace a column with the ids of each whole text; none for a null text.
+
+    To store something else, ``derive`` it from the ids, which then never leave the worker.
+    """
     shared = documents.sparkSession.sparkContext.broadcast(tokenizer)
     return with_computed(
-        documents, name, "binary", lambda texts: shared.value.encode(texts), "text"
+        documents, name, result_type, lambda texts: derive(shared.value.encode(texts)), "text"
     )
 
 
