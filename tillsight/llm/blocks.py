@@ -19,7 +19,7 @@ from tillsight.llm.arrays import run_sizes, run_starts
 from tillsight.llm.parcels import Post, Records, block_number
 from tillsight.llm.workers import prepare
 
-BLOCK_BYTES = 4 * 2**20
+BLOCK_BYTES = 3 * 2**20
 
 
 def home_of(keys: np.ndarray, block_count: int) -> np.ndarray:

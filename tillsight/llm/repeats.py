@@ -15,14 +15,14 @@ import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
 
 from tillsight.llm import arrays
 from tillsight.llm.blocks import BLOCK_BYTES, Blocks, frequencies, home_of, with_text
 from tillsight.llm.parcels import Post, Records, block_number
 from tillsight.llm.suffixes import longest_previous_factors
 
-_CUT = "text string, n_bytes long, spans array<struct<start long, length long>>, kept binary"
+HOT_ANCHOR = 20_000
+_CUT = "doc_id long, n_bytes long, spans array<struct<start long, length long>>, kept binary"
 # Hashing is several times faster on stretches that fit the processor's cache.
 _HASHED_AT_ONCE = 2**15
 # The room for the segments, or the suffixes, that are held as a matrix at one time.
@@ -32,25 +32,35 @@ _MATRIX_BYTES = 16 * 2**20
 def remove_repeats(
     documents: DataFrame,
     min_length: int = 50,
-    hot_anchor: int = 20_000,
+    hot_anchor: int = HOT_ANCHOR,
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """Remove every byte covered by ``min_length`` bytes that a smaller ``doc_id`` also holds.
 
     Texts are taken as UTF-8 and judged as they come in. The first copy of a passage stays, and so
-    do repeats within one document. Returns for each row:
-
-    - ``doc_id``, and all its columns but the text in the struct ``rest``;
-    - ``n_bytes``, the original size, and ``spans``, the maximal removed runs of bytes;
-    - ``kept``, exactly the remaining bytes, and ``text``, the characters that remain whole.
+    do repeats within one document. Returns each row's ``doc_id``, its original size ``n_bytes``,
+    the maximal removed runs of bytes as ``spans``, and exactly the remaining bytes as ``kept``.
 
     A null text counts as empty. Rows without an id are left out; rows that share one are all
     returned, and remove nothing from each other. Anchors that occur over ``hot_anchor`` times are
     spread over all partitions. Neither that nor ``block_bytes`` changes the result.
     """
+    blocks = Blocks.of(documents.select("doc_id", "text"), block_bytes)
+    return blocks.with_records(*_matches(blocks, min_length, hot_anchor), _cut_bytes, _CUT)
+
+
+def without_repeats(documents: DataFrame, min_length: int = 50) -> DataFrame:
+    """All columns of the documents, with the characters that ``remove_repeats`` leaves whole."""
+    blocks = Blocks.of(documents)
+    schema = blocks.rows.select("rest", "text").schema
+    cut = blocks.with_records(*_matches(blocks, min_length, HOT_ANCHOR), _cut_characters, schema)
+    return with_text(cut, documents.columns)
+
+
+def _matches(blocks: Blocks, min_length: int, hot_anchor: int) -> tuple[Post, DataFrame]:
+    """Parcels that tell each block the ``start`` and ``length`` of its repeats, and their post."""
     if not 8 <= min_length <= 1000:
         raise ValueError("min_length must be from 8 to 1000 bytes")
-    blocks = Blocks.of(documents, block_bytes)
     layout = _Layout(min_length, hot_anchor, blocks.count)
     outward = Post.among(
         blocks.count,
@@ -73,14 +83,7 @@ def remove_repeats(
         senders, starts, lengths = _find_matches(layout, outward.unpack(received))
         return back.pack(block_number(received), senders, start=starts, length=lengths)
 
-    matches = outward.deliver(segments).groupBy("block").applyInArrow(search, back.schema)
-    schema = StructType([blocks.rows.schema["rest"], *StructType.fromDDL(_CUT)])
-    return blocks.with_records(back, matches, _cut, schema).select("rest.doc_id", "*")
-
-
-def without_repeats(documents: DataFrame, min_length: int = 50) -> DataFrame:
-    """The documents with their own columns, and with the texts that ``remove_repeats`` leaves."""
-    return with_text(remove_repeats(documents, min_length), documents.columns)
+    return back, outward.deliver(segments).groupBy("block").applyInArrow(search, back.schema)
 
 
 @dataclass(frozen=True)
@@ -241,35 +244,42 @@ def _repeated_suffixes(
     return np.where((doc_ids > doc_ids[first_copy])[:, None], exists, repeated[first_copy])
 
 
-def _cut(block: pa.Table, matches: Records) -> pa.Table:
-    """Merge a block's matches into spans, and take them out of its texts."""
+def _cut_bytes(block: pa.Table, matches: Records) -> pa.Table:
     data, offsets = arrays.from_binary(block["text"])
-    _, starts, lengths = matches.values()
-    order = np.argsort(starts)
-    starts = starts[order].astype(np.int64)
-    ends = np.maximum.accumulate(starts + lengths[order])
-    rows = np.searchsorted(offsets, starts, "right") - 1
-    opens = arrays.run_starts(rows) | (starts > np.roll(ends, 1))
-    starts, ends, rows = starts[opens], ends[np.roll(opens, -1)], rows[opens]
+    starts, ends, rows = _merged(matches, offsets)
     spans = arrays.to_structs(start=starts - offsets[rows], length=ends - starts)
-    kept = _without(data, offsets, starts, ends, rows)
-
-    continues = np.append((data & 0xC0) == 0x80, False)
-    continues[offsets] = False
-    for _ in range(3):
-        starts, ends = starts - continues[starts], ends + continues[ends]
-    starts[1:] = np.maximum(starts[1:], ends[:-1])
     return pa.table(
         {
-            "rest": block["rest"],
-            "text": _without(data, offsets, starts, ends, rows).view(pa.string()),
+            "doc_id": block["doc_id"],
             "n_bytes": np.diff(offsets),
             "spans": arrays.to_lists(spans, rows, len(block)),
-            "kept": kept,
+            "kept": _without(data, offsets, starts, ends, rows),
         }
     )
 
 
+def _cut_characters(block: pa.Table, matches: Records) -> pa.Table:
+    data, offsets = arrays.from_binary(block["text"])
+    starts, ends, rows = _merged(matches, offsets)
+    continues = np.append((data & 0xC0) == 0x80, False)
+    continues[offsets] = False
+    for _ in range(3):
+        starts, ends = starts - continues[starts], ends + continues[ends]
+    starts[1:] = np.maximum(starts[1:], ends[:-1])
+    texts = _without(data, offsets, starts, ends, rows).view(pa.string())
+    return pa.table({"rest": block["rest"], "text": texts})
+
+
+def _merged(matches: Records, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The start, end and row of each maximal span that the matches cover within a text."""
+    order = np.argsort(matches["start"])
+    starts = matches["start"][order].astype(np.int64)
+    ends = np.maximum.accumulate(starts + matches["length"][order])
+    rows = np.searchsorted(offsets, starts, "right") - 1
+    opens = arrays.run_starts(rows) | (starts > np.roll(ends, 1))
+    return starts[opens], ends[np.roll(opens, -1)], rows[opens]
+
+
 def _without(
     data: np.ndarray, offsets: np.ndarray, starts: np.ndarray, ends: np.ndarray, rows: np.ndarray
 ) -> pa.Array:
