@@ -31,6 +31,11 @@ def _counters(keys: np.ndarray, block_count: int) -> np.ndarray:
     return home_of(keys, block_count) << 32 | keys & 0xFFFFFFFF
 
 
+def _ordered(block: pa.Table) -> pa.Table:
+    """The rows in an order that every pass, and every retry of a task, arrives at."""
+    return block.sort_by([("doc_id", "ascending"), ("text", "ascending")])
+
+
 def all_but_text(documents: DataFrame) -> Column:
     """The other columns as one struct ``rest``, in which their names can clash with nothing."""
     return F.struct(documents.colRegex("`(?!text$).*`")).alias("rest")
@@ -78,8 +83,7 @@ class Blocks:
         """Apply ``function`` to each block's documents, in a fixed order, and its records."""
 
         def apply(block: pa.Table, received: pa.Table) -> pa.Table:
-            ordered = block.sort_by([("doc_id", "ascending"), ("text", "ascending")])
-            return function(ordered, post.unpack(received))
+            return function(_ordered(block), post.unpack(received))
 
         parcels = post.deliver(packed).groupBy("block")
         return self.rows.groupBy("block").cogroup(parcels).applyInArrow(apply, schema)
@@ -94,7 +98,7 @@ class Blocks:
         block_count, post = self.count, Post.among(self.count, key=np.uint32, count=np.uint32)
 
         def ask(block: pa.Table) -> pa.Table:
-            counters = np.sort(_counters(keys_of(block["text"]), block_count))
+            counters = np.sort(_counters(keys_of(_ordered(block)["text"]), block_count))
             starts = run_starts(counters)
             distinct, counts = counters[starts], run_sizes(starts)
             return post.pack(block_number(block), distinct >> 32, key=distinct, count=counts)

@@ -26,6 +26,8 @@ from tillsight.llm.words import is_space
 from tillsight.llm.workers import with_computed
 
 ID_BYTES = 4
+# Longer parts, such as sentences of a script without blanks, would fill memory and hardly recur.
+_REMEMBERED_LENGTH = 20
 # The split pattern of tokenizers that keep words and drop the white space between them.
 _WORDS_ONLY = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 # The last two bytes of each white-space character beyond ASCII.
@@ -84,7 +86,9 @@ class WordwiseEncoder:
         encoded = list(map(self._known.get, parts))
         misses = [place for place, ids in enumerate(encoded) if ids is None]
         for place, ids in zip(misses, self._encode([parts[place] for place in misses])):
-            encoded[place] = self._known[parts[place]] = ids
+            encoded[place] = ids
+            if len(parts[place]) <= _REMEMBERED_LENGTH:
+                self._known[parts[place]] = ids
         return encoded
 
 
