@@ -130,6 +130,21 @@ def test_many_batches_leave_few_files_even_if_one_stops_while_settling(spark, ta
     assert folders == {"tier=settled": 3, "tier=recent": 1}
 
 
+def test_a_batch_counts_once_even_if_its_replay_settles_the_day(spark, target, monkeypatch):
+    monkeypatch.setattr(changelog, "MAX_RECENT_FILES", 2)
+    start = tuples(spark, "name string, total int, day string", [("a", 5, "today")])
+    log = ChangeLog(spark, target, start.schema, ["name"], "day")
+    log.append(0, {"today"}, start)
+
+    def add_one(stored):
+        return stored.withColumn("total", stored.total + 1)
+
+    for _ in range(3):
+        log.revise(1, {"today"}, start.select("name"), add_one)
+        assert rows_of(log.current(before_batch=1).select("total")) == [(5,)]
+    assert rows_of(log.current().select("total")) == [(6,)]
+
+
 def test_a_late_attempt_raises_the_velocity_of_the_next_day(spark, inbox, target):
     add_file(inbox, ATTEMPTS, attempts_at(-70, -65, 50, 51))
     queries.stream_customer_velocity(spark, inbox, target)

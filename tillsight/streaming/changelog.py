@@ -142,7 +142,7 @@ class ChangeLog:
             rows = materialize(rows, "changed-rows")
             crowded &= periods_of(rows, self.period)
         if crowded:
-            self._settle(crowded)
+            self._settle(crowded, batch_id)
             in_crowded = folder_name(self.period).isin(crowded)
             self.write(rows.where(in_crowded), "recent", "overwrite")
             rows = rows.where(~in_crowded)
@@ -153,13 +153,16 @@ class ChangeLog:
         folders = Counter(path.split("/")[-3] for path in files.list_paths(self.spark, pattern))
         return {name.partition("=")[2] for name, n in folders.items() if n >= MAX_RECENT_FILES}
 
-    def _settle(self, periods: Collection[str]) -> None:
-        """Copy the latest recent rows, except those that a stopped run has already copied."""
+    def _settle(self, periods: Collection[str], batch_id: int) -> None:
+        """Copy the recent rows that still matter, except those a stopped run has already copied."""
         stored = self.versions(periods)
-        recent = stored.where("tier = 'recent'")
+        recent = stored.where("tier = 'recent'").drop("tier")
         since = recent.agg(F.min("batch_id")).first()[0]
-        copied = stored.where((F.col("tier") == "settled") & (F.col("batch_id") >= since))
-        self.write(self._latest(recent).subtract(copied.drop("tier")), "settled")
+        copied = stored.where("tier = 'settled'").where(F.col("batch_id") >= since).drop("tier")
+        # Rows from a stopped try at this batch must not displace those that a replay starts from.
+        earlier = F.col("batch_id") < batch_id
+        kept = self._latest(recent.where(earlier)).union(recent.where(~earlier))
+        self.write(kept.subtract(copied), "settled")
 
     def _latest(self, versions: DataFrame) -> DataFrame:
         row = F.struct(*self.schema.names, "batch_id", "is_removed")
