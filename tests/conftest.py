@@ -5,8 +5,11 @@ from pathlib import Path
 import pytest
 
 from tests.awkward import awkward_tables
+from tests.books import book_of
 from tests.builders import write_tables
+from tests.compare import rows_of
 from tests.settings import SPREAD_OUT, changed_settings
+from tillsight.catalog import QUERIES
 from tillsight.session import build_session
 
 
@@ -50,6 +53,17 @@ def target(tmp_path) -> str:
     return str(tmp_path / "target")
 
 
+@pytest.fixture
+def run(spark, tmp_path_factory):
+    """Run a query on the book of some payments, with any other tables in place of its own."""
+
+    def on_payments(name: str, changes: list[dict], tables: dict | None = None, **options):
+        folder = write_tables(tmp_path_factory.mktemp("book"), book_of(changes) | (tables or {}))
+        return rows_of(QUERIES[name](spark, folder, **options))
+
+    return on_payments
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings until the end of the test."""

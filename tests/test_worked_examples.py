@@ -1,71 +1,12 @@
-"""Reports on books so small that every expected figure was worked out by hand.
+"""Loss, merchant and policy reports on the hand-worked books of ``tests.books``."""
 
-Unless a row says otherwise, a payment is an approved 100.00 GBP with a fee of 1.60, and a dispute
-is lost for 100.00 and a fee of 15.00.
-"""
-
-from datetime import date, datetime, timedelta
+from datetime import date, timedelta
 from decimal import Decimal
 
-import pytest
-
-from tests.builders import customer, dispute, merchant, payment, write_tables
-from tests.compare import assert_same_rows, rows_of
-from tillsight.catalog import QUERIES
-from tillsight.model import CURRENCY_RATES, CUSTOMERS, DISPUTES, MERCHANTS, PAYMENTS
-
-FRAUD = {"confirmed_fraud": 1}
-DECLINED = {"authorisation_status": "Declined", "decline_reason": "Issuer Decline"}
-USD = {"currency": "USD"}
-REVIEW = {"decision": "Review"}
-MERCHANT_ROWS = [
-    *[merchant(f"M{n}") for n in range(1, 7)],
-    merchant("T1", industry="Travel", merchant_country="FR", expected_monthly_volume=Decimal(0)),
-]
-
-
-def on(month: int, day: int = 3, year: int = 2025) -> dict:
-    return {"transaction_timestamp": datetime(year, month, day)}
-
-
-def of(amount: object) -> dict:
-    return {"amount": Decimal(str(amount))}
-
-
-def at(merchant_id: str) -> dict:
-    return {"merchant_id": merchant_id}
-
-
-def disputed(**changes) -> dict:
-    exact = {k: Decimal(v) if isinstance(v, int) else v for k, v in changes.items()}
-    return {"dispute": exact}
-
-
-def money(figures: str) -> list[Decimal]:
-    return [Decimal(figure) for figure in figures.split()]
-
-
-@pytest.fixture
-def run(spark, tmp_path_factory):
-    """Run a query on payments P1, P2 and so on, given by how each differs from the usual one."""
-
-    def on_payments(name: str, changes: list[dict], tables: dict | None = None, **options):
-        payments = [payment(f"P{n}", **own) for n, own in enumerate(changes, 1)]
-        disputes = [
-            dispute(f"D{n}", **{"payment_id": row["payment_id"]} | row["dispute"])
-            for n, row in enumerate(payments)
-            if "dispute" in row
-        ]
-        book = {
-            MERCHANTS: MERCHANT_ROWS,
-            CUSTOMERS: [customer()],
-            PAYMENTS: payments,
-            DISPUTES: disputes,
-        }
-        folder = write_tables(tmp_path_factory.mktemp("book"), book | (tables or {}))
-        return rows_of(QUERIES[name](spark, folder, **options))
-
-    return on_payments
+from tests.books import DECLINED, FRAUD, REVIEW, USD, at, disputed, money, of, on
+from tests.builders import customer, merchant
+from tests.compare import assert_same_rows
+from tillsight.model import CURRENCY_RATES, CUSTOMERS, MERCHANTS
 
 
 def test_pounds_are_rounded_once_and_unknown_currencies_only_counted(run):
