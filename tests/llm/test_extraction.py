@@ -26,6 +26,13 @@ PAGES = {
         <div class="menu">{MENU}</div><div class="entry-content"><h2>Flood</h2><p>{FIRST}</p>
         <p hidden>{FIRST} Hidden.</p><p>{SECOND}</p></div>
         <div class="sidebar">{FIRST} More.</div>""",
+    "wrapped": f"""<form id="page"><nav>{MENU}</nav><article class="tag-social category-search">
+        <h1>Flood</h1><p>{FIRST}<p style="VISIBILITY : Hidden">{FIRST} Unseen.<p>{SECOND}
+        <form>{SECOND} Sign up.</form></article>
+        <aside><article><p>{FIRST} Teaser.</article></aside></form>""",
+    "headed": f"""<div class="site-header">The Bugle</div><div class="post">
+        <div class="post-header"><h1>Flood</h1></div><p>{FIRST}<p>{SECOND}</p>
+        <div class="category-menu">{SECOND} Browse.</div></div>""",
     "bare": f"""<div>{MENU}</div><div><h1>Flood</h1><div>{FIRST}</div><div>{SECOND}</div></div>
         <div>{MENU}</div><div>All rights reserved</div>""",
 }

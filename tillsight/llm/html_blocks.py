@@ -24,6 +24,10 @@ FURNITURE_NAMES = frozenset(
     " search share sidebar social sponsor sponsored subscribe widget".split()
 )
 ARTICLE_NAMES = frozenset("article content entry main post story".split())
+# With these words a class describes a layout or a topic, as in "has-sidebar" or "tag-social".
+_QUALIFIERS, _TOPIC_PREFIXES = frozenset(("has", "with", "no")), ("category-", "tag-")
+# With these words a header is the article's own, as in "post-header".
+_OWN_HEADERS = frozenset(("article", "entry", "post", "story"))
 
 FEATURES = (
     "in_furniture",
@@ -47,6 +51,7 @@ _MARKUP = re.compile(
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=]++)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+_INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _LONG_REFERENCE = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
@@ -65,6 +70,8 @@ class _Context(NamedTuple):
     tag: str = ""
     hidden: bool = False
     in_link: bool = False
+    # The elements and names around that mark furniture.
+    marks: frozenset[str] = frozenset()
     in_furniture: bool = False
     article_level: int = 0
     is_heading: bool = False
@@ -142,34 +149,42 @@ class _Flattener:
             return
         if words := "".join(self._texts).split():
             density = min(self._linked / len(words), 1.0)
-            self.blocks.append(Block(" ".join(words), len(words), density, *self._context[3:]))
+            self.blocks.append(Block(" ".join(words), len(words), density, *self._context[4:]))
         self._texts, self._linked, self._context = [], 0, None
 
 
+def _is_topic(label: str, tag: str, labels: str) -> bool:
+    """Whether a class only says what a post is filed under."""
+    return label.startswith(_TOPIC_PREFIXES) and (tag == "article" or "post" in labels)
+
+
 def _inside(outer: _Context, tag: str, attributes: str) -> _Context:
     """What holds for the text of an element, given what holds around it."""
     hidden, names = False, set()
     for name, value in _ATTRIBUTE.findall(attributes) if attributes else ():
         name = name.lower()
-        if name == "hidden" or name == "style" and "display:none" in value.replace(" ", ""):
+        if name == "hidden" or name == "style" and _INVISIBLE.search(value):
             hidden = True
         # The names on these elements describe a layout, such as one that has a sidebar.
         elif name in ("class", "id", "role") and tag not in ("html", "body", "main"):
-            for label in value.split():
+            for label in value.strip("\"'").split():
                 parts = [part.lower() for part in _NAME_PART.findall(label)]
-                if not {"has", "with", "no"}.intersection(parts):
+                if _QUALIFIERS.isdisjoint(parts) and not _is_topic(label, tag, value):
                     names.update(parts)
     marks = names & FURNITURE_NAMES | ({tag} if tag in FURNITURE_TAGS else set())
-    if outer.article_level == 2:
+    if outer.article_level == 2 or not names.isdisjoint(_OWN_HEADERS):
         # An article's own header holds its headline.
         marks.discard("header")
+    if tag != "main":
+        # Some sites wrap the whole page in a form.
+        marks |= outer.marks - {"form"} if tag == "article" else outer.marks
     level = 2 if tag == "article" else int(tag == "main" or not names.isdisjoint(ARTICLE_NAMES))
     return _Context(
         tag,
         outer.hidden or hidden,
         outer.in_link or tag == "a",
-        # Some sites wrap the whole page in a form.
-        (outer.in_furniture and tag != "main") or bool(marks),
+        frozenset(marks),
+        bool(marks),
         max(outer.article_level, level),
         outer.is_heading or tag in ("h1", "h2", "h3", "h4", "h5", "h6"),
     )
