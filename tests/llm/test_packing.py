@@ -1,6 +1,6 @@
 import random
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -94,6 +94,14 @@ def test_odd_rows_come_back_whole_from_their_sequences(spark, spread_out):
         assert sequences[row.sequence_id][4 * row.offset :].startswith(row.ids)
 
 
+def test_a_much_repeated_piece_is_spread_over_the_pools(spark):
+    rows = [(key, 0, 1 + key % 9) for key in range(400)] + [(None, 0, 4)] * 400
+    placed = pack(table(spark, rows, PIECES), 10, Evolution(pool_pieces=50, epochs=1)).collect()
+    assert_same_rows([row[:3] for row in placed], rows)
+    assert max(Counter(row.sequence_id >> 32 for row in placed).values()) < 100
+    assert count_sequences(placed, 10) < 440
+
+
 def test_pieces_that_cannot_fit_are_refused(spark):
     with pytest.raises(DataQualityError, match="3 pieces"):
         pack(table(spark, [(1, 0, 11), (2, 0, 0), (3, 0, None), (4, 0, 10)], PIECES), 10)

@@ -18,6 +18,7 @@ from tests.llm.corpus import (
     with_clashing_columns,
 )
 from tillsight.llm import parcels, queries
+from tillsight.llm.blocks import Blocks
 from tillsight.llm.repeats import remove_repeats, without_repeats
 from tillsight.llm.suffixes import longest_previous_factors
 
@@ -97,3 +98,19 @@ def test_the_sample_equals_brute_force_and_shuffles_its_texts_once(spark, sample
     ]
     plan = result._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
     assert plan.count("FileScan") == 1
+
+
+@pytest.mark.parametrize(("file_format", "is_spread"), [("parquet", True), ("json", False)])
+def test_a_much_repeated_row_keeps_its_result(spark, target, file_format, is_spread):
+    rng = random.Random(3)
+    passage = prose(rng, 20)
+    rows = [(key, prose(rng, 20) + passage * (key % 50 == 0)) for key in range(200)]
+    rows += [(70, f"{passage} and more")] * 400
+    given_rows = rows_as_documents(spark, rows).selectExpr("*", "'extra' AS _metadata")
+    given_rows.write.format(file_format).save(target)
+    stored = spark.read.format(file_format).load(target)
+
+    sizes = rows_of(Blocks.of(stored, 10_000).rows.groupBy("block").count())
+    assert (max(size for _, size in sizes) < 100) == is_spread
+    found = remove_repeats(stored, block_bytes=10_000).collect()
+    assert sorted((*row[:3], bytes(row.kept)) for row in found) == brute_force(rows, 50)

@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from tillsight.llm.arrays import run_sizes, run_starts
 from tillsight.llm.parcels import Post, Records, block_number
+from tillsight.llm.tables import stored_place
 from tillsight.llm.workers import prepare
 
 BLOCK_BYTES = 3 * 2**20
@@ -60,17 +61,17 @@ class Blocks:
 
     @classmethod
     def of(cls, documents: DataFrame, block_bytes: int = BLOCK_BYTES) -> "Blocks":
-        """Deal out the documents that have an id. Copies of a text land in different blocks."""
+        """Deal out the documents that have an id.
+
+        Copies of a text land in different blocks, and so do the repeats of a row read from Parquet.
+        """
         prepare(documents.sparkSession)
         documents = documents.where(F.col("doc_id").isNotNull())
         row_bytes = F.zeroifnull(F.octet_length("text")).cast("long") + 64
         count = (documents.agg(F.sum(row_bytes)).first()[0] or 0) // block_bytes + 1
-        rows = documents.select(
-            F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)).cast("int").alias("block"),
-            F.col("doc_id").cast("long"),
-            "text",
-            all_but_text(documents),
-        )
+        rows = documents.select(F.col("doc_id").cast("long"), "text", all_but_text(documents))
+        block = F.pmod(F.xxhash64("doc_id", "text", stored_place(rows)), F.lit(count))
+        rows = rows.select(block.cast("int").alias("block"), "doc_id", "text", "rest")
         return cls(rows.repartition("block"), count)
 
     def with_records(

@@ -18,8 +18,10 @@ from pyspark.sql.types import StructType
 from tillsight.errors import DataQualityError
 from tillsight.llm import arrays
 from tillsight.llm.genetic import Island
+from tillsight.llm.tables import stored_place
 from tillsight.llm.tokenizing import TokenizerFile, pack_ids, with_tokens
 from tillsight.llm.workers import prepare
+from tillsight.operators.joins import join_lookups
 from tillsight.sources.scratch import materialize
 
 SEQUENCE_TOKENS = 2048
@@ -58,7 +60,8 @@ def pack(
 
     Rows need a ``doc_id``, a ``piece`` and a ``length`` from 1 to ``capacity``, and keep all their
     columns. Sequences are filled from 0 without gaps. No pool takes more of them than best-fit
-    decreasing would, and the result does not depend on the order or partitioning of the rows.
+    decreasing would. The result does not depend on the order or partitioning of the rows, unless
+    so many are alike in those three columns that they have to be spread over several pools.
     """
     prepare(pieces.sparkSession)
     pieces = materialize(pieces.drop("sequence_id", "offset"), "pieces")
@@ -67,13 +70,7 @@ def pack(
     if fitting < total:
         raise DataQualityError(f"{total - fitting} pieces are not 1 to {capacity} tokens long")
     pool_count = total // evolution.pool_pieces + 1
-    pooled = pieces.select(
-        F.pmod(F.xxhash64("doc_id", "piece", "length"), F.lit(pool_count)).alias("pool"),
-        F.col("length").cast("long"),
-        "doc_id",
-        "piece",
-        F.struct("*").alias("row"),
-    )
+    pooled = _deal(pieces, pool_count, 2 * evolution.pool_pieces)
 
     lengths = F.sort_array(F.collect_list("length"), asc=False)
     pools = pooled.groupBy("pool").agg(lengths.alias("lengths"))
@@ -134,6 +131,25 @@ def _pieces(
     return numbered.select("doc_id", "piece", "fields.*")
 
 
+def _deal(pieces: DataFrame, pool_count: int, crowded_from: int) -> DataFrame:
+    """Give each stored piece a ``pool``. Pools that repeated rows would crowd are dealt again."""
+    rows = pieces.select(
+        F.pmod(F.xxhash64("doc_id", "piece", "length"), F.lit(pool_count)).alias("pool"),
+        F.col("length").cast("long"),
+        "doc_id",
+        "piece",
+        F.struct("*").alias("row"),
+    )
+    sizes = rows.groupBy("pool").count()
+    crowded = materialize(sizes.where(F.col("count") >= crowded_from), "crowded-pools")
+    if crowded.isEmpty():
+        return rows
+    placed = rows.select(*rows.columns, stored_place(rows).alias("place"))
+    marked = join_lookups(placed, {"pool": crowded}, "left", "place")
+    again = F.when(F.col("count").isNotNull(), F.pmod("place", F.lit(pool_count)))
+    return marked.withColumn("pool", F.coalesce(again, "pool")).select(*rows.columns)
+
+
 def _run_epoch(living: DataFrame, epoch: int, capacity: int, evolution: Evolution) -> DataFrame:
     """Let each island breed, keep its population, and send its best to the next one."""
 

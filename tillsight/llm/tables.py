@@ -2,10 +2,26 @@
 
 from typing import Literal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def read(
     spark: SparkSession, data_dir: str, name: Literal["documents", "labels", "pages", "embeddings"]
 ) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
+
+
+def stored_place(rows: DataFrame) -> Column:
+    """A hash of each row's Parquet file and position, or 0 for rows that come from elsewhere.
+
+    Unlike a random number, it tells equal rows apart in the same way when a task is run again.
+    """
+    try:
+        origin = rows.metadataColumn("_metadata")
+    except AnalysisException:
+        return F.lit(0)
+    if "row_index" not in rows.select(origin).schema[0].dataType.names:
+        return F.lit(0)
+    return F.xxhash64(origin["file_path"], origin["row_index"])
