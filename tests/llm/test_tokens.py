@@ -24,7 +24,7 @@ from tillsight.llm.token_counts import count_tokens
 from tillsight.llm.tokenizing import TokenizerFile, WordwiseEncoder, pack_ids, tokenizer_path
 
 RANKS = "byte_bpe_multi_50k.tiktoken"
-FRAGMENTS = [*" \n\t\r\x0b\x1c\x85\xa0 　aAé©Σ1'.́日🙂", "'s", "the", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\r\x0b\x1c\x85\xa0 　aAé©Σ1'.́日🙂", ",", "'s", "the", "<|endoftext|>"]
 tricky_texts = st.lists(st.none() | st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join))
 repeatedly = settings(database=None, deadline=None, max_examples=200)
 
@@ -64,6 +64,28 @@ def test_batches_are_encoded_as_by_the_library(name):
     check()
 
 
+def test_a_full_memory_keeps_its_early_words():
+    asked = []
+
+    def spell(parts):
+        asked.extend(parts)
+        return [part.encode() for part in parts]
+
+    encode = WordwiseEncoder(spell, max_entries=8)
+    for number in range(30):
+        text = f"the cat, the cat. rare{number}"
+        assert encode(pa.array([text])).tolist() == [text.encode()]
+    encode(pa.array([" rare10"]))
+    assert (asked.count(" cat"), asked.count(" rare10")) == (1, 2)
+
+
+def test_an_added_token_with_a_full_stop_stays_whole():
+    extended = Tokenizer.from_file(str(tokenizer_path("byte_bpe_50k.json")))
+    extended.add_tokens(["e.g."])
+    found = TokenizerFile("tokenizers", extended.to_str().encode()).encode(pa.array(["so e.g. a"]))
+    assert found.tolist() == [pack_ids(extended.encode("so e.g. a").ids)]
+
+
 def test_only_distinct_misses_are_encoded_and_appended(spark, spread_out, target):
     words = TokenizerFile.read(tokenizer_path("word_bpe_49k.json"))
 

@@ -6,6 +6,7 @@ Token ids are passed around as binary: little-endian unsigned 32-bit integers.
 import hashlib
 import json
 import os
+import re
 from array import array
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -13,6 +14,7 @@ from functools import cached_property
 from importlib.metadata import version
 from itertools import compress, pairwise
 from pathlib import Path
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +36,9 @@ _WORDS_ONLY = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 _WIDE_SPACE_ENDS = np.zeros((256, 256), bool)
 for _space in filter(str.isspace, map(chr, range(0x80, 0x3001))):
     _WIDE_SPACE_ENDS[*_space.encode()[-2:]] = True
+_IS_LETTER = np.isin(np.arange(256), list(ascii_letters.encode()))
+# Finds the places within a string at which ``WordwiseEncoder`` might cut it.
+_CUTTABLE = re.compile(r"\s|[A-Za-z][.,]")
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> Path:
@@ -55,9 +60,10 @@ def textwise(encode: Callable[[list[str]], list[bytes]]) -> Callable[[pa.Array],
 
 
 class WordwiseEncoder:
-    """Cuts texts before each run of white space, and remembers the ids of the parts.
+    """Cuts texts into words, and remembers the ids of about ``max_entries`` of them.
 
-    This is exact for every tokenizer that starts afresh where white space follows other text.
+    This is exact for every tokenizer that starts afresh where white space follows other text, and
+    where a full stop or a comma follows a letter from A to Z.
     """
 
     def __init__(
@@ -72,6 +78,8 @@ class WordwiseEncoder:
         gaps = np.flatnonzero(blank[1:] & ~blank[:-1]) + 1
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[gaps] = ~_WIDE_SPACE_ENDS[data[gaps - 2], data[gaps - 1]]
+        marks = np.flatnonzero((data == ord(".")) | (data == ord(",")))
+        is_cut[marks] = _IS_LETTER[data[marks - 1]]
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
 
@@ -82,7 +90,9 @@ class WordwiseEncoder:
 
     def _look_up(self, parts: list[str]) -> list[bytes]:
         if len(self._known) > self._max_entries:
-            self._known.clear()
+            # Common words turn up early, so it is the latest quarter that makes room.
+            for _ in range(len(self._known) - self._max_entries * 3 // 4):
+                self._known.popitem()
         encoded = list(map(self._known.get, parts))
         misses = [place for place, ids in enumerate(encoded) if ids is None]
         for place, ids in zip(misses, self._encode([parts[place] for place in misses])):
@@ -145,11 +155,12 @@ class TokenizerFile:
 
     @property
     def _keeps_words_apart(self) -> bool:
-        """Whether nothing that comes before the split can reach across white space."""
+        """Whether nothing that comes before the split can reach across the end of a word."""
         collapse = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
         harmless = ({"type": "NFC"}, {"type": "Lowercase"}, collapse)
         return all(step in harmless for step in _steps(self._settings["normalizer"])) and not any(
-            token["lstrip"] or token["rstrip"] or any(map(str.isspace, token["content"]))
+            any(token[option] for option in ("lstrip", "rstrip", "single_word"))
+            or _CUTTABLE.search(token["content"])
             for token in self._settings["added_tokens"]
         )
 
