@@ -1,6 +1,8 @@
 import random
 from itertools import combinations
 
+import pytest
+
 from tests.compare import assert_matches_spec, assert_same_rows, rows_of
 from tests.llm.corpus import table, with_clashing_columns
 from tillsight.llm import queries, urls
@@ -32,6 +34,61 @@ def test_rules_are_the_smallest_combinations_that_are_frequent_and_sure(spark):
     assert {frozenset({"free", "spins"}), frozenset({"cheap", "meds", "bonus"})} <= set(found)
 
 
+def mined_from_words(spark, rows, mining=urls.Mining()):
+    # Made-up addresses.
+    labelled = [
+        (f"http://1/{'-'.join(sorted(own))}/{number}", blocked)
+        for number, (own, blocked) in enumerate(rows)
+    ]
+    mined = urls.mine_rules(table(spark, labelled, LABELLED), mining).collect()
+    return sorted((sorted(token[5:] for token in row.tokens), *row[1:]) for row in mined)
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_long_and_short_urls_give_the_rules_of_brute_force(spark, configure, broadcast_limit):
+    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
+    rng, rows = random.Random(0), [({"x", "y"}, True), ({"x"}, False), ({"y"}, False)] * 20
+    for number in range(400):
+        own = {name for name in "abcdefghijkl" if rng.random() < (0.8 if number % 2 else 0.3)}
+        rows.append((own, set("abc") <= own or set("ijkl") <= own or number % 9 == 0))
+    rows += [(set(rule) - {name}, False) for rule in ("abc", "ijkl") for name in rule] * 20
+    n_blocked, expected = sum(blocked for _, blocked in rows), []
+    for size in range(1, 15):
+        for chosen in map(set, combinations("abcdefghijklxy", size)):
+            verdicts = [blocked for own, blocked in rows if chosen <= own]
+            sure = sum(verdicts) >= max(0.08 * n_blocked, 0.9 * len(verdicts))
+            if sure and not any(chosen.issuperset(rule[0]) for rule in expected):
+                expected.append((sorted(chosen), sum(verdicts), sum(verdicts) / len(verdicts)))
+
+    assert {"xy", "abc", "ijkl"} <= {"".join(rule[0]) for rule in expected}
+    assert mined_from_words(spark, rows, urls.Mining(min_support=0.08)) == sorted(expected)
+
+
+def test_a_rule_may_need_every_token_of_a_long_url(spark):
+    words = set("abcdefghi")
+    rows = [(words, True)] * 3 + [(words - {word}, False) for word in words]
+    assert mined_from_words(spark, rows) == [(sorted(words), 3, 1.0)]
+
+
+def test_a_long_template_is_not_tried_in_all_its_combinations(spark):
+    template = {first + second for first in "abcdefgh" for second in "abcde"}
+    rows = [(template | {"free", "spins"}, True)] * 5
+    rows += [(template | {word}, False) for word in ("free", "spins")] * 5
+    rows += [({word}, False) for word in ("free", "spins")] * 20
+    assert mined_from_words(spark, rows) == [(["free", "spins"], 5, 1.0)]
+
+
+def test_surer_tokens_of_a_long_url_do_not_crowd_out_a_rule(spark):
+    # Made-up addresses.
+    spam = "https://lucky-casino.example.com/promo/landing/jackpot/{}?aff&clickid&subid&camp"
+    forms = [spam] * 125 + ["https://games.example.com/en/jackpot/{}"] * 10
+    forms += ["https://news.example.com/en/{}"] * 250
+    pages = table(spark, [(key, form.format(key)) for key, form in enumerate(forms)], PAGES)
+    mined = urls.mine_rules(urls.label_by_host_words(pages, ["casino"]))
+    judged = urls.judge_urls(pages, [], mined).where("host = 'games.example.com'")
+    assert [row[4:] for row in judged.collect()] == [("block", "path:jackpot", 125 / 135)] * 10
+
+
 def test_the_longest_listed_rule_decides_and_else_the_mined_ones(spark):
     # Made-up addresses.
     cases = {

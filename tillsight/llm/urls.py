@@ -13,9 +13,12 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.sources.scratch import materialize
+from tillsight.sources.scratch import materialize, materialize_apart
 
 _DECISION = "struct<rule string, verdict string>"
+# FP-growth lists every frequent subset of a basket, so longer baskets than this are searched level
+# by level. The rules are the same either way.
+_SHORT_BASKET = 8
 
 
 class ListedRule(NamedTuple):
@@ -35,15 +38,12 @@ class Mining:
     """Which token combinations become rules.
 
     A combination must occur in ``min_support`` of the blocked URLs and in ``min_urls`` of them, and
-    ``min_confidence`` of the labelled URLs that hold it must be blocked. Each blocked URL proposes
-    combinations of its ``max_tokens`` most telling tokens, so there are never more than
-    ``2 ** max_tokens / min_support``, however many URLs there are.
+    ``min_confidence`` of the labelled URLs that hold it must be blocked.
     """
 
     min_support: float = 0.01
     min_urls: int = 3
     min_confidence: float = 0.9
-    max_tokens: int = 8
 
 
 def host_of(url: Column) -> Column:
@@ -73,42 +73,13 @@ def label_by_host_words(pages: DataFrame, unwanted: Sequence[str]) -> DataFrame:
 
 
 def mine_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFrame:
-    """The blocking rules that ``url`` and ``blocked`` bear out, as a stored table.
+    """All blocking rules that ``url`` and ``blocked`` bear out, as a stored table.
 
     It has a rule's ``tokens``, rarest first, its ``support`` in blocked URLs and its
     ``confidence``, both counted over all labelled URLs. A rule that only adds tokens to another is
     dropped. Rows with a null are ignored, and a URL counts once, as blocked if any row says so.
     """
-    known = labelled.select("url", F.col("blocked").cast("boolean")).dropna()
-    known = known.groupBy("url").agg(F.max("blocked").alias("blocked"))
-    baskets = materialize(known.withColumn("held", url_tokens(F.col("url"))), "url-baskets")
-    n_blocked = baskets.where("blocked").count()
-    least_support = max(mining.min_urls, ceil(mining.min_support * n_blocked))
-    is_frequent = F.col("support") >= least_support
-    figures = [F.count_if("blocked").alias("support"), F.count("*").alias("urls")]
-    confidence = (F.col("support") / F.col("urls")).alias("confidence")
-
-    items = baskets.select("url", "blocked", F.explode("held").alias("token"))
-    frequent = items.groupBy("token").agg(*figures).where(is_frequent)
-    frequent = materialize(frequent, "frequent-tokens")
-    ranked = F.sort_array(F.collect_list(F.struct(-confidence, "token")))
-    telling = items.where("blocked").join(frequent, "token").groupBy("url")
-    telling = telling.agg(F.slice(ranked["token"], 1, mining.max_tokens).alias("items"))
-    growth = FPGrowth(minSupport=min(1, (least_support - 0.5) / max(n_blocked, 1)))
-    combinations = growth.fit(materialize(telling, "blocked-baskets")).freqItemsets
-
-    members = combinations.select("items", F.explode("items").alias("token"))
-    members = members.join(frequent, "token")
-    rarest_first = F.sort_array(F.collect_list(F.struct("urls", "token")))["token"]
-    candidates = members.groupBy("items").agg(rarest_first.alias("tokens")).select("tokens")
-    counted = _matches(baskets, materialize(candidates, "url-combinations")).groupBy("tokens")
-    rules = counted.agg(*figures).select("tokens", "support", confidence)
-    rules = rules.where(is_frequent & (F.col("confidence") >= mining.min_confidence))
-    rules = materialize(rules, "url-rules")
-
-    covering = _matches(rules.select(F.col("tokens").alias("held")), rules.select("tokens"))
-    redundant = covering.where("size(held) > size(tokens)").select(F.col("held").alias("tokens"))
-    return materialize(rules.join(redundant, "tokens", "left_anti"), "url-rules")
+    return materialize_apart(lambda: _smallest_rules(labelled, mining), "url-rules")
 
 
 def judge_urls(pages: DataFrame, listed: Sequence[ListedRule], mined: DataFrame) -> DataFrame:
@@ -155,11 +126,94 @@ def _fits(rule: ListedRule) -> Column:
     return within & F.col("path").startswith(rule.path)
 
 
+def _smallest_rules(labelled: DataFrame, mining: Mining) -> DataFrame:
+    known = labelled.select("url", F.col("blocked").cast("boolean")).dropna()
+    known = known.groupBy("url").agg(F.max("blocked").alias("blocked"))
+    known = materialize(known.withColumn("held", url_tokens(F.col("url"))), "url-tokens")
+    n_blocked = known.where("blocked").count()
+    least_support = max(mining.min_urls, ceil(mining.min_support * n_blocked))
+    is_frequent = F.col("support") >= least_support
+    confidence = F.col("support") / F.col("urls")
+    is_sure = confidence >= mining.min_confidence
+
+    items = known.select("url", "blocked", F.explode("held").alias("token"))
+    frequent = items.groupBy("token").agg(*_figures()).where(is_frequent)
+    frequent = materialize(frequent, "frequent-tokens")
+    singles = frequent.select(F.array("token").alias("tokens"), "support", "urls")
+
+    # A token that is a rule by itself can be part of no other.
+    baskets = items.join(frequent.where(~is_sure), "token").groupBy("url", "blocked")
+    baskets = baskets.agg(_rarest_first().alias("held")).where("size(held) > 1")
+    is_long = F.col("blocked") & (F.size("held") > _SHORT_BASKET)
+    baskets = materialize(baskets.select("held", "blocked", is_long.alias("long")), "url-baskets")
+
+    # A rule either occurs in a long blocked basket or has all its support in the short ones.
+    of_long = _rules_by_level(baskets, singles.where(~is_sure), is_frequent, is_sure)
+    of_short = _frequent_in_short(baskets, frequent, least_support).where(is_sure)
+    rules = singles.where(is_sure).union(of_long).union(of_short).distinct()
+    rules = rules.select("tokens", "support", confidence.alias("confidence"))
+    rules = materialize(rules, "sure-combinations")
+
+    covering = _matches(rules.select(F.col("tokens").alias("held")), rules.select("tokens"))
+    redundant = covering.where("size(held) > size(tokens)").select(F.col("held").alias("tokens"))
+    return rules.join(redundant, "tokens", "left_anti")
+
+
+def _frequent_in_short(baskets: DataFrame, frequent: DataFrame, least_support: int) -> DataFrame:
+    """The combinations that the short baskets alone support, counted over all baskets."""
+    short = baskets.where(F.col("blocked") & ~F.col("long")).select(F.col("held").alias("items"))
+    growth = FPGrowth(minSupport=min(1, (least_support - 0.5) / max(short.count(), 1)))
+    combinations = growth.fit(short).freqItemsets.where(F.col("freq") >= least_support)
+    members = combinations.where("size(items) > 1").withColumn("token", F.explode("items"))
+    ordered = members.join(frequent, "token").groupBy("items").agg(_rarest_first().alias("tokens"))
+    candidates = materialize(ordered.select("tokens"), "url-combinations")
+    return _matches(baskets, candidates).groupBy("tokens").agg(*_figures())
+
+
+def _rules_by_level(
+    baskets: DataFrame, unsure: DataFrame, is_frequent: Column, is_sure: Column
+) -> DataFrame:
+    """The rules that occur in a long basket, grown from the ``unsure`` tokens one token at a time.
+
+    A combination is kept only if it holds no rule and each of its tokens shuts out some allowed
+    URL that the others let in. Without a token that does not, it is at least as frequent and as
+    sure, whatever is added later. So tokens that always occur together are never combined.
+    """
+    rules = unsure.limit(0)
+    if baskets.where(F.col("long")).isEmpty():
+        return rules
+    allowed = F.col("urls") - F.col("support")
+    later = F.expr("slice(held, int(array_position(held, element_at(tokens, -1))) + 1, size(held))")
+    parts = F.transform("tokens", lambda token: F.array_except("tokens", F.array(token)))
+    while not unsure.isEmpty():
+        grown = _matches(baskets, unsure.select("tokens")).withColumn("added", F.explode(later))
+        grown = grown.groupBy(F.concat("tokens", F.array("added")).alias("tokens"))
+        grown = grown.agg(*_figures(), F.max("long").alias("long"))
+        grown = grown.where(is_frequent & F.col("long")).withColumn("part", F.explode(parts))
+
+        shorter = unsure.select(F.col("tokens").alias("part"), allowed.alias("let_in"))
+        needed = grown.join(shorter, "part").where(allowed < F.col("let_in"))
+        level = needed.groupBy("tokens", "support", "urls").count()
+        level = level.where(F.col("count") == F.size("tokens")).drop("count")
+        level = materialize(level, "url-combinations")
+        rules, unsure = rules.union(level.where(is_sure)), level.where(~is_sure)
+    return rules
+
+
+def _figures() -> list[Column]:
+    return [F.count_if("blocked").alias("support"), F.count("*").alias("urls")]
+
+
+def _rarest_first() -> Column:
+    return F.sort_array(F.collect_list(F.struct("urls", "token")))["token"]
+
+
 def _matches(rows: DataFrame, rules: DataFrame) -> DataFrame:
     """Pair rows with the rules whose ``tokens`` are all among those that they have ``held``.
 
-    The inverted index files each rule under its rarest token. ``Mining`` bounds its size.
+    The inverted index files each rule under its rarest token. Nothing bounds the number of rules,
+    so whether to broadcast it is left to the planner, which sees a stored table's size.
     """
-    index = F.broadcast(rules.withColumn("token", F.col("tokens")[0]))
+    index = rules.withColumn("token", F.col("tokens")[0])
     candidates = rows.withColumn("token", F.explode("held")).join(index, "token")
     return candidates.where(F.size(F.array_except("tokens", "held")) == 0).drop("token")
