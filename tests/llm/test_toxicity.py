@@ -51,6 +51,15 @@ def test_pairs_are_learned_that_no_additive_weights_can_express():
     assert held_out_accuracy(Training(factor_rate=0)) < 0.6
 
 
+def test_a_rare_telling_term_is_learned_however_many_others_are_commoner():
+    ordinary, insult = np.arange(150_000, dtype=np.uint32), np.array([150_000], np.uint32)
+    harmless = np.split(ordinary, 500) * 5
+    machine = fit_machine(harmless + [insult] * 4, np.array([0] * len(harmless) + [1] * 4))
+    assert machine.probabilities(insult, np.array([0, 1]))[0] >= toxicity.THRESHOLD
+    assert machine.probabilities(harmless[0], np.array([0, 300]))[0] < toxicity.THRESHOLD
+    assert len(machine.terms) == 150_001
+
+
 def test_case_and_punctuation_do_not_hide_a_word():
     assert np.array_equal(terms(["“GRUBBISH”,Plovians!"])[0], terms(["plovians grubbish"])[0])
 

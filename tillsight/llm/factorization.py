@@ -14,10 +14,9 @@ from tillsight.llm.trees import sigmoid
 
 @dataclass(frozen=True)
 class Training:
-    """How to fit. The model holds at most ``max_terms`` times ``rank + 2`` numbers."""
+    """How to fit. The model holds ``rank + 2`` numbers for each term that it learns."""
 
     rank: int = 4
-    max_terms: int = 2**17
     epochs: int = 4
     # Small samples are gone through more often, until they have had this many batches.
     min_batches: int = 600
@@ -56,9 +55,9 @@ def fit_machine(
 ) -> FactorizationMachine:
     """Minimise the log loss on rows of distinct 32-bit terms, with adaptive gradient steps.
 
-    Terms of a single row are not learned. Without rows, every probability is one half.
+    All terms are learned but those of a single row. Without rows, every probability is one half.
     """
-    vocabulary = _vocabulary(rows, training.max_terms)
+    vocabulary = _vocabulary(rows)
     known, size = list(_known_rows(vocabulary, rows)), len(vocabulary)
     all_sizes = np.array([len(row) for row in known])
     evidence = _evidence(known, labels, size)
@@ -102,13 +101,13 @@ def fit_machine(
     return FactorizationMachine(vocabulary, bias, weights, factors)
 
 
-def _vocabulary(rows: Sequence[np.ndarray], max_terms: int) -> np.ndarray:
+def _vocabulary(rows: Sequence[np.ndarray]) -> np.ndarray:
     terms = np.concatenate([np.empty(0, np.uint32), *rows])
     terms.sort()
     starts = run_starts(terms)
     counts = run_sizes(starts)
-    commonest = np.argsort(-counts[counts > 1], kind="stable")[:max_terms]
-    return terms[starts][counts > 1][commonest]
+    commonest_first = np.argsort(-counts[counts > 1], kind="stable")
+    return terms[starts][counts > 1][commonest_first]
 
 
 def _known_rows(vocabulary: np.ndarray, rows: Sequence[np.ndarray]) -> Iterator[np.ndarray]:
