@@ -14,7 +14,13 @@ from tests.compare import assert_same_rows, rows_of
 from tillsight.errors import DataQualityError
 from tillsight.operators.auc import exact_auc
 from tillsight.operators.components import connected_components
-from tillsight.operators.joins import hot_values, join_lookups, join_many, with_occurrence_flag
+from tillsight.operators.joins import (
+    hot_values,
+    join_lookups,
+    join_many,
+    join_wide,
+    with_occurrence_flag,
+)
 from tillsight.operators.keys import latest_per_key, require_unique
 from tillsight.operators.ordering import with_row_number, with_running_total
 from tillsight.operators.quantiles import exact_quantiles
@@ -210,3 +216,27 @@ def test_repeated_keys_are_named(spark):
     require_unique({"sound": sound})
     with pytest.raises(DataQualityError, match=r"unique: repeated \(2 surplus rows\)$"):
         require_unique({"sound": sound, "repeated": repeated})
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_wide_join_equals_plain_joins_with_hot_null_and_repeated_keys(spark, how):
+    make = random.Random(5)
+
+    def key() -> str | None:
+        return make.choice(["hot", "hot", None, str(make.randrange(60))])
+
+    values = [(str(n % 900) if n % 50 else None, key(), key()) for n in range(1000)]
+    rows = tuples(spark, "id string, a string, b string", values + values[:50])
+    known = list(enumerate(["hot", "hot", "7", None, *map(str, range(40))]))
+    lookups = {
+        name: (tuples(spark, f"{name}_detail int, {name} string", known), kind)
+        for name, kind in (("a", how), ("b", how), ("id", "left"))
+    }
+    expected = rows
+    for name, (table, kind) in lookups.items():
+        expected = expected.join(table, name, kind)
+
+    joined = join_wide(rows, lookups, spread_by="id")
+    found = rows_of(joined.select(*expected.columns, F.spark_partition_id()))
+    assert_same_rows([row[:-1] for row in found], rows_of(expected))
+    assert max(Counter(row[-1] for row in found).values()) < 0.25 * len(found)

@@ -127,3 +127,34 @@ def test_payments_are_summed_straight_into_the_grains(spark, sample_dir, written
 def test_each_input_is_prepared_only_once(spark, sample_dir, written_plans, name, work, times):
     QUERIES[name](spark, sample_dir)
     assert len(re.findall(work, "".join(written_plans))) == times
+
+
+@pytest.fixture
+def exported(monkeypatch):
+    """Everything that is written as CSV, by the name of its folder."""
+    tables, write = {}, DataFrameWriter.csv
+
+    def recording(writer, path, **options):
+        tables[path.rpartition("/")[2]] = writer._df
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "csv", recording)
+    return tables
+
+
+def shuffles_of_whole_payments(result, capsys) -> int:
+    result.collect()
+    result.explain("formatted")
+    plan = capsys.readouterr().out
+    run = re.findall(r" Exchange \((\d+)\)", plan.partition("== Initial Plan ==")[0])
+    wide = re.findall(r"\((\d+)\) Exchange\nInput .*card_network", plan)
+    return len(set(run) & set(wide))
+
+
+@pytest.mark.parametrize(("job", "name"), [("analytics_views_publish", "payment_enriched")])
+def test_whole_payments_are_shuffled_once_for_all_their_joins(
+    spark, awkward_dir, spread_out, exported, capsys, job, name
+):
+    QUERIES[job](spark, awkward_dir)
+    assert shuffles_of_whole_payments(exported[name], capsys) == 1
+    assert shuffles_of_whole_payments(QUERIES[name](spark, awkward_dir), capsys) == 1

@@ -1,6 +1,8 @@
 """Reports on books small enough to work out by hand, and the jobs that publish them."""
 
 import bisect
+import csv
+import gzip
 from collections import defaultdict
 from datetime import date, datetime
 from decimal import Decimal
@@ -135,6 +137,22 @@ def test_the_analysis_exports_read_back(spark, awkward_dir, target):
         assert_matches_spec(read_csv(spark, f"{target}/{name}", schema), name, awkward_dir)
 
 
+@pytest.mark.parametrize(("job", "name"), [(queries.analytics_views_publish, "payment_enriched")])
+def test_only_the_payments_are_exported_compressed_unless_asked_otherwise(
+    spark, tmp_path, target, job, name
+):
+    folder = book(tmp_path / "in", [payment("P1"), payment("P2")])
+    runs = [({}, {name}, gzip.open), ({"compression": "none"}, set(), open)]
+    for options, compressed, opener in runs:
+        job(spark, folder, target, **options)
+        assert {path.parent.name for path in Path(target).glob("*/part-*.csv.gz")} == compressed
+        ids = []
+        for path in Path(target, name).glob("part-*"):
+            with opener(path, "rt", newline="") as file:
+                ids += [row["payment_id"] for row in csv.DictReader(file)]
+        assert sorted(ids) == ["P1", "P2"]
+
+
 def test_the_analysis_refuses_joins_that_would_multiply_payments(spark, tmp_path):
     folder = book(tmp_path, [payment()], merchants=("M1", "M1"))
     with pytest.raises(DataQualityError, match="merchants"):

@@ -29,6 +29,7 @@ OPTIONS = {
         "metavar": "REPORT",
         "help": "write only these, out of: %(choices)s",
     },
+    "compression": {"choices": ["gzip", "none"], "help": "of the export with a row per payment"},
     "merchant_ids": {"nargs": "+", "help": "show these merchants"},
     "year": {"type": int, "help": "the reporting year"},
     "top": {"type": int, "help": "how many merchants to list"},

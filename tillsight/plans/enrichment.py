@@ -1,5 +1,7 @@
 """Payments with their outcome, their loss, and their merchant, customer and dispute."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from tillsight.functions.flags import flag, is_approved, is_declined, is_fraud
 from tillsight.functions.money import amount_if
 from tillsight.functions.periods import month_label
 from tillsight.model import CUSTOMERS, DISPUTES, MERCHANTS, PAYMENTS
-from tillsight.operators.joins import join_lookups
+from tillsight.operators.joins import join_lookups, join_wide
 from tillsight.operators.reshape import no_rows
 from tillsight.sources.tables import Warehouse
 
@@ -42,10 +44,14 @@ def with_losses(payments: DataFrame, disputes: DataFrame) -> DataFrame:
     Fraud costs the dispute's booked loss, or the whole amount if nobody disputed it. A payment
     marked as not fraudulent costs only its dispute's booked loss. No loss is counted twice.
     """
+    return _with_loss_columns(payments.join(disputes, "payment_id", "left"))
+
+
+def _with_loss_columns(payments: DataFrame) -> DataFrame:
     disputed = F.col("dispute_id").isNotNull()
     honest = F.col("confirmed_fraud") == 0
     fraud_cost = F.coalesce("net_dispute_loss", "amount")
-    return payments.join(disputes, "payment_id", "left").withColumns(
+    return payments.withColumns(
         {
             "has_dispute": flag(disputed),
             "modelled_fraud_loss": F.when(is_fraud(), fraud_cost).otherwise(0),
@@ -61,16 +67,26 @@ def with_parties(
     return join_lookups(payments, {"customer_id": customers, "merchant_id": merchants}, how)
 
 
+def with_details(warehouse: Warehouse, how: str, even_blocks: bool = False) -> DataFrame:
+    """Whole payments with their customer and merchant, joined ``how``, and any dispute."""
+    lookups = {
+        "customer_id": (warehouse.customers, how),
+        "merchant_id": (warehouse.merchants, how),
+        "payment_id": (warehouse.disputes, "left"),
+    }
+    return join_wide(warehouse.payments, lookups, even_blocks)
+
+
 def merchant_details(merchants: DataFrame) -> DataFrame:
     """The merchants, with a name for their risk category that is clear among payment columns."""
     return merchants.withColumnRenamed("risk_category", "merchant_risk_category")
 
 
-def payment_enriched(warehouse: Warehouse) -> DataFrame:
+def payment_enriched(warehouse: Warehouse, even_blocks: bool = False) -> DataFrame:
     """The reporting view: 61 columns for each payment whose merchant and customer are known."""
-    merchants = merchant_details(warehouse.merchants)
-    payments = with_parties(warehouse.payments, merchants, warehouse.customers, "inner")
-    return with_outcome(with_losses(payments, warehouse.disputes)).select(
+    renamed = replace(warehouse, merchants=merchant_details(warehouse.merchants))
+    payments = with_details(renamed, "inner", even_blocks)
+    return with_outcome(_with_loss_columns(payments)).select(
         *PAYMENTS.columns,
         F.to_date("transaction_timestamp").alias("transaction_date"),
         month_label("transaction_timestamp").alias("transaction_month"),

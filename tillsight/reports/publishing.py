@@ -1,6 +1,6 @@
 """Jobs that write reports for others, and then check what they wrote."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from importlib.resources import files
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -100,9 +100,9 @@ def require_reconciled(reconciliation: DataFrame) -> None:
         raise DataQualityError(f"{gap.currency} is off by {gap.reconciliation_difference}")
 
 
-def _views(warehouse: Warehouse, metrics: Metrics) -> dict[str, DataFrame]:
+def _views(enriched: DataFrame, metrics: Metrics) -> dict[str, DataFrame]:
     return {
-        "payment_enriched": payment_enriched(warehouse),
+        "payment_enriched": enriched,
         "monthly_performance": performance.monthly_performance(metrics),
         "merchant_performance": merchants.merchant_performance(metrics),
     }
@@ -110,7 +110,7 @@ def _views(warehouse: Warehouse, metrics: Metrics) -> dict[str, DataFrame]:
 
 def register_views(warehouse: Warehouse) -> None:
     """Create or replace the session's three SQL views over the warehouse."""
-    for name, view in _views(warehouse, WarehouseMetrics(warehouse)).items():
+    for name, view in _views(payment_enriched(warehouse), WarehouseMetrics(warehouse)).items():
         view.createOrReplaceTempView(name)
 
 
@@ -120,21 +120,31 @@ def save_reporting_views(spark: SparkSession, data_dir: str, target: str) -> Non
     save_views(spark, target, [*warehouse_sql(spark, data_dir), *views])
 
 
+def _export(
+    tables: Mapping[str, DataFrame], target: str, compressions: Mapping[str, str]
+) -> dict[str, DataFrame]:
+    """Write the tables side by side as CSV, plain unless named in ``compressions``."""
+
+    def write(name: str) -> DataFrame:
+        return write_csv(tables[name], f"{target}/{name}", compressions.get(name, "none"))
+
+    return run_concurrently(next(iter(tables.values())).sparkSession, write, tables)
+
+
 @scratch_scope()
-def publish_views(warehouse: Warehouse, target: str) -> DataFrame:
+def publish_views(warehouse: Warehouse, target: str, compression: str = "gzip") -> DataFrame:
     """Register the views and export each as CSV under ``target``.
 
+    ``compression`` applies to the payments, which as plain text take many times the room of the
+    warehouse. Their files are of even size, because a reader cannot split them.
+
     Returns control totals read back from the exports. Within a currency they must be the same
     for all three views, apart from the number of rows.
     """
     register_views(warehouse)
     metrics = WarehouseMetrics(warehouse).snapshot([MONTH_GRAIN, MERCHANT_GRAIN], VIEW_METRICS)
-    views = _views(warehouse, metrics)
-    exports = run_concurrently(
-        warehouse.payments.sparkSession,
-        lambda name: write_csv(views[name], f"{target}/{name}"),
-        views,
-    )
+    views = _views(payment_enriched(warehouse, even_blocks=True), metrics)
+    exports = _export(views, target, {"payment_enriched": compression})
     exports["payment_enriched"] = exports["payment_enriched"].selectExpr(
         "currency",
         "1L AS total_attempts",

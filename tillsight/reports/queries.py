@@ -334,11 +334,11 @@ def business_report_run(
 
 
 def analytics_views_publish(
-    spark: SparkSession, data_dir: str, target: str | None = None
+    spark: SparkSession, data_dir: str, target: str | None = None, compression: str = "gzip"
 ) -> DataFrame:
     """Offer the three reporting views to SQL and to dashboards, and total what was exported."""
     target = target or new_folder(spark, "views")
-    totals = publishing.publish_views(read_warehouse(spark, data_dir), target)
+    totals = publishing.publish_views(read_warehouse(spark, data_dir), target, compression)
     publishing.save_reporting_views(spark, data_dir, target)
     return totals
 

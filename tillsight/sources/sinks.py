@@ -17,6 +17,8 @@ _CSV_DIALECT = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+# The default level takes three times as long, for files that are a quarter smaller.
+_FAST_GZIP = {"zlib.compress.level": "BEST_SPEED"}
 
 
 def require_replaceable(spark: SparkSession, path: str, own_names: str = "part-.*|.+=.*") -> None:
@@ -45,10 +47,11 @@ def write_table(
     return stored.select(*rows.columns) if partition_by else stored
 
 
-def write_csv(rows: DataFrame, path: str) -> DataFrame:
+def write_csv(rows: DataFrame, path: str, compression: str = "none") -> DataFrame:
     """Export a folder of CSV files with headers, inner quotes doubled and nulls left empty."""
     require_replaceable(rows.sparkSession, path)
-    rows.write.mode("overwrite").options(**_CSV_DIALECT).csv(path)
+    writer = rows.write.mode("overwrite").options(**_CSV_DIALECT, **_FAST_GZIP)
+    writer.csv(path, compression=compression)
     return read_csv(rows.sparkSession, path, rows.schema)
 
 
