@@ -151,7 +151,13 @@ def shuffles_of_whole_payments(result, capsys) -> int:
     return len(set(run) & set(wide))
 
 
-@pytest.mark.parametrize(("job", "name"), [("analytics_views_publish", "payment_enriched")])
+@pytest.mark.parametrize(
+    ("job", "name"),
+    [
+        ("analytics_views_publish", "payment_enriched"),
+        ("exploratory_analysis_run", "payment_analysis"),
+    ],
+)
 def test_whole_payments_are_shuffled_once_for_all_their_joins(
     spark, awkward_dir, spread_out, exported, capsys, job, name
 ):

@@ -137,7 +137,13 @@ def test_the_analysis_exports_read_back(spark, awkward_dir, target):
         assert_matches_spec(read_csv(spark, f"{target}/{name}", schema), name, awkward_dir)
 
 
-@pytest.mark.parametrize(("job", "name"), [(queries.analytics_views_publish, "payment_enriched")])
+@pytest.mark.parametrize(
+    ("job", "name"),
+    [
+        (queries.analytics_views_publish, "payment_enriched"),
+        (queries.exploratory_analysis_run, "payment_analysis"),
+    ],
+)
 def test_only_the_payments_are_exported_compressed_unless_asked_otherwise(
     spark, tmp_path, target, job, name
 ):

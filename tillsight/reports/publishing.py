@@ -166,8 +166,13 @@ def publish_views(warehouse: Warehouse, target: str, compression: str = "gzip")
     )
 
 
-def export_analysis(warehouse: Warehouse, target: str, expected_months: int = 12) -> DataFrame:
-    """Export the analysis table and its three summaries as CSV, and return the closing checks."""
+def export_analysis(
+    warehouse: Warehouse, target: str, expected_months: int = 12, compression: str = "gzip"
+) -> DataFrame:
+    """Export the analysis table and its three summaries as CSV, and return the closing checks.
+
+    ``compression`` applies to the analysis table, whose files are of even size.
+    """
     require_unique(
         {
             "merchants": warehouse.merchants.select("merchant_id"),
@@ -178,14 +183,12 @@ def export_analysis(warehouse: Warehouse, target: str, expected_months: int = 12
     # The summaries need a few columns and no customers, which is cheaper than the stored table.
     analysis = with_analysis_columns(warehouse.payments, warehouse.disputes)
     tables = {
-        "payment_analysis": payment_analysis(warehouse),
+        "payment_analysis": payment_analysis(warehouse, even_blocks=True),
         "monthly_summary": summaries.monthly_summary(analysis),
         "industry_summary": summaries.industry_summary(analysis, warehouse.merchants),
         "payment_method_summary": summaries.payment_method_summary(analysis),
     }
-    exports = run_concurrently(
-        analysis.sparkSession, lambda name: write_csv(tables[name], f"{target}/{name}"), tables
-    )
+    exports = _export(tables, target, {"payment_analysis": compression})
     return closing_checks(
         exports["payment_analysis"], exports["monthly_summary"], warehouse, expected_months
     )

@@ -344,8 +344,9 @@ def analytics_views_publish(
 
 
 def exploratory_analysis_run(
-    spark: SparkSession, data_dir: str, target: str | None = None
+    spark: SparkSession, data_dir: str, target: str | None = None, compression: str = "gzip"
 ) -> DataFrame:
     """Export the analyst's table and summaries, and check the export against the warehouse."""
     target = target or new_folder(spark, "analysis")
-    return publishing.export_analysis(read_warehouse(spark, data_dir), target)
+    warehouse = read_warehouse(spark, data_dir)
+    return publishing.export_analysis(warehouse, target, compression=compression)
